@@ -57,7 +57,11 @@ def _row_keys():
 
 def gateway_query_executions(lines: DataFrame) -> DataFrame:
     """Typed query-execution rows; a comma inside a message shifts later fields, as sent."""
-    r = report_lines(lines, EXECUTION, "QueryTrackingId,")
+    return parse_executions(report_lines(lines, EXECUTION, "QueryTrackingId,"))
+
+
+def parse_executions(r: DataFrame) -> DataFrame:
+    """Parse query-execution data lines (already picked and de-duplicated)."""
     f = _fields(9)
     success = F.lower(f[6])
     end = parse_iso(f[8], require_zone=True)

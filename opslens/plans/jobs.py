@@ -11,10 +11,17 @@ rows; ``DEFAULT_AS_OF`` is the instant used when none is passed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from opslens.operators import audit, batching, capacity, coverage, gateway, inventory, quality, runs, sessions, workspace
+from pyspark.sql import functions as F
+
+from opslens.operators import (
+    audit, batching, capacity, coverage, gateway, inventory, quality, runs, security, sessions, workspace,
+)
+from opslens.plans import cycle, reports
+from opslens.sinks import delivery
+from opslens.sinks.delivery import deliver_batches
 from opslens.sources import scopes
 from opslens.sources.pages import read_table
+from opslens.streaming import incremental
 
 DEFAULT_AS_OF = "2026-10-31T00:00:00Z"
 
@@ -184,8 +191,6 @@ def config_history(spark, root, workspace_id=None):
 
 def _busiest_config_workspace(p: DataFrame) -> str:
     """The workspace with the most admin-view polls (a sensible default to inspect)."""
-    from pyspark.sql import functions as F
-
     top = (
         p.filter(F.col("endpoint") == "workspace_admin")
         .groupBy("workspace_id").count()
@@ -464,3 +469,64 @@ def resolve_scopes(spark, root, workspaces=()):
 
 def audit_request_windows(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
     return scopes.audit_request_windows(pages(spark, root), as_of=as_of, lookback_hours=lookback_hours)
+
+
+# ------------------------------------------------------------ security
+
+def alert_admin_notebook_egress(spark, root, as_of=DEFAULT_AS_OF):
+    return security.alert_admin_notebook_egress(pages(spark, root), logs(spark, root), as_of=as_of)
+
+
+# ------------------------------------------------- reports and cycles
+
+def table_counts(spark, root, as_of=DEFAULT_AS_OF):
+    tables = reports.typed_tables(pages(spark, root), logs(spark, root), lines(spark, root), events(spark, root),
+                                  as_of=as_of)
+    return reports.table_counts(tables)
+
+
+def sample_rows(spark, root, endpoint="job_instances", n=10):
+    return reports.sample_rows(pages(spark, root), endpoint=endpoint, n=n)
+
+
+def apply_retention(spark, root, as_of=DEFAULT_AS_OF):
+    return reports.apply_retention(pages(spark, root), as_of=as_of)
+
+
+def conform_schema(spark, root, as_of=DEFAULT_AS_OF):
+    return reports.conform_schema(pages(spark, root), logs(spark, root), as_of=as_of)
+
+
+def run_cycle(spark, root, as_of=DEFAULT_AS_OF, bundle="full", strategy="auto", workspaces=()):
+    tables = cycle.run_cycle(pages(spark, root), as_of=as_of, bundle=bundle, strategy=strategy, workspaces=workspaces)
+    return cycle.bundle_table_counts(tables, bundle)
+
+
+def cycle_summary(spark, root, as_of=DEFAULT_AS_OF, bundle="comprehensive", strategy="auto", sender=None):
+    tables = cycle.run_cycle(pages(spark, root), as_of=as_of, bundle=bundle, strategy=strategy)
+    return cycle.cycle_summary(tables, sender=sender)
+
+
+def _gateway_deliveries(spark, root, sender):
+    ex = gateway.gateway_query_executions(lines(spark, root)).withColumn("_day", F.to_date("TimeGenerated"))
+    ev = gateway.gateway_events(events(spark, root)).withColumn("_day", F.to_date("TimeGenerated"))
+    r1 = deliver_batches(ex, table="gateway_query_executions", shard_cols=["Computer", "_day"],
+                         order_cols=["FilePath", "LineNo"], sender=sender, backoff_seconds=0)
+    r2 = deliver_batches(ev, table="gateway_events", shard_cols=["Computer", "_day"],
+                         order_cols=["Channel", "RecordId"], sender=sender, backoff_seconds=0)
+    return r1.unionByName(r2)
+
+
+def deliver(spark, root, sender=None):
+    """Deliver the gateway performance and event tables; one receipt per batch."""
+    return _gateway_deliveries(spark, root, sender)
+
+
+def delivery_summary(spark, root, sender=None):
+    return delivery.delivery_summary(_gateway_deliveries(spark, root, sender))
+
+
+# ------------------------------------------------------------ streaming
+
+def incremental_ingest(spark, root):
+    return incremental.incremental_ingest(spark, f"{root.rstrip('/')}/api_pages.parquet")
