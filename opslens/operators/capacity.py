@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.timefmt import as_timestamp
 from opslens.functions.values import vget
 from opslens.operators.runs import in_window, ingest_datapipe_runs
@@ -152,3 +153,84 @@ def capacity_vs_datapipe_runs(pages: DataFrame, *, as_of) -> DataFrame:
     return left.join(F.broadcast(per_hour), on="Hour", how="inner").select(
         "Hour", "TimeGenerated", "CapacityId", "WorkloadName", "MaxMemoryPercentage", "PipelineRuns"
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables (views named
+# after the tables); the tests compare each query with its statement.
+
+_ROWS_SQL = f"""
+WITH pages AS (
+    SELECT * FROM api_pages
+    WHERE endpoint = 'capacity_workloads' AND http_status = 200 AND json_valid(body)
+      AND json_type(body, '$.value') = 'ARRAY'
+),
+rows AS (
+    SELECT {utc('p.fetched_at')} AS TimeGenerated, p.parent_id AS CapacityId, p.page_id, e.pos AS Position,
+           json_extract_string(e.rec, '$.name') AS WorkloadName,
+           json_extract_string(e.rec, '$.state') AS WorkloadState,
+           TRY_CAST(json_extract(e.rec, '$.maxMemoryPercentageSetByUser') AS DOUBLE) AS MaxMemoryPercentage
+    FROM pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+)
+"""
+
+INGEST_CAPACITY_WORKLOADS_SQL = _ROWS_SQL + """
+SELECT TimeGenerated, CapacityId, WorkloadName, WorkloadState, MaxMemoryPercentage FROM rows
+"""
+
+HIGH_MEMORY_WORKLOADS_SQL = _ROWS_SQL + f"""
+SELECT TimeGenerated, CapacityId, WorkloadName, WorkloadState, MaxMemoryPercentage FROM rows
+WHERE MaxMemoryPercentage > 50 AND TimeGenerated <= {AS_OF}
+"""
+
+ENABLED_WORKLOAD_ROWS_SQL = _ROWS_SQL + f"""
+SELECT CapacityId, count(*) AS EnabledRows FROM rows
+WHERE WorkloadState = 'Enabled' AND TimeGenerated <= {AS_OF} GROUP BY CapacityId
+"""
+
+ENABLED_WORKLOADS_SQL = _ROWS_SQL + f"""
+SELECT CapacityId, count(DISTINCT WorkloadName) AS EnabledWorkloads FROM rows
+WHERE WorkloadState = 'Enabled' AND TimeGenerated <= {AS_OF} GROUP BY CapacityId
+"""
+
+WORKLOAD_STATE_COUNTS_SQL = _ROWS_SQL + f"""
+SELECT WorkloadName, WorkloadState, count(*) AS Rows FROM rows
+WHERE TimeGenerated <= {AS_OF} GROUP BY WorkloadName, WorkloadState
+"""
+
+CAPACITIES_WITH_WORKLOAD_SQL = _ROWS_SQL + f"""
+SELECT DISTINCT CapacityId FROM rows
+WHERE TimeGenerated <= {AS_OF} AND WorkloadName = 'Dataflows' AND WorkloadState = 'Enabled'
+"""
+
+LATEST_WORKLOAD_STATE_SQL = _ROWS_SQL + f"""
+SELECT CapacityId, WorkloadName, WorkloadState, MaxMemoryPercentage, TimeGenerated FROM rows
+WHERE TimeGenerated <= {AS_OF} AND TimeGenerated > {AS_OF} - INTERVAL 24 HOURS
+QUALIFY row_number() OVER (PARTITION BY CapacityId, WorkloadName
+                           ORDER BY TimeGenerated DESC, page_id DESC, Position DESC) = 1
+"""
+
+LATEST_HIGH_MEMORY_SQL = _ROWS_SQL + f"""
+SELECT CapacityId, WorkloadName, MaxMemoryPercentage, TimeGenerated FROM rows
+WHERE TimeGenerated <= {AS_OF} AND MaxMemoryPercentage > 50
+QUALIFY row_number() OVER (PARTITION BY CapacityId, WorkloadName
+                           ORDER BY TimeGenerated DESC, page_id DESC, Position DESC) = 1
+"""
+
+RECENT_WORKLOADS_SQL = _ROWS_SQL + f"""
+SELECT TimeGenerated, CapacityId, WorkloadName, WorkloadState, MaxMemoryPercentage FROM rows
+WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+ORDER BY TimeGenerated DESC, CapacityId ASC NULLS LAST, WorkloadName ASC NULLS LAST
+LIMIT 20
+"""
+
+WORKLOAD_HISTORY_SQL = _ROWS_SQL + f""",
+flagged AS (
+    SELECT *, lag(WorkloadState) OVER w AS prev, lag(1) OVER w AS has_prev FROM rows
+    WINDOW w AS (PARTITION BY CapacityId, WorkloadName ORDER BY TimeGenerated, page_id, Position)
+)
+SELECT TimeGenerated, CapacityId, WorkloadName, WorkloadState,
+       (has_prev IS NULL OR prev IS DISTINCT FROM WorkloadState) AS Changed
+FROM flagged
+WHERE TimeGenerated > {AS_OF} - INTERVAL 7 DAYS AND TimeGenerated <= {AS_OF}
+"""

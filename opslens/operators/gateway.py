@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, parse_iso
 from opslens.functions.values import strict_double, strict_int
 
@@ -320,3 +321,135 @@ def silent_periods(executions: DataFrame, *, as_of, gap_minutes: int = 60) -> Da
 def alert_silent_gateway(lines: DataFrame, *, as_of, gap_minutes: int = 60) -> DataFrame:
     """Alert on every period of an hour or more in which a gateway sent no query data."""
     return silent_periods(gateway_query_executions(lines), as_of=as_of, gap_minutes=gap_minutes)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables (views named
+# after the tables); the tests compare each query with its statement.
+
+def _lines_sql(family: str, header: str) -> str:
+    return f"""
+    SELECT computer, file_path, line_no, arg_min(line, collected_at) AS line, min(collected_at) AS collected_at
+    FROM gateway_report_lines
+    WHERE starts_with(regexp_extract(file_path, '[^/]*$'), '{family}')
+      AND ends_with(regexp_extract(file_path, '[^/]*$'), '.csv')
+    GROUP BY computer, file_path, line_no
+    HAVING NOT starts_with(arg_min(line, collected_at), '{header}')
+    """
+
+
+def _f(k: int) -> str:
+    return f"coalesce(string_split(line, ',')[{k + 1}], '')"
+
+
+def _int(k: int) -> str:
+    return f"(CASE WHEN regexp_full_match({_f(k)}, '[+-]?\\d+') THEN TRY_CAST({_f(k)} AS INTEGER) END)"
+
+
+_EXECUTIONS_SQL = f"""
+WITH l AS ({_lines_sql('QueryExecutionReport', 'QueryTrackingId,')}),
+ex AS (
+    SELECT coalesce({iso_sql(_f(8), require_zone=True)}, {utc('collected_at')}) AS TimeGenerated,
+           computer AS Computer, file_path AS FilePath, line_no AS LineNo,
+           {_f(0)} AS QueryTrackingId, {_f(1)} AS GatewayObjectId, {_f(2)} AS DataSource, {_f(3)} AS QueryType,
+           {_int(4)} AS QueryExecutionDuration, {_int(5)} AS DataProcessingDuration,
+           CASE lower({_f(6)}) WHEN 'true' THEN true WHEN 'false' THEN false END AS Success,
+           {_f(7)} AS ErrorMessage, {iso_sql(_f(8), require_zone=True)} AS QueryExecutionEndTimeUTC,
+           'query_execution' AS LogType, 'AMA_FileLog' AS CollectionSource
+    FROM l
+)
+"""
+
+GATEWAY_QUERY_EXECUTIONS_SQL = _EXECUTIONS_SQL + "SELECT * FROM ex"
+
+GATEWAY_QUERY_PERFORMANCE_SQL = _EXECUTIONS_SQL + f"""
+SELECT DataSource, count(*) AS TotalQueries,
+       CASE WHEN count(Success) > 0 THEN 100.0 * count(*) FILTER (WHERE Success) / count(Success) END AS SuccessRate,
+       avg(QueryExecutionDuration) AS AvgDurationMs
+FROM ex WHERE TimeGenerated >= {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+GROUP BY DataSource
+"""
+
+GATEWAY_TOP_ERRORS_SQL = _EXECUTIONS_SQL + f"""
+SELECT ErrorMessage, DataSource, count(*) AS ErrorCount
+FROM ex WHERE TimeGenerated >= {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF} AND Success = false
+GROUP BY ErrorMessage, DataSource
+ORDER BY ErrorCount DESC, ErrorMessage, DataSource
+LIMIT 10
+"""
+
+_FIVE_MIN_US = 300_000_000
+
+ALERT_FAILURE_RATE_SQL = _EXECUTIONS_SQL + f""",
+w AS (
+    SELECT make_timestamp((epoch_us(TimeGenerated) // {_FIVE_MIN_US}) * {_FIVE_MIN_US} - k * {_FIVE_MIN_US}) AS WindowStart,
+           Success
+    FROM ex, unnest([0, 1, 2]) AS t(k)
+)
+SELECT WindowStart, WindowStart + INTERVAL 15 MINUTES AS WindowEnd, count(*) AS TotalQueries,
+       count(*) FILTER (WHERE Success = false) AS FailedQueries,
+       count(*) FILTER (WHERE Success = false) * 100.0 / count(*) AS FailureRate
+FROM w GROUP BY WindowStart
+HAVING count(*) FILTER (WHERE Success = false) * 100.0 / count(*) > 10
+"""
+
+ALERT_SLOW_QUERIES_SQL = _EXECUTIONS_SQL + f""",
+w AS (
+    SELECT GatewayObjectId, QueryExecutionDuration,
+           make_timestamp((epoch_us(TimeGenerated) // {_FIVE_MIN_US}) * {_FIVE_MIN_US} - k * {_FIVE_MIN_US}) AS WindowStart
+    FROM ex, unnest([0, 1, 2]) AS t(k)
+    WHERE QueryExecutionDuration IS NOT NULL
+)
+SELECT GatewayObjectId, WindowStart, WindowStart + INTERVAL 15 MINUTES AS WindowEnd, count(*) AS Queries,
+       avg(QueryExecutionDuration) AS AvgDurationMs
+FROM w GROUP BY GatewayObjectId, WindowStart
+HAVING avg(QueryExecutionDuration) > 30000
+"""
+
+ALERT_SILENT_GATEWAY_SQL = _EXECUTIONS_SQL + f""",
+seq AS (
+    SELECT GatewayObjectId, TimeGenerated AS a,
+           lead(TimeGenerated) OVER (PARTITION BY GatewayObjectId ORDER BY TimeGenerated) AS b
+    FROM ex WHERE TimeGenerated <= {AS_OF}
+),
+gaps AS (
+    SELECT GatewayObjectId, a AS SilentFrom, b AS SilentTo FROM seq WHERE b IS NOT NULL AND b - a > INTERVAL 1 HOUR
+    UNION ALL
+    SELECT GatewayObjectId, max(a), NULL FROM seq GROUP BY GatewayObjectId
+    HAVING {AS_OF} - max(a) > INTERVAL 1 HOUR
+)
+SELECT GatewayObjectId, SilentFrom, SilentTo,
+       (epoch_us(coalesce(SilentTo, {AS_OF})) - epoch_us(SilentFrom)) // 60000000 AS GapMinutes
+FROM gaps
+"""
+
+_EVENTS_SQL = """
+WITH e AS (
+    SELECT * FROM gateway_event_log
+    QUALIFY row_number() OVER (PARTITION BY computer, channel, record_id ORDER BY collected_at) = 1
+),
+g AS (
+    SELECT {tg} AS TimeGenerated, computer AS Computer, channel AS Channel, provider AS Provider, level AS Level,
+           event_code AS EventCode, record_id AS RecordId, message AS Message,
+           CASE level WHEN 1 THEN 'Critical' WHEN 2 THEN 'Error' WHEN 3 THEN 'Warning' WHEN 4 THEN 'Information'
+                ELSE 'Unknown' END AS Severity,
+           'event_log' AS LogType, 'AMA_EventLog' AS CollectionSource
+    FROM e
+    WHERE (channel = 'DataGateway/Operational' AND level IN (1, 2, 3))
+       OR (channel = 'Application' AND provider = 'DataGatewayService')
+)
+""".replace("{tg}", utc("time_created"))
+
+GATEWAY_EVENTS_SQL = _EVENTS_SQL + "SELECT * FROM g"
+
+GATEWAY_SEVERITY_COUNTS_SQL = _EVENTS_SQL + f"""
+SELECT Severity, count(*) AS EventCount FROM g
+WHERE TimeGenerated >= {AS_OF} - INTERVAL 1 HOUR AND TimeGenerated <= {AS_OF}
+GROUP BY Severity
+"""
+
+ALERT_SERVICE_ERRORS_SQL = _EVENTS_SQL + """
+SELECT TimeGenerated, Computer, Channel, Provider, RecordId, Severity, Message,
+       CASE WHEN Severity = 'Critical' THEN 'High' ELSE 'Medium' END AS AlertSeverity
+FROM g WHERE Severity IN ('Critical', 'Error')
+"""

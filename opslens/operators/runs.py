@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
 from opslens.sources.catalog import item_catalog, item_listing, latest_by, latest_call
@@ -397,3 +398,82 @@ def ingest_dataset_metadata(pages: DataFrame) -> DataFrame:
         "DatasetId", "DatasetName", "Description", "Type", "CreatedDate", "ModifiedDate", "CreatedBy",
         "ModifiedBy", "IsRefreshable",
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables (views named
+# after the tables); the tests compare each query with its statement.
+
+def _records_sql(endpoint: str) -> str:
+    return f"""
+    SELECT p.workspace_id, p.item_id, p.page_id, p.request_id, {utc('p.fetched_at')} AS fetched_at,
+           e.pos AS Position, e.rec
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = '{endpoint}' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.value') = 'ARRAY'
+    """
+
+
+def _typed_runs_sql(item_type: str, id_col: str, name_col: str) -> str:
+    start = iso_sql("json_extract_string(r.rec, '$.startTimeUtc')")
+    end = iso_sql("json_extract_string(r.rec, '$.endTimeUtc')")
+    return f"""
+WITH items AS (
+    SELECT i.workspace_id, json_extract_string(i.rec, '$.id') AS item_id,
+           json_extract_string(i.rec, '$.displayName') AS item_name,
+           json_extract_string(i.rec, '$.type') AS item_type
+    FROM ({_records_sql('items')}) i
+    WHERE json_extract_string(i.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY i.workspace_id, json_extract_string(i.rec, '$.id')
+                               ORDER BY i.fetched_at DESC, i.page_id DESC) = 1
+),
+runs AS (
+    SELECT r.*, it.item_name,
+           json_extract_string(r.rec, '$.id') AS RunId,
+           json_extract_string(r.rec, '$.status') AS Status,
+           json_extract_string(r.rec, '$.endTimeUtc') AS end_raw,
+           {start} AS StartTime, {end} AS EndTime
+    FROM ({_records_sql('job_instances')}) r
+    JOIN items it ON it.workspace_id = r.workspace_id AND it.item_id = r.item_id AND it.item_type = '{item_type}'
+),
+kept AS (
+    SELECT * FROM runs
+    WHERE StartTime IS NOT NULL AND StartTime <= {AS_OF} AND StartTime >= {AS_OF} - INTERVAL 24 HOURS
+    QUALIFY row_number() OVER (PARTITION BY RunId, Status, end_raw
+                               ORDER BY fetched_at DESC, page_id DESC, Position DESC) = 1
+),
+typed AS (
+    SELECT coalesce(EndTime, StartTime) AS TimeGenerated, workspace_id AS WorkspaceId,
+           item_id AS {id_col}, item_name AS {name_col}, RunId,
+           json_extract_string(rec, '$.itemId') AS ItemId, json_extract_string(rec, '$.jobType') AS JobType,
+           json_extract_string(rec, '$.invokeType') AS InvokeType, Status, StartTime, EndTime,
+           CAST(trunc((epoch_us(EndTime) - epoch_us(StartTime)) / 1000) AS BIGINT) AS DurationMs,
+           json_extract_string(rec, '$.rootActivityId') AS RootActivityId,
+           json_extract_string(rec, '$.failureReason') AS FailureReason
+    FROM kept
+)
+"""
+
+
+INGEST_DATAPIPE_RUNS_SQL = _typed_runs_sql("DataPipeline", "PipelineId", "PipelineName") + "SELECT * FROM typed"
+
+INGEST_DATAFLOW_RUNS_SQL = _typed_runs_sql("Dataflow", "DataflowId", "DataflowName") + "SELECT * FROM typed"
+
+RECENT_RUNS_SQL = _typed_runs_sql("DataPipeline", "PipelineId", "PipelineName") + f"""
+SELECT TimeGenerated, PipelineId AS ItemKey, Status, RootActivityId, FailureReason, ItemId, RunId
+FROM typed
+WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+ORDER BY TimeGenerated DESC, RunId ASC NULLS LAST, Status ASC NULLS LAST
+LIMIT 20
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+WITH r AS ({_records_sql('job_instances')}),
+raw AS (
+    SELECT json_extract_string(rec, '$.startTimeUtc') AS Raw FROM r
+    UNION SELECT json_extract_string(rec, '$.endTimeUtc') FROM r
+)
+SELECT Raw, {iso_sql('Raw')} AS Parsed,
+       strftime({iso_sql('Raw')}, '%Y-%m-%dT%H:%M:%S.%fZ') AS Iso
+FROM raw WHERE Raw IS NOT NULL
+"""

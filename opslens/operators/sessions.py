@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws
 from opslens.functions.values import nonblank, vget, vkind, vraw
 from opslens.operators.runs import in_window
@@ -595,3 +596,32 @@ def recent_app_drilldown(pages: DataFrame, logs: DataFrame, *, as_of, per_worksp
         F.when(has_app, F.col("Jobs")).alias("Jobs"),
         F.when(has_app, F.col("Executors")).alias("Executors"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement of the same result over the landed tables. Blank means
+# empty after removing white space, Unicode spaces included.
+
+_WS = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+INGEST_SPARK_LOG_TAIL_SQL = f"""
+WITH logs AS (
+    SELECT *, string_split(content, chr(10)) AS pieces FROM session_logs
+    WHERE http_status = 200 AND content IS NOT NULL
+),
+tail AS (
+    SELECT workspace_id, session_id, application_id, log_type, fetched_at,
+           list_slice(pieces, greatest(len(pieces) - 1000 + 1, 1), len(pieces)) AS t
+    FROM logs
+),
+lines AS (
+    SELECT workspace_id, session_id, application_id, log_type, fetched_at, x.line, x.n
+    FROM tail, unnest(t) WITH ORDINALITY AS x(line, n)
+),
+stripped AS (
+    SELECT *, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS msg FROM lines
+)
+SELECT workspace_id AS WorkspaceId, session_id AS SessionId, application_id AS ApplicationId, log_type AS LogType,
+       CAST(n AS INTEGER) AS LineNumber, msg AS LogMessage, {utc('fetched_at')} AS CollectedAt, 'SparkLog' AS MetricType
+FROM stripped WHERE msg <> ''
+"""

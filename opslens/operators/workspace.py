@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import utc
 from opslens.functions.timefmt import as_timestamp
 from opslens.functions.values import is_public, vget, vpresent
 from opslens.operators.runs import in_window
@@ -229,3 +230,21 @@ def flag_missing_label(recent: DataFrame) -> DataFrame:
 def alert_missing_label(pages: DataFrame, *, as_of, recent_minutes: float = 24 * 60) -> DataFrame:
     """Low alert: data access features on but no sensitivity label."""
     return flag_missing_label(_recent(workspace_config(pages), as_of, recent_minutes))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement of the same result over the landed tables.
+
+PERMISSIONS_SQL = f"""
+SELECT {utc('p.fetched_at')} AS TimeGenerated, p.workspace_id AS WorkspaceId,
+       CAST(NULL AS VARCHAR) AS CapacityId, CAST(NULL AS VARCHAR) AS ItemId, CAST(NULL AS VARCHAR) AS ItemName,
+       CAST(NULL AS VARCHAR) AS ItemType,
+       json_extract_string(e.rec, '$.principal.id') AS PrincipalId,
+       json_extract_string(e.rec, '$.principal.type') AS PrincipalType,
+       json_extract_string(e.rec, '$.principal.displayName') AS PrincipalDisplayName,
+       json_extract_string(e.rec, '$.principal.userDetails.userPrincipalName') AS PrincipalName,
+       json_extract_string(e.rec, '$.role') AS Role, 'Workspace' AS AssignmentType
+FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) AS e(rec)
+WHERE p.endpoint = 'role_assignments' AND p.http_status = 200 AND json_valid(p.body)
+  AND json_type(p.body, '$.value') = 'ARRAY'
+"""
