@@ -34,7 +34,12 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str = "TimeGenerated") -> None:
-    """Append rows not yet present (by ``key``, NULL-safe) to a Parquet table partitioned by event date."""
+    """Append rows not yet present (by ``key``, NULL-safe) to a Parquet table partitioned by event date.
+
+    ``time_col`` must be determined by the key (for example a key column),
+    so that a repeated key always maps to the same date partition and the
+    anti-join can find it there.
+    """
     spark = df.sparkSession
     new = with_event_date(df, time_col)
     if _table_exists(spark, path):

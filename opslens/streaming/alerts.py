@@ -23,12 +23,6 @@ from opslens.operators.runs import in_window
 DEFAULT_LATENESS = "3 days"
 
 
-def _dedup_lines(lines_stream: DataFrame, lateness: str) -> DataFrame:
-    return lines_stream.withWatermark("collected_at", lateness).dropDuplicatesWithinWatermark(
-        ["computer", "file_path", "line_no"]
-    )
-
-
 def _stream_report_lines(lines: DataFrame, family: str, header_prefix: str) -> DataFrame:
     name = F.substring_index(F.col("file_path"), "/", -1)
     picked = lines.filter(name.startswith(family) & name.endswith(".csv"))
@@ -36,24 +30,27 @@ def _stream_report_lines(lines: DataFrame, family: str, header_prefix: str) -> D
 
 
 def execution_stream(lines_stream: DataFrame, *, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Parsed query-execution rows from a stream of report lines, repeats dropped."""
-    lines = _stream_report_lines(_dedup_lines(lines_stream, lateness), gateway.EXECUTION, "QueryTrackingId,")
-    return gateway.parse_executions(lines)
+    """Parsed query-execution rows from a stream of report lines, repeated lines dropped.
+
+    One watermark, on the event time, serves both the de-duplication and
+    every window downstream. A line delivered twice is identical, so both
+    copies carry the same event time.
+    """
+    lines = _stream_report_lines(lines_stream, gateway.EXECUTION, "QueryTrackingId,")
+    parsed = gateway.parse_executions(lines).withWatermark("TimeGenerated", lateness)
+    return parsed.dropDuplicatesWithinWatermark(["Computer", "FilePath", "LineNo"])
 
 
 def failure_rate_stream(lines_stream: DataFrame, *, lateness: str = DEFAULT_LATENESS,
                         limit_percent: float = 10.0) -> DataFrame:
     """Failure-rate alerts as a stream: a window is emitted once the watermark passes its end."""
-    ex = execution_stream(lines_stream, lateness=lateness).withWatermark("TimeGenerated", lateness)
-    return gateway.failure_rate_windows(ex, limit_percent=limit_percent)
+    return gateway.failure_rate_windows(execution_stream(lines_stream, lateness=lateness), limit_percent=limit_percent)
 
 
 def service_error_stream(events_stream: DataFrame, *, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Critical and error gateway events as a stream, each exported copy counted once."""
-    e = events_stream.withWatermark("collected_at", lateness).dropDuplicatesWithinWatermark(
-        ["computer", "channel", "record_id"]
-    )
-    return gateway.flag_service_errors(gateway.gateway_event_rows(e))
+    rows = gateway.gateway_event_rows(events_stream).withWatermark("TimeGenerated", lateness)
+    return gateway.flag_service_errors(rows.dropDuplicatesWithinWatermark(["Computer", "Channel", "RecordId"]))
 
 
 def public_access_stream(config_stream: DataFrame) -> DataFrame:

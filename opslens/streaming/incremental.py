@@ -75,7 +75,7 @@ def start_incremental_ingest(pages_stream: DataFrame, *, table_path: str, checkp
     """Start the stream that appends new run versions to ``table_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_table(run_versions(batch), table_path, key=RUN_VERSION_KEY, time_col="FirstSeen")
+        append_table(run_versions(batch), table_path, key=RUN_VERSION_KEY, time_col="EndTime")
 
     writer = pages_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
