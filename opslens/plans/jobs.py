@@ -19,7 +19,7 @@ from opslens.operators import (
 from opslens.plans import cycle, reports
 from opslens.sinks import delivery
 from opslens.sinks.delivery import deliver_batches
-from opslens.sources import scopes
+from opslens.sources import api, scopes
 from opslens.sources.pages import read_table
 from opslens.streaming import incremental
 
@@ -530,3 +530,13 @@ def delivery_summary(spark, root, sender=None):
 
 def incremental_ingest(spark, root):
     return incremental.incremental_ingest(spark, f"{root.rstrip('/')}/api_pages.parquet")
+
+
+# ---------------------------------------------------------- collection
+
+def scan_api(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
+    return api.scan_api(pages(spark, root), as_of=as_of, lookback_hours=lookback_hours)
+
+
+def fetch_children(spark, root):
+    return api.fetch_children(pages(spark, root))
