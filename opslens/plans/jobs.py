@@ -20,7 +20,7 @@ from opslens.plans import cycle, reports
 from opslens.sinks import delivery
 from opslens.sinks.delivery import deliver_batches
 from opslens.sources import api, scopes
-from opslens.sources.pages import read_table
+from opslens.sources.pages import read_table, split_readable
 from opslens.streaming import incremental
 
 DEFAULT_AS_OF = "2026-10-31T00:00:00Z"
@@ -540,3 +540,10 @@ def scan_api(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
 
 def fetch_children(spark, root):
     return api.fetch_children(pages(spark, root))
+
+
+def quarantined_pages(spark, root):
+    """Landed pages that cannot be read: not 200, or a body that is not JSON."""
+    bad = split_readable(pages(spark, root))[1]
+    return bad.select("page_id", "request_id", "endpoint", "workspace_id", "item_id", "parent_id", "page_no",
+                      "fetched_at", "http_status", "Reason")
