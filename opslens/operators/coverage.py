@@ -152,14 +152,30 @@ def collection_decisions(status: DataFrame, *, strategy: str = "auto") -> DataFr
 
 
 def strategy_comparison(status: DataFrame) -> DataFrame:
-    """Per workspace and strategy: sources collected out of the nine."""
-    parts = [collection_decisions(status, strategy=s) for s in STRATEGIES]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    g = allp.groupBy("WorkspaceId", "Status", "Strategy").agg(F.count_if("Collect").alias("Collected"))
+    """Per workspace and strategy: sources collected out of the nine.
+
+    One pass: each workspace's nine sources meet the rule table once, every
+    strategy's decision is a column, and one aggregate counts them.
+    """
+    rules = F.broadcast(rules_table(status.sparkSession))
+    grid = status.select(
+        "WorkspaceId", "Status", F.explode(F.array(*[F.lit(s) for s in DATA_SOURCES])).alias("DataSource")
+    ).join(rules, on=["Status", "DataSource"], how="left")
+    decisions = {
+        "full": F.lit(True),
+        "auto": F.coalesce(F.col("Collect"), F.lit(True)),
+        "complement": F.coalesce(F.col("ConflictLevel"), F.lit("unknown")) == "none",
+        "minimal": F.col("DataSource").isin(*MINIMAL_SOURCES),
+    }
+    counts = grid.groupBy("WorkspaceId", "Status").agg(
+        *[F.count_if(c).alias(name) for name, c in decisions.items()]
+    )
+    stacked = counts.select(
+        "WorkspaceId", "Status",
+        F.explode(F.array(*[F.struct(F.lit(n).alias("Strategy"), F.col(n).alias("Collected")) for n in STRATEGIES])).alias("_s"),
+    )
     total = F.lit(len(DATA_SOURCES))
-    return g.select(
-        "WorkspaceId", "Status", "Strategy", F.col("Collected").cast("int").alias("Collected"),
-        total.cast("int").alias("Total"), (total - F.col("Collected")).cast("int").alias("Skipped"),
+    return stacked.select(
+        "WorkspaceId", "Status", F.col("_s.Strategy").alias("Strategy"), F.col("_s.Collected").cast("int").alias("Collected"),
+        total.cast("int").alias("Total"), (total - F.col("_s.Collected")).cast("int").alias("Skipped"),
     )

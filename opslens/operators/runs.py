@@ -375,8 +375,20 @@ def normalize_timestamps(pages: DataFrame) -> DataFrame:
 
 
 def ingest_dataset_metadata(pages: DataFrame) -> DataFrame:
-    """Semantic-model metadata from each workspace's latest 200 ``datasets`` call."""
-    recs = listing_records(latest_call(pages, "datasets"), "datasets")
+    """Semantic-model metadata from each workspace's latest ``datasets`` call.
+
+    The latest call is chosen over every status; a workspace whose latest
+    call failed has no rows rather than an older snapshot.
+    """
+    calls = pages.filter(F.col("endpoint") == "datasets").groupBy("workspace_id", "request_id").agg(
+        F.max("fetched_at").alias("_f"), F.max("page_id").alias("_p"), F.min("http_status").alias("_lo"),
+        F.max("http_status").alias("_hi"),
+    )
+    latest = calls.groupBy("workspace_id").agg(F.max_by(F.struct("request_id", "_lo", "_hi"), F.struct("_f", "_p")).alias("_c"))
+    ok = latest.filter((F.col("_c._lo") == 200) & (F.col("_c._hi") == 200)).select(
+        "workspace_id", F.col("_c.request_id").alias("request_id")
+    )
+    recs = listing_records(pages.join(ok, ["workspace_id", "request_id"], "left_semi"), "datasets")
     call_time = recs.groupBy("workspace_id").agg(F.max("fetched_at").alias("_call_time"))
     rows = recs.select(
         "workspace_id", "page_id", "Position", "fetched_at",

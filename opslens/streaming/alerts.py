@@ -77,3 +77,47 @@ def access_point_alerts_per_batch(stored_config: Callable[[], DataFrame], sink:
         sink(workspace.flag_access_point_enabled(recent, baseline), batch_id)
 
     return run
+
+
+def slow_query_stream(lines_stream: DataFrame, *, lateness: str = DEFAULT_LATENESS, limit_ms: float = 30000.0) -> DataFrame:
+    """Slow-query windows per gateway as a stream (append mode after the watermark)."""
+    return gateway.slow_query_windows(execution_stream(lines_stream, lateness=lateness), limit_ms=limit_ms)
+
+
+def silent_gateway_per_batch(stored_executions: Callable[[], DataFrame], sink: Callable[[DataFrame, int], None], *,
+                             as_of_column: str = "TimeGenerated", gap_minutes: int = 60) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for new execution rows: gaps of the gateways in the batch are
+    recomputed from the stored table, closing a gap when the row after it has arrived.
+
+    The open gap of each gateway is measured to the newest row seen in the
+    batch, so an alert is only raised for silence the data itself shows.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("GatewayObjectId").distinct()
+        history = stored_executions().join(touched, "GatewayObjectId", "left_semi")
+        newest = batch.agg(F.max(as_of_column).alias("m")).first()["m"]
+        if newest is None:
+            return
+        gaps = gateway.silent_periods(history, as_of=newest, gap_minutes=gap_minutes).filter(F.col("SilentTo").isNotNull())
+        sink(gaps, batch_id)
+
+    return run
+
+
+def egress_per_batch(stored_creations: Callable[[], DataFrame], stored_calls: Callable[[], DataFrame],
+                     access_point_workspaces: Callable[[], DataFrame],
+                     sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for new notebook creations or log calls: pairs that involve a
+    new row are correlated against the stored other side, so each pair is emitted once."""
+    from opslens.operators.security import correlate_egress
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        oap = access_point_workspaces()
+        if "NotebookCreated" in batch.columns:
+            hits = correlate_egress(batch, stored_calls(), oap)
+        else:
+            hits = correlate_egress(stored_creations(), batch, oap)
+        sink(hits, batch_id)
+
+    return run

@@ -55,6 +55,35 @@ def test_incremental_ingest_survives_restart_and_equals_batch(spark, root_small,
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def _line_stream(spark, root_small, scratch_dir):
+    lines = read_table(spark, root_small, "gateway_report_lines")
+    # A made-up line far in the future closes every real window in the stream.
+    closer = spark.createDataFrame(
+        [("gwz", "D:/gw/Report/QueryExecutionReport_20270101_00.csv", 1,
+          "qz,gwz,src,DirectQuery,1,1,true,,2027-01-01T00:00:00Z", ts("2027-01-01T00:00:00Z"))],
+        LINE_SCHEMA,
+    )
+    parts = _write_in_parts(lines.unionByName(closer), os.path.join(scratch_dir, "lines"), "collected_at", 5)
+    inbox = os.path.join(scratch_dir, "inbox")
+    _flatten_into(parts, inbox)
+    return lines, spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+
+
+def test_execution_and_slow_query_streams_equal_batch(spark, root_small, scratch_dir):
+    lines, stream = _line_stream(spark, root_small, scratch_dir)
+    out_rows = os.path.join(scratch_dir, "executions")
+    q = alerts.write_append(alerts.execution_stream(stream), path=out_rows, checkpoint_path=os.path.join(scratch_dir, "cp1"))
+    q.awaitTermination()
+    got = spark.read.parquet(out_rows).filter(F.col("GatewayObjectId") != "gwz")
+    assert rows_of_spark(got) == rows_of_spark(gateway.gateway_query_executions(lines))
+
+    _, stream = _line_stream(spark, root_small, os.path.join(scratch_dir, "again"))
+    out_slow = os.path.join(scratch_dir, "slow")
+    q = alerts.write_append(alerts.slow_query_stream(stream), path=out_slow, checkpoint_path=os.path.join(scratch_dir, "cp2"))
+    q.awaitTermination()
+    assert rows_of_spark(spark.read.parquet(out_slow)) == rows_of_spark(gateway.alert_slow_queries(lines))
+
+
 def test_failure_rate_stream_equals_batch_with_late_rows(spark, root_small, scratch_dir):
     lines = read_table(spark, root_small, "gateway_report_lines")
     # A made-up line far in the future closes every real window in the stream.
