@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, iso_sql
 from opslens.functions.timefmt import as_timestamp, parse_iso
 from opslens.functions.values import nonblank, vget
 from opslens.operators.runs import in_window
@@ -183,3 +184,43 @@ def user_activity_by_day(pages: DataFrame, *, as_of, lookback_hours: float = 720
         F.col("Failures").cast("long").alias("Failures"),
         (F.col("_top") / F.col("Events")).alias("TopUserShare"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables.
+
+def _events_sql(lookback_hours: float) -> str:
+    created = iso_sql("json_extract_string(e.rec, '$.CreationTime')")
+    tg = f"coalesce({created}, {AS_OF})"
+    return f"""
+WITH ev AS (
+    SELECT p.workspace_id AS page_ws, e.rec, {tg} AS TimeGenerated
+    FROM api_pages p,
+         unnest(CAST(json_extract(p.body, '$.activityEventEntities') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'activity_events' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.activityEventEntities') = 'ARRAY'
+),
+ua AS (
+    SELECT TimeGenerated,
+           coalesce(nullif(json_extract_string(rec, '$.WorkspaceId'), ''), page_ws) AS WorkspaceId,
+           json_extract_string(rec, '$.Id') AS ActivityId,
+           json_extract_string(rec, '$.UserId') AS UserId,
+           TRY_CAST(json_extract(rec, '$.IsSuccess') AS BOOLEAN) AS IsSuccess
+    FROM ev
+    WHERE TimeGenerated >= {AS_OF} - INTERVAL {int(lookback_hours)} HOURS AND TimeGenerated <= {AS_OF}
+      AND json_extract_string(rec, '$.Id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.Id') ORDER BY TimeGenerated) = 1
+)
+"""
+
+
+USER_ACTIVITY_BY_DAY_SQL = _events_sql(720) + """,
+per_user AS (
+    SELECT WorkspaceId, CAST(TimeGenerated AS DATE) AS Day, lower(UserId) AS u, count(*) AS n,
+           count(*) FILTER (WHERE IsSuccess = false) AS failed
+    FROM ua GROUP BY ALL
+)
+SELECT WorkspaceId, Day, sum(n) AS Events, count(u) AS Users, sum(failed) AS Failures,
+       max(CASE WHEN u IS NOT NULL THEN n END) / sum(n) AS TopUserShare
+FROM per_user GROUP BY WorkspaceId, Day
+"""

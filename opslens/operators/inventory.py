@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.timefmt import as_timestamp, parse_iso
 from opslens.functions.values import nonblank, vget
 from opslens.operators.runs import in_window, job_instance_records
@@ -279,3 +280,77 @@ def capacity_inventory(pages: DataFrame) -> DataFrame:
         F.coalesce("_n", F.lit(0)).cast("int").alias("WorkspaceCount"),
         F.lit("API").alias("MonitoringMethod"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables.
+
+_LATEST_ITEMS_SQL = f"""
+calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'items' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+items AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name,
+           json_extract_string(e.rec, '$.type') AS type
+    FROM api_pages p JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id')
+                               ORDER BY p.page_no, e.pos) = 1
+)
+"""
+
+GIT_STATUS_SQL = f"""
+WITH g AS (
+    SELECT * FROM api_pages WHERE endpoint = 'git_status' AND {utc('fetched_at')} <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {utc('fetched_at')} AS TimeGenerated, workspace_id AS WorkspaceId,
+       json_extract_string(body, '$.workspaceHead') AS WorkspaceHead,
+       json_extract_string(body, '$.remoteCommitHash') AS RemoteCommitHash,
+       CAST(coalesce(json_array_length(body, '$.changes'), 0) AS INTEGER) AS ChangeCount,
+       CAST(coalesce((SELECT count(*) FROM unnest(CAST(json_extract(body, '$.changes') AS JSON[])) AS c(ch)
+                      WHERE json_extract_string(ch, '$.conflictType') NOT IN ('', 'None')), 0) AS INTEGER) AS ConflictCount,
+       json_extract_string(body, '$.gitProviderDetails.gitProviderType') AS GitProviderType,
+       json_extract_string(body, '$.gitProviderDetails.repositoryName') AS RepositoryName,
+       json_extract_string(body, '$.gitProviderDetails.branchName') AS BranchName
+FROM g WHERE http_status = 200
+"""
+
+LINEAGE_DEGREES_SQL = f"""
+WITH {_LATEST_ITEMS_SQL},
+lin AS (
+    SELECT workspace_id, item_id, http_status, body FROM api_pages
+    WHERE endpoint = 'lineage' AND {utc('fetched_at')} <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, item_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, i.workspace_id AS WorkspaceId, i.id AS ItemId, i.name AS ItemName, i.type AS ItemType,
+       CAST(CASE WHEN l.http_status = 200 THEN coalesce(json_array_length(l.body, '$.upstreamItems'), 0) ELSE 0 END AS INTEGER) AS UpstreamCount,
+       CAST(CASE WHEN l.http_status = 200 THEN coalesce(json_array_length(l.body, '$.downstreamItems'), 0) ELSE 0 END AS INTEGER) AS DownstreamCount
+FROM items i LEFT JOIN lin l ON l.workspace_id = i.workspace_id AND l.item_id = i.id
+"""
+
+WORKSPACE_INVENTORY_SQL = f"""
+WITH {_LATEST_ITEMS_SQL},
+wcall AS (
+    SELECT request_id FROM api_pages WHERE endpoint = 'workspaces' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF}
+    GROUP BY request_id ORDER BY max(fetched_at) DESC, max(page_id) DESC LIMIT 1
+),
+ws AS (
+    SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name,
+           json_extract_string(e.rec, '$.type') AS type, json_extract_string(e.rec, '$.capacityId') AS cap
+    FROM api_pages p JOIN wcall USING (request_id),
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+per AS (
+    SELECT workspace_id, count(DISTINCT id) AS n, string_agg(DISTINCT type, ',' ORDER BY type) AS types FROM items GROUP BY ALL
+)
+SELECT {AS_OF} AS TimeGenerated, 'Inventory' AS EventType, ws.id AS WorkspaceId, ws.name AS WorkspaceName,
+       ws.type AS WorkspaceType, ws.cap AS CapacityId, CAST(coalesce(per.n, 0) AS INTEGER) AS ItemCount,
+       coalesce(per.types, '') AS ItemTypes, ws.cap IS NOT NULL AS IsOnDedicatedCapacity
+FROM ws LEFT JOIN per ON per.workspace_id = ws.id
+"""

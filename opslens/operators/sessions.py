@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.functions.reference_sql import utc
+from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws
 from opslens.functions.values import nonblank, vget, vkind, vraw
 from opslens.operators.runs import in_window
@@ -625,3 +625,56 @@ SELECT workspace_id AS WorkspaceId, session_id AS SessionId, application_id AS A
        CAST(n AS INTEGER) AS LineNumber, msg AS LogMessage, {utc('fetched_at')} AS CollectedAt, 'SparkLog' AS MetricType
 FROM stripped WHERE msg <> ''
 """
+
+
+def _first_nonblank_sql(*paths: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif(json_extract_string(rec, '$.{p}'), '')" for p in paths) + ")"
+
+
+INGEST_LIVY_SESSIONS_SQL = f"""
+WITH recs AS (
+    SELECT p.workspace_id, p.page_id, {utc('p.fetched_at')} AS fetched_at, e.pos, e.rec
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'livy_sessions' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.value') = 'ARRAY'
+),
+names AS (
+    SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200 AND json_valid(p.body)
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+typed AS (
+    SELECT *,
+           coalesce({iso_sql("json_extract_string(rec, '$.createdAt')")},
+                    {iso_sql("json_extract_string(rec, '$.createdTime')")}) AS CreatedTime,
+           {iso_sql("json_extract_string(rec, '$.submittedDateTime')")} AS submitted
+    FROM recs
+),
+rows AS (
+    SELECT *,
+           coalesce({iso_sql("json_extract_string(rec, '$.lastUpdatedAt')")},
+                    {iso_sql("json_extract_string(rec, '$.lastUpdatedTime')")}, CreatedTime) AS LastUpdatedTime,
+           json_extract_string(rec, '$.id') AS SessionId, json_extract_string(rec, '$.state') AS State
+    FROM typed WHERE submitted IS NULL OR submitted >= {AS_OF} - INTERVAL 24 HOURS
+),
+picked AS (
+    SELECT * FROM rows
+    QUALIFY row_number() OVER (PARTITION BY SessionId, State, LastUpdatedTime
+                               ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+)
+SELECT coalesce(LastUpdatedTime, {AS_OF}) AS TimeGenerated, workspace_id AS WorkspaceId, SessionId,
+       {_first_nonblank_sql('appId', 'applicationId', 'sparkApplicationId')} AS ApplicationId,
+       json_extract_string(rec, '$.itemType') AS ItemType, json_extract_string(rec, '$.itemId') AS ItemId,
+       json_extract_string(rec, '$.name') AS ItemName, json_extract_string(rec, '$.owner') AS Owner,
+       json_extract_string(rec, '$.proxyUser') AS ProxyUser, json_extract_string(rec, '$.kind') AS Kind, State,
+       json_extract_string(rec, '$.driverLogUrl') AS DriverLogUrl,
+       coalesce(json_extract_string(rec, '$.sparkUiUrl'), json_extract_string(rec, '$.appInfo.sparkUiUrl')) AS SparkUiUrl,
+       CASE WHEN json_type(rec, '$.log') = 'ARRAY' AND json_array_length(rec, '$.log') > 0
+                 THEN json_extract_string(rec, '$.log')
+            WHEN json_type(rec, '$.logs') = 'ARRAY' AND json_array_length(rec, '$.logs') > 0
+                 THEN json_extract_string(rec, '$.logs') END AS SessionLogs,
+       CreatedTime, LastUpdatedTime, n.name AS WorkspaceName
+FROM picked LEFT JOIN names n ON n.id = picked.workspace_id
+"""

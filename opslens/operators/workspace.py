@@ -248,3 +248,42 @@ FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) AS e(r
 WHERE p.endpoint = 'role_assignments' AND p.http_status = 200 AND json_valid(p.body)
   AND json_type(p.body, '$.value') = 'ARRAY'
 """
+
+_CONFIG_FIELDS_SQL = ",\n".join(
+    "CASE WHEN json_exists(b, '$.{p}') THEN {get} ELSE {blank} END AS {n}".format(
+        p=path,
+        get=(f"json_extract_string(b, '$.{path}')" if t == "string"
+             else f"TRY_CAST(json_extract(b, '$.{path}') AS BOOLEAN)"),
+        blank=("''" if t == "string" else "false"),
+        n=name,
+    )
+    for name, path, t in _CONFIG_FIELDS
+)
+
+WORKSPACE_CONFIG_SQL = f"""
+WITH polls AS (
+    SELECT workspace_id, page_id, {utc('fetched_at')} AS fetched_at, http_status, body
+    FROM api_pages WHERE endpoint = 'workspace_admin'
+),
+plain AS (
+    SELECT workspace_id, page_id, {utc('fetched_at')} AS fetched_at, http_status, body
+    FROM api_pages WHERE endpoint = 'workspace'
+),
+fallback AS (
+    SELECT d.page_id AS denied_page, p.workspace_id, p.fetched_at, p.http_status, p.body
+    FROM polls d JOIN plain p ON p.workspace_id = d.workspace_id
+     AND p.fetched_at >= d.fetched_at AND p.fetched_at <= d.fetched_at + INTERVAL 60 SECONDS
+    WHERE d.http_status = 403
+    QUALIFY row_number() OVER (PARTITION BY d.page_id ORDER BY p.fetched_at, p.page_id) = 1
+),
+used AS (
+    SELECT workspace_id, fetched_at, body AS b, CAST(NULL AS VARCHAR) AS Note FROM polls
+    WHERE http_status = 200 AND json_valid(body)
+    UNION ALL
+    SELECT workspace_id, fetched_at, body, '{LIMITED_NOTE}' FROM fallback WHERE http_status = 200 AND json_valid(body)
+)
+SELECT fetched_at AS TimeGenerated, workspace_id AS WorkspaceId,
+       {_CONFIG_FIELDS_SQL},
+       'WorkspaceConfig' AS MetricType, Note
+FROM used
+"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF
 from opslens.functions.timefmt import as_timestamp
 from opslens.functions.values import vget
 from opslens.sources.catalog import capacity_directory, workspace_directory
@@ -58,3 +59,40 @@ def audit_request_windows(pages: DataFrame, *, as_of, lookback_hours: float = 24
     return days.select("WorkspaceId", start.alias("WindowStart"), end.alias("WindowEnd"), "Day").filter(
         F.col("WindowStart") < F.col("WindowEnd")
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables.
+
+def _latest_elements_sql(endpoint: str) -> str:
+    return f"""
+    SELECT e.rec, p.fetched_at FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = '{endpoint}' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+    """
+
+
+RESOLVE_SCOPES_SQL = f"""
+WITH ws AS ({_latest_elements_sql('workspaces')}), caps AS ({_latest_elements_sql('capacities')})
+SELECT json_extract_string(ws.rec, '$.id') AS WorkspaceId, json_extract_string(ws.rec, '$.displayName') AS WorkspaceName,
+       json_extract_string(ws.rec, '$.type') AS WorkspaceType, json_extract_string(ws.rec, '$.capacityId') AS CapacityId,
+       json_extract_string(caps.rec, '$.sku') AS CapacitySku, json_extract_string(caps.rec, '$.state') AS CapacityState,
+       json_extract_string(caps.rec, '$.region') AS CapacityRegion
+FROM ws LEFT JOIN caps ON json_extract_string(caps.rec, '$.id') = json_extract_string(ws.rec, '$.capacityId')
+"""
+
+AUDIT_REQUEST_WINDOWS_SQL = f"""
+WITH ws AS (SELECT DISTINCT json_extract_string(rec, '$.id') AS WorkspaceId FROM ({_latest_elements_sql('workspaces')})),
+days AS (
+    SELECT WorkspaceId, CAST(d AS DATE) AS Day
+    FROM ws, generate_series(CAST({AS_OF} - INTERVAL 24 HOURS AS DATE),
+                             CAST({AS_OF} - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY) AS t(d)
+)
+SELECT WorkspaceId, greatest(CAST(Day AS TIMESTAMP), {AS_OF} - INTERVAL 24 HOURS) AS WindowStart,
+       least(CAST(Day AS TIMESTAMP) + INTERVAL 1 DAY, {AS_OF}) AS WindowEnd, Day
+FROM days
+WHERE greatest(CAST(Day AS TIMESTAMP), {AS_OF} - INTERVAL 24 HOURS) < least(CAST(Day AS TIMESTAMP) + INTERVAL 1 DAY, {AS_OF})
+"""
