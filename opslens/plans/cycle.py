@@ -148,13 +148,20 @@ def bundle_table_counts(tables: dict[str, tuple[Part, DataFrame]], bundle: str)
     return out
 
 
-def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None) -> DataFrame:
-    """Deliver every table of a bundle; one receipt per batch, tagged with phase and source."""
+def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None,
+                   spread: int = 8) -> DataFrame:
+    """Deliver every table of a bundle; one receipt per batch, tagged with phase and source.
+
+    Batches are packed per workspace (or capacity) and event day, each
+    spread over ``spread`` hash buckets, so a busy workspace is packed by
+    many tasks.
+    """
     parts = []
     for name, (part, df) in tables.items():
-        shard = ["WorkspaceId"] if "WorkspaceId" in df.columns else ["CapacityId"]
-        order = [c for c in df.columns if c not in shard][:3]
-        r = deliver_batches(df, table=name, shard_cols=shard, order_cols=order, sender=sender, backoff_seconds=0)
+        scope = "WorkspaceId" if "WorkspaceId" in df.columns else "CapacityId"
+        order = [c for c in df.columns if c != scope][:3]
+        r = deliver_batches(df, table=name, shard_cols=[scope, F.to_date("TimeGenerated")], order_cols=order,
+                            sender=sender, backoff_seconds=0, spread=spread)
         parts.append(r.withColumn("Phase", F.lit(part.phase)).withColumn("DataSource", F.lit(part.source or name)))
     out = parts[0]
     for p in parts[1:]:

@@ -508,12 +508,13 @@ def cycle_summary(spark, root, as_of=DEFAULT_AS_OF, bundle="comprehensive", stra
 
 
 def _gateway_deliveries(spark, root, sender):
-    ex = gateway.gateway_query_executions(lines(spark, root)).withColumn("_day", F.to_date("TimeGenerated"))
-    ev = gateway.gateway_events(events(spark, root)).withColumn("_day", F.to_date("TimeGenerated"))
-    r1 = deliver_batches(ex, table="gateway_query_executions", shard_cols=["Computer", "_day"],
-                         order_cols=["FilePath", "LineNo"], sender=sender, backoff_seconds=0)
-    r2 = deliver_batches(ev, table="gateway_events", shard_cols=["Computer", "_day"],
-                         order_cols=["Channel", "RecordId"], sender=sender, backoff_seconds=0)
+    ex = gateway.gateway_query_executions(lines(spark, root))
+    ev = gateway.gateway_events(events(spark, root))
+    day = F.to_date("TimeGenerated")
+    r1 = deliver_batches(ex, table="gateway_query_executions", shard_cols=["Computer", day],
+                         order_cols=["FilePath", "LineNo"], sender=sender, backoff_seconds=0, spread=8)
+    r2 = deliver_batches(ev, table="gateway_events", shard_cols=["Computer", day],
+                         order_cols=["Channel", "RecordId"], sender=sender, backoff_seconds=0, spread=8)
     return r1.unionByName(r2)
 
 

@@ -43,12 +43,17 @@ def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str
     spark = df.sparkSession
     new = with_event_date(df, time_col)
     if _table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key, EVENT_DATE)
+        existing = read_typed(spark, path, new.schema).select(*key, EVENT_DATE)
         cond = [new[k].eqNullSafe(existing[k]) for k in [*key, EVENT_DATE]]
         new = new.join(existing, on=cond, how="left_anti")
     new.write.mode("append").partitionBy(EVENT_DATE).parquet(path)
 
 
+def read_typed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a written table with its known schema (an empty table has no files to infer one from)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def retention_report(tables: dict[str, DataFrame], *, as_of, retention_days: dict[str, int] | None = None) -> DataFrame:
     """Per table and UTC event date: row count and whether the date is kept.
 
