@@ -489,3 +489,145 @@ SELECT Raw, {iso_sql('Raw')} AS Parsed,
        strftime({iso_sql('Raw')}, '%Y-%m-%dT%H:%M:%S.%fZ') AS Iso
 FROM raw WHERE Raw IS NOT NULL
 """
+
+
+def _first_sql(paths, kind: str = "string", keep_last: bool = False) -> str:
+    """First field that is present and not null, "", 0 or false (the last one as is when ``keep_last``)."""
+    parts = []
+    for i, p in enumerate(paths):
+        last = keep_last and i == len(paths) - 1
+        if kind == "string":
+            v = f"json_extract_string(rec, '$.{p}')"
+            parts.append(v if last else f"nullif({v}, '')")
+        else:
+            v = f"TRY_CAST(json_extract(rec, '$.{p}') AS BIGINT)"
+            parts.append(v if last else f"nullif({v}, 0)")
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def _metric_sql(names) -> str:
+    body = _first_sql(["output." + n for n in names], "number", keep_last=True)
+    return f"(CASE WHEN json_type(rec, '$.output') = 'OBJECT' THEN {body} END)"
+
+
+INGEST_ACTIVITY_RUNS_SQL = f"""
+WITH r AS (
+    SELECT p.workspace_id, p.item_id, p.parent_id, p.page_no, p.page_id, {utc('p.fetched_at')} AS fetched_at,
+           e.pos, e.rec
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'activity_runs' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.value') = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY p.parent_id, p.page_no, e.pos ORDER BY p.fetched_at DESC, p.page_id DESC) = 1
+),
+t AS (
+    SELECT *,
+           {iso_sql(_first_sql(['startTimeUtc', 'activityRunStart', 'ActivityRunStart']))} AS StartTimeUtc,
+           {iso_sql(_first_sql(['endTimeUtc', 'activityRunEnd', 'ActivityRunEnd']))} AS EndTimeUtc
+    FROM r
+)
+SELECT coalesce(EndTimeUtc, StartTimeUtc) AS TimeGenerated, workspace_id AS WorkspaceId, item_id AS PipelineId,
+       item_id AS PipelineName, parent_id AS RunId,
+       {_first_sql(['activityName', 'ActivityName'])} AS ActivityName,
+       {_first_sql(['activityType', 'ActivityType'])} AS ActivityType,
+       {_first_sql(['status', 'Status'])} AS Status,
+       StartTimeUtc, EndTimeUtc,
+       coalesce({_first_sql(['durationInMs', 'DurationInMs'], 'number')},
+                CAST(trunc((epoch_us(EndTimeUtc) - epoch_us(StartTimeUtc)) / 1000) AS BIGINT)) AS DurationMs,
+       {_metric_sql(['dataRead', 'rowsRead', 'recordsRead', 'bytesRead'])} AS DataRead,
+       {_metric_sql(['dataWritten', 'rowsWritten', 'recordsWritten', 'bytesWritten'])} AS DataWritten,
+       {_metric_sql(['recordsProcessed', 'rowsProcessed', 'itemsProcessed'])} AS RecordsProcessed,
+       CASE WHEN json_type(rec, '$.output') = 'OBJECT' AND json_extract_string(rec, '$.output') <> '{{}}'
+            THEN json_extract_string(rec, '$.output') END AS ExecutionStatistics,
+       CASE WHEN json_type(rec, '$.error') = 'OBJECT' THEN json_extract_string(rec, '$.error.code') END AS ErrorCode,
+       CASE WHEN json_type(rec, '$.error') = 'OBJECT' THEN json_extract_string(rec, '$.error.message') END AS ErrorMessage
+FROM t
+"""
+
+_LATEST_STATUS_SQL = f"""
+WITH r AS ({_records_sql('job_instances')}),
+polls AS (SELECT json_extract_string(rec, '$.id') AS RunId, count(DISTINCT request_id) AS Polls FROM r GROUP BY 1),
+newest AS (
+    SELECT * FROM r WHERE json_extract_string(rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.id')
+                               ORDER BY fetched_at DESC, page_id DESC, Position DESC) = 1
+),
+calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'items' AND http_status = 200 GROUP BY ALL
+),
+latest_call AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+types AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS item_id, json_extract_string(e.rec, '$.type') AS ItemType
+    FROM api_pages p JOIN latest_call l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id')
+                               ORDER BY p.page_no DESC, e.pos DESC) = 1
+),
+st AS (
+    SELECT n.workspace_id AS WorkspaceId, n.item_id AS ItemId, t.ItemType, json_extract_string(n.rec, '$.id') AS RunId,
+           regexp_replace(json_extract_string(n.rec, '$.status'), '^\\s+|\\s+$', '', 'g') AS Status,
+           {iso_sql("json_extract_string(n.rec, '$.startTimeUtc')")} AS StartTime,
+           {iso_sql("json_extract_string(n.rec, '$.endTimeUtc')")} AS EndTime,
+           n.fetched_at AS LastSeen, polls.Polls
+    FROM newest n JOIN polls ON polls.RunId = json_extract_string(n.rec, '$.id')
+    LEFT JOIN types t ON t.workspace_id = n.workspace_id AND t.item_id = n.item_id
+)
+"""
+
+LATEST_RUN_STATUS_SQL = _LATEST_STATUS_SQL + "SELECT * FROM st"
+
+RUN_HEALTH_BY_WORKSPACE_SQL = _LATEST_STATUS_SQL + """
+SELECT WorkspaceId, ItemType, CAST(StartTime AS DATE) AS Day, count(*) AS Runs,
+       count(*) FILTER (WHERE lower(Status) = 'completed') AS Completed,
+       count(*) FILTER (WHERE lower(Status) = 'failed') AS Failed,
+       count(*) FILTER (WHERE lower(Status) IN ('inprogress', 'notstarted')) AS InProgress,
+       CASE WHEN count(*) FILTER (WHERE lower(Status) IN ('completed', 'failed')) > 0
+            THEN count(*) FILTER (WHERE lower(Status) = 'failed')
+                 / count(*) FILTER (WHERE lower(Status) IN ('completed', 'failed')) END AS FailureRate
+FROM st WHERE StartTime IS NOT NULL GROUP BY ALL
+"""
+
+
+def _refresh_sql(lookback_minutes: int) -> str:
+    start = iso_sql("json_extract_string(r.rec, '$.startTimeUtc')")
+    end = iso_sql("json_extract_string(r.rec, '$.endTimeUtc')")
+    return f"""
+WITH calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'items' AND http_status = 200 GROUP BY ALL
+),
+latest_call AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+models AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS item_id, json_extract_string(e.rec, '$.displayName') AS name
+    FROM api_pages p JOIN latest_call l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200 AND json_extract_string(e.rec, '$.type') = 'SemanticModel'
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id')
+                               ORDER BY p.page_no DESC, e.pos DESC) = 1
+),
+runs AS (
+    SELECT r.*, m.name, {start} AS StartTime, {end} AS EndTime,
+           json_extract_string(r.rec, '$.id') AS RefreshId, json_extract_string(r.rec, '$.status') AS Status,
+           json_extract_string(r.rec, '$.endTimeUtc') AS end_raw
+    FROM ({_records_sql('job_instances')}) r JOIN models m ON m.workspace_id = r.workspace_id AND m.item_id = r.item_id
+    WHERE NOT json_exists(r.rec, '$.jobType') OR json_extract_string(r.rec, '$.jobType') = 'DefaultDatasetRefresh'
+),
+kept AS (
+    SELECT * FROM runs
+    WHERE coalesce(EndTime, StartTime) >= {AS_OF} - INTERVAL {lookback_minutes} MINUTES
+      AND coalesce(EndTime, StartTime) <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY RefreshId, Status, end_raw ORDER BY fetched_at DESC, page_id DESC, Position DESC) = 1
+)
+"""
+
+
+INGEST_DATASET_REFRESHES_SQL = _refresh_sql(1440) + """
+SELECT coalesce(EndTime, StartTime) AS TimeGenerated, workspace_id AS WorkspaceId, item_id AS DatasetId, name AS DatasetName,
+       RefreshId, Status, StartTime, EndTime,
+       CAST(trunc((epoch_us(EndTime) - epoch_us(StartTime)) / 1000) AS BIGINT) AS DurationMs,
+       json_extract_string(rec, '$.invokeType') AS InvokeType, json_extract_string(rec, '$.jobType') AS JobType,
+       json_extract_string(rec, '$.rootActivityId') AS RootActivityId,
+       json_extract_string(rec, '$.failureReason') AS FailureReason
+FROM kept
+"""
