@@ -224,3 +224,38 @@ SELECT WorkspaceId, Day, sum(n) AS Events, count(u) AS Users, sum(failed) AS Fai
        max(CASE WHEN u IS NOT NULL THEN n END) / sum(n) AS TopUserShare
 FROM per_user GROUP BY WorkspaceId, Day
 """
+
+_UA_STRINGS = ["UserId", "UserKey", "Activity", "Operation"]
+
+
+def _wide_sql(lookback_hours: int) -> str:
+    created = iso_sql("json_extract_string(e.rec, '$.CreationTime')")
+    cols = ",\n           ".join(
+        f"json_extract_string(rec, '$.{c}') AS {c}" for c in _WIDE_STRINGS
+    )
+    return f"""
+WITH ev AS (
+    SELECT e.rec, coalesce({created}, {AS_OF}) AS TimeGenerated, {created} AS CreationTime
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.activityEventEntities') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'activity_events' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.activityEventEntities') = 'ARRAY'
+),
+wide AS (
+    SELECT TimeGenerated, json_extract_string(rec, '$.Id') AS ActivityId,
+           TRY_CAST(json_extract(rec, '$.RecordType') AS INTEGER) AS RecordType, CreationTime,
+           TRY_CAST(json_extract(rec, '$.UserType') AS INTEGER) AS UserType,
+           TRY_CAST(json_extract(rec, '$.IsSuccess') AS BOOLEAN) AS IsSuccess,
+           {cols}
+    FROM ev
+    WHERE TimeGenerated >= {AS_OF} - INTERVAL {lookback_hours} HOURS AND TimeGenerated <= {AS_OF}
+      AND json_extract_string(rec, '$.Id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.Id') ORDER BY TimeGenerated) = 1
+)
+"""
+
+
+INGEST_USER_ACTIVITY_WIDE_SQL = _wide_sql(24) + f"SELECT {', '.join(_WIDE_ORDER)} FROM wide"
+
+ACTIVITY_TYPE_COUNTS_SQL = _wide_sql(720) + """
+SELECT coalesce(ActivityType, Activity) AS ActivityType, count(*) AS Events FROM wide GROUP BY 1
+"""

@@ -453,3 +453,81 @@ SELECT TimeGenerated, Computer, Channel, Provider, RecordId, Severity, Message,
        CASE WHEN Severity = 'Critical' THEN 'High' ELSE 'Medium' END AS AlertSeverity
 FROM g WHERE Severity IN ('Critical', 'Error')
 """
+
+
+def _double(k: int) -> str:
+    return (f"(CASE WHEN regexp_full_match({_f(k)}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"THEN TRY_CAST({_f(k)} AS DOUBLE) END)")
+
+
+_B64 = "([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
+
+GATEWAY_QUERY_STARTS_SQL = f"""
+WITH l AS ({_lines_sql('QueryStartReport', 'QueryTrackingId,')})
+SELECT coalesce({iso_sql(_f(5), require_zone=True)}, {utc('collected_at')}) AS TimeGenerated,
+       computer AS Computer, file_path AS FilePath, line_no AS LineNo,
+       {_f(0)} AS QueryTrackingId, {_f(1)} AS GatewayObjectId, {_f(2)} AS DataSource, {_f(3)} AS QueryType,
+       {_f(4)} AS QueryTextBase64,
+       CASE WHEN regexp_full_match({_f(4)}, '{_B64}') THEN try(decode(from_base64({_f(4)}))) END
+           AS QueryTextDecoded,
+       {iso_sql(_f(5), require_zone=True)} AS QueryExecutionStartTimeUTC,
+       'query_start' AS LogType, 'AMA_FileLog' AS CollectionSource
+FROM l
+"""
+
+_COUNTERS_SQL = f"""
+WITH l AS ({_lines_sql('SystemCounterAggregationReport', 'GatewayObjectId,')}),
+c AS (
+    SELECT coalesce({iso_sql(_f(6), require_zone=True)}, {utc('collected_at')}) AS TimeGenerated,
+           computer AS Computer, file_path AS FilePath, line_no AS LineNo,
+           {_f(0)} AS GatewayObjectId, {_f(1)} AS CounterName,
+           {_double(2)} AS Max, {_double(3)} AS Min, {_double(4)} AS Average,
+           {iso_sql(_f(5), require_zone=True)} AS AggregationStartTimeUTC,
+           {iso_sql(_f(6), require_zone=True)} AS AggregationEndTimeUTC,
+           'system_counters' AS LogType, 'AMA_FileLog' AS CollectionSource
+    FROM l
+)
+"""
+
+GATEWAY_COUNTERS_SQL = _COUNTERS_SQL + "SELECT * FROM c"
+
+GATEWAY_COUNTER_PIVOT_SQL = _COUNTERS_SQL + f"""
+SELECT GatewayObjectId,
+       avg(Average) FILTER (WHERE CounterName = 'SystemCPUPercent') AS SystemCPUPercent,
+       avg(Average) FILTER (WHERE CounterName = 'SystemMEMUsedPercent') AS SystemMEMUsedPercent
+FROM c
+WHERE TimeGenerated >= {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+  AND CounterName IN ('SystemCPUPercent', 'SystemMEMUsedPercent')
+GROUP BY GatewayObjectId
+"""
+
+ALERT_SUSTAINED_LOAD_SQL = _COUNTERS_SQL + f""",
+base AS (SELECT * FROM c WHERE Average IS NOT NULL AND AggregationStartTimeUTC IS NOT NULL),
+cpu AS (
+    SELECT GatewayObjectId,
+           make_timestamp((epoch_us(AggregationStartTimeUTC) // {_FIVE_MIN_US}) * {_FIVE_MIN_US} - k * {_FIVE_MIN_US}) AS s,
+           AggregationStartTimeUTC AS a, Average
+    FROM base, unnest([0, 1]) AS t(k) WHERE CounterName = 'SystemCPUPercent'
+),
+mem AS (
+    SELECT GatewayObjectId,
+           make_timestamp((epoch_us(AggregationStartTimeUTC) // {_FIVE_MIN_US}) * {_FIVE_MIN_US}) AS s, Average
+    FROM base WHERE CounterName = 'SystemMEMUsedPercent'
+)
+SELECT GatewayObjectId, 'cpu' AS Rule, s AS WindowStart, s + INTERVAL 10 MINUTES AS WindowEnd, min(Average) AS MinAverage
+FROM cpu GROUP BY GatewayObjectId, s
+HAVING count(*) FILTER (WHERE a = s) > 0 AND count(*) FILTER (WHERE a = s + INTERVAL 5 MINUTES) > 0 AND min(Average) > 80
+UNION ALL
+SELECT GatewayObjectId, 'memory', s, s + INTERVAL 5 MINUTES, min(Average) FROM mem
+GROUP BY GatewayObjectId, s HAVING min(Average) > 90
+"""
+
+GATEWAY_LOG_COUNTS_SQL = f"""
+WITH allrows AS (
+    SELECT TimeGenerated, LogType FROM ({GATEWAY_QUERY_EXECUTIONS_SQL})
+    UNION ALL SELECT TimeGenerated, LogType FROM ({GATEWAY_QUERY_STARTS_SQL})
+    UNION ALL SELECT TimeGenerated, LogType FROM ({GATEWAY_COUNTERS_SQL})
+)
+SELECT LogType, count(*) AS RecordCount FROM allrows
+WHERE TimeGenerated >= {AS_OF} - INTERVAL 1 HOUR AND TimeGenerated <= {AS_OF} GROUP BY LogType
+"""

@@ -139,3 +139,57 @@ def conform_report(mapped: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("Table", "Column", "DeclaredType", "Status", "Rows", "CastFailures")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables.
+
+CHECK_IDENTIFIERS_SQL = """
+WITH v AS (
+    SELECT workspace_id AS Value FROM api_pages
+    UNION
+    SELECT json_extract_string(e.rec, '$.WorkspaceId') FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.activityEventEntities') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'activity_events' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.activityEventEntities') = 'ARRAY'
+)
+SELECT Value,
+       regexp_full_match(Value, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}') AS Valid,
+       Value = lower(Value) AS LowerCase
+FROM v WHERE Value IS NOT NULL
+"""
+
+CHECK_REQUIRED_FIELDS_SQL = """
+WITH p AS (SELECT page_id, body FROM api_pages WHERE endpoint = 'job_instances' AND http_status = 200),
+good AS (
+    SELECT p.page_id, CAST(e.pos - 1 AS INTEGER) AS Position, e.rec FROM p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE json_valid(p.body) AND json_type(p.body) = 'OBJECT' AND json_type(p.body, '$.value') = 'ARRAY'
+),
+checked AS (
+    SELECT page_id, Position, coalesce(json_extract_string(rec, '$.id'), json_extract_string(rec, '$.Id')) AS RecordId,
+           list_filter(['endTimeUtc', 'id', 'itemId', 'jobType', 'startTimeUtc', 'status'],
+                       lambda k: NOT json_exists(rec, '$.' || k)) AS Missing
+    FROM good
+)
+SELECT page_id, Position, RecordId, Missing, len(Missing) = 0 AS Valid FROM checked
+UNION ALL
+SELECT page_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR),
+       ['endTimeUtc', 'id', 'itemId', 'jobType', 'startTimeUtc', 'status'], false
+FROM p WHERE NOT (json_valid(body) AND json_type(body) = 'OBJECT')
+"""
+
+TRUNCATE_TEXT_SQL = """
+WITH r AS (
+    SELECT p.workspace_id AS WorkspaceId, json_extract_string(e.rec, '$.id') AS ItemId,
+           json_extract_string(e.rec, '$.displayName') AS Name
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+)
+SELECT WorkspaceId, ItemId, Name,
+       CASE WHEN length(Name) > 1000 THEN substr(Name, 1, 997) || '...' ELSE Name END AS Truncated
+FROM r
+"""

@@ -678,3 +678,18 @@ SELECT coalesce(LastUpdatedTime, {AS_OF}) AS TimeGenerated, workspace_id AS Work
        CreatedTime, LastUpdatedTime, n.name AS WorkspaceName
 FROM picked LEFT JOIN names n ON n.id = picked.workspace_id
 """
+
+STRUCTURED_LOGS_SQL = f"""
+WITH t AS ({INGEST_SPARK_LOG_TAIL_SQL}),
+p AS (
+    SELECT *, regexp_matches(LogMessage, '^\\d{{2}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} ') AS has_prefix,
+           try_strptime('20' || substr(LogMessage, 1, 17), '%Y/%m/%d %H:%M:%S') AS stamp,
+           regexp_extract(LogMessage, '^\\d{{2}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} (\\S+)', 1) AS word
+    FROM t
+)
+SELECT coalesce(CASE WHEN has_prefix THEN stamp END, CollectedAt) AS TimeGenerated, WorkspaceId, SessionId, ApplicationId,
+       LogType, CAST(NULL AS VARCHAR) AS ExecutorId,
+       CASE WHEN has_prefix AND word IN ('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL') THEN word END AS LogLevel,
+       LogMessage, CASE WHEN has_prefix THEN stamp END AS LogTimestamp, LineNumber AS SequenceNumber
+FROM p
+"""
