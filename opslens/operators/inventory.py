@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.reference_sql import AS_OF, utc
+from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, parse_iso
 from opslens.functions.values import nonblank, vget
 from opslens.operators.runs import in_window, job_instance_records
@@ -354,3 +354,124 @@ SELECT {AS_OF} AS TimeGenerated, 'Inventory' AS EventType, ws.id AS WorkspaceId,
        coalesce(per.types, '') AS ItemTypes, ws.cap IS NOT NULL AS IsOnDedicatedCapacity
 FROM ws LEFT JOIN per ON per.workspace_id = ws.id
 """
+
+_ITEMS_WITH = f"WITH {_LATEST_ITEMS_SQL}"
+
+
+def _typed_inventory_sql(types, metric: str) -> str:
+    names = ", ".join(f"'{t}'" for t in types)
+    return f"""
+{_ITEMS_WITH.replace("json_extract_string(e.rec, '$.type') AS type", "json_extract_string(e.rec, '$.type') AS type, json_extract_string(e.rec, '$.description') AS description")}
+SELECT {AS_OF} AS TimeGenerated, workspace_id AS WorkspaceId, id AS ItemId, name AS ItemName, type AS ItemType,
+       description AS Description, '{metric}' AS MetricType
+FROM items WHERE type IN ({names})
+"""
+
+
+REALTIME_INVENTORY_SQL = _typed_inventory_sql(REALTIME_TYPES, "RealTimeIntelligence")
+ML_INVENTORY_SQL = _typed_inventory_sql(ML_TYPES, "MLAI")
+
+SEMANTIC_MODELS_SQL = f"""
+{_ITEMS_WITH}
+SELECT {AS_OF} AS TimeGenerated, workspace_id AS WorkspaceId, id AS DatasetId, name AS DatasetName,
+       CAST(NULL AS BOOLEAN) AS IsRefreshable, 'Metadata' AS RecordType
+FROM items WHERE type = 'SemanticModel'
+"""
+
+LAKEHOUSE_INVENTORY_SQL = f"""
+{_ITEMS_WITH},
+detail AS (
+    SELECT workspace_id, item_id, json_extract_string(body, '$.description') AS d FROM api_pages
+    WHERE endpoint = 'lakehouse_detail' AND http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, item_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, i.workspace_id AS WorkspaceId, i.id AS LakehouseId, i.name AS LakehouseName,
+       coalesce(d.d, '') AS Description
+FROM items i LEFT JOIN detail d ON d.workspace_id = i.workspace_id AND d.item_id = i.id
+WHERE i.type = 'Lakehouse'
+"""
+
+MIRRORING_STATUS_SQL = f"""
+{_ITEMS_WITH},
+st AS (
+    SELECT workspace_id, item_id, {utc('fetched_at')} AS f, http_status, body FROM api_pages
+    WHERE endpoint = 'mirroring_status' AND {utc('fetched_at')} <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, item_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT coalesce(st.f, {AS_OF}) AS TimeGenerated, i.workspace_id AS WorkspaceId, i.id AS MirrorId, i.name AS MirrorName,
+       coalesce(CASE WHEN st.http_status = 200 THEN nullif(json_extract_string(st.body, '$.status'), '') END, 'Unknown') AS Status,
+       CASE WHEN st.http_status = 200 THEN {iso_sql("json_extract_string(st.body, '$.lastSyncTime')")} END AS LastSyncTime,
+       'Mirroring' AS MetricType
+FROM items i LEFT JOIN st ON st.workspace_id = i.workspace_id AND st.item_id = i.id
+WHERE i.type = 'MirroredDatabase'
+"""
+
+GIT_CHANGES_SQL = f"""
+WITH g AS (
+    SELECT * FROM api_pages WHERE endpoint = 'git_status' AND {utc('fetched_at')} <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {utc('g.fetched_at')} AS TimeGenerated, g.workspace_id AS WorkspaceId, CAST(c.pos AS INTEGER) AS Position,
+       json_extract_string(c.ch, '$.itemMetadata.itemIdentifier.objectId') AS ItemId,
+       json_extract_string(c.ch, '$.itemMetadata.displayName') AS ItemName,
+       json_extract_string(c.ch, '$.itemMetadata.itemType') AS ItemType,
+       json_extract_string(c.ch, '$.workspaceChange') AS WorkspaceChange,
+       json_extract_string(c.ch, '$.remoteChange') AS RemoteChange,
+       json_extract_string(c.ch, '$.conflictType') AS ConflictType,
+       json_extract_string(g.body, '$.gitProviderDetails.branchName') AS BranchName,
+       json_extract_string(g.body, '$.remoteCommitHash') AS LastCommitSha
+FROM g, unnest(CAST(json_extract(g.body, '$.changes') AS JSON[])) WITH ORDINALITY AS c(ch, pos)
+WHERE g.http_status = 200 AND json_type(g.body, '$.changes') = 'ARRAY'
+"""
+
+LINEAGE_EDGES_SQL = """
+WITH calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'items' AND http_status = 200 GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+items AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.type') AS type
+    FROM api_pages p JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id') ORDER BY p.page_no, e.pos) = 1
+),
+lin AS (
+    SELECT workspace_id, item_id, body FROM api_pages WHERE endpoint = 'lineage' AND http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, item_id ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+edges AS (
+    SELECT workspace_id, json_extract_string(u, '$.id') AS SourceId, item_id AS TargetId
+    FROM lin, unnest(CAST(json_extract(body, '$.upstreamItems') AS JSON[])) AS t(u)
+    WHERE json_type(body, '$.upstreamItems') = 'ARRAY'
+    UNION
+    SELECT workspace_id, item_id, json_extract_string(d, '$.id')
+    FROM lin, unnest(CAST(json_extract(body, '$.downstreamItems') AS JSON[])) AS t(d)
+    WHERE json_type(body, '$.downstreamItems') = 'ARRAY'
+)
+SELECT e.workspace_id AS WorkspaceId, e.SourceId, s.type AS SourceType, e.TargetId, t.type AS TargetType,
+       'ItemDependency' AS LineageType
+FROM edges e LEFT JOIN items s ON s.workspace_id = e.workspace_id AND s.id = e.SourceId
+LEFT JOIN items t ON t.workspace_id = e.workspace_id AND t.id = e.TargetId
+"""
+
+CAPACITY_INVENTORY_SQL = """
+WITH caps AS (
+    SELECT e.rec, p.fetched_at FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'capacities' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+ws AS (
+    SELECT e.rec FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+per AS (SELECT json_extract_string(rec, '$.capacityId') AS cap, count(*) AS n FROM ws GROUP BY 1)
+SELECT timezone('UTC', caps.fetched_at) AS TimeGenerated, json_extract_string(caps.rec, '$.id') AS CapacityId,
+       json_extract_string(caps.rec, '$.displayName') AS CapacityName, json_extract_string(caps.rec, '$.sku') AS CapacitySku,
+       json_extract_string(caps.rec, '$.region') AS Region, json_extract_string(caps.rec, '$.state') AS State,
+       CAST(coalesce(per.n, 0) AS INTEGER) AS WorkspaceCount, 'API' AS MonitoringMethod
+FROM caps LEFT JOIN per ON per.cap = json_extract_string(caps.rec, '$.id')
+"""
