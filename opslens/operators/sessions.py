@@ -693,3 +693,104 @@ SELECT coalesce(CASE WHEN has_prefix THEN stamp END, CollectedAt) AS TimeGenerat
        LogMessage, CASE WHEN has_prefix THEN stamp END AS LogTimestamp, LineNumber AS SequenceNumber
 FROM p
 """
+
+
+def _app_elements_sql(endpoint: str) -> str:
+    return f"""
+    SELECT p.workspace_id AS WorkspaceId, p.item_id AS SessionId, p.parent_id AS ApplicationId, p.page_id,
+           p.fetched_at, e.pos, e.rec
+    FROM api_pages p, unnest(CAST(p.body AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = '{endpoint}' AND p.http_status = 200 AND json_valid(p.body) AND json_type(p.body) = 'ARRAY'
+    """
+
+
+def _jint(path: str) -> str:
+    return f"TRY_CAST(json_extract(rec, '$.{path}') AS INTEGER)"
+
+
+def _jlong(path: str) -> str:
+    return f"TRY_CAST(json_extract(rec, '$.{path}') AS BIGINT)"
+
+
+INGEST_SPARK_JOB_METRICS_SQL = f"""
+WITH e AS ({_app_elements_sql('app_jobs')}),
+k AS (
+    SELECT *, {_jint('jobId')} AS JobId FROM e
+    QUALIFY row_number() OVER (PARTITION BY ApplicationId, {_jint('jobId')} ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+),
+t AS (
+    SELECT *, {iso_sql("json_extract_string(rec, '$.submissionTime')")} AS SubmissionTime,
+           {iso_sql("json_extract_string(rec, '$.completionTime')")} AS CompletionTime FROM k
+)
+SELECT {AS_OF} AS TimeGenerated, WorkspaceId, SessionId, ApplicationId, JobId, json_extract_string(rec, '$.name') AS JobName,
+       json_extract_string(rec, '$.status') AS Status, SubmissionTime, CompletionTime,
+       CAST(trunc((epoch_us(CompletionTime) - epoch_us(SubmissionTime)) / 1000) AS BIGINT) AS DurationMs,
+       {_jint('numTasks')} AS NumTasks, {_jint('numActiveTasks')} AS NumActiveTasks,
+       {_jint('numCompletedTasks')} AS NumCompletedTasks, {_jint('numSkippedTasks')} AS NumSkippedTasks,
+       {_jint('numFailedTasks')} AS NumFailedTasks, 'Job' AS MetricType
+FROM t
+"""
+
+SPARK_STAGE_METRICS_SQL = f"""
+WITH e AS ({_app_elements_sql('app_stages')}),
+k AS (
+    SELECT * FROM e
+    QUALIFY row_number() OVER (PARTITION BY ApplicationId, {_jint('stageId')}, {_jint('attemptId')}
+                               ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+),
+t AS (
+    SELECT *, {iso_sql("json_extract_string(rec, '$.submissionTime')")} AS StartTime,
+           {iso_sql("json_extract_string(rec, '$.completionTime')")} AS EndTime FROM k
+)
+SELECT {AS_OF} AS TimeGenerated, WorkspaceId, SessionId, ApplicationId, 'Stage' AS MetricType,
+       {_jint('stageId')} AS StageId, {_jint('attemptId')} AS AttemptId, json_extract_string(rec, '$.status') AS Status,
+       StartTime, EndTime, CAST(trunc((epoch_us(EndTime) - epoch_us(StartTime)) / 1000) AS BIGINT) AS DurationMs,
+       {_jint('numTasks')} AS TaskCount, {_jint('numCompleteTasks')} AS SuccessfulTasks,
+       {_jint('numFailedTasks')} AS FailedTasks, {_jlong('shuffleReadBytes')} AS ShuffleReadBytes,
+       {_jlong('shuffleWriteBytes')} AS ShuffleWriteBytes
+FROM t
+"""
+
+INGEST_SPARK_EXECUTOR_METRICS_SQL = f"""
+WITH e AS ({_app_elements_sql('app_executors')}),
+k AS (
+    SELECT * FROM e
+    QUALIFY row_number() OVER (PARTITION BY ApplicationId, json_extract_string(rec, '$.id')
+                               ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, WorkspaceId, SessionId, ApplicationId, json_extract_string(rec, '$.id') AS ExecutorId,
+       json_extract_string(rec, '$.hostPort') AS HostPort, TRY_CAST(json_extract(rec, '$.isActive') AS BOOLEAN) AS IsActive,
+       {_jint('rddBlocks')} AS RddBlocks, {_jlong('memoryUsed')} AS MemoryUsed, {_jlong('diskUsed')} AS DiskUsed,
+       {_jint('totalCores')} AS TotalCores, {_jint('maxTasks')} AS MaxTasks, {_jint('activeTasks')} AS ActiveTasks,
+       {_jint('failedTasks')} AS FailedTasks, {_jint('completedTasks')} AS CompletedTasks,
+       {_jint('totalTasks')} AS TotalTasks, 'Executor' AS MetricType
+FROM k
+"""
+
+INGEST_SPARK_APP_METRICS_SQL = f"""
+WITH d AS (
+    SELECT * FROM api_pages WHERE endpoint = 'app_summary' AND http_status = 200 AND json_valid(body)
+      AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, workspace_id AS WorkspaceId, item_id AS SessionId, parent_id AS ApplicationId,
+       json_extract_string(body, '$.name') AS ApplicationName, TRY_CAST(json_extract(body, '$.duration') AS BIGINT) AS Duration,
+       {iso_sql("json_extract_string(body, '$.startTime')")} AS StartTime,
+       {iso_sql("json_extract_string(body, '$.endTime')")} AS EndTime,
+       json_extract_string(body, '$.sparkUser') AS SparkUser,
+       coalesce(TRY_CAST(json_extract(body, '$.completed') AS BOOLEAN), false) AS Completed,
+       'ApplicationSummary' AS MetricType
+FROM d
+"""
+
+SESSION_STATE_COUNTS_SQL = f"""
+WITH recs AS (
+    SELECT e.rec, p.fetched_at, p.page_id, e.pos FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'livy_sessions' AND p.http_status = 200 AND json_valid(p.body)
+      AND {utc('p.fetched_at')} <= {AS_OF} AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+)
+SELECT json_extract_string(rec, '$.state') AS State, count(*) AS Sessions FROM recs GROUP BY 1
+"""

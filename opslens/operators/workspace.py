@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.functions.reference_sql import utc
+from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.timefmt import as_timestamp
 from opslens.functions.values import is_public, vget, vpresent
 from opslens.operators.runs import in_window
@@ -287,3 +287,55 @@ SELECT fetched_at AS TimeGenerated, workspace_id AS WorkspaceId,
        'WorkspaceConfig' AS MetricType, Note
 FROM used
 """
+
+_PUBLIC_SQL = "coalesce(lower(PublicInternetAccess) IN ('enabled', 'true'), false)"
+
+
+def _recent_config_sql(hours: int) -> str:
+    return f"""
+WITH cfg AS ({WORKSPACE_CONFIG_SQL}),
+recent AS (SELECT * FROM cfg WHERE TimeGenerated > {AS_OF} - INTERVAL {hours} HOURS AND TimeGenerated <= {AS_OF})
+"""
+
+
+ACCESS_POINT_STATUS_SQL = _recent_config_sql(24) + """
+SELECT TimeGenerated, WorkspaceName, WorkspaceId, OneLakeAccessEnabled, OneLakeAccessPointEnabled,
+       PublicInternetAccess, IsOnDedicatedCapacity FROM recent
+"""
+
+ACCESS_POINT_WORKSPACES_SQL = _recent_config_sql(7 * 24) + """
+SELECT WorkspaceName, WorkspaceId, PublicInternetAccess, max(TimeGenerated) AS LastSeen,
+       count(DISTINCT CapacityId) AS CapacityCount
+FROM recent WHERE OneLakeAccessPointEnabled GROUP BY WorkspaceName, WorkspaceId, PublicInternetAccess
+"""
+
+EXPOSURE_COUNTS_SQL = _recent_config_sql(24) + f"""
+SELECT WorkspaceName, PublicInternetAccess, count(*) AS Rows FROM recent
+WHERE {_PUBLIC_SQL} OR coalesce(OneLakeAccessEnabled, false) GROUP BY WorkspaceName, PublicInternetAccess
+"""
+
+ALERT_ACCESS_POINT_ENABLED_SQL = _recent_config_sql(1) + f""",
+baseline AS (
+    SELECT DISTINCT WorkspaceId FROM cfg
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 7 DAYS AND TimeGenerated < {AS_OF} - INTERVAL 1 DAY
+      AND OneLakeAccessPointEnabled = false
+)
+SELECT TimeGenerated, WorkspaceName, WorkspaceId, OneLakeAccessEnabled, OneLakeAccessPointEnabled, PublicInternetAccess,
+       'High' AS AlertSeverity, 'OAP was enabled on a workspace that previously had it disabled' AS AlertDescription
+FROM recent WHERE OneLakeAccessPointEnabled = true AND WorkspaceId IN (SELECT WorkspaceId FROM baseline)
+"""
+
+ALERT_PUBLIC_ACCESS_SQL = _recent_config_sql(1) + f"""
+SELECT TimeGenerated, WorkspaceName, WorkspaceId, PublicInternetAccess, OneLakeAccessPointEnabled, SensitivityLabel,
+       'Medium' AS AlertSeverity,
+       'Workspace has both Public Internet Access and OneLake Access enabled' AS AlertDescription
+FROM recent WHERE {_PUBLIC_SQL} AND OneLakeAccessEnabled = true
+"""
+
+ALERT_MISSING_LABEL_SQL = _recent_config_sql(24) + f"""
+SELECT TimeGenerated, WorkspaceName, WorkspaceId, OneLakeAccessEnabled, PublicInternetAccess,
+       'Low' AS AlertSeverity,
+       'Workspace with data access features enabled but no sensitivity label' AS AlertDescription
+FROM recent
+WHERE (SensitivityLabel IS NULL OR SensitivityLabel IN ('', 'N/A')) AND (OneLakeAccessEnabled = true OR {_PUBLIC_SQL})
+"""
