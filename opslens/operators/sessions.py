@@ -794,3 +794,77 @@ WITH recs AS (
 )
 SELECT json_extract_string(rec, '$.state') AS State, count(*) AS Sessions FROM recs GROUP BY 1
 """
+
+_METRIC_COLS_SQL = ",\n       ".join(
+    f"TRY_CAST(json_extract(m, '$.{path}') AS {'DOUBLE' if t == 'double' else 'INTEGER' if t == 'int' else 'BIGINT'}) AS {name}"
+    for name, path, t in _METRICS
+)
+
+_ENTRIES_SQL = f"""
+docs AS (
+    SELECT workspace_id, item_id, parent_id, page_id, fetched_at, body,
+           {iso_sql("json_extract_string(body, '$.timestamp')")} AS Timestamp
+    FROM api_pages WHERE endpoint = 'resource_usage' AND http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+entries AS (
+    SELECT docs.*, 'driver' AS ResourceType, CAST(NULL AS VARCHAR) AS ExecutorId, json_extract(body, '$.driver') AS m
+    FROM docs WHERE json_type(body, '$.driver') = 'OBJECT' AND json_extract_string(body, '$.driver') <> '{{}}'
+    UNION ALL
+    SELECT docs.*, 'executor', json_extract_string(x, '$.executorId'), x
+    FROM docs, unnest(CAST(json_extract(body, '$.executors') AS JSON[])) AS t(x)
+    WHERE json_type(body, '$.executors') = 'ARRAY'
+    UNION ALL
+    SELECT docs.*, 'aggregate', NULL, json_extract(body, '$.aggregates')
+    FROM docs WHERE json_type(body, '$.aggregates') = 'OBJECT' AND json_extract_string(body, '$.aggregates') <> '{{}}'
+),
+sessions AS (
+    SELECT json_extract_string(e.rec, '$.id') AS sid, json_extract_string(e.rec, '$.itemId') AS ItemId,
+           json_extract_string(e.rec, '$.itemType') AS ItemType, json_extract_string(e.rec, '$.name') AS ItemName
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'livy_sessions' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+usage AS (
+    SELECT coalesce(Timestamp, {AS_OF}) AS TimeGenerated, workspace_id AS WorkspaceId, item_id AS SessionId,
+           parent_id AS ApplicationId, s.ItemType, s.ItemId, s.ItemName, ResourceType, ExecutorId,
+           {_METRIC_COLS_SQL},
+           Timestamp
+    FROM entries LEFT JOIN sessions s ON s.sid = entries.item_id
+)
+"""
+
+INGEST_RESOURCE_USAGE_SQL = f"WITH {_ENTRIES_SQL} SELECT * FROM usage"
+
+UTILISATION_STATS_SQL = f"""WITH {_ENTRIES_SQL}
+SELECT ResourceType, count(*) AS Samples, min(CpuUsagePercent) AS MinCpu, max(CpuUsagePercent) AS MaxCpu,
+       avg(CpuUsagePercent) AS AvgCpu, min(MemoryUsagePercent) AS MinMemory, max(MemoryUsagePercent) AS MaxMemory,
+       avg(MemoryUsagePercent) AS AvgMemory
+FROM usage WHERE ResourceType IN ('driver', 'executor') AND TimeGenerated <= {AS_OF} GROUP BY ResourceType
+"""
+
+BOTTLENECK_SUMMARY_SQL = f"""WITH {_ENTRIES_SQL},
+names AS (
+    SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+f AS (
+    SELECT WorkspaceId, CpuUsagePercent / 100.0 AS cpu,
+           CASE WHEN MemoryTotalMB <> 0 THEN MemoryUsedMB / MemoryTotalMB END AS mem,
+           CASE WHEN DiskTotalMB <> 0 THEN DiskUsedMB / DiskTotalMB END AS disk
+    FROM usage WHERE ResourceType IN ('driver', 'executor')
+      AND TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+),
+s AS (SELECT *, greatest(cpu, mem, disk) AS sev FROM f),
+typed AS (
+    SELECT WorkspaceId, sev, CASE WHEN sev IS NULL OR sev < 0.8 THEN 'none' WHEN cpu = sev THEN 'cpu'
+                                  WHEN mem = sev THEN 'memory' ELSE 'disk' END AS BottleneckType
+    FROM s
+)
+SELECT BottleneckType, n.name AS WorkspaceName, count(*) AS Count, avg(sev) AS AvgSeverity
+FROM typed LEFT JOIN names n ON n.id = typed.WorkspaceId
+WHERE BottleneckType <> 'none' GROUP BY BottleneckType, n.name
+"""
