@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
-from opslens.sources.catalog import item_catalog, item_listing, latest_by, latest_call
+from opslens.sources.catalog import item_catalog, item_listing, latest_by
 from opslens.sources.pages import listing_records, raw_json
 
 DEFAULT_LOOKBACK_HOURS = 24

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import LINE_SCHEMA, ts
@@ -16,7 +17,7 @@ from opslens.streaming import alerts, incremental
 
 def _write_in_parts(df, folder, order_col, parts, start=0):
     """Write ``df`` as ``parts`` Parquet files in ``order_col`` order, one file per part."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for i in range(1, parts + 1):
         ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(
             os.path.join(folder, f"part{start + i:03d}")
