@@ -475,3 +475,49 @@ SELECT timezone('UTC', caps.fetched_at) AS TimeGenerated, json_extract_string(ca
        CAST(coalesce(per.n, 0) AS INTEGER) AS WorkspaceCount, 'API' AS MonitoringMethod
 FROM caps LEFT JOIN per ON per.cap = json_extract_string(caps.rec, '$.id')
 """
+
+ITEM_DETAILS_SQL = f"""
+{_ITEMS_WITH.replace("json_extract_string(e.rec, '$.type') AS type", "json_extract_string(e.rec, '$.type') AS type, json_extract_string(e.rec, '$.description') AS description")},
+wcall AS (
+    SELECT request_id FROM api_pages WHERE endpoint = 'workspaces' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF}
+    GROUP BY request_id ORDER BY max(fetched_at) DESC, max(page_id) DESC LIMIT 1
+),
+ws AS (
+    SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name,
+           json_extract_string(e.rec, '$.capacityId') AS cap
+    FROM api_pages p JOIN wcall USING (request_id),
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, i.workspace_id AS WorkspaceId, ws.name AS WorkspaceName, ws.cap AS CapacityId,
+       i.id AS ItemId, i.name AS ItemName, i.type AS ItemType, i.description AS ItemDescription,
+       ws.cap IS NOT NULL AS IsOnDedicatedCapacity
+FROM items i LEFT JOIN ws ON ws.id = i.workspace_id
+"""
+
+REFRESH_SUMMARY_SQL = f"""
+{_ITEMS_WITH},
+recs AS (
+    SELECT p.workspace_id, p.item_id, e.rec FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'job_instances' AND p.http_status = 200 AND json_valid(p.body) AND {utc('p.fetched_at')} <= {AS_OF}
+      AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+kept AS (
+    SELECT workspace_id, item_id, lower(json_extract_string(rec, '$.status')) AS s FROM recs
+    WHERE (NOT json_exists(rec, '$.jobType') OR json_extract_string(rec, '$.jobType') = 'DefaultDatasetRefresh')
+      AND {iso_sql("json_extract_string(rec, '$.startTimeUtc')")} BETWEEN {AS_OF} - INTERVAL 24 HOURS AND {AS_OF}
+),
+counts AS (
+    SELECT workspace_id, item_id, count(*) AS t, count(*) FILTER (WHERE s = 'completed') AS c,
+           count(*) FILTER (WHERE s = 'failed') AS f FROM kept GROUP BY ALL
+)
+SELECT {AS_OF} AS TimeGenerated, i.workspace_id AS WorkspaceId, i.id AS DatasetId, i.name AS DatasetName,
+       'RefreshSummary' AS RecordType, coalesce(c.t, 0) AS TotalRefreshes, coalesce(c.c, 0) AS CompletedRefreshes,
+       coalesce(c.f, 0) AS FailedRefreshes
+FROM items i LEFT JOIN counts c ON c.workspace_id = i.workspace_id AND c.item_id = i.id
+WHERE i.type = 'SemanticModel'
+"""

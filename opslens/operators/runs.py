@@ -631,3 +631,62 @@ SELECT coalesce(EndTime, StartTime) AS TimeGenerated, workspace_id AS WorkspaceI
        json_extract_string(rec, '$.failureReason') AS FailureReason
 FROM kept
 """
+
+INGEST_DATASET_REFRESH_ERRORS_SQL = _refresh_sql(1440) + """
+SELECT coalesce(EndTime, StartTime) AS TimeGenerated, workspace_id AS WorkspaceId, item_id AS DatasetId, name AS DatasetName,
+       RefreshId, json_extract_string(rec, '$.invokeType') AS RefreshType, Status, StartTime, EndTime,
+       CAST(trunc((epoch_us(EndTime) - epoch_us(StartTime)) / 1000) AS BIGINT) AS DurationMs,
+       CASE WHEN json_type(rec, '$.failureReason') = 'OBJECT' THEN json_extract_string(rec, '$.failureReason.errorCode') END
+           AS ErrorCode,
+       CASE WHEN json_type(rec, '$.failureReason') = 'OBJECT' THEN json_extract_string(rec, '$.failureReason.message')
+            WHEN json_type(rec, '$.failureReason') = 'VARCHAR' THEN json_extract_string(rec, '$.failureReason') END
+           AS ErrorMessage
+FROM kept
+"""
+
+
+def _blank_runs_sql(item_type: str, id_col: str, name_col: str) -> str:
+    return _typed_runs_sql(item_type, id_col, name_col) + f"""
+SELECT {AS_OF} AS TimeGenerated, WorkspaceId, {id_col}, {name_col}, RunId, coalesce(Status, '') AS Status,
+       StartTime AS StartTimeUtc, EndTime AS EndTimeUtc, DurationMs, coalesce(JobType, '') AS JobType,
+       coalesce(FailureReason, '') AS FailureReason
+FROM typed
+"""
+
+
+INGEST_SPARK_JOB_RUNS_SQL = _blank_runs_sql("SparkJobDefinition", "JobDefinitionId", "JobDefinitionName")
+INGEST_NOTEBOOK_RUNS_SQL = _blank_runs_sql("Notebook", "NotebookId", "NotebookName")
+
+UNION_RECORDS_SQL = f"""
+WITH pipe AS ({INGEST_DATAPIPE_RUNS_SQL}), flow AS ({INGEST_DATAFLOW_RUNS_SQL})
+SELECT 'pipeline' AS Kind, TimeGenerated, WorkspaceId, PipelineId, PipelineName, CAST(NULL AS VARCHAR) AS DataflowId,
+       CAST(NULL AS VARCHAR) AS DataflowName, RunId, ItemId, JobType, InvokeType, Status, StartTime, EndTime, DurationMs,
+       RootActivityId, FailureReason FROM pipe
+UNION ALL
+SELECT 'dataflow', TimeGenerated, WorkspaceId, NULL, NULL, DataflowId, DataflowName, RunId, ItemId, JobType, InvokeType,
+       Status, StartTime, EndTime, DurationMs, RootActivityId, FailureReason FROM flow
+"""
+
+INGEST_DATASET_METADATA_SQL = f"""
+WITH calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p, min(http_status) AS lo, max(http_status) AS hi
+    FROM api_pages WHERE endpoint = 'datasets' GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+recs AS (
+    SELECT p.workspace_id, {utc('p.fetched_at')} AS fetched_at, p.page_id, e.pos, e.rec, {utc('l.f')} AS call_time
+    FROM api_pages p JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'datasets' AND l.lo = 200 AND l.hi = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id, json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+)
+SELECT call_time AS TimeGenerated, workspace_id AS WorkspaceId, json_extract_string(rec, '$.id') AS DatasetId,
+       coalesce(nullif(json_extract_string(rec, '$.displayName'), ''), nullif(json_extract_string(rec, '$.name'), '')) AS DatasetName,
+       json_extract_string(rec, '$.description') AS Description, json_extract_string(rec, '$.targetStorageMode') AS Type,
+       {iso_sql("json_extract_string(rec, '$.createdDate')")} AS CreatedDate,
+       {iso_sql("json_extract_string(rec, '$.modifiedDate')")} AS ModifiedDate,
+       json_extract_string(rec, '$.configuredBy') AS CreatedBy, json_extract_string(rec, '$.modifiedBy') AS ModifiedBy,
+       TRY_CAST(json_extract(rec, '$.isRefreshable') AS BOOLEAN) AS IsRefreshable
+FROM recs
+"""
