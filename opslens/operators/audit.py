@@ -33,6 +33,13 @@ def _time_generated(as_of):
     return F.coalesce(parse_iso(vget("v", "CreationTime")), as_timestamp(as_of))
 
 
+_ACTIVITY_COLUMNS = [
+    "TimeGenerated", "WorkspaceId", "ActivityId", "UserId", "UserKey", "Activity", "Operation", "IsSuccess",
+    "RequestId", "Workload", "ClientIP", "OrganizationId", "CreationTime", "ItemName", "WorkspaceName", "ItemType",
+    "ObjectId", "ArtifactId", "ArtifactName", "CapacityId", "CapacityName",
+]
+
+
 def ingest_user_activity(pages: DataFrame, *, as_of, lookback_hours: float = 24) -> DataFrame:
     """Typed user-activity table: one row per event id within the lookback.
 
@@ -70,7 +77,7 @@ def ingest_user_activity(pages: DataFrame, *, as_of, lookback_hours: float = 24)
     )
     rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours * 60))
     rows = latest_by(rows.filter(F.col("ActivityId").isNotNull()), ["ActivityId"], order=_EVENT_ORDER)
-    return rows.drop(*_EVENT_ORDER)
+    return rows.select(*_ACTIVITY_COLUMNS)
 
 
 _WIDE_STRINGS = [
@@ -259,3 +266,46 @@ INGEST_USER_ACTIVITY_WIDE_SQL = _wide_sql(24) + f"SELECT {', '.join(_WIDE_ORDER)
 ACTIVITY_TYPE_COUNTS_SQL = _wide_sql(720) + """
 SELECT coalesce(ActivityType, Activity) AS ActivityType, count(*) AS Events FROM wide GROUP BY 1
 """
+
+INGEST_USER_ACTIVITY_SQL = _events_sql(24).replace(
+    "TRY_CAST(json_extract(rec, '$.IsSuccess') AS BOOLEAN) AS IsSuccess",
+    "TRY_CAST(json_extract(rec, '$.IsSuccess') AS BOOLEAN) AS IsSuccess, rec",
+) + f"""
+SELECT TimeGenerated, WorkspaceId, ActivityId, UserId, json_extract_string(rec, '$.UserKey') AS UserKey,
+       json_extract_string(rec, '$.Activity') AS Activity, json_extract_string(rec, '$.Operation') AS Operation, IsSuccess,
+       json_extract_string(rec, '$.RequestId') AS RequestId, json_extract_string(rec, '$.Workload') AS Workload,
+       json_extract_string(rec, '$.ClientIP') AS ClientIP, json_extract_string(rec, '$.OrganizationId') AS OrganizationId,
+       {iso_sql("json_extract_string(rec, '$.CreationTime')")} AS CreationTime,
+       json_extract_string(rec, '$.ItemName') AS ItemName,
+       coalesce(nullif(json_extract_string(rec, '$.WorkSpaceName'), ''), nullif(json_extract_string(rec, '$.WorkspaceName'), ''))
+           AS WorkspaceName,
+       json_extract_string(rec, '$.ItemType') AS ItemType, json_extract_string(rec, '$.ObjectId') AS ObjectId,
+       json_extract_string(rec, '$.ArtifactId') AS ArtifactId, json_extract_string(rec, '$.ArtifactName') AS ArtifactName,
+       json_extract_string(rec, '$.CapacityId') AS CapacityId, json_extract_string(rec, '$.CapacityName') AS CapacityName
+FROM ua
+"""
+
+WORKSPACE_ACCESS_FALLBACK_SQL = f"""
+WITH wcall AS (
+    SELECT request_id FROM api_pages WHERE endpoint = 'workspaces' AND http_status = 200
+    GROUP BY request_id ORDER BY max(fetched_at) DESC, max(page_id) DESC LIMIT 1
+),
+chosen AS (
+    SELECT DISTINCT id FROM (
+        SELECT json_extract_string(e.rec, '$.id') AS id FROM api_pages p JOIN wcall USING (request_id),
+               unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+        WHERE p.endpoint = 'workspaces' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+        ORDER BY p.page_no, e.pos LIMIT 10
+    )
+),
+reach AS (
+    SELECT workspace_id, json_extract_string(body, '$.displayName') AS name FROM api_pages
+    WHERE endpoint IN ('workspace', 'workspace_admin') AND http_status = 200 AND timezone('UTC', fetched_at) <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+SELECT {AS_OF} AS TimeGenerated, c.id AS WorkspaceId, coalesce(r.name, 'Unknown') AS WorkspaceName,
+       'WorkspaceViewed' AS Operation, 'WorkspaceViewed' AS ActivityType, 'WorkspaceAccess' AS Activity,
+       'WorkspaceAccess' AS RecordType, 'ServicePrincipal' AS UserId, 'ServicePrincipal' AS UserType, 'PowerBI' AS Workload,
+       true AS Synthetic
+FROM chosen c JOIN reach r ON r.workspace_id = c.id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.timefmt import as_timestamp
 from opslens.functions.values import vget
-from opslens.operators.runs import in_window, ingest_datapipe_runs
+from opslens.operators.runs import INGEST_DATAPIPE_RUNS_SQL, in_window, ingest_datapipe_runs
 from opslens.sources.catalog import latest_by
 from opslens.sources.pages import listing_records
 
@@ -234,3 +234,16 @@ SELECT TimeGenerated, CapacityId, WorkloadName, WorkloadState,
 FROM flagged
 WHERE TimeGenerated > {AS_OF} - INTERVAL 7 DAYS AND TimeGenerated <= {AS_OF}
 """
+
+CAPACITY_VS_DATAPIPE_RUNS_SQL = f"""
+WITH caps AS ({INGEST_CAPACITY_WORKLOADS_SQL}),
+runs AS ({INGEST_DATAPIPE_RUNS_SQL}),
+per_hour AS (
+    SELECT date_trunc('hour', TimeGenerated) AS Hour, count(*) AS PipelineRuns FROM runs
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF} GROUP BY 1
+)
+SELECT date_trunc('hour', c.TimeGenerated) AS Hour, c.TimeGenerated, c.CapacityId, c.WorkloadName, c.MaxMemoryPercentage,
+       h.PipelineRuns
+FROM caps c JOIN per_hour h ON h.Hour = date_trunc('hour', c.TimeGenerated)
+WHERE c.TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND c.TimeGenerated <= {AS_OF} AND c.WorkloadState = 'Enabled'
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.values import vget
 from opslens.operators.inventory import latest_page_per
 from opslens.sources.catalog import item_listing, latest_by
@@ -179,3 +180,58 @@ def strategy_comparison(status: DataFrame) -> DataFrame:
         "WorkspaceId", "Status", F.col("_s.Strategy").alias("Strategy"), F.col("_s.Collected").cast("int").alias("Collected"),
         total.cast("int").alias("Total"), (total - F.col("_s.Collected")).cast("int").alias("Skipped"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the landed tables.
+
+DETECT_NATIVE_MONITORING_SQL = f"""
+WITH ws AS (
+    SELECT DISTINCT json_extract_string(e.rec, '$.id') AS WorkspaceId FROM api_pages p,
+           unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'workspaces' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+),
+probe AS (
+    SELECT workspace_id, http_status, body FROM api_pages
+    WHERE endpoint = 'monitoring_probe' AND {utc('fetched_at')} <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'items' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+scan AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS id FROM api_pages p
+    JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'items' AND p.http_status = 200
+      AND lower(json_extract_string(e.rec, '$.type')) = 'eventhouse'
+      AND contains(lower(json_extract_string(e.rec, '$.displayName')), 'monitor')
+    QUALIFY row_number() OVER (PARTITION BY p.workspace_id ORDER BY p.page_no, e.pos) = 1
+)
+SELECT ws.WorkspaceId,
+       CASE WHEN probe.http_status = 200 THEN 'on' WHEN probe.http_status = 404 THEN 'off'
+            WHEN scan.id IS NOT NULL THEN 'on' WHEN latest.workspace_id IS NOT NULL THEN 'off' ELSE 'unknown' END AS Status,
+       CASE WHEN probe.http_status IN (200, 404) THEN 'probe' WHEN latest.workspace_id IS NOT NULL THEN 'items_scan' END AS Method,
+       CASE WHEN probe.http_status = 200 THEN json_extract_string(probe.body, '$.eventhouseId')
+            WHEN probe.http_status = 404 THEN NULL ELSE scan.id END AS EventhouseId,
+       CASE WHEN probe.http_status = 200
+            THEN CAST(coalesce(TRY_CAST(json_extract(probe.body, '$.retentionDays') AS INTEGER), 30) AS INTEGER) END
+           AS RetentionDays
+FROM ws LEFT JOIN probe ON probe.workspace_id = ws.WorkspaceId
+LEFT JOIN latest ON latest.workspace_id = ws.WorkspaceId
+LEFT JOIN scan ON scan.workspace_id = ws.WorkspaceId
+"""
+
+STRATEGY_COMPARISON_SQL = f"""
+WITH st AS ({DETECT_NATIVE_MONITORING_SQL}),
+m AS (
+    SELECT * FROM (VALUES ('full', 'on', 9), ('full', 'off', 9), ('full', 'unknown', 9),
+                          ('auto', 'on', 7), ('auto', 'off', 9), ('auto', 'unknown', 7),
+                          ('complement', 'on', 3), ('complement', 'off', 5), ('complement', 'unknown', 3),
+                          ('minimal', 'on', 3), ('minimal', 'off', 3), ('minimal', 'unknown', 3)) AS t(Strategy, Status, Collected)
+)
+SELECT st.WorkspaceId, st.Status, m.Strategy, m.Collected, 9 AS Total, 9 - m.Collected AS Skipped
+FROM st JOIN m ON m.Status = st.Status
+"""
