@@ -631,7 +631,10 @@ def _first_nonblank_sql(*paths: str) -> str:
     return "coalesce(" + ", ".join(f"nullif(json_extract_string(rec, '$.{p}'), '')" for p in paths) + ")"
 
 
-INGEST_LIVY_SESSIONS_SQL = f"""
+def _livy_sql(lookback_hours) -> str:
+    keep = (f"submitted IS NULL OR submitted >= {AS_OF} - INTERVAL {int(lookback_hours)} HOURS"
+            if lookback_hours else "true")
+    return f"""
 WITH recs AS (
     SELECT p.workspace_id, p.page_id, {utc('p.fetched_at')} AS fetched_at, e.pos, e.rec
     FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
@@ -657,7 +660,7 @@ rows AS (
            coalesce({iso_sql("json_extract_string(rec, '$.lastUpdatedAt')")},
                     {iso_sql("json_extract_string(rec, '$.lastUpdatedTime')")}, CreatedTime) AS LastUpdatedTime,
            json_extract_string(rec, '$.id') AS SessionId, json_extract_string(rec, '$.state') AS State
-    FROM typed WHERE submitted IS NULL OR submitted >= {AS_OF} - INTERVAL 24 HOURS
+    FROM typed WHERE {keep}
 ),
 picked AS (
     SELECT * FROM rows
@@ -679,6 +682,9 @@ SELECT coalesce(LastUpdatedTime, {AS_OF}) AS TimeGenerated, workspace_id AS Work
 FROM picked LEFT JOIN names n ON n.id = picked.workspace_id
 """
 
+
+INGEST_LIVY_SESSIONS_SQL = _livy_sql(24)
+
 STRUCTURED_LOGS_SQL = f"""
 WITH t AS ({INGEST_SPARK_LOG_TAIL_SQL}),
 p AS (
@@ -868,3 +874,124 @@ SELECT BottleneckType, n.name AS WorkspaceName, count(*) AS Count, avg(sev) AS A
 FROM typed LEFT JOIN names n ON n.id = typed.WorkspaceId
 WHERE BottleneckType <> 'none' GROUP BY BottleneckType, n.name
 """
+
+
+_DETAIL_SQL = """
+detail AS (
+    SELECT parent_id AS SessionId, workspace_id AS detail_ws,
+           TRY_CAST(json_extract(body, '$.driverCores') AS INTEGER) AS DriverCores,
+           json_extract_string(body, '$.driverMemory') AS DriverMemory,
+           TRY_CAST(json_extract(body, '$.executorCores') AS INTEGER) AS ExecutorCores,
+           json_extract_string(body, '$.executorMemory') AS ExecutorMemory,
+           TRY_CAST(json_extract(body, '$.numExecutors') AS INTEGER) AS ExecutorCount,
+           TRY_CAST(json_extract(body, '$.duration') AS BIGINT) AS Duration
+    FROM api_pages WHERE endpoint = 'spark_application_detail' AND http_status = 200 AND json_valid(body)
+      AND json_type(body) = 'OBJECT' AND parent_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY fetched_at DESC, page_id DESC) = 1
+)
+"""
+
+FAILED_SESSIONS_SQL = f"""
+WITH s AS ({_livy_sql(None)})
+SELECT TimeGenerated, WorkspaceName, ItemName AS SessionName, State, SessionLogs AS Log, SessionId FROM s
+WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF} AND State IN ('error', 'dead', 'killed')
+"""
+
+RECENT_SESSIONS_SQL = f"""
+WITH s AS ({_livy_sql(None)}), {_DETAIL_SQL}
+SELECT TimeGenerated, WorkspaceName, ItemName AS SessionName, State, s.SessionId, d.ExecutorCount, d.ExecutorCores
+FROM s LEFT JOIN detail d ON d.SessionId = s.SessionId
+WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+"""
+
+INGEST_SPARK_APPLICATIONS_SQL = f"""
+WITH calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'spark_applications' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+recs AS (
+    SELECT p.workspace_id, p.page_no, e.pos, e.rec,
+           {iso_sql("json_extract_string(e.rec, '$.submissionTime')")} AS SubmissionTime
+    FROM api_pages p JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'spark_applications' AND p.http_status = 200
+),
+kept AS (
+    SELECT * FROM recs WHERE SubmissionTime IS NULL OR SubmissionTime >= {AS_OF} - INTERVAL 24 HOURS
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY page_no, pos) <= 500
+), {_DETAIL_SQL}
+SELECT k.workspace_id AS WorkspaceId, json_extract_string(rec, '$.itemId') AS ItemId,
+       json_extract_string(rec, '$.itemType') AS ItemType, json_extract_string(rec, '$.id') AS SessionId,
+       json_extract_string(rec, '$.appId') AS ApplicationId, json_extract_string(rec, '$.name') AS ApplicationName,
+       json_extract_string(rec, '$.state') AS State, SubmissionTime, json_extract_string(rec, '$.kind') AS Kind,
+       json_extract_string(rec, '$.sparkVersion') AS SparkVersion, d.DriverCores, d.DriverMemory, d.ExecutorCores,
+       d.ExecutorMemory, d.ExecutorCount, d.Duration, coalesce(json_extract_string(rec, '$.tags'), '{{}}') AS Tags,
+       {AS_OF} AS CollectedAt, 'SparkApplicationItem' AS MetricType
+FROM kept k LEFT JOIN detail d ON d.SessionId = json_extract_string(rec, '$.id')
+"""
+
+ACTIVE_SESSION_RESOURCES_SQL = f"""WITH {_ENTRIES_SQL},
+cur AS (
+    SELECT json_extract_string(e.rec, '$.id') AS sid, json_extract_string(e.rec, '$.state') AS state,
+           {_first_nonblank_sql('appId', 'applicationId', 'sparkApplicationId').replace('rec', 'e.rec')} AS app
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'livy_sessions' AND p.http_status = 200 AND json_valid(p.body)
+      AND {utc('p.fetched_at')} <= {AS_OF} AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
+                               ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+)
+SELECT TimeGenerated, WorkspaceId, SessionId, ApplicationId, ResourceType, ExecutorId, CpuUsagePercent, MemoryUsedMB,
+       MemoryTotalMB, DiskUsedMB, DiskTotalMB, Timestamp
+FROM usage WHERE TimeGenerated <= {AS_OF}
+  AND SessionId IN (SELECT sid FROM cur WHERE state IN ('idle', 'busy', 'starting') AND app IS NOT NULL)
+"""
+
+_DOC_TOTALS_SQL = """
+doc_totals AS (
+    SELECT docs.workspace_id, docs.item_id, docs.page_id, docs.Timestamp,
+           sum(coalesce(TRY_CAST(json_extract(e.m, '$.memoryTotalMB') AS BIGINT), 0)) AS mem,
+           sum(coalesce(TRY_CAST(json_extract(e.m, '$.diskTotalMB') AS BIGINT), 0)) AS disk,
+           avg(CASE WHEN e.ResourceType = 'executor' THEN TRY_CAST(json_extract(e.m, '$.cpuUsagePercent') AS DOUBLE) END) AS eff
+    FROM docs LEFT JOIN entries e ON e.page_id = docs.page_id AND e.ResourceType IN ('driver', 'executor')
+    GROUP BY ALL
+)
+"""
+
+RESOURCE_TOTALS_SQL = f"""WITH {_ENTRIES_SQL}, {_DOC_TOTALS_SQL},
+d AS (
+    SELECT workspace_id, parent_id AS session,
+           CAST(coalesce(TRY_CAST(json_extract(body, '$.driverCores') AS INTEGER), 0)
+                + coalesce(TRY_CAST(json_extract(body, '$.executorCores') AS INTEGER), 0)
+                  * coalesce(TRY_CAST(json_extract(body, '$.numExecutors') AS INTEGER), 0) AS BIGINT) AS cores
+    FROM api_pages WHERE endpoint = 'spark_application_detail' AND http_status = 200 AND json_valid(body)
+      AND json_type(body) = 'OBJECT' AND parent_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, parent_id ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+r AS (
+    SELECT workspace_id, item_id AS session, mem / 1024.0 AS mem_gb, disk / 1024.0 AS disk_gb FROM doc_totals
+    WHERE item_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY workspace_id, item_id ORDER BY Timestamp DESC NULLS LAST, page_id DESC) = 1
+),
+per AS (
+    SELECT workspace_id, session, sum(cores) AS cores, sum(mem_gb) AS mem_gb, sum(disk_gb) AS disk_gb FROM (
+        SELECT workspace_id, session, cores, 0.0 AS mem_gb, 0.0 AS disk_gb FROM d
+        UNION ALL SELECT workspace_id, session, 0, mem_gb, disk_gb FROM r
+    ) GROUP BY ALL
+)
+SELECT workspace_id AS WorkspaceId, count(*) AS Sessions, CAST(sum(cores) AS BIGINT) AS TotalCPUCores,
+       sum(mem_gb) AS TotalMemoryGB, sum(disk_gb) AS TotalDiskGB
+FROM per GROUP BY workspace_id
+"""
+
+RESOURCE_BY_SESSION_SQL = f"""WITH {_ENTRIES_SQL}, {_DOC_TOTALS_SQL}, {_DETAIL_SQL},
+per AS (
+    SELECT item_id AS SessionId, avg(mem / 1024.0) AS AvgMemory, avg(eff) AS AvgEfficiency FROM doc_totals
+    WHERE Timestamp > {AS_OF} - INTERVAL 24 HOURS AND Timestamp <= {AS_OF} GROUP BY 1
+)
+SELECT per.SessionId, s.ItemName AS SessionName,
+       CAST(coalesce(d.DriverCores, 0) + coalesce(d.ExecutorCores, 0) * coalesce(d.ExecutorCount, 0) AS DOUBLE)
+           * CASE WHEN d.SessionId IS NULL THEN NULL ELSE 1 END AS AvgCPU,
+       per.AvgMemory, per.AvgEfficiency
+FROM per LEFT JOIN detail d ON d.SessionId = per.SessionId LEFT JOIN sessions s ON s.sid = per.SessionId
+"""
