@@ -193,3 +193,21 @@ SELECT WorkspaceId, ItemId, Name,
        CASE WHEN length(Name) > 1000 THEN substr(Name, 1, 997) || '...' ELSE Name END AS Truncated
 FROM r
 """
+
+SANITIZE_COLUMNS_SQL = """
+WITH keys AS (
+    SELECT DISTINCT unnest(json_keys(json_extract(e.rec, '$.tags'))) AS Key
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'spark_applications' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(e.rec, '$.tags') = 'OBJECT'
+),
+c AS (
+    SELECT Key, CASE WHEN Key = '' THEN 'Unknown'
+                     WHEN regexp_matches(regexp_replace(Key, '[^A-Za-z0-9_]', '_', 'g'), '^[A-Za-z]')
+                          THEN regexp_replace(Key, '[^A-Za-z0-9_]', '_', 'g')
+                     ELSE 'Col_' || regexp_replace(Key, '[^A-Za-z0-9_]', '_', 'g') END AS clean
+    FROM keys
+)
+SELECT Key, CASE WHEN rn = 1 THEN clean ELSE clean || '_' || rn END AS "Column"
+FROM (SELECT *, row_number() OVER (PARTITION BY clean ORDER BY Key COLLATE "C") AS rn FROM c)
+"""

@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.operators.audit import ingest_user_activity_wide
+from opslens.functions.reference_sql import AS_OF
+from opslens.operators.audit import INGEST_USER_ACTIVITY_WIDE_SQL, ingest_user_activity_wide
 from opslens.operators.runs import in_window
-from opslens.operators.sessions import structured_logs
-from opslens.operators.workspace import permissions, workspace_config
+from opslens.operators.sessions import STRUCTURED_LOGS_SQL, structured_logs
+from opslens.operators.workspace import PERMISSIONS_SQL, WORKSPACE_CONFIG_SQL, permissions, workspace_config
 
 EGRESS_MARKERS = ("googleapis.com", "outbound")
 GAP_HOURS = 4
@@ -78,3 +79,43 @@ def alert_admin_notebook_egress(pages: DataFrame, logs: DataFrame, *, as_of) ->
         "WorkspaceId", F.col("TimeGenerated").alias("NetworkCall"), "LogMessage"
     )
     return correlate_egress(creations, calls, oap)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement of the same result over the landed tables, with the time
+# condition written directly as a range join.
+
+def _alert_sql() -> str:
+    return f"""
+WITH cfg AS ({WORKSPACE_CONFIG_SQL}),
+perms AS ({PERMISSIONS_SQL}),
+acts AS ({INGEST_USER_ACTIVITY_WIDE_SQL}),
+logs AS ({STRUCTURED_LOGS_SQL}),
+oap AS (
+    SELECT DISTINCT WorkspaceId, WorkspaceName FROM cfg
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 7 DAYS AND TimeGenerated <= {AS_OF} AND OneLakeAccessPointEnabled
+),
+admins AS (
+    SELECT DISTINCT lower(PrincipalName) AS u FROM perms
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 7 DAYS AND TimeGenerated <= {AS_OF} AND Role = 'Admin'
+      AND PrincipalName IS NOT NULL
+),
+creations AS (
+    SELECT WorkspaceId, UserId, ItemName, TimeGenerated AS NotebookCreated FROM acts
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF} AND ActivityType = 'CreateNotebook'
+      AND lower(UserId) IN (SELECT u FROM admins) AND WorkspaceId IN (SELECT WorkspaceId FROM oap)
+),
+calls AS (
+    SELECT WorkspaceId, TimeGenerated AS NetworkCall, LogMessage FROM logs
+    WHERE TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+      AND (contains(lower(LogMessage), 'googleapis.com') OR contains(lower(LogMessage), 'outbound'))
+)
+SELECT c.UserId, o.WorkspaceName, c.NotebookCreated, k.NetworkCall, c.ItemName, k.LogMessage,
+       'High' AS AlertSeverity, '{ALERT_DESCRIPTION}' AS AlertDescription
+FROM creations c JOIN calls k ON k.WorkspaceId = c.WorkspaceId
+ AND k.NetworkCall > c.NotebookCreated AND k.NetworkCall < c.NotebookCreated + INTERVAL 4 HOURS
+JOIN oap o ON o.WorkspaceId = c.WorkspaceId
+"""
+
+
+ALERT_ADMIN_NOTEBOOK_EGRESS_SQL = _alert_sql()

@@ -995,3 +995,50 @@ SELECT per.SessionId, s.ItemName AS SessionName,
        per.AvgMemory, per.AvgEfficiency
 FROM per LEFT JOIN detail d ON d.SessionId = per.SessionId LEFT JOIN sessions s ON s.sid = per.SessionId
 """
+
+
+def _tail_sql(n: int) -> str:
+    return INGEST_SPARK_LOG_TAIL_SQL.replace("len(pieces) - 1000 + 1", f"len(pieces) - {n} + 1")
+
+
+def _latest_array_size_sql(endpoint: str) -> str:
+    return f"""
+    SELECT parent_id AS app, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+    FROM api_pages WHERE endpoint = '{endpoint}' AND http_status = 200 AND parent_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY fetched_at DESC, page_id DESC) = 1
+    """
+
+
+RECENT_APP_DRILLDOWN_SQL = f"""
+WITH calls AS (
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
+    WHERE endpoint = 'spark_applications' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+),
+latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
+recs AS (
+    SELECT p.workspace_id, p.page_no, e.pos, e.rec, {utc('l.f')} AS F,
+           {iso_sql("json_extract_string(e.rec, '$.submissionTime')")} AS submitted
+    FROM api_pages p JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,
+         unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'spark_applications' AND p.http_status = 200
+),
+chosen AS (
+    SELECT workspace_id, json_extract_string(rec, '$.id') AS SessionId, json_extract_string(rec, '$.appId') AS ApplicationId
+    FROM recs
+    WHERE (submitted IS NULL OR submitted >= F - INTERVAL 6 HOURS) AND coalesce(json_extract_string(rec, '$.id'), '') <> ''
+    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY page_no, pos) <= 10
+),
+tail AS ({_tail_sql(500)}),
+lines AS (
+    SELECT SessionId, count(*) FILTER (WHERE LogType = 'driver') AS d, count(*) FILTER (WHERE LogType = 'executor') AS x
+    FROM tail GROUP BY 1
+),
+jobs AS ({_latest_array_size_sql('app_jobs')}),
+execs AS ({_latest_array_size_sql('app_executors')})
+SELECT c.workspace_id AS WorkspaceId, c.SessionId, c.ApplicationId, coalesce(l.d, 0) AS DriverLines,
+       coalesce(l.x, 0) AS ExecutorLines,
+       CASE WHEN c.ApplicationId IS NOT NULL THEN CAST(j.n AS BIGINT) END AS Jobs,
+       CASE WHEN c.ApplicationId IS NOT NULL THEN CAST(e.n AS BIGINT) END AS Executors
+FROM chosen c LEFT JOIN lines l ON l.SessionId = c.SessionId
+LEFT JOIN jobs j ON j.app = c.ApplicationId LEFT JOIN execs e ON e.app = c.ApplicationId
+"""

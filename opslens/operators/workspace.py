@@ -270,17 +270,18 @@ plain AS (
     FROM api_pages WHERE endpoint = 'workspace'
 ),
 fallback AS (
-    SELECT d.page_id AS denied_page, p.workspace_id, p.fetched_at, p.http_status, p.body
+    SELECT d.page_id AS denied_page, p.page_id AS plain_page, p.workspace_id, p.fetched_at, p.http_status, p.body
     FROM polls d JOIN plain p ON p.workspace_id = d.workspace_id
      AND p.fetched_at >= d.fetched_at AND p.fetched_at <= d.fetched_at + INTERVAL 60 SECONDS
     WHERE d.http_status = 403
     QUALIFY row_number() OVER (PARTITION BY d.page_id ORDER BY p.fetched_at, p.page_id) = 1
 ),
 used AS (
-    SELECT workspace_id, fetched_at, body AS b, CAST(NULL AS VARCHAR) AS Note FROM polls
+    SELECT workspace_id, fetched_at, body AS b, CAST(NULL AS VARCHAR) AS Note, page_id FROM polls
     WHERE http_status = 200 AND json_valid(body)
     UNION ALL
-    SELECT workspace_id, fetched_at, body, '{LIMITED_NOTE}' FROM fallback WHERE http_status = 200 AND json_valid(body)
+    SELECT workspace_id, fetched_at, body, '{LIMITED_NOTE}', plain_page FROM fallback
+    WHERE http_status = 200 AND json_valid(body)
 )
 SELECT fetched_at AS TimeGenerated, workspace_id AS WorkspaceId,
        {_CONFIG_FIELDS_SQL},
@@ -339,3 +340,24 @@ SELECT TimeGenerated, WorkspaceName, WorkspaceId, OneLakeAccessEnabled, PublicIn
 FROM recent
 WHERE (SensitivityLabel IS NULL OR SensitivityLabel IN ('', 'N/A')) AND (OneLakeAccessEnabled = true OR {_PUBLIC_SQL})
 """
+
+_TRACKED_SQL = ", ".join(_TRACKED)
+
+
+_BUSIEST_SQL = """(SELECT workspace_id FROM api_pages WHERE endpoint = 'workspace_admin'
+     GROUP BY workspace_id ORDER BY count(*) DESC, workspace_id LIMIT 1)"""
+
+
+def config_history_sql(workspace_sql: str = _BUSIEST_SQL) -> str:
+    """Reference statement of :func:`config_history` for one workspace (SQL text giving its id)."""
+    changed = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in _TRACKED)
+    cfg = WORKSPACE_CONFIG_SQL.replace("SELECT fetched_at AS TimeGenerated,", "SELECT page_id, fetched_at AS TimeGenerated,")
+    return f"""
+WITH cfg AS ({cfg})
+SELECT TimeGenerated, {_TRACKED_SQL}, (lag(1) OVER w IS NULL OR {changed}) AS Changed
+FROM cfg WHERE WorkspaceId = {workspace_sql}
+WINDOW w AS (ORDER BY TimeGenerated, page_id)
+"""
+
+
+CONFIG_HISTORY_SQL = config_history_sql()

@@ -91,3 +91,35 @@ def conform_schema(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
         "SparkResourceUsage": sessions.ingest_resource_usage(pages, as_of=as_of),
     }
     return quality.conform_report(mapped)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement of the table counts, composed from the tables' own
+# statements with every lookback widened to 720 hours.
+
+def _widened(sql: str) -> str:
+    return sql.replace("INTERVAL 24 HOURS", "INTERVAL 720 HOURS").replace("INTERVAL 1440 MINUTES", "INTERVAL 43200 MINUTES")
+
+
+def _table_counts_sql() -> str:
+    parts = {
+        "ingest_datapipe_runs": _widened(runs.INGEST_DATAPIPE_RUNS_SQL),
+        "ingest_dataflow_runs": _widened(runs.INGEST_DATAFLOW_RUNS_SQL),
+        "ingest_activity_runs": runs.INGEST_ACTIVITY_RUNS_SQL,
+        "ingest_dataset_refreshes": _widened(runs.INGEST_DATASET_REFRESHES_SQL),
+        "ingest_user_activity": _widened(audit.INGEST_USER_ACTIVITY_SQL),
+        "ingest_capacity_workloads": capacity.INGEST_CAPACITY_WORKLOADS_SQL,
+        "workspace_config": workspace.WORKSPACE_CONFIG_SQL,
+        "permissions": workspace.PERMISSIONS_SQL,
+        "ingest_livy_sessions": _widened(sessions.INGEST_LIVY_SESSIONS_SQL),
+        "ingest_resource_usage": sessions.INGEST_RESOURCE_USAGE_SQL,
+        "ingest_spark_log_tail": sessions.INGEST_SPARK_LOG_TAIL_SQL,
+        "gateway_query_executions": gateway.GATEWAY_QUERY_EXECUTIONS_SQL,
+        "gateway_query_starts": gateway.GATEWAY_QUERY_STARTS_SQL,
+        "gateway_counters": gateway.GATEWAY_COUNTERS_SQL,
+        "gateway_events": gateway.GATEWAY_EVENTS_SQL,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS TableName, count(*) AS Rows FROM ({sql})" for name, sql in parts.items())
+
+
+TABLE_COUNTS_SQL = _table_counts_sql()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opslens.functions.reference_sql import iso_sql, utc
 from opslens.operators.runs import job_instance_records
 from opslens.sinks.tables import append_table
 from opslens.sources.catalog import latest_by
@@ -114,3 +115,26 @@ def _split(path: str) -> tuple[str, str]:
     if p.endswith(".parquet") and not os.path.isdir(p):
         return os.path.dirname(p), os.path.basename(p)
     return p, "*.parquet"
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement of the batch result the stream must reach.
+
+def _versions_sql() -> str:
+    end = iso_sql("json_extract_string(e.rec, '$.endTimeUtc')")
+    start = iso_sql("json_extract_string(e.rec, '$.startTimeUtc')")
+    return f"""
+WITH r AS (
+    SELECT json_extract_string(e.rec, '$.id') AS RunId, json_extract_string(e.rec, '$.status') AS Status,
+           {end} AS EndTime, {start} AS StartTime, p.workspace_id AS WorkspaceId, p.item_id AS ItemId,
+           {utc('p.fetched_at')} AS FirstSeen, p.page_id, e.pos
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'job_instances' AND p.http_status = 200 AND json_valid(p.body)
+      AND json_type(p.body, '$.value') = 'ARRAY' AND json_extract_string(e.rec, '$.id') IS NOT NULL
+)
+SELECT RunId, Status, EndTime, StartTime, WorkspaceId, ItemId, FirstSeen FROM r
+QUALIFY row_number() OVER (PARTITION BY RunId, Status, EndTime ORDER BY FirstSeen, page_id, pos) = 1
+"""
+
+
+INCREMENTAL_INGEST_SQL = _versions_sql()
