@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.operators import audit, capacity, gateway, inventory, quality, runs, sessions, workspace
+from opslens.functions.reference_sql import AS_OF
 from opslens.sinks.tables import retention_report
 
 WIDE_LOOKBACK_HOURS = 720
@@ -123,3 +124,39 @@ def _table_counts_sql() -> str:
 
 
 TABLE_COUNTS_SQL = _table_counts_sql()
+
+def _retention_sql() -> str:
+    def no_lookback(sql: str) -> str:
+        return sql.replace(f"AND StartTime >= {AS_OF} - INTERVAL 24 HOURS", "")
+
+    tables = {
+        "pipeline_runs": (no_lookback(runs.INGEST_DATAPIPE_RUNS_SQL), 30),
+        "dataflow_runs": (no_lookback(runs.INGEST_DATAFLOW_RUNS_SQL), 30),
+        "activity_runs": (runs.INGEST_ACTIVITY_RUNS_SQL, 30),
+        "dataset_refreshes": (runs.INGEST_DATASET_REFRESHES_SQL.replace(
+            f"coalesce(EndTime, StartTime) >= {AS_OF} - INTERVAL 1440 MINUTES\n      AND ", ""), 30),
+        "user_activity": (_widened(audit.INGEST_USER_ACTIVITY_SQL), 30),
+        "workspace_config": (workspace.WORKSPACE_CONFIG_SQL, 30),
+        "permissions": (workspace.PERMISSIONS_SQL, 90),
+        "lineage": (inventory.LINEAGE_DEGREES_SQL, 90),
+        "semantic_models": (inventory.SEMANTIC_MODELS_SQL, 60),
+        "realtime_inventory": (inventory.REALTIME_INVENTORY_SQL, 60),
+        "mirroring_status": (inventory.MIRRORING_STATUS_SQL, 60),
+        "ml_inventory": (inventory.ML_INVENTORY_SQL, 60),
+    }
+    parts = [
+        f"""SELECT '{name}' AS "Table", CAST(TimeGenerated AS DATE) AS EventDate, count(*) AS Rows,
+               CAST(TimeGenerated AS DATE) IS NULL OR CAST(TimeGenerated AS DATE) >= CAST({AS_OF} AS DATE) - {days} AS Kept
+        FROM ({sql}) GROUP BY 2"""
+        for name, (sql, days) in tables.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+APPLY_RETENTION_SQL = _retention_sql()
+
+QUARANTINED_PAGES_SQL = """
+SELECT page_id, request_id, endpoint, workspace_id, item_id, parent_id, page_no, fetched_at, http_status,
+       CASE WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR) ELSE 'unreadable_body' END AS Reason
+FROM api_pages WHERE http_status <> 200 OR body IS NULL OR NOT json_valid(body)
+"""
