@@ -170,18 +170,19 @@ def latest_run_status(pages: DataFrame) -> DataFrame:
     item type comes from the latest items listing of the workspace.
     """
     recs = job_instance_records(pages).filter(F.col("RunId").isNotNull())
-    polls = recs.groupBy("RunId").agg(F.count_distinct("request_id").alias("Polls"))
-    latest = latest_by(
-        recs.select("RunId", "workspace_id", "item_id", "Status", "StartTime", "EndTime", "fetched_at", "page_id", "Position"),
-        ["RunId"],
-        order=("fetched_at", "page_id", "Position"),
-    )
+    # One pass: the newest version and the set of calls that saw the run (a
+    # handful per run, bounded by the polling schedule) in the same aggregate.
+    payload = F.struct("workspace_id", "item_id", "Status", "StartTime", "EndTime", "fetched_at")
+    latest = recs.groupBy("RunId").agg(
+        F.max_by(payload, F.struct("fetched_at", "page_id", "Position")).alias("_v"),
+        F.size(F.collect_set("request_id")).alias("Polls"),
+    ).select("RunId", "_v.*", "Polls")
     listing = item_listing(pages).select(
         F.col("workspace_id"), F.col("id").alias("item_id"), F.col("type").alias("ItemType"),
         "page_no", "Position",
     )
     types = latest_by(listing, ["workspace_id", "item_id"], order=("page_no", "Position")).drop("page_no", "Position")
-    out = latest.join(types, on=["workspace_id", "item_id"], how="left").join(polls, on="RunId", how="inner")
+    out = latest.join(types, on=["workspace_id", "item_id"], how="left")
     return out.select(
         F.col("workspace_id").alias("WorkspaceId"),
         F.col("item_id").alias("ItemId"),
