@@ -11,7 +11,6 @@ from opslens.functions.timefmt import (
 )
 from opslens.functions.values import (
     clean_column_name,
-    first_truthy,
     is_guid,
     is_public,
     nonblank,
@@ -31,7 +30,6 @@ __all__ = [
     "as_timestamp",
     "clean_column_name",
     "duration_ms",
-    "first_truthy",
     "is_guid",
     "is_public",
     "nonblank",

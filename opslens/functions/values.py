@@ -70,16 +70,6 @@ def nonzero(col: Column | str) -> Column:
     return F.when(c != 0, c)
 
 
-def first_truthy(*cols: Column, keep_last: bool = True) -> Column:
-    """Python's ``a or b or ... or z`` over columns already made falsy-as-NULL.
-
-    Every operand but the last should be wrapped with :func:`nonblank` or
-    :func:`nonzero`; the last is returned as is when all earlier ones are
-    falsy, which is how Python's ``or`` keeps a final ``0`` or ``""``.
-    """
-    return F.coalesce(*cols)
-
-
 def truncate_text(col: Column | str, n: int = 1000) -> Column:
     """Text longer than n code points becomes its first n-3 plus '...'."""
     c = _c(col)

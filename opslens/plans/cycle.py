@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.operators import audit, capacity, coverage, inventory, runs, workspace
-from opslens.sinks.delivery import Sender, deliver_batches
+from opslens.sinks.delivery import Sender, deliver_many, serialise
+from opslens.session import cut_lineage
 from opslens.sources.scopes import resolve_scopes
 
 
@@ -113,9 +114,12 @@ def run_cycle(
     Capacity snapshots are kept for the capacities of the chosen workspaces
     whose decision collects capacity data.
     """
-    scope = resolve_scopes(pages, workspaces=workspaces).select("WorkspaceId", "CapacityId")
+    scope = cut_lineage(resolve_scopes(pages, workspaces=workspaces).select("WorkspaceId", "CapacityId"))
     status = coverage.detect_native_monitoring(pages, as_of=as_of).join(scope.select("WorkspaceId"), "WorkspaceId", "left_semi")
-    decisions = coverage.collection_decisions(status, strategy=strategy).filter("Collect")
+    # One row per workspace and collected source: small, and read by every table's gate.
+    decisions = cut_lineage(
+        coverage.collection_decisions(status, strategy=strategy).filter("Collect").select("WorkspaceId", "DataSource")
+    )
     out = {}
     for part in BUNDLES[bundle]:
         if part.name == "capacity_workloads" and not include_capacity:
@@ -150,23 +154,23 @@ def bundle_table_counts(tables: dict[str, tuple[Part, DataFrame]], bundle: str)
 
 def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None,
                    spread: int = 8) -> DataFrame:
-    """Deliver every table of a bundle; one receipt per batch, tagged with phase and source.
+    """Deliver every table of a bundle in one pass; one receipt per batch, tagged with phase and source.
 
-    Batches are packed per workspace (or capacity) and event day, each
-    spread over ``spread`` hash buckets, so a busy workspace is packed by
-    many tasks.
+    Batches are packed per table, workspace (or capacity) and event day,
+    each spread over ``spread`` hash buckets, so a busy workspace is packed
+    by many tasks.
     """
-    parts = []
+    rows = []
+    tags = []
     for name, (part, df) in tables.items():
         scope = "WorkspaceId" if "WorkspaceId" in df.columns else "CapacityId"
         order = [c for c in df.columns if c != scope][:3]
-        r = deliver_batches(df, table=name, shard_cols=[scope, F.to_date("TimeGenerated")], order_cols=order,
-                            sender=sender, backoff_seconds=0, spread=spread)
-        parts.append(r.withColumn("Phase", F.lit(part.phase)).withColumn("DataSource", F.lit(part.source or name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows.append(serialise(df, table=name, shard_cols=[scope, F.to_date("TimeGenerated")], order_cols=order,
+                              spread=spread))
+        tags.append((name, part.phase, part.source or name))
+    receipts = deliver_many(rows, sender=sender, backoff_seconds=0)
+    tag_df = receipts.sparkSession.createDataFrame(tags, "Table string, Phase string, DataSource string")
+    return receipts.join(F.broadcast(tag_df), "Table")
 
 
 def cycle_summary(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from opslens.operators import (
 )
 from opslens.plans import cycle, reports
 from opslens.sinks import delivery
-from opslens.sinks.delivery import deliver_batches
+from opslens.sinks.delivery import deliver_many, serialise
 from opslens.sources import api, scopes
 from opslens.sources.pages import read_table, split_readable
 from opslens.streaming import incremental
@@ -508,14 +508,12 @@ def cycle_summary(spark, root, as_of=DEFAULT_AS_OF, bundle="comprehensive", stra
 
 
 def _gateway_deliveries(spark, root, sender):
-    ex = gateway.gateway_query_executions(lines(spark, root))
-    ev = gateway.gateway_events(events(spark, root))
     day = F.to_date("TimeGenerated")
-    r1 = deliver_batches(ex, table="gateway_query_executions", shard_cols=["Computer", day],
-                         order_cols=["FilePath", "LineNo"], sender=sender, backoff_seconds=0, spread=8)
-    r2 = deliver_batches(ev, table="gateway_events", shard_cols=["Computer", day],
-                         order_cols=["Channel", "RecordId"], sender=sender, backoff_seconds=0, spread=8)
-    return r1.unionByName(r2)
+    ex = serialise(gateway.gateway_query_executions(lines(spark, root)), table="gateway_query_executions",
+                   shard_cols=["Computer", day], order_cols=["FilePath", "LineNo"], spread=8)
+    ev = serialise(gateway.gateway_events(events(spark, root)), table="gateway_events",
+                   shard_cols=["Computer", day], order_cols=["Channel", "RecordId"], spread=8)
+    return deliver_many([ex, ev], sender=sender, backoff_seconds=0)
 
 
 def deliver(spark, root, sender=None):

@@ -8,6 +8,8 @@ partition coalescing and skew-join splitting), and no web UI.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -38,11 +40,30 @@ def build_session(master: str | None = None, *, app_name: str = "opslens", shuff
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and lineage cuts live under it. It must be set by
-    the deployment (a folder every executor can reach); the library never
-    picks a machine-local default.
+    Streaming checkpoints and stream-owned tables live under it. On a
+    cluster it must be set by the deployment to a folder every executor can
+    reach; the library never picks a machine-local default there. In local
+    mode, where the machine is the whole cluster, an unset setting is filled
+    with a fresh folder of this run.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="opslens-state-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Used for small derived tables that many later plans read (such as a
+    cycle's collection decisions), so each reader scans them instead of
+    re-planning and recomputing their whole derivation. The checkpoint is
+    reliable (it survives executor loss), unlike a local one.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/lineage")
+    return df.checkpoint(eager=True)

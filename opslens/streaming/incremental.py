@@ -12,7 +12,6 @@ checkpoint records which input files were consumed.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -22,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opslens.functions.reference_sql import iso_sql, utc
 from opslens.operators.runs import job_instance_records
+from opslens.session import checkpoint_root
 from opslens.sinks.tables import append_table
 from opslens.sources.catalog import latest_by
 
@@ -47,21 +47,6 @@ def run_versions(pages: DataFrame) -> DataFrame:
     return first.select("RunId", "Status", "EndTime", "StartTime", "WorkspaceId", "ItemId", "FirstSeen")
 
 
-def state_root(spark: SparkSession) -> str:
-    """Folder for stream checkpoints and run tables: the session's ``spark.checkpoint.dir``.
-
-    In local mode, where the machine is the whole cluster, an unset setting
-    is filled with a fresh folder of this run.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        value = tempfile.mkdtemp(prefix="opslens-state-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    return value.rstrip("/")
-
-
 def page_stream(spark: SparkSession, folder: str, *, schema, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed API page files in ``folder`` as a stream; new files are picked up as they appear."""
@@ -91,7 +76,7 @@ def incremental_ingest(spark: SparkSession, pages_path: str, *, table_path: str
     a run folder is made under the session's checkpoint folder.
     """
     if table_path is None or checkpoint_path is None:
-        run = f"{state_root(spark)}/incremental_ingest/{uuid.uuid4().hex}"
+        run = f"{checkpoint_root(spark)}/incremental_ingest/{uuid.uuid4().hex}"
         table_path = table_path or f"{run}/runs"
         checkpoint_path = checkpoint_path or f"{run}/checkpoint"
     folder, glob = _split(pages_path)
