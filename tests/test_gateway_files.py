@@ -46,3 +46,23 @@ def test_exported_events_read_with_event_columns(spark, scratch_dir):
     _write(os.path.join(scratch_dir, "events", "part-0.json"), json.dumps(rec) + "\n")
     ev = gateway.gateway_events(read_exported_events(spark, os.path.join(scratch_dir, "events"))).collect()
     assert [(r["RecordId"], r["Severity"]) for r in ev] == [(7, "Error")]
+
+
+def test_report_file_stream_equals_batch(spark, scratch_dir):
+    from opslens.sources.gateway_files import stream_report_files
+    from opslens.streaming import alerts
+
+    base = os.path.join(scratch_dir, "gw")
+    header = ("QueryTrackingId,GatewayObjectId,DataSource,QueryType,QueryExecutionDuration,DataProcessingDuration,"
+              "Success,ErrorMessage,QueryExecutionEndTimeUTC\n")
+    # Made-up report files arriving one after another.
+    for day in range(3):
+        rows = "".join(f"q{day}{i},g1,src,DirectQuery,{100 + i},1,true,,2026-10-2{day}T10:0{i}:00Z\n" for i in range(4))
+        _write(os.path.join(base, "gw01", "Report", f"QueryExecutionReport_2026102{day}_00.csv"), header + rows)
+    stream = stream_report_files(spark, base, max_files_per_trigger=1)
+    out = os.path.join(scratch_dir, "rows")
+    alerts.write_append(alerts.execution_stream(stream), path=out,
+                        checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
+    got = sorted(r["QueryTrackingId"] for r in spark.read.parquet(out).collect())
+    want = sorted(r["QueryTrackingId"] for r in gateway.gateway_query_executions(read_report_files(spark, base)).collect())
+    assert got == want and len(want) == 12
