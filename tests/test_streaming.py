@@ -104,3 +104,46 @@ def test_failure_rate_stream_equals_batch_with_late_rows(spark, root_small, scra
     got = spark.read.parquet(out).filter(F.col("WindowStart") < F.lit(dt.datetime(2026, 12, 1)))
     want = gateway.alert_failure_rate(lines)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_access_point_alert_per_micro_batch_equals_batch(spark, root_small, scratch_dir):
+    from opslens.operators import workspace
+    from opslens.sources.pages import read_table as read
+
+    as_of = "2026-10-31T00:00:00Z"
+    config = workspace.workspace_config(read(spark, root_small, "api_pages"))
+    stored = os.path.join(scratch_dir, "config")
+    config.write.parquet(stored)
+    parts = _write_in_parts(config, os.path.join(scratch_dir, "staged"), "TimeGenerated", 4)
+    inbox = os.path.join(scratch_dir, "inbox")
+    _flatten_into(parts, inbox)
+    got = []
+
+    def sink(df, batch_id):
+        got.extend(tuple(r) for r in df.collect())
+
+    run = alerts.access_point_alerts_per_batch(lambda: spark.read.parquet(stored), sink, as_of=as_of,
+                                               recent_minutes=24 * 60)
+    stream = spark.readStream.schema(config.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", os.path.join(scratch_dir, "cp")).trigger(
+        availableNow=True).start()
+    q.awaitTermination()
+    want = workspace.alert_access_point_enabled(read(spark, root_small, "api_pages"), as_of=as_of, recent_minutes=24 * 60)
+    assert sorted(got) == sorted(tuple(r) for r in want.collect())
+
+
+def test_silent_gateway_per_batch_closes_gaps_like_batch(spark, root_small, scratch_dir):
+    lines = read_table(spark, root_small, "gateway_report_lines")
+    ex = gateway.gateway_query_executions(lines)
+    stored = os.path.join(scratch_dir, "executions")
+    ex.write.parquet(stored)
+    got = []
+
+    def sink(df, batch_id):
+        got.extend(tuple(r) for r in df.collect())
+
+    run = alerts.silent_gateway_per_batch(lambda: spark.read.parquet(stored), sink)
+    run(ex, 0)
+    newest = ex.agg(F.max("TimeGenerated")).first()[0]
+    want = gateway.silent_periods(ex, as_of=newest).filter(F.col("SilentTo").isNotNull())
+    assert sorted(got) == sorted(tuple(r) for r in want.collect()) and got
