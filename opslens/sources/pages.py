@@ -79,7 +79,7 @@ def listing_records(
 ) -> DataFrame:
     """Records of the listing pages of an endpoint, one row per envelope element.
 
-    Adds ``Position`` (0-based within the page) and ``v`` (the element as a
+    Adds ``Position`` (0-based int within the page) and ``v`` (the element as a
     variant). The body is parsed once and the elements come out of the
     generator already parsed, so predicates that Catalyst pushes down onto
     the generator output only repeat cheap variant lookups, never a parse.
@@ -98,7 +98,7 @@ def listing_records(
         )
     else:
         out = p.select(*keys, F.posexplode(elements).alias("Position", "v"))
-    return out.withColumn("Position", F.col("Position").cast("int"))
+    return out
 
 
 def array_records(pages: DataFrame, endpoint: str, *, as_of=None, keys: list[str] | None = None) -> DataFrame:
@@ -106,8 +106,7 @@ def array_records(pages: DataFrame, endpoint: str, *, as_of=None, keys: list[str
     keys = keys or PAGE_KEYS
     p = pages_of(pages, endpoint, as_of=as_of)
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    out = p.select(*keys, F.posexplode(arr).alias("Position", "v"))
-    return out.withColumn("Position", F.col("Position").cast("int"))
+    return p.select(*keys, F.posexplode(arr).alias("Position", "v"))
 
 
 def object_records(pages: DataFrame, endpoint: str, *, as_of=None, ok_only: bool = True,
