@@ -64,18 +64,15 @@ def in_window(col, as_of, *, minutes: float | None, lower_inclusive: bool = True
 
 
 def _allow(df: DataFrame, col: str, ids: Sequence[str] | None) -> DataFrame:
-    ids = [i for i in (ids or [])]
+    ids = list(ids or [])
     return df.filter(F.col(col).isin(ids)) if ids else df
 
 
-def _runs_of_type(pages: DataFrame, item_type: str, *, as_of, hours, workspaces, catalog: DataFrame | None = None):
-    items = (catalog if catalog is not None else item_catalog(pages)).filter(F.col("item_type") == item_type)
-    recs = job_instance_records(pages)
-    recs = _allow(recs, "workspace_id", workspaces)
-    joined = recs.join(
-        items.select("workspace_id", "item_id", "item_name"), on=["workspace_id", "item_id"], how="inner"
-    )
-    return joined
+def _runs_of_type(pages: DataFrame, item_type: str, *, workspaces) -> DataFrame:
+    """Job-instance records of items of one type, joined to the item directory on (workspace, item)."""
+    items = item_catalog(pages).filter(F.col("item_type") == item_type)
+    recs = _allow(job_instance_records(pages), "workspace_id", workspaces)
+    return recs.join(items.select("workspace_id", "item_id", "item_name"), on=["workspace_id", "item_id"], how="inner")
 
 
 def _one_per_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,7 +81,7 @@ def _one_per_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _run_rows(pages, item_type, id_col, name_col, *, as_of, hours, workspaces) -> DataFrame:
-    j = _runs_of_type(pages, item_type, as_of=as_of, hours=hours, workspaces=workspaces)
+    j = _runs_of_type(pages, item_type, workspaces=workspaces)
     j = j.filter(in_window(F.col("StartTime"), as_of, minutes=(hours or 0) * 60))
     j = _one_per_version(
         j.select(
@@ -278,7 +275,7 @@ def ingest_dataset_refresh_errors(pages: DataFrame, *, as_of, lookback_minutes:
 
 
 def _blank_run_rows(pages, item_type, id_col, name_col, *, as_of, lookback_hours) -> DataFrame:
-    j = _runs_of_type(pages, item_type, as_of=as_of, hours=lookback_hours, workspaces=())
+    j = _runs_of_type(pages, item_type, workspaces=())
     j = j.filter(in_window(F.col("StartTime"), as_of, minutes=(lookback_hours or 0) * 60))
     j = _one_per_version(
         j.select("RunId", "Status", "_end_raw", "fetched_at", "page_id", "Position", "workspace_id", "item_id",
