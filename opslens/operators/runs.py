@@ -688,3 +688,54 @@ SELECT call_time AS TimeGenerated, workspace_id AS WorkspaceId, json_extract_str
        TRY_CAST(json_extract(rec, '$.isRefreshable') AS BOOLEAN) AS IsRefreshable
 FROM recs
 """
+
+
+def failed_run_reasons(pages: DataFrame, *, as_of, lookback_hours: float = 7 * 24) -> DataFrame:
+    """Why runs fail: runs whose current state is failed, per item type and error code.
+
+    Counted on each run's newest polled version (so a run retried into
+    success is not counted), with the start inside the lookback. The error
+    code comes from an object failure reason; a plain-text reason has none.
+    Each group reports its runs, workspaces, latest failure and that
+    failure's message.
+    """
+    recs = job_instance_records(pages).filter(F.col("RunId").isNotNull())
+    payload = F.struct("workspace_id", "item_id", "Status", "StartTime", "EndTime", "_failure_kind", "_failure_code",
+                       "_failure_message", "FailureReason")
+    newest = recs.groupBy("RunId").agg(F.max_by(payload, F.struct("fetched_at", "page_id", "Position")).alias("_v"))
+    newest = newest.select("RunId", "_v.*")
+    failed = newest.filter((F.lower(strip_ws("Status")) == "failed") & in_window(F.col("StartTime"), as_of,
+                                                                                 minutes=lookback_hours * 60))
+    listing = item_listing(pages).select("workspace_id", F.col("id").alias("item_id"), F.col("type").alias("ItemType"),
+                                         "page_no", "Position")
+    types = latest_by(listing, ["workspace_id", "item_id"], order=("page_no", "Position")).drop("page_no", "Position")
+    failed = failed.join(types, ["workspace_id", "item_id"], "left")
+    code = F.when(F.col("_failure_kind") == "object", F.col("_failure_code"))
+    message = F.when(F.col("_failure_kind") == "object", F.col("_failure_message")).when(
+        F.col("_failure_kind") == "string", F.col("FailureReason"))
+    at = F.coalesce("EndTime", "StartTime")
+    g = failed.withColumn("ErrorCode", code).groupBy("ItemType", "ErrorCode").agg(
+        F.count(F.lit(1)).alias("Runs"),
+        F.count_distinct("workspace_id").alias("Workspaces"),
+        F.max(at).alias("LastFailure"),
+        F.max_by(message, F.struct(at, F.col("RunId"))).alias("LatestMessage"),
+    )
+    return g.select("ItemType", "ErrorCode", "Runs", "Workspaces", "LastFailure", "LatestMessage")
+
+
+FAILED_RUN_REASONS_SQL = _LATEST_STATUS_SQL.replace(
+    "n.fetched_at AS LastSeen, polls.Polls",
+    "n.fetched_at AS LastSeen, polls.Polls, n.rec AS rec",
+) + f""",
+failed AS (
+    SELECT *, coalesce(EndTime, StartTime) AS failed_at,
+           CASE WHEN json_type(rec, '$.failureReason') = 'OBJECT' THEN json_extract_string(rec, '$.failureReason.errorCode') END AS ErrorCode,
+           CASE WHEN json_type(rec, '$.failureReason') = 'OBJECT' THEN json_extract_string(rec, '$.failureReason.message')
+                WHEN json_type(rec, '$.failureReason') = 'VARCHAR' THEN json_extract_string(rec, '$.failureReason') END AS msg
+    FROM st WHERE lower(Status) = 'failed' AND StartTime IS NOT NULL AND StartTime <= {AS_OF}
+      AND StartTime >= {AS_OF} - INTERVAL 168 HOURS
+)
+SELECT ItemType, ErrorCode, count(*) AS Runs, count(DISTINCT WorkspaceId) AS Workspaces, max(failed_at) AS LastFailure,
+       arg_max(msg, row(failed_at, RunId)) AS LatestMessage
+FROM failed GROUP BY ItemType, ErrorCode
+"""

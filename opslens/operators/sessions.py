@@ -1042,3 +1042,32 @@ SELECT c.workspace_id AS WorkspaceId, c.SessionId, c.ApplicationId, coalesce(l.d
 FROM chosen c LEFT JOIN lines l ON l.SessionId = c.SessionId
 LEFT JOIN jobs j ON j.app = c.ApplicationId LEFT JOIN execs e ON e.app = c.ApplicationId
 """
+
+
+ERROR_LEVELS = ("ERROR", "FATAL")
+_SOURCE = r"^\d{2}/\d{2}/\d{2} \d{2}:\d{2}:\d{2} \S+ ([^:\s]+):"
+
+
+def session_log_errors(logs: DataFrame, *, as_of, lookback_hours: float = 24, n: int = 1000) -> DataFrame:
+    """ERROR and FATAL log lines per session, log type and source class over the lookback.
+
+    The source is the word between the level and the first colon of a
+    line (``Executor`` in ``... ERROR Executor: ...``). Each group reports
+    its lines and the first and last time seen.
+    """
+    s = structured_logs(logs, n=n).filter(F.col("LogLevel").isin(*ERROR_LEVELS))
+    s = s.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours * 60, lower_inclusive=False))
+    s = s.withColumn("Source", F.regexp_extract("LogMessage", _SOURCE, 1))
+    return s.groupBy("WorkspaceId", "SessionId", "LogType", "LogLevel", "Source").agg(
+        F.count(F.lit(1)).alias("Lines"), F.min("TimeGenerated").alias("FirstSeen"), F.max("TimeGenerated").alias("LastSeen")
+    )
+
+
+SESSION_LOG_ERRORS_SQL = f"""
+WITH s AS ({STRUCTURED_LOGS_SQL})
+SELECT WorkspaceId, SessionId, LogType, LogLevel,
+       regexp_extract(LogMessage, '^\\d{{2}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} \\S+ ([^:\\s]+):', 1) AS Source,
+       count(*) AS Lines, min(TimeGenerated) AS FirstSeen, max(TimeGenerated) AS LastSeen
+FROM s WHERE LogLevel IN ('ERROR', 'FATAL') AND TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
+GROUP BY ALL
+"""

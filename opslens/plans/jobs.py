@@ -546,3 +546,11 @@ def quarantined_pages(spark, root):
     bad = split_readable(pages(spark, root))[1]
     return bad.select("page_id", "request_id", "endpoint", "workspace_id", "item_id", "parent_id", "page_no",
                       "fetched_at", "http_status", "Reason")
+
+
+def failed_run_reasons(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=7 * 24):
+    return runs.failed_run_reasons(pages(spark, root), as_of=as_of, lookback_hours=lookback_hours)
+
+
+def session_log_errors(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
+    return sessions.session_log_errors(logs(spark, root), as_of=as_of, lookback_hours=lookback_hours)
