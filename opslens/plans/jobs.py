@@ -554,3 +554,7 @@ def failed_run_reasons(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=7 * 24):
 
 def session_log_errors(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
     return sessions.session_log_errors(logs(spark, root), as_of=as_of, lookback_hours=lookback_hours)
+
+
+def stale_collections(spark, root, as_of=DEFAULT_AS_OF):
+    return reports.stale_collections(pages(spark, root), as_of=as_of)

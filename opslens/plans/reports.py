@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from opslens.operators import audit, capacity, gateway, inventory, quality, runs, sessions, workspace
 from opslens.functions.reference_sql import AS_OF
+from opslens.functions.timefmt import as_timestamp
 from opslens.sinks.tables import retention_report
 
 WIDE_LOOKBACK_HOURS = 720
@@ -160,3 +161,49 @@ SELECT page_id, request_id, endpoint, workspace_id, item_id, parent_id, page_no,
        CASE WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR) ELSE 'unreadable_body' END AS Reason
 FROM api_pages WHERE http_status <> 200 OR body IS NULL OR NOT json_valid(body)
 """
+
+
+def stale_collections(pages: DataFrame, *, as_of, factor: float = 2.0) -> DataFrame:
+    """Collection scopes that have gone quiet: the latest successful call is older than
+    ``factor`` times the scope's own mean interval between calls.
+
+    A scope is (endpoint, workspace, item, parent). Only scopes with at least
+    two successful calls have a cadence; calls are counted once per request.
+    """
+    hi = as_timestamp(as_of)
+    ok = pages.filter((F.col("http_status") == 200) & (F.col("fetched_at") <= hi))
+    calls = ok.groupBy("endpoint", "workspace_id", "item_id", "parent_id", "request_id").agg(
+        F.max("fetched_at").alias("_at")
+    )
+    per = calls.groupBy("endpoint", "workspace_id", "item_id", "parent_id").agg(
+        F.count(F.lit(1)).alias("Calls"), F.min("_at").alias("FirstCall"), F.max("_at").alias("LastCall")
+    ).filter(F.col("Calls") >= 2)
+    span = F.unix_micros("LastCall") - F.unix_micros("FirstCall")
+    mean_minutes = span / (F.col("Calls") - 1) / F.lit(60_000_000)
+    silent_minutes = (F.unix_micros(hi) - F.unix_micros("LastCall")) / F.lit(60_000_000)
+    out = per.select(
+        F.col("endpoint").alias("Endpoint"), F.col("workspace_id").alias("WorkspaceId"), F.col("item_id").alias("ItemId"),
+        F.col("parent_id").alias("ParentId"), "Calls", "LastCall",
+        mean_minutes.alias("MeanIntervalMinutes"), silent_minutes.alias("SilentMinutes"),
+    )
+    return out.filter(F.col("SilentMinutes") > F.col("MeanIntervalMinutes") * factor)
+
+
+STALE_COLLECTIONS_SQL = f"""
+WITH calls AS (
+    SELECT endpoint, workspace_id, item_id, parent_id, request_id, max(timezone('UTC', fetched_at)) AS at_time
+    FROM api_pages WHERE http_status = 200 AND timezone('UTC', fetched_at) <= {AS_OF} GROUP BY ALL
+),
+per AS (
+    SELECT endpoint, workspace_id, item_id, parent_id, count(*) AS Calls, min(at_time) AS FirstCall, max(at_time) AS LastCall
+    FROM calls GROUP BY ALL HAVING count(*) >= 2
+),
+m AS (
+    SELECT *, (epoch_us(LastCall) - epoch_us(FirstCall)) / (Calls - 1) / 60000000.0 AS MeanIntervalMinutes,
+           (epoch_us({AS_OF}) - epoch_us(LastCall)) / 60000000.0 AS SilentMinutes
+    FROM per
+)
+SELECT endpoint AS Endpoint, workspace_id AS WorkspaceId, item_id AS ItemId, parent_id AS ParentId, Calls, LastCall,
+       MeanIntervalMinutes, SilentMinutes
+FROM m WHERE SilentMinutes > MeanIntervalMinutes * 2
+"""
