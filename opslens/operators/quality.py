@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from opslens.functions.values import clean_column_name, is_guid, truncate_text, vget
 from opslens.schemas import DECLARED
 from opslens.sources.catalog import latest_by
-from opslens.sources.pages import listing_records, pages_of, raw_json
+from opslens.sources.pages import listing_records, pages_of
 
 DEFAULT_REQUIRED = ("id", "itemId", "status", "startTimeUtc", "endTimeUtc", "jobType")
 
@@ -82,8 +82,8 @@ def truncate_item_names(pages: DataFrame, *, n: int = 1000) -> DataFrame:
 
 def sanitize_columns(pages: DataFrame) -> DataFrame:
     """Safe column names for every Spark application tag key; collisions get _2, _3, ..."""
-    r = listing_records(pages, "spark_applications", raw=True)
-    tags = raw_json("rec", "tags")
+    r = listing_records(pages, "spark_applications", raw=("tags",))
+    tags = F.col("raw.tags")
     keys = r.select(F.explode(F.json_object_keys(tags)).alias("Key")).distinct()
     cleaned = keys.withColumn("_clean", clean_column_name("Key"))
     w = Window.partitionBy("_clean").orderBy("Key")

@@ -22,14 +22,14 @@ from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
 from opslens.sources.catalog import item_catalog, item_listing, latest_by
-from opslens.sources.pages import listing_records, raw_json
+from opslens.sources.pages import listing_records
 
 DEFAULT_LOOKBACK_HOURS = 24
 
 
 def job_instance_records(pages: DataFrame, *, as_of=None) -> DataFrame:
     """Records of 200 ``job_instances`` pages with their fields pulled out once."""
-    r = listing_records(pages, "job_instances", as_of=as_of, raw=True)
+    r = listing_records(pages, "job_instances", as_of=as_of, raw=("failureReason",))
     return r.select(
         "workspace_id",
         "item_id",
@@ -46,7 +46,7 @@ def job_instance_records(pages: DataFrame, *, as_of=None) -> DataFrame:
         vget("v", "rootActivityId").alias("RootActivityId"),
         vget("v", "startTimeUtc").alias("_start_raw"),
         vget("v", "endTimeUtc").alias("_end_raw"),
-        raw_json("rec", "failureReason").alias("FailureReason"),
+        F.col("raw.failureReason").alias("FailureReason"),
         vkind("v", "failureReason").alias("_failure_kind"),
         vget("v", "failureReason.errorCode").alias("_failure_code"),
         vget("v", "failureReason.message").alias("_failure_message"),
@@ -316,7 +316,7 @@ def ingest_activity_runs(pages: DataFrame) -> DataFrame:
     0 or false. I/O counters follow the same rule, with the last spelling
     kept even when it is 0. A page landed twice counts once.
     """
-    r = listing_records(pages, "activity_runs", raw=True)
+    r = listing_records(pages, "activity_runs", raw=("output",))
 
     def s(path):
         return nonblank(vget("v", path))
@@ -333,7 +333,7 @@ def ingest_activity_runs(pages: DataFrame) -> DataFrame:
         operands = [n("output." + x) for x in names[:-1]] + [vget("v", "output." + names[-1], "bigint")]
         return F.when(out_is_obj, F.coalesce(*operands))
 
-    out_json = raw_json("rec", "output")
+    out_json = F.col("raw.output")
     rows = r.select(
         "workspace_id", "item_id", "parent_id", "page_no", "Position", "fetched_at", "page_id",
         F.coalesce(s("activityName"), s("ActivityName")).alias("ActivityName"),

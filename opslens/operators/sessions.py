@@ -18,7 +18,7 @@ from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, stri
 from opslens.functions.values import nonblank, vget, vkind, vraw
 from opslens.operators.runs import in_window
 from opslens.sources.catalog import latest_by, latest_call, workspace_directory
-from opslens.sources.pages import array_records, listing_records, object_records, raw_json
+from opslens.sources.pages import array_records, listing_records, object_records
 
 ACTIVE_STATES = ("idle", "busy", "starting")
 FAILED_STATES = ("error", "dead", "killed")
@@ -45,11 +45,11 @@ _METRICS = [
 
 def session_records(pages: DataFrame, *, as_of=None) -> DataFrame:
     """Value elements of 200 ``livy_sessions`` pages with the common fields pulled out."""
-    r = listing_records(pages, "livy_sessions", as_of=as_of, raw=True)
+    r = listing_records(pages, "livy_sessions", as_of=as_of, raw=("log", "logs"))
     app = F.coalesce(nonblank(vget("v", "appId")), nonblank(vget("v", "applicationId")),
                      nonblank(vget("v", "sparkApplicationId")))
     return r.select(
-        "workspace_id", "fetched_at", "page_id", "Position", "rec", "v",
+        "workspace_id", "fetched_at", "page_id", "Position", "raw", "v",
         vget("v", "id").alias("SessionId"),
         app.alias("ApplicationId"),
         vget("v", "state").alias("State"),
@@ -57,11 +57,11 @@ def session_records(pages: DataFrame, *, as_of=None) -> DataFrame:
     )
 
 
-def _session_logs(rec: Column, v: Column) -> Column:
+def _session_logs(raw: Column, v: Column) -> Column:
     def non_empty(path):
         return (vkind(v, path) == "array") & (F.size(F.try_variant_get(v, "$." + path, "array<variant>")) > 0)
 
-    return F.when(non_empty("log"), raw_json(rec, "log")).when(non_empty("logs"), raw_json(rec, "logs"))
+    return F.when(non_empty("log"), raw["log"]).when(non_empty("logs"), raw["logs"])
 
 
 def ingest_livy_sessions(pages: DataFrame, *, as_of, lookback_hours: float | None = 24) -> DataFrame:
@@ -85,7 +85,7 @@ def ingest_livy_sessions(pages: DataFrame, *, as_of, lookback_hours: float | Non
         vget("v", "kind").alias("Kind"),
         vget("v", "driverLogUrl").alias("DriverLogUrl"),
         F.coalesce(vget("v", "sparkUiUrl"), vget("v", "appInfo.sparkUiUrl")).alias("SparkUiUrl"),
-        _session_logs(F.col("rec"), F.col("v")).alias("SessionLogs"),
+        _session_logs(F.col("raw"), F.col("v")).alias("SessionLogs"),
         created.alias("CreatedTime"),
         F.coalesce(parse_iso(vget("v", "lastUpdatedAt")), parse_iso(vget("v", "lastUpdatedTime")), created).alias(
             "LastUpdatedTime"
@@ -174,7 +174,7 @@ def ingest_spark_applications(pages: DataFrame, *, as_of, lookback_hours: float
     """Applications per workspace with sizing and tags: the first ``n`` of the
     latest listing in response order, after the lookback (unknown times kept)."""
     latest = latest_call(pages, "spark_applications", as_of=as_of)
-    r = listing_records(latest, "spark_applications", raw=True)
+    r = listing_records(latest, "spark_applications", raw=("tags",))
     submitted = parse_iso(vget("v", "submissionTime"))
     if lookback_hours:
         lo = as_timestamp(as_of) - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600.0))
@@ -192,7 +192,7 @@ def ingest_spark_applications(pages: DataFrame, *, as_of, lookback_hours: float
         submitted.alias("SubmissionTime"),
         vget("v", "kind").alias("Kind"),
         vget("v", "sparkVersion").alias("SparkVersion"),
-        F.coalesce(raw_json("rec", "tags"), F.lit("{}")).alias("Tags"),
+        F.coalesce(F.col("raw.tags"), F.lit("{}")).alias("Tags"),
     )
     d = application_details(pages).drop("_detail_ws")
     out = apps.join(d, on="SessionId", how="left")

@@ -6,15 +6,14 @@ into records (the ``scan_pages`` step): listing envelopes (``value`` or
 ``activityEventEntities``) are exploded with their position kept, bare array
 bodies are exploded, and bare object bodies are one record each.
 
-Every record carries ``rec`` (its compact JSON text, key order kept) when it
-comes from a listing, and ``v``, a ``VARIANT`` parsed once, from which all
-fields are read. Filters on ``endpoint``, ``http_status`` and ``fetched_at``
+Every record carries ``v``, a ``VARIANT`` parsed once, from which all fields
+are read; fields exported verbatim can also be cut out as JSON text. Filters on ``endpoint``, ``http_status`` and ``fetched_at``
 are plain column predicates, so they reach the Parquet scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +74,7 @@ def listing_records(
     envelope: str = "value",
     as_of=None,
     keys: list[str] | None = None,
-    raw: bool = False,
+    raw: Sequence[str] = (),
 ) -> DataFrame:
     """Records of the listing pages of an endpoint, one row per envelope element.
 
@@ -83,18 +82,21 @@ def listing_records(
     variant). The body is parsed once and the elements come out of the
     generator already parsed, so predicates that Catalyst pushes down onto
     the generator output only repeat cheap variant lookups, never a parse.
-    With ``raw`` the element's compact JSON text (key order kept) is added as
-    ``rec`` for fields that must be exported verbatim. Pages whose body is
-    not a JSON object with that envelope give no records.
+    Fields named in ``raw`` are also cut out as text, in a struct column
+    ``raw``: strings as they are, objects and arrays as compact JSON with
+    their key order kept (for fields exported verbatim). Only those fields
+    are materialised, not whole elements. Pages whose body is not a JSON
+    object with that envelope give no records.
     """
     keys = keys or PAGE_KEYS
     p = pages_of(pages, endpoint, as_of=as_of)
     elements = F.try_variant_get(F.try_parse_json(F.col("body")), f"$.{envelope}", "array<variant>")
     if raw:
-        texts = F.from_json(F.col("body"), f"struct<{envelope}:array<string>>")[envelope]
-        zipped = F.arrays_zip(elements.alias("v"), texts.alias("rec"))
+        fields = ",".join(f"`{f}`:string" for f in raw)
+        texts = F.from_json(F.col("body"), f"struct<{envelope}:array<struct<{fields}>>>")[envelope]
+        zipped = F.arrays_zip(elements.alias("v"), texts.alias("raw"))
         out = p.select(*keys, F.posexplode(zipped).alias("Position", "_z")).select(
-            *keys, "Position", F.col("_z")["v"].alias("v"), F.col("_z")["rec"].alias("rec")
+            *keys, "Position", F.col("_z")["v"].alias("v"), F.col("_z")["raw"].alias("raw")
         )
     else:
         out = p.select(*keys, F.posexplode(elements).alias("Position", "v"))
