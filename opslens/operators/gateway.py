@@ -106,7 +106,11 @@ def gateway_query_starts(lines: DataFrame) -> DataFrame:
 
 def gateway_counters(lines: DataFrame) -> DataFrame:
     """Typed five-minute system-counter rows."""
-    r = report_lines(lines, COUNTERS, "GatewayObjectId,")
+    return parse_counters(report_lines(lines, COUNTERS, "GatewayObjectId,"))
+
+
+def parse_counters(r: DataFrame) -> DataFrame:
+    """Parse system-counter data lines (already picked and de-duplicated)."""
     f = _fields(7)
     end = parse_iso(f[6], require_zone=True)
     return r.select(
