@@ -147,3 +147,29 @@ def test_silent_gateway_per_batch_closes_gaps_like_batch(spark, root_small, scra
     newest = ex.agg(F.max("TimeGenerated")).first()[0]
     want = gateway.silent_periods(ex, as_of=newest).filter(F.col("SilentTo").isNotNull())
     assert sorted(got) == sorted(tuple(r) for r in want.collect()) and got
+
+
+def test_service_error_stream_counts_each_event_once(spark, root_small, scratch_dir):
+    events = read_table(spark, root_small, "gateway_event_log")
+    parts = _write_in_parts(events, os.path.join(scratch_dir, "events"), "collected_at", 4)
+    inbox = os.path.join(scratch_dir, "inbox")
+    _flatten_into(parts, inbox)
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(scratch_dir, "errors")
+    alerts.write_append(alerts.service_error_stream(stream), path=out,
+                        checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(gateway.alert_service_errors(events))
+
+
+def test_public_access_stream_equals_batch_filter(spark, root_small, scratch_dir):
+    from opslens.operators import workspace
+
+    config = workspace.workspace_config(read_table(spark, root_small, "api_pages"))
+    parts = _write_in_parts(config, os.path.join(scratch_dir, "config"), "TimeGenerated", 3)
+    inbox = os.path.join(scratch_dir, "inbox")
+    _flatten_into(parts, inbox)
+    stream = spark.readStream.schema(config.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(scratch_dir, "public")
+    alerts.write_append(alerts.public_access_stream(stream), path=out,
+                        checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(workspace.flag_public_access(config))
