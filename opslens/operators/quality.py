@@ -61,6 +61,31 @@ def check_required_fields(pages: DataFrame, *, endpoint: str = "job_instances",
     return good.unionByName(bad)
 
 
+def split_required(pages: DataFrame, *, endpoint: str = "job_instances",
+                   required: Sequence[str] = DEFAULT_REQUIRED) -> tuple[DataFrame, DataFrame]:
+    """Records of an endpoint split into valid ones and a quarantine.
+
+    Both keep the page keys, ``Position`` and the record as compact JSON
+    (``Record``); the quarantine adds ``Missing``. A page whose body is not
+    a JSON object goes to the quarantine whole, as one row without a
+    position and with its body as the record.
+    """
+    env = _envelope(endpoint)
+    checks = check_required_fields(pages, endpoint=endpoint, required=required)
+    recs = listing_records(pages, endpoint, envelope=env, keys=["page_id", "fetched_at"]).select(
+        "page_id", "fetched_at", "Position", F.to_json("v").alias("Record")
+    )
+    joined = checks.join(recs, ["page_id", "Position"], "left")
+    bodies = pages_of(pages, endpoint).select("page_id", F.col("body").alias("_body"), F.col("fetched_at").alias("_f"))
+    joined = joined.join(bodies, "page_id", "left").select(
+        "page_id", F.coalesce("fetched_at", "_f").alias("fetched_at"), "Position", "RecordId",
+        F.coalesce("Record", "_body").alias("Record"), "Missing", "Valid",
+    )
+    valid = joined.filter("Valid").drop("Missing", "Valid")
+    quarantine = joined.filter(~F.col("Valid")).drop("Valid")
+    return valid, quarantine
+
+
 def check_identifiers(pages: DataFrame) -> DataFrame:
     """Every distinct workspace id seen (page keys and audit events), with its GUID check."""
     from_pages = pages.select(F.col("workspace_id").alias("Value"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import audit, capacity, gateway, runs, sessions, workspace
+from opslens.operators.quality import split_required
 from opslens.sinks.tables import append_table, read_typed, with_event_date
 from opslens.sources.pages import read_table, split_readable
 
@@ -24,6 +25,9 @@ TABLES: dict[str, tuple[Callable, list[str]]] = {
     "activity_runs": (lambda t, a: runs.ingest_activity_runs(t["api_pages"]), ["RunId", "ActivityName"]),
     "dataset_refreshes": (lambda t, a: runs.ingest_dataset_refreshes(t["api_pages"], as_of=a),
                           ["RefreshId", "Status", "EndTime"]),
+    "spark_job_runs": (lambda t, a: runs.ingest_spark_job_runs(t["api_pages"], as_of=a),
+                       ["RunId", "Status", "EndTimeUtc"]),
+    "notebook_runs": (lambda t, a: runs.ingest_notebook_runs(t["api_pages"], as_of=a), ["RunId", "Status", "EndTimeUtc"]),
     "user_activity": (lambda t, a: audit.ingest_user_activity(t["api_pages"], as_of=a), ["ActivityId"]),
     "capacity_workloads": (lambda t, a: capacity.ingest_capacity_workloads(t["api_pages"]),
                            ["CapacityId", "TimeGenerated", "WorkloadName"]),
@@ -69,3 +73,17 @@ def land_tables(spark: SparkSession, root: str, out_root: str, *, as_of, tables=
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def land_checked_records(spark: SparkSession, root: str, out_root: str, *, endpoint: str = "job_instances") -> DataFrame:
+    """Write an endpoint's records that carry every required key, and a quarantine of the rest."""
+    valid, quarantine = split_required(read_table(spark, root, "api_pages"), endpoint=endpoint)
+    key = ["page_id", "Position"]
+    append_table(valid.withColumn("TimeGenerated", F.col("fetched_at")), f"{out_root}/{endpoint}_valid", key=key)
+    append_table(quarantine.withColumn("TimeGenerated", F.col("fetched_at")), f"{out_root}/{endpoint}_quarantine",
+                 key=key)
+    schema_v = with_event_date(valid.withColumn("TimeGenerated", F.col("fetched_at"))).schema
+    schema_q = with_event_date(quarantine.withColumn("TimeGenerated", F.col("fetched_at"))).schema
+    v = read_typed(spark, f"{out_root}/{endpoint}_valid", schema_v).agg(F.count(F.lit(1)).alias("Rows"))
+    q = read_typed(spark, f"{out_root}/{endpoint}_quarantine", schema_q).agg(F.count(F.lit(1)).alias("Rows"))
+    return v.select(F.lit("valid").alias("Part"), "Rows").unionByName(q.select(F.lit("quarantine").alias("Part"), "Rows"))

@@ -157,7 +157,8 @@ def _retention_sql() -> str:
 APPLY_RETENTION_SQL = _retention_sql()
 
 QUARANTINED_PAGES_SQL = """
-SELECT page_id, request_id, endpoint, workspace_id, item_id, parent_id, page_no, fetched_at, http_status,
+SELECT page_id, request_id, endpoint, workspace_id, item_id, parent_id, page_no,
+       timezone('UTC', fetched_at) AS fetched_at, http_status,
        CASE WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR) ELSE 'unreadable_body' END AS Reason
 FROM api_pages WHERE http_status <> 200 OR body IS NULL OR NOT json_valid(body)
 """
