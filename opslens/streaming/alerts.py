@@ -121,3 +121,18 @@ def egress_per_batch(stored_creations: Callable[[], DataFrame], stored_calls: Ca
         sink(hits, batch_id)
 
     return run
+
+
+def sustained_load_stream(lines_stream: DataFrame, *, lateness: str = DEFAULT_LATENESS, cpu_limit: float = 80.0,
+                          memory_limit: float = 90.0) -> DataFrame:
+    """Sustained CPU and memory alerts as a stream (append mode after the watermark).
+
+    The windows run on the aggregation start time, so that column carries
+    the watermark. Both rules use only a minimum and the presence of rows,
+    which a line delivered twice cannot change, so no de-duplication state
+    is kept.
+    """
+    lines = _stream_report_lines(lines_stream, gateway.COUNTERS, "GatewayObjectId,")
+    parsed = gateway.parse_counters(lines).filter(F.col("AggregationStartTimeUTC").isNotNull())
+    counters = parsed.withWatermark("AggregationStartTimeUTC", lateness)
+    return gateway.sustained_load_windows(counters, cpu_limit=cpu_limit, memory_limit=memory_limit)

@@ -173,3 +173,23 @@ def test_public_access_stream_equals_batch_filter(spark, root_small, scratch_dir
     alerts.write_append(alerts.public_access_stream(stream), path=out,
                         checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(workspace.flag_public_access(config))
+
+
+def test_sustained_load_stream_equals_batch(spark, root_small, scratch_dir):
+    lines = read_table(spark, root_small, "gateway_report_lines")
+    # A made-up counter line far in the future closes every real window in the stream.
+    closer = spark.createDataFrame(
+        [("gwz", "D:/gw/Report/SystemCounterAggregationReport_20270101_00.csv", 1,
+          "gz,SystemCPUPercent,1,1,1,2027-01-01T00:00:00Z,2027-01-01T00:05:00Z", ts("2027-01-01T00:05:00Z"))],
+        LINE_SCHEMA,
+    )
+    parts = _write_in_parts(lines.unionByName(closer), os.path.join(scratch_dir, "lines"), "collected_at", 4)
+    inbox = os.path.join(scratch_dir, "inbox")
+    _flatten_into(parts, inbox)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(scratch_dir, "load")
+    alerts.write_append(alerts.sustained_load_stream(stream), path=out,
+                        checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
+    got = spark.read.parquet(out).filter(F.col("GatewayObjectId") != "gz")
+    want = gateway.alert_sustained_load(lines)
+    assert rows_of_spark(got) == rows_of_spark(want) and len(rows_of_spark(want)) > 0
