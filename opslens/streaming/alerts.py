@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opslens.operators import gateway, workspace
 from opslens.operators.runs import in_window
+from opslens.operators.security import ALERT_DESCRIPTION, GAP_HOURS, correlate_egress
 
 DEFAULT_LATENESS = "3 days"
 
@@ -110,8 +111,6 @@ def egress_per_batch(stored_creations: Callable[[], DataFrame], stored_calls: Ca
                      sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for new notebook creations or log calls: pairs that involve a
     new row are correlated against the stored other side, so each pair is emitted once."""
-    from opslens.operators.security import correlate_egress
-
     def run(batch: DataFrame, batch_id: int) -> None:
         oap = access_point_workspaces()
         if "NotebookCreated" in batch.columns:
@@ -136,3 +135,32 @@ def sustained_load_stream(lines_stream: DataFrame, *, lateness: str = DEFAULT_LA
     parsed = gateway.parse_counters(lines).filter(F.col("AggregationStartTimeUTC").isNotNull())
     counters = parsed.withWatermark("AggregationStartTimeUTC", lateness)
     return gateway.sustained_load_windows(counters, cpu_limit=cpu_limit, memory_limit=memory_limit)
+
+
+def egress_stream(creations: DataFrame, calls: DataFrame, access_point_workspaces: DataFrame, *,
+                  lateness: str = "4 hours") -> DataFrame:
+    """The admin-notebook-egress alert as a stream-stream join.
+
+    ``creations`` (WorkspaceId, UserId, ItemName, NotebookCreated) and
+    ``calls`` (WorkspaceId, NetworkCall, LogMessage) are streams; the
+    access-point workspaces (WorkspaceId, WorkspaceName) are a static
+    lookup. Both streams carry watermarks, and the join condition bounds
+    the call to less than four hours after the creation, so Spark keeps
+    state only for rows that can still find a partner.
+    """
+    c = creations.withWatermark("NotebookCreated", lateness).alias("c")
+    k = calls.withWatermark("NetworkCall", lateness).alias("k")
+    cond = (
+        (F.col("c.WorkspaceId") == F.col("k.WorkspaceId"))
+        & (F.col("k.NetworkCall") > F.col("c.NotebookCreated"))
+        & (F.col("k.NetworkCall") < F.col("c.NotebookCreated") + F.expr(f"INTERVAL {GAP_HOURS} HOURS"))
+    )
+    pairs = c.join(k, cond, "inner").select(
+        F.col("c.WorkspaceId").alias("WorkspaceId"), "c.UserId", "c.ItemName", "c.NotebookCreated",
+        "k.NetworkCall", "k.LogMessage",
+    )
+    named = pairs.join(access_point_workspaces, "WorkspaceId", "inner")
+    return named.select(
+        "UserId", "WorkspaceName", "NotebookCreated", "NetworkCall", "ItemName", "LogMessage",
+        F.lit("High").alias("AlertSeverity"), F.lit(ALERT_DESCRIPTION).alias("AlertDescription"),
+    )

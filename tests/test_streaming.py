@@ -193,3 +193,35 @@ def test_sustained_load_stream_equals_batch(spark, root_small, scratch_dir):
     got = spark.read.parquet(out).filter(F.col("GatewayObjectId") != "gz")
     want = gateway.alert_sustained_load(lines)
     assert rows_of_spark(got) == rows_of_spark(want) and len(rows_of_spark(want)) > 0
+
+
+def test_egress_stream_join_equals_batch(spark, root_small, scratch_dir):
+    from opslens.operators import security, workspace
+    from opslens.operators.audit import ingest_user_activity_wide
+    from opslens.operators.sessions import structured_logs
+
+    as_of = "2026-10-31T00:00:00Z"
+    pages = read_table(spark, root_small, "api_pages")
+    logs = read_table(spark, root_small, "session_logs")
+    oap = security.access_point_workspaces_seen(workspace.workspace_config(pages), as_of=as_of)
+    admins = security.admin_names(workspace.permissions(pages), as_of=as_of)
+    acts = ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=720)
+    creations = (acts.filter(F.col("ActivityType") == "CreateNotebook").withColumn("_user", F.lower("UserId"))
+                 .join(admins, "_user", "left_semi")
+                 .select("WorkspaceId", "UserId", "ItemName", F.col("TimeGenerated").alias("NotebookCreated")))
+    calls = security.egress_calls(structured_logs(logs)).select(
+        "WorkspaceId", F.col("TimeGenerated").alias("NetworkCall"), "LogMessage")
+    want = security.correlate_egress(creations, calls, oap)
+
+    def as_stream(df, name, order):
+        parts = _write_in_parts(df, os.path.join(scratch_dir, name), order, 3)
+        inbox = os.path.join(scratch_dir, name + "_in")
+        _flatten_into(parts, inbox)
+        return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+
+    joined = alerts.egress_stream(as_stream(creations, "creations", "NotebookCreated"),
+                                  as_stream(calls, "calls", "NetworkCall"), oap, lateness="40 days")
+    out = os.path.join(scratch_dir, "alerts")
+    alerts.write_append(joined, path=out, checkpoint_path=os.path.join(scratch_dir, "cp")).awaitTermination()
+    got = spark.read.parquet(out)
+    assert rows_of_spark(got) == rows_of_spark(want) and len(rows_of_spark(want)) > 0
