@@ -10,6 +10,7 @@ from opslens.functions.timefmt import (
     to_iso,
 )
 from opslens.functions.values import (
+    array_len,
     clean_column_name,
     is_guid,
     is_public,
@@ -27,6 +28,7 @@ from opslens.functions.values import (
 )
 
 __all__ = [
+    "array_len",
     "as_timestamp",
     "clean_column_name",
     "duration_ms",

@@ -49,9 +49,15 @@ def vkind(v: Column | str, path: str = "$") -> Column:
     )
 
 
+def array_len(col: Column | str) -> Column:
+    """Number of elements of an array, NULL for a NULL array whatever the session's ANSI setting."""
+    c = _c(col)
+    return F.when(c.isNotNull(), F.size(c))
+
+
 def vsize(v: Column | str, path: str) -> Column:
     """Number of elements of an array at a path; NULL when absent or not an array."""
-    return F.size(F.try_variant_get(_c(v), _path(path), "array<variant>"))
+    return array_len(F.try_variant_get(_c(v), _path(path), "array<variant>"))
 
 
 def _path(path: str) -> str:

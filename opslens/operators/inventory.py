@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, parse_iso
-from opslens.functions.values import nonblank, vget
+from opslens.functions.values import array_len, nonblank, vget, vsize
 from opslens.operators.runs import in_window, job_instance_records
 from opslens.sources.catalog import capacity_directory, item_listing, latest_by, workspace_directory
 from opslens.sources.pages import PAGE_KEYS, pages_of
@@ -74,8 +74,8 @@ def git_status(pages: DataFrame, *, as_of) -> DataFrame:
         F.col("workspace_id").alias("WorkspaceId"),
         vget("v", "workspaceHead").alias("WorkspaceHead"),
         vget("v", "remoteCommitHash").alias("RemoteCommitHash"),
-        F.coalesce(F.size(changes), F.lit(0)).cast("int").alias("ChangeCount"),
-        F.coalesce(F.size(conflict), F.lit(0)).cast("int").alias("ConflictCount"),
+        F.coalesce(array_len(changes), F.lit(0)).cast("int").alias("ChangeCount"),
+        F.coalesce(array_len(conflict), F.lit(0)).cast("int").alias("ConflictCount"),
         vget("v", "gitProviderDetails.gitProviderType").alias("GitProviderType"),
         vget("v", "gitProviderDetails.repositoryName").alias("RepositoryName"),
         vget("v", "gitProviderDetails.branchName").alias("BranchName"),
@@ -109,8 +109,8 @@ def lineage_degrees(pages: DataFrame, *, as_of) -> DataFrame:
     ok = F.col("http_status") == 200
     lin = lin.select(
         "workspace_id", F.col("item_id").alias("id"),
-        F.when(ok, F.size(F.try_variant_get("v", "$.upstreamItems", "array<variant>"))).alias("_up"),
-        F.when(ok, F.size(F.try_variant_get("v", "$.downstreamItems", "array<variant>"))).alias("_down"),
+        F.when(ok, vsize("v", "upstreamItems")).alias("_up"),
+        F.when(ok, vsize("v", "downstreamItems")).alias("_down"),
     )
     out = items.join(lin, on=["workspace_id", "id"], how="left")
     return out.select(

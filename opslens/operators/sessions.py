@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws
-from opslens.functions.values import nonblank, vget, vkind, vraw
+from opslens.functions.values import array_len, nonblank, vget, vkind, vraw, vsize
 from opslens.operators.runs import in_window
 from opslens.sources.catalog import latest_by, latest_call, workspace_directory
 from opslens.sources.pages import array_records, listing_records, object_records
@@ -59,7 +59,7 @@ def session_records(pages: DataFrame, *, as_of=None) -> DataFrame:
 
 def _session_logs(raw: Column, v: Column) -> Column:
     def non_empty(path):
-        return (vkind(v, path) == "array") & (F.size(F.try_variant_get(v, "$." + path, "array<variant>")) > 0)
+        return (vkind(v, path) == "array") & (vsize(v, path) > 0)
 
     return F.when(non_empty("log"), raw["log"]).when(non_empty("logs"), raw["logs"])
 
@@ -557,7 +557,7 @@ def spark_stage_metrics(pages: DataFrame, *, as_of) -> DataFrame:
 def _latest_array_size(pages: DataFrame, endpoint: str, alias: str) -> DataFrame:
     d = object_records(pages, endpoint, keys=["parent_id", "fetched_at", "page_id"])
     arr = F.try_variant_get(F.try_parse_json("rec"), "$", "array<variant>")
-    d = d.select(F.col("parent_id").alias("ApplicationId"), F.size(arr).alias("_n"), "fetched_at", "page_id")
+    d = d.select(F.col("parent_id").alias("ApplicationId"), array_len(arr).alias("_n"), "fetched_at", "page_id")
     d = latest_by(d.filter(F.col("ApplicationId").isNotNull()), ["ApplicationId"])
     return d.select("ApplicationId", F.when(F.col("_n") >= 0, F.col("_n")).cast("long").alias(alias))
 

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.values import array_len
 from opslens.operators.runs import job_instance_records
 from opslens.sources.catalog import item_catalog
 from opslens.sources.pages import PAGE_KEYS
@@ -162,7 +163,7 @@ def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Pages"),
         F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("LastStatus"),
         F.max("fetched_at").alias("LastFetched"),
-        F.sum(F.when(F.col("http_status") == 200, F.coalesce(F.size(arr), F.lit(0))).otherwise(0)).alias("Records"),
+        F.sum(F.when(F.col("http_status") == 200, F.coalesce(array_len(arr), F.lit(0))).otherwise(0)).alias("Records"),
     )
     cond = [requests[k].eqNullSafe(per[k]) for k in keys]
     out = requests.join(per, cond, "left").select(
