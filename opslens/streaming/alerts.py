@@ -1,12 +1,18 @@
-"""Streaming forms of the gateway and workspace alerts.
+"""Streaming forms of the gateway, workspace and security alerts.
 
 They reuse the batch expressions. Gateway lines can be collected up to days
-late and some are delivered twice, so the stream drops repeated lines with
-``dropDuplicatesWithinWatermark`` and closes a window only when the event
-time watermark, which trails by the allowed lateness, has passed it; in
-append mode each alert is then written exactly once. Configuration alerts
-are evaluated per micro-batch against the stored configuration table
-(``foreachBatch``), because their baseline spans seven days of history.
+late and some are delivered twice, so counting streams drop repeated lines
+with ``dropDuplicatesWithinWatermark`` and close a window only when the
+event-time watermark, which trails by the allowed lateness, has passed it;
+in append mode each alert is then written exactly once. The sustained-load
+rules (a minimum and presence checks) are unchanged by repeated lines and
+keep no de-duplication state.
+
+Configuration alerts and the silent-gateway alert are evaluated per
+micro-batch against stored tables (``foreachBatch``), because they look back
+over history. The admin-notebook-egress alert is a watermarked
+stream-stream join of notebook creations and external calls, with the
+access-point workspaces as a static lookup.
 """
 
 from __future__ import annotations
