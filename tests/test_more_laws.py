@@ -77,3 +77,66 @@ def test_egress_per_batch_equals_batch_correlation(spark):
     run(calls.filter("LogMessage = 'outbound 1'"), 0)
     run(calls.filter("LogMessage = 'outbound 2'"), 1)
     assert sorted(got) == want and len(want) == 2
+
+
+def test_access_fallback_takes_first_ten_in_response_order(spark):
+    from opslens.operators import audit as audit_ops
+
+    first_page = [{"id": f"w{i:02d}"} for i in range(8)]
+    second_page = [{"id": f"w{i:02d}"} for i in range(8, 12)]
+    rows = [page("workspaces", dict(listing(first_page), continuationToken="t"), page_no=0, request="call1"),
+            page("workspaces", listing(second_page), page_no=1, request="call1")]
+    rows += [page("workspace", {"displayName": f"n{i}"}, ws=f"w{i:02d}") for i in range(12)]
+    got = sorted(r["WorkspaceId"] for r in audit_ops.workspace_access_fallback(pages_df(spark, rows), as_of=AS_OF).collect())
+    assert got == [f"w{i:02d}" for i in range(10)]
+
+
+def test_applications_keep_unknown_times_and_first_n_in_order(spark):
+    from opslens.operators import sessions
+
+    apps = [{"id": "s1", "submissionTime": "2026-10-30T12:00:00Z"}, {"id": "s2", "submissionTime": "not-a-date"},
+            {"id": "s3", "submissionTime": "2026-10-01T00:00:00Z"}, {"id": "s4"}, {"id": "s5"}]
+    rows = [page("spark_applications", listing(apps), ws="w1", at="2026-10-30T18:00:00Z")]
+    got = [r["SessionId"] for r in sessions.ingest_spark_applications(pages_df(spark, rows), as_of=AS_OF, n=3)
+           .orderBy("SessionId").collect()]
+    assert got == ["s1", "s2", "s4"]
+
+
+def test_required_keys_null_counts_as_present_and_bad_pages_quarantine(spark):
+    rec_ok = {"id": "r1", "itemId": "i", "status": "s", "startTimeUtc": None, "endTimeUtc": None, "jobType": None}
+    rec_missing = {"id": "r2", "status": "s"}
+    rows = [page("job_instances", listing([rec_ok, rec_missing]), ws="w1", item="i", page_id=501),
+            page("job_instances", "not json at all", ws="w1", item="i", page_id=502)]  # made-up unreadable body
+    got = {(r["page_id"], r["Position"]): (r["Valid"], r["Missing"]) for r in
+           quality.check_required_fields(pages_df(spark, rows)).collect()}
+    assert got[(501, 0)] == (True, [])
+    assert got[(501, 1)] == (False, ["endTimeUtc", "itemId", "jobType", "startTimeUtc"])
+    assert got[(502, None)][0] is False and len(got[(502, None)][1]) == 6
+
+
+def test_lineage_edge_reported_by_both_ends_counts_once(spark):
+    from opslens.operators import inventory
+
+    rows = [
+        page("items", listing([{"id": "a", "type": "Lakehouse"}, {"id": "b", "type": "Notebook"}]), ws="w1"),
+        page("lineage", {"downstreamItems": [{"id": "b"}]}, ws="w1", item="a"),
+        page("lineage", {"upstreamItems": [{"id": "a"}], "downstreamItems": [{"id": "c"}]}, ws="w1", item="b"),
+    ]
+    got = sorted((r["SourceId"], r["TargetId"], r["SourceType"], r["TargetType"])
+                 for r in inventory.lineage_edges(pages_df(spark, rows)).collect())
+    assert got == [("a", "b", "Lakehouse", "Notebook"), ("b", "c", "Notebook", None)]
+
+
+def test_mirroring_status_unknown_when_the_call_failed(spark):
+    from opslens.operators import inventory
+
+    rows = [
+        page("items", listing([{"id": "m1", "type": "MirroredDatabase"}, {"id": "m2", "type": "MirroredDatabase"},
+                               {"id": "m3", "type": "MirroredDatabase"}]), ws="w1", at="2026-10-29T00:00:00Z"),
+        page("mirroring_status", {"status": "Running", "lastSyncTime": "2026-10-29T10:00:00Z"}, ws="w1", item="m1"),
+        page("mirroring_status", {"errorCode": "x"}, ws="w1", item="m2", status=500),
+    ]
+    got = {r["MirrorId"]: (r["Status"], r["LastSyncTime"]) for r in
+           inventory.mirroring_status(pages_df(spark, rows), as_of=AS_OF).collect()}
+    assert got["m1"] == ("Running", dt.datetime(2026, 10, 29, 10, 0))
+    assert got["m2"] == ("Unknown", None) and got["m3"] == ("Unknown", None)
