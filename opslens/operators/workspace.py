@@ -145,9 +145,22 @@ def access_point_status(pages: DataFrame, *, as_of) -> DataFrame:
 _TRACKED = ["OneLakeAccessEnabled", "GitEnabled", "PublicInternetAccess", "DataClassification", "IsOnDedicatedCapacity"]
 
 
-def config_history(pages: DataFrame, *, workspace_id: str) -> DataFrame:
-    """One workspace's settings over time, flagging polls where a tracked setting changed."""
-    c = workspace_config_rows(pages).filter(F.col("WorkspaceId") == workspace_id)
+def busiest_config_workspace(pages: DataFrame) -> DataFrame:
+    """The workspace with the most admin-view polls (ties: smallest id), as a one-row DataFrame."""
+    polls = pages.filter(F.col("endpoint") == "workspace_admin").groupBy(F.col("workspace_id").alias("WorkspaceId"))
+    return polls.count().orderBy(F.col("count").desc(), F.col("WorkspaceId")).limit(1).select("WorkspaceId")
+
+
+def config_history(pages: DataFrame, *, workspace_id: str | None = None) -> DataFrame:
+    """One workspace's settings over time, flagging polls where a tracked setting changed.
+
+    Without an id, the workspace with the most admin-view polls is shown.
+    """
+    c = workspace_config_rows(pages)
+    if workspace_id is None:
+        c = c.join(F.broadcast(busiest_config_workspace(pages)), "WorkspaceId", "left_semi")
+    else:
+        c = c.filter(F.col("WorkspaceId") == workspace_id)
     w = Window.partitionBy("WorkspaceId").orderBy("TimeGenerated", "page_id")
     has_prev = F.lag(F.lit(1)).over(w).isNotNull()
     same = [F.lag(x).over(w).eqNullSafe(F.col(x)) for x in _TRACKED]

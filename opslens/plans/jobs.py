@@ -183,22 +183,7 @@ def access_point_status(spark, root, as_of=DEFAULT_AS_OF):
 
 
 def config_history(spark, root, workspace_id=None):
-    p = pages(spark, root)
-    if workspace_id is None:
-        workspace_id = _busiest_config_workspace(p)
-    return workspace.config_history(p, workspace_id=workspace_id)
-
-
-def _busiest_config_workspace(p: DataFrame) -> str:
-    """The workspace with the most admin-view polls (a sensible default to inspect)."""
-    top = (
-        p.filter(F.col("endpoint") == "workspace_admin")
-        .groupBy("workspace_id").count()
-        .orderBy(F.col("count").desc(), F.col("workspace_id"))
-        .limit(1)
-        .collect()
-    )
-    return top[0]["workspace_id"] if top else ""
+    return workspace.config_history(pages(spark, root), workspace_id=workspace_id)
 
 
 def access_point_workspaces(spark, root, as_of=DEFAULT_AS_OF):
