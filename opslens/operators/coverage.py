@@ -92,7 +92,6 @@ def detect_native_monitoring(pages: DataFrame, *, as_of, default_retention_days:
     # first monitoring eventhouse in response order (min_by skips non-matches).
     scan = items.groupBy("workspace_id").agg(
         F.min_by(F.when(is_monitor, F.col("id")), F.when(is_monitor, F.struct("page_no", "Position"))).alias("_scan_eh"),
-        F.count(F.lit(1)).alias("_items"),
     ).withColumn("_listed", F.lit(True))
     out = ws.join(probe, "workspace_id", "left").join(scan, "workspace_id", "left")
     st = F.col("_probe_status")
