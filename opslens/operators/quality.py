@@ -201,7 +201,7 @@ SELECT page_id, Position, RecordId, Missing, len(Missing) = 0 AS Valid FROM chec
 UNION ALL
 SELECT page_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR),
        ['endTimeUtc', 'id', 'itemId', 'jobType', 'startTimeUtc', 'status'], false
-FROM p WHERE NOT (json_valid(body) AND json_type(body) = 'OBJECT')
+FROM p WHERE NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
 """
 
 TRUNCATE_TEXT_SQL = """
