@@ -8,8 +8,6 @@ partition coalescing and skew-join splitting), and no web UI.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -40,17 +38,13 @@ def build_session(master: str | None = None, *, app_name: str = "opslens", shuff
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and stream-owned tables live under it. On a
-    cluster it must be set by the deployment to a folder every executor can
-    reach; the library never picks a machine-local default there. In local
-    mode, where the machine is the whole cluster, an unset setting is filled
-    with a fresh folder of this run.
+    Streaming checkpoints, stored intermediate tables and stream-owned tables
+    live under it. Where the setting is absent, a folder in the warehouse,
+    which all executors share too, takes its place for this session.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        value = tempfile.mkdtemp(prefix="opslens-state-")
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
         spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
