@@ -29,21 +29,32 @@ PIECES_PER_WINDOW = 6
 
 def difference(sizes: list[int], n_windows: int) -> list[list[int]]:
     """Deal items with ``sizes`` to ``n_windows`` near-equal windows; gives the items of each window."""
-    heap = []
+    heap, merges = [], []
     for item, size in enumerate(sizes):
         sums = np.zeros(n_windows, np.int64)
         sums[-1] = size
-        heap.append((-size, item, sums, [()] * (n_windows - 1) + [(item,)]))
+        heap.append((-size, item, sums))
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, order, sums, items = heapq.heappop(heap)
-        _, _, more, others = heapq.heappop(heap)
+        _, a, sums = heapq.heappop(heap)
+        _, b, more = heapq.heappop(heap)
         sums = sums + more[::-1]
-        items = [a + b for a, b in zip(items, reversed(others))]
-        ranked = np.argsort(sums, kind="stable")
+        ranked = sums.argsort(kind="stable")
         sums = sums[ranked] - sums[ranked[0]]
-        heapq.heappush(heap, (-int(sums[-1]), order, sums, [items[i] for i in ranked]))
-    return [list(w) for w in heap[0][3]] if heap else []
+        node = len(sizes) + len(merges)
+        merges.append((a, b, ranked))
+        heapq.heappush(heap, (-int(sums[-1]), node, sums))
+    windows: list[list[int]] = [[] for _ in range(n_windows)]
+    # Undo the merges from the last to the first: each side learns which window its own ones became.
+    became = {node: np.arange(n_windows) for _, node, _ in heap}
+    for node in range(len(sizes) + len(merges) - 1, len(sizes) - 1, -1):
+        a, b, ranked = merges[node - len(sizes)]
+        now = np.empty(n_windows, np.int64)
+        now[ranked] = became.pop(node)
+        became[a], became[b] = now, now[::-1]
+    for item, window in became.items():
+        windows[window[-1]].append(item)
+    return windows
 
 
 def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:

@@ -9,14 +9,25 @@ reuses its ids; the result equals encoding the text in one piece.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
+from array import array
 
 import numpy as np
 
 CACHED_WORDS = 1_000_000  # a task's word cache restarts beyond this size; ids stay the same
 
 
-ASCII_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-PROBE_WORDS = ("a", "the", "tokenization", "zzxqv")
+# Punctuation that ends a word is a piece of its own, so "word" and "word." can share the word's ids.
+FINAL_PUNCTUATION = re.compile(rb"[!-/:-@\[-`{-~](?<=[0-9a-z].)[!-/:-@\[-`{-~]*(?=\s|\Z)")
+PROBE_WORDS = ("a", "the", "tokenization", "zzxqv", "\u00fcber", "canci\u00f3n", "\u4e2d\u6587")
+
+
+def byte_characters() -> dict[int, int]:
+    """Characters that stand for single bytes in byte-level vocabularies: printable ones for themselves, others from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
 class TextEncoder:
@@ -44,24 +55,21 @@ class TextEncoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_plain(self, words) -> list[bytes]:
-        tokenize, width = self._tokenizer.model.tokenize, self.dtype.itemsize
-        return [b"".join([t.id.to_bytes(width, "little") for t in tokenize(w)]) for w in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words`` to the cache, each stem and each run of final punctuation once."""
-        known, parts = self._ids_of, {}
-        for w in words:
-            stem = w.rstrip(ASCII_PUNCTUATION)
-            if stem != w and stem[-1:].isalnum():
-                parts[w] = stem, w[len(stem):]
-        missing = (words - parts.keys()).union(*parts.values()) - known.keys()
-        plain = [w for w in missing if w.isalpha()] if self._plain_words else []
-        known.update(zip(plain, self._encode_plain([w.decode() for w in plain])))
-        rest = list(missing.difference(plain))
+        tokenize, kind, characters = self._tokenizer.model.tokenize, self.dtype.char, byte_characters()
+        return [array(kind, [t.id for t in tokenize(
+            w if w.isascii() else w.encode().decode("latin-1").translate(characters))]).tobytes() for w in words]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of ``words`` to the cache."""
+        plain, rest = [], []
+        for w in map(bytes.decode, words):
+            simple = self._plain_words and w.isalpha() and (
+                w.isascii() or w.islower() and w == w.lower() and unicodedata.is_normalized("NFC", w))
+            (plain if simple else rest).append(w)
+        self._ids_of.update(zip(map(str.encode, plain), self._encode_plain(plain)))
         for i in range(0, len(rest), 20_000):
-            known.update(zip(rest[i:i + 20_000], self._encode([w.decode() for w in rest[i:i + 20_000]])))
-        for w, (stem, end) in parts.items():
-            known[w] = known[stem] + known[end]
+            part = rest[i:i + 20_000]
+            self._ids_of.update(zip(map(str.encode, part), self._encode(part)))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
@@ -73,8 +81,8 @@ class TextEncoder:
         # Texts that spell out a special token are rare and go through the tokenizer whole.
         whole = {i: None for i, t in enumerate(lower) if any(s in t for s in self._special)}
         whole.update(zip(whole, self._encode([texts[i].decode() for i in whole])))
-        split = [[] if i in whole else t.split() for i, t in enumerate(lower)]
-        self._learn(set().union(*split).difference(self._ids_of))
+        split = [[] if i in whole else FINAL_PUNCTUATION.sub(rb" \g<0>", t).split() for i, t in enumerate(lower)]
+        self._learn(list(set().union(*split).difference(self._ids_of)))
         ids_of = self._ids_of.__getitem__
         return [whole[i] if i in whole else b"".join(map(ids_of, words)) for i, words in enumerate(split)]
 
