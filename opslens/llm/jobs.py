@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opslens.llm import packing, token_files
+from opslens.llm import html_text, licenses, packing, token_files
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -32,3 +33,13 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack the corpus into sequences of at most 2048 tokens."""
     return packing.pack(table(spark, root, "documents"), tokenizer_file(), end_id=1, word_by_word=True)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """License statements and notices in every document of the corpus."""
+    return licenses.license_report(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    return html_text.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
