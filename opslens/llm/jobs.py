@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import html_text, licenses, packing, token_files
+from opslens.llm import html_text, licenses, near_duplicates, packing, repeated_passages, token_files
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -43,3 +43,16 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page, with its length in characters."""
     return html_text.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of three-word groups are at least 85 % similar."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), words=3, percent=85)
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that also start anywhere else."""
+    left = repeated_passages.repeated_passages(table(spark, root, "documents"), min_bytes=200, keep_first=False)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", n_removed.alias("n_removed"),
+                       F.array_size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
