@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import html_text, licenses, near_duplicates, packing, repeated_passages, token_files
+from opslens.llm import html_text, licenses, near_duplicates, neighbours, packing, repeated_passages, token_files
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +56,9 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", n_removed.alias("n_removed"),
                        F.array_size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every vector whose id is divisible by 20."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
