@@ -22,7 +22,7 @@ from opslens.llm.batches import slices, utf8
 from opslens.llm.hashing import prefix_sums, span_hashes
 from opslens.llm.storage import written
 
-SHARD_BYTES = 4 << 20  # a task sorts the windows of about so much text at once
+SHARD_BYTES = 1 << 17  # a task sorts the windows of about so much text at once
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,19 +61,30 @@ def segments(text: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
     return names[first].view(np.int64), content.view(np.int64), first, count, times
 
 
-def window_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of all windows of ``length`` bytes in suffix order, by prefix doubling; equal windows share a rank."""
-    def ranked(keys):
+def dense_ranks(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """The rank of each key among the distinct ones."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > 64:
         return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    # Key and place in one number: sorting those is faster than sorting places by key.
+    packed = np.sort((keys << np.uint64(place_bits)) | np.arange(len(keys), dtype=np.uint64))
+    keys, places = packed >> np.uint64(place_bits), packed & np.uint64((1 << place_bits) - 1)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[places] = np.cumsum(np.append(False, keys[1:] != keys[:-1]), dtype=np.uint64)
+    return ranks
 
+
+def window_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of all windows of ``length`` bytes in suffix order, by prefix doubling; equal windows share a rank."""
     covered, ranks = 1, text.astype(np.uint64)
-    while 2 * covered <= min(length, 8):
+    while 2 * covered <= min(length, 4):
         ranks = (ranks[:-covered] << np.uint64(8 * covered)) | ranks[covered:]
         covered *= 2
-    ranks = ranked(ranks)
+    ranks = dense_ranks(ranks, 8 * covered)
+    bits = len(text).bit_length()
     while covered < length:
         step = min(covered, length - covered)
-        ranks = ranked((ranks[:-step] << np.uint64(32)) | ranks[step:])
+        ranks = dense_ranks((ranks[:-step] << np.uint64(bits)) | ranks[step:], 2 * bits)
         covered += step
     return ranks
 
