@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import html_text, licenses, near_duplicates, neighbours, packing, repeated_passages, token_files
+from opslens.llm import (
+    decontamination, html_text, licenses, near_duplicates, neighbours, packing, repeated_passages, token_files,
+)
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -62,3 +64,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors to every vector whose id is divisible by 20."""
     vectors = table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items."""
+    return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))

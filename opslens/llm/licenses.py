@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
+from opslens.llm.words import words
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,6 @@ NOTICES = {
     "cc-by-sa-notice": Template("cc-by-sa", "licensed under [a] [creative commons] [cc] by sa [{2}] [license]"),
 }
 
-# Upper case becomes lower case; every other ASCII character that is no letter or digit separates words.
-WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-
-
-def words(text: bytes | None) -> list[bytes]:
-    """The words of a text: runs of letters, digits and non-ASCII characters, with A-Z in lower case."""
-    return (text or b"").translate(WORD_BYTES).split()
-
-
 class Automaton:
     """A template as states with word steps, wildcard steps and free steps; the last state accepts."""
 
