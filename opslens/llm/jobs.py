@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm import (
-    decontamination, html_text, licenses, near_duplicates, neighbours, packing, repeated_passages, token_files,
+    decontamination, html_text, licenses, near_duplicates, neighbours, packing, pii, repeated_passages, token_files,
 )
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+SURROGATE_KEY = "set SURROGATE_KEY to a secret of your own"
 
 
 def tokenizer_file() -> str:
@@ -69,3 +70,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced, and what was replaced."""
+    return pii.surrogate_report(table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", SURROGATE_KEY))
