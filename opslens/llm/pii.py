@@ -51,6 +51,9 @@ PATTERNS = {
 }
 
 
+BLANK = "\0"
+
+
 class Surrogates:
     """Replacements for values, the same ones for the same ``key``."""
 
@@ -118,12 +121,13 @@ def check_digit(digits: list[int]) -> int:
 def find(text: str) -> list[tuple[int, int, str]]:
     """Entities of a text as (start, end, kind), in order and disjoint; earlier kinds of ``PATTERNS`` go first."""
     found: list[tuple[int, int, str]] = []
+    rest = text  # with what is already found blanked out
     has_digit = re.search(r"\d", text) is not None
     for kind, pattern in PATTERNS.items():
         if kind == "email" and "@" not in text or kind in ("ip", "card", "phone") and not has_digit:
             continue
         new = []
-        for m in pattern.finditer(text):
+        for m in pattern.finditer(rest):
             if kind == "secret":
                 new.append((*m.span("value" if m["value"] else "hex"), kind))
             elif kind == "name":
@@ -136,13 +140,14 @@ def find(text: str) -> list[tuple[int, int, str]]:
                                 f"first-{gender if gender != 'any' else known}" if first else "last"))
             else:
                 new.append((*m.span(), kind))
-        found += [e for e in new if not any(e[0] < b and a < e[1] for a, b, _ in found)]
+        for start, end, _ in new:
+            rest = f"{rest[:start]}{BLANK * (end - start)}{rest[end:]}"
+        found += new
     # A person named once with a title is the same one where the bare name stands.
     names = {text[a:b]: kind for a, b, kind in found if kind == "last" or kind.startswith("first-")}
     if names:
-        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text):
-            if not any(m.start() < b and a < m.end() for a, b, _ in found):
-                found.append((*m.span(), names[m[0]]))
+        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", rest):
+            found.append((*m.span(), names[m[0]]))
     return sorted(found)
 
 
