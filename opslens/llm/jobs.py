@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm import (
-    decontamination, html_text, licenses, near_duplicates, neighbours, packing, pii, repeated_passages, token_files,
+    decontamination, html_text, licenses, near_duplicates, neighbours, packing, pii, quality, repeated_passages,
+    token_files,
 )
 from opslens.llm.storage import new_folder
 
@@ -21,6 +22,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates for private data depend on."""
+    return os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -74,4 +80,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data and secrets replaced, and what was replaced."""
-    return pii.surrogate_report(table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", SURROGATE_KEY))
+    return pii.surrogate_report(table(spark, root, "documents"), surrogate_key())
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
+    return quality.quality_report(table(spark, root, "documents"), table(spark, root, "labels"))

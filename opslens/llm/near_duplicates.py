@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
@@ -106,9 +106,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     Similarity is the Jaccard index of the sets of ``words``-word groups (see
     ``hashing.shingles``). Gives one row per row of ``docs``: ``doc_id``,
-    ``n_shingles``, ``set_id`` (equal for equal sets, null without words),
-    ``component_id`` (smallest ``doc_id`` of the group, null if it has none)
-    and ``kept`` (whether that is the row's own id). Null texts and texts
+    ``n_shingles``, ``component_id`` (smallest ``doc_id`` of the group, null if
+    it has none), ``kept`` (whether that is the row's own id), ``group_id``
+    (null without words) and ``text_hash``. Null texts and texts
     without words stay alone. Rows without an id are grouped, but kept only
     where no row of the group has one. Other columns are ignored.
     """
@@ -116,13 +116,14 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
         for part in slices(batches):
             sets = [shingles(t, words) for t in utf8(part)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array([band_keys(signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
+    signed = written(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "signatures")
 
     # Sets that share a band hang together through the smallest set of that band.
     bands = (signed.where("set_id is not null").groupBy("set_id").agg(F.first("bands").alias("bands"))
@@ -133,13 +134,30 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     links = written(_verified(texts, signed, clusters, words, percent), "links")
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    grouped = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
+    grouped = signed.drop("bands").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = grouped.where("set_id is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = grouped.join(smallest, "component", "left").withColumn(
         "component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return found.select("doc_id", "n_shingles", "set_id", "component_id",
-                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                        F.col("component").alias("group_id"), "text_hash")
+
+
+def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of ``near_duplicates``, with all its columns.
+
+    The row with the smallest ``doc_id`` stays; texts without words stay too,
+    once for each id. Of equal rows, one stays.
+    """
+    groups = near_duplicates(docs, words=words, percent=percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    chosen = groups.where("group_id is not null").groupBy("group_id").agg(first).select("first.doc_id", "first.text_hash").unionByName(
+        groups.where("group_id is null").select("doc_id", "text_hash").distinct())
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = rows.join(chosen, rows.id.eqNullSafe(chosen.doc_id) & (rows.hash == chosen.text_hash), "left_semi")
+    copy = F.row_number().over(Window.partitionBy("id", "hash").orderBy("id"))
+    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def _verified(texts: DataFrame, signed: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
