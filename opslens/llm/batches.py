@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def slices(batches, text_column: str | None = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text; a longer text stands alone."""
+def slices(batches, text_column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``slice_bytes`` of text; a longer text stands alone."""
     for batch in batches:
         start, size = 0, 0
         lengths = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_pylist()
         for i, n in enumerate(lengths):
-            if size and size + n > SLICE_BYTES:
+            if size and size + n > slice_bytes:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += n

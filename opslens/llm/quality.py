@@ -29,9 +29,11 @@ from opslens.llm.storage import new_folder, written
 ORDER = 4
 SHARD_ROWS = 4_000_000
 HELD_SHARDS = 2  # a task keeps so many shards in memory; a larger model is read again for every slice of text
+SLICE_BYTES = 1 << 20  # text scored at once; arrays of its n-grams take some fifty times as much
 PEAK_WORDS = 3  # the least likely words of a document that count by themselves
 # Shares of trusted documents below the bounds of a language.
-LOWEST, HIGHEST, HIGHEST_PEAK = 0.005, 0.995, 0.99
+LOWEST, HIGHEST, HIGHEST_PEAK = 0.005, 0.995, 0.98
+PRIOR = 100
 LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
 
@@ -64,11 +66,27 @@ def train(trusted: DataFrame) -> str:
     spark = trusted.sparkSession
 
     def count(batches):
-        for part in slices(batches):
+        grams_held, times_held = [], []
+
+        def summed():
+            found, place = np.unique(np.concatenate(grams_held), return_inverse=True)
+            return [found], [np.bincount(place, np.concatenate(times_held)).astype(np.int64)]
+
+        for part in slices(batches, slice_bytes=SLICE_BYTES):
             keys = [grams(normal(t)) | language_key(lang) << 32 for t, lang in
                     zip(utf8(part), part.column("lang").to_pylist()) if t and t.strip()]
-            found, times = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times, pa.int64())], ["gram", "n"])
+            if keys:
+                found, times = np.unique(np.concatenate(keys), return_counts=True)
+                grams_held.append(found)
+                times_held.append(times)
+            if sum(map(len, grams_held)) > SLICE_BYTES:
+                grams_held, times_held = summed()
+                if len(grams_held[0]) > SLICE_BYTES // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(grams_held[0]), pa.array(times_held[0])], ["gram", "n"])
+                    grams_held, times_held = [], []
+        if grams_held:
+            grams_held, times_held = summed()
+            yield pa.RecordBatch.from_arrays([pa.array(grams_held[0]), pa.array(times_held[0])], ["gram", "n"])
 
     longest = trusted.select("text", "lang").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     language = F.col("gram").bitwiseAND(0xFFFFFF << 32)
@@ -189,7 +207,7 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` and ``peak_perplexity`` of every row of ``docs``."""
     def run(batches):
         model = Model(folder)
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes=SLICE_BYTES):
             whole, peak = scores(utf8(part), part.column("lang").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(whole, pa.float64()),
                                               pa.array(peak, pa.float64())], ["doc_id", "lang", "perplexity", "peak_perplexity"])
@@ -198,23 +216,36 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
         run, "doc_id long, lang string, perplexity double, peak_perplexity double")
 
 
-def thresholds(scored: DataFrame, held_out: DataFrame) -> dict[str | None, dict[str, float]]:
-    """Bounds per language, from the scores of the trusted documents that ``held_out`` names; None holds those of all.
+def thresholds(scored: DataFrame, trusted: DataFrame) -> dict[str | None, dict[str, float]]:
+    """Bounds per language, from the scores of the ``trusted`` documents; None holds those of all languages.
 
-    Few documents say little about extreme quantiles, so a bound lies further
-    from the median by ``3 / sqrt(n)`` of its distance.
+    Upper bounds come from the documents marked ``held_out``, which the model
+    does not know; the lower one from all, as known texts score lowest. A
+    language's quantiles are averaged with those of all languages, taken
+    relative to the language's median, which count as much as ``PRIOR`` documents.
     """
-    trusted = scored.join(held_out.select("doc_id").distinct(), "doc_id", "left_semi").where("perplexity is not null")
+    new = F.when(F.col("held_out"), F.col("perplexity")), F.when(F.col("held_out"), F.col("peak_perplexity"))
+    trusted = scored.join(trusted, "doc_id").where("perplexity is not null").select(
+        "lang", F.col("perplexity").alias("low"), new[0].alias("high"), new[1].alias("peak"))
+    shares = {"low": LOWEST, "high": HIGHEST, "peak": HIGHEST_PEAK}
+
+    def quantiles(of):
+        return [F.percentile_approx(of(b), F.lit(share)).alias(b) for b, share in shares.items()]
+
+    of_all = trusted.agg(*quantiles(F.col)).first().asDict()
+    if None in of_all.values():
+        return {None: dict.fromkeys(shares)}
+    middle = trusted.groupBy(F.col("lang").alias("l")).agg(*(F.median(b).alias(f"{b}_middle") for b in shares))
+    relative = trusted.join(middle, F.col("lang").eqNullSafe(F.col("l"))).agg(
+        *quantiles(lambda b: F.col(b) / F.col(f"{b}_middle"))).first()
+    own = trusted.where("lang is not null").groupBy("lang").agg(
+        *quantiles(F.col), *(F.median(b).alias(f"{b}_middle") for b in shares), *(F.count(b).alias(f"{b}_n") for b in shares))
 
-    def bound(column, share):
-        at, middle = (F.percentile_approx(column, F.lit(q)) for q in (share, 0.5))
-        return F.greatest(F.lit(0.0), at + (at - middle) * 3 / F.sqrt(F.count("*")))
+    def blend(r, b):
+        n = r[f"{b}_n"]
+        return (n * r[b] + PRIOR * relative[b] * r[f"{b}_middle"]) / (n + PRIOR) if n else of_all[b]
 
-    bounds = [bound("perplexity", LOWEST).alias("low"), bound("perplexity", HIGHEST).alias("high"),
-              bound("peak_perplexity", HIGHEST_PEAK).alias("peak")]
-    found = {r["lang"]: r.asDict() for r in trusted.where("lang is not null").groupBy("lang").agg(*bounds).collect()}
-    of_all = trusted.agg(F.count("*").alias("n"), *bounds).first().asDict()
-    return found | {None: of_all if of_all["n"] else dict.fromkeys(of_all)}
+    return {r["lang"]: {b: blend(r, b) for b in shares} for r in own.collect()} | {None: of_all}  # a row per language
 
 
 def accepts(bounds: dict, lang: str | None, whole: float | None, peak: float | None) -> bool:
@@ -237,7 +268,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[str, DataFrame, dict]:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"))
     folder = train(texts.join(trusted.where("not held_out").select("doc_id"), "doc_id", "left_semi"))
     scored = written(score(texts, folder), "scores")
-    return folder, scored, thresholds(scored, trusted.where("held_out"))
+    return folder, scored, thresholds(scored, trusted.select("doc_id", "held_out"))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -266,7 +297,7 @@ def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def keep(batches):
         model = Model(folder)
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes=SLICE_BYTES):
             langs = part.column("lang").to_pylist()
             judged = zip(langs, *scores(utf8(part), langs, model))
             yield part.filter(pa.array([accepts(bounds, *j) for j in judged], pa.bool_()))
