@@ -15,7 +15,7 @@ from array import array
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000  # a task's word cache restarts beyond this size; ids stay the same
+CACHED_WORDS = 400_000  # a task's word cache restarts beyond this size; ids stay the same
 
 
 # Punctuation that ends a word is a piece of its own, so "word" and "word." can share the word's ids.
@@ -30,6 +30,32 @@ def byte_characters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+class WordIds(dict):
+    """The ids of words as bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer, dtype: np.dtype) -> None:
+        super().__init__()
+        self._tokenizer, self._kind = tokenizer, dtype.char
+        self._tokenize, self._characters = tokenizer.model.tokenize, byte_characters()
+        # Where lower-case words reach the model unchanged, they can skip the tokenizer's text steps.
+        self._direct = all(self._plain(w) == self._full(w) for w in PROBE_WORDS)
+
+    def _full(self, word: str) -> bytes:
+        return array(self._kind, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _plain(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._characters)
+        return array(self._kind, [t.id for t in self._tokenize(word)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        simple = self._direct and text.isalpha() and (
+            text.isascii() or text == text.lower() and unicodedata.is_normalized("NFC", text))
+        ids = self[word] = self._plain(text) if simple else self._full(text)
+        return ids
+
+
 class TextEncoder:
     """Encodes UTF-8 texts to token ids.
 
@@ -43,48 +69,26 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._word_by_word = word_by_word
-        self._ids_of: dict[bytes, bytes] = {}
         self.dtype = id_type(self._tokenizer.get_vocab_size())
         self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        # Where plain lower-case words reach the model unchanged, they can skip the tokenizer's text steps.
-        self._plain_words = self._encode(list(PROBE_WORDS)) == self._encode_plain(PROBE_WORDS)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_plain(self, words) -> list[bytes]:
-        tokenize, kind, characters = self._tokenizer.model.tokenize, self.dtype.char, byte_characters()
-        return [array(kind, [t.id for t in tokenize(
-            w if w.isascii() else w.encode().decode("latin-1").translate(characters))]).tobytes() for w in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Add the ids of ``words`` to the cache."""
-        plain, rest = [], []
-        for w in map(bytes.decode, words):
-            simple = self._plain_words and w.isalpha() and (
-                w.isascii() or w.islower() and w == w.lower() and unicodedata.is_normalized("NFC", w))
-            (plain if simple else rest).append(w)
-        self._ids_of.update(zip(map(str.encode, plain), self._encode_plain(plain)))
-        for i in range(0, len(rest), 20_000):
-            part = rest[i:i + 20_000]
-            self._ids_of.update(zip(map(str.encode, part), self._encode(part)))
+        self._ids_of = WordIds(self._tokenizer, self.dtype) if word_by_word else None
+
+    def _whole(self, text: bytes) -> bytes:
+        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
-        if not self._word_by_word:
-            return self._encode([(t or b"").decode() for t in texts])
+        if self._ids_of is None:
+            return [self._whole(t or b"") for t in texts]
         if len(self._ids_of) > CACHED_WORDS:
-            self._ids_of = {}
-        lower = [(t or b"").lower() for t in texts]
-        # Texts that spell out a special token are rare and go through the tokenizer whole.
-        whole = {i: None for i, t in enumerate(lower) if any(s in t for s in self._special)}
-        whole.update(zip(whole, self._encode([texts[i].decode() for i in whole])))
-        split = [[] if i in whole else FINAL_PUNCTUATION.sub(rb" \g<0>", t).split() for i, t in enumerate(lower)]
-        self._learn(list(set().union(*split).difference(self._ids_of)))
-        ids_of = self._ids_of.__getitem__
-        return [whole[i] if i in whole else b"".join(map(ids_of, words)) for i, words in enumerate(split)]
+            self._ids_of.clear()
+        out, ids_of = [], self._ids_of.__getitem__
+        for text in texts:
+            lower = (text or b"").lower()
+            # Texts that spell out a special token are rare and go through the tokenizer whole.
+            out.append(self._whole(text) if any(s in lower for s in self._special) else
+                       b"".join(map(ids_of, FINAL_PUNCTUATION.sub(rb" \g<0>", lower).split())))
+        return out
 
 
 def id_type(n_ids: int) -> np.dtype:
