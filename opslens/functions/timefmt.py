@@ -54,6 +54,11 @@ def parse_iso(col: Column | str, *, require_zone: bool = False) -> Column:
     return F.when(s.rlike(shape), F.try_to_timestamp(zoned, F.lit(_ISO_PATTERN)))
 
 
+def utc_date(col) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
 def to_iso(col: Column | str) -> Column:
     """Format a timestamp as ``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql
-from opslens.functions.timefmt import as_timestamp, parse_iso
+from opslens.functions.timefmt import as_timestamp, parse_iso, utc_date
 from opslens.functions.values import nonblank, vget
 from opslens.operators.runs import in_window
 from opslens.sources.catalog import latest_by, latest_call
@@ -40,7 +40,7 @@ _ACTIVITY_COLUMNS = [
 ]
 
 
-def ingest_user_activity(pages: DataFrame, *, as_of, lookback_hours: float = 24) -> DataFrame:
+def ingest_user_activity(pages: DataFrame, *, as_of, lookback_hours: float | None = 24) -> DataFrame:
     """Typed user-activity table: one row per event id within the lookback.
 
     The event's own workspace id wins over the page's unless it is absent
@@ -75,7 +75,7 @@ def ingest_user_activity(pages: DataFrame, *, as_of, lookback_hours: float = 24)
         s("CapacityName").alias("CapacityName"),
         *[F.col(c) for c in _EVENT_ORDER],
     )
-    rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours * 60))
+    rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours and lookback_hours * 60))
     rows = latest_by(rows.filter(F.col("ActivityId").isNotNull()), ["ActivityId"], order=_EVENT_ORDER)
     return rows.select(*_ACTIVITY_COLUMNS)
 
@@ -109,7 +109,7 @@ def ingest_user_activity_wide(pages: DataFrame, *, as_of, lookback_hours: float
         IsSuccess=vget("v", "IsSuccess", "boolean"),
     )
     rows = e.select(*[cols[c].alias(c) for c in _WIDE_ORDER], *[F.col(c) for c in _EVENT_ORDER])
-    rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours * 60))
+    rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours and lookback_hours * 60))
     rows = latest_by(rows.filter(F.col("ActivityId").isNotNull()), ["ActivityId"], order=_EVENT_ORDER)
     return rows.select(*_WIDE_ORDER)
 
@@ -170,7 +170,7 @@ def user_activity_by_day(pages: DataFrame, *, as_of, lookback_hours: float = 720
     ua = ingest_user_activity(pages, as_of=as_of, lookback_hours=lookback_hours)
     ua = ua.select(
         "WorkspaceId",
-        F.to_date("TimeGenerated").alias("Day"),
+        utc_date("TimeGenerated").alias("Day"),
         F.lower("UserId").alias("_user"),
         "IsSuccess",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from opslens.functions.reference_sql import AS_OF, utc
 from opslens.functions.values import vget
 from opslens.operators.inventory import latest_page_per
-from opslens.sources.catalog import item_listing
+from opslens.sources.catalog import item_listing, latest_call
 from opslens.sources.pages import listing_records
 
 # The nine data sources a monitoring cycle can collect.
@@ -87,13 +87,14 @@ def detect_native_monitoring(pages: DataFrame, *, as_of, default_retention_days:
         vget("v", "retentionDays", "int").alias("_probe_days"),
     )
     items = item_listing(pages, as_of=as_of)
+    # A listing may be empty; that it was answered shows in the call, not in its items.
+    listed = latest_call(pages, "items", as_of=as_of).select("workspace_id").distinct().withColumn("_listed", F.lit(True))
     is_monitor = (F.lower(F.col("type")) == "eventhouse") & F.lower(F.col("displayName")).contains("monitor")
-    # One pass over each workspace's latest listing: that it exists, and its
-    # first monitoring eventhouse in response order (min_by skips non-matches).
+    # The first monitoring eventhouse of each listing in response order (min_by skips non-matches).
     scan = items.groupBy("workspace_id").agg(
         F.min_by(F.when(is_monitor, F.col("id")), F.when(is_monitor, F.struct("page_no", "Position"))).alias("_scan_eh"),
-    ).withColumn("_listed", F.lit(True))
-    out = ws.join(probe, "workspace_id", "left").join(scan, "workspace_id", "left")
+    )
+    out = ws.join(probe, "workspace_id", "left").join(listed, "workspace_id", "left").join(scan, "workspace_id", "left")
     st = F.col("_probe_status")
     by_probe = st.isin(200, 404)
     status = (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
-from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso
+from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso, utc_date
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
 from opslens.sources.catalog import item_catalog, item_listing, latest_by
 from opslens.sources.pages import listing_records
@@ -197,7 +197,7 @@ def run_health_by_workspace(pages: DataFrame) -> DataFrame:
     """Daily run health per workspace and item type, on each run's latest state."""
     st = latest_run_status(pages).filter(F.col("StartTime").isNotNull())
     s = F.lower(F.col("Status"))
-    g = st.groupBy("WorkspaceId", "ItemType", F.to_date(F.to_utc_timestamp("StartTime", F.current_timezone())).alias("Day")).agg(
+    g = st.groupBy("WorkspaceId", "ItemType", utc_date("StartTime").alias("Day")).agg(
         F.count(F.lit(1)).alias("Runs"),
         F.count_if(s == "completed").alias("Completed"),
         F.count_if(s == "failed").alias("Failed"),

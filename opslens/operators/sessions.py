@@ -1045,17 +1045,18 @@ LEFT JOIN jobs j ON j.app = c.ApplicationId LEFT JOIN execs e ON e.app = c.Appli
 
 
 ERROR_LEVELS = ("ERROR", "FATAL")
+WHOLE_LOG = 2**31 - 1  # more lines than an array holds
 _SOURCE = r"^\d{2}/\d{2}/\d{2} \d{2}:\d{2}:\d{2} \S+ ([^:\s]+):"
 
 
-def session_log_errors(logs: DataFrame, *, as_of, lookback_hours: float = 24, n: int = 1000) -> DataFrame:
+def session_log_errors(logs: DataFrame, *, as_of, lookback_hours: float = 24) -> DataFrame:
     """ERROR and FATAL log lines per session, log type and source class over the lookback.
 
     The source is the word between the level and the first colon of a
     line (``Executor`` in ``... ERROR Executor: ...``). Each group reports
     its lines and the first and last time seen.
     """
-    s = structured_logs(logs, n=n).filter(F.col("LogLevel").isin(*ERROR_LEVELS))
+    s = structured_logs(logs, n=WHOLE_LOG).filter(F.col("LogLevel").isin(*ERROR_LEVELS))
     s = s.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours * 60, lower_inclusive=False))
     s = s.withColumn("Source", F.regexp_extract("LogMessage", _SOURCE, 1))
     return s.groupBy("WorkspaceId", "SessionId", "LogType", "LogLevel", "Source").agg(
@@ -1064,7 +1065,7 @@ def session_log_errors(logs: DataFrame, *, as_of, lookback_hours: float = 24, n:
 
 
 SESSION_LOG_ERRORS_SQL = f"""
-WITH s AS ({STRUCTURED_LOGS_SQL})
+WITH s AS ({STRUCTURED_LOGS_SQL.replace("len(pieces) - 1000 + 1", "1")})
 SELECT WorkspaceId, SessionId, LogType, LogLevel,
        regexp_extract(LogMessage, '^\\d{{2}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} \\S+ ([^:\\s]+):', 1) AS Source,
        count(*) AS Lines, min(TimeGenerated) AS FirstSeen, max(TimeGenerated) AS LastSeen

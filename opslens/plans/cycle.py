@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.timefmt import utc_date
 from opslens.operators import audit, capacity, coverage, inventory, runs, workspace
 from opslens.sinks.delivery import Sender, deliver_many, serialise
 from opslens.session import cut_lineage
@@ -165,7 +166,7 @@ def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender
     for name, (part, df) in tables.items():
         scope = "WorkspaceId" if "WorkspaceId" in df.columns else "CapacityId"
         order = [c for c in df.columns if c != scope][:3]
-        rows.append(serialise(df, table=name, shard_cols=[scope, F.to_date("TimeGenerated")], order_cols=order,
+        rows.append(serialise(df, table=name, shard_cols=[scope, utc_date("TimeGenerated")], order_cols=order,
                               spread=spread))
         tags.append((name, part.phase, part.source or name))
     receipts = deliver_many(rows, sender=sender, backoff_seconds=0)

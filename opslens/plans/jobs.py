@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.functions.timefmt import utc_date
 from opslens.operators import (
     audit, batching, capacity, coverage, gateway, inventory, quality, runs, security, sessions, workspace,
 )
@@ -493,7 +494,7 @@ def cycle_summary(spark, root, as_of=DEFAULT_AS_OF, bundle="comprehensive", stra
 
 
 def _gateway_deliveries(spark, root, sender):
-    day = F.to_date("TimeGenerated")
+    day = utc_date("TimeGenerated")
     ex = serialise(gateway.gateway_query_executions(lines(spark, root)), table="gateway_query_executions",
                    shard_cols=["Computer", day], order_cols=["FilePath", "LineNo"], spread=8)
     ev = serialise(gateway.gateway_events(events(spark, root)), table="gateway_events",

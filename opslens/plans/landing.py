@@ -58,7 +58,7 @@ def land_tables(spark: SparkSession, root: str, out_root: str, *, as_of, tables=
         build, key = TABLES[name]
         df = build(src, as_of)
         schemas[name] = with_event_date(df).schema
-        append_table(df, f"{out_root}/{name}", key=key)
+        append_table(df, f"{out_root}/{name}", key=key, undated_at=as_of)
     _, quarantine = split_readable(src["api_pages"])
     quarantine = quarantine.withColumn("TimeGenerated", F.col("fetched_at")).drop("body")
     schemas["quarantine"] = with_event_date(quarantine).schema

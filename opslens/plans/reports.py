@@ -55,13 +55,12 @@ def sample_rows(pages: DataFrame, *, endpoint: str, n: int = 10) -> DataFrame:
 
 def retention_tables(pages: DataFrame, *, as_of) -> dict[str, DataFrame]:
     """Typed tables built from API pages, by retention table name."""
-    h = WIDE_LOOKBACK_HOURS
     return {
         "pipeline_runs": runs.ingest_datapipe_runs(pages, as_of=as_of, lookback_hours=None),
         "dataflow_runs": runs.ingest_dataflow_runs(pages, as_of=as_of, lookback_hours=None),
         "activity_runs": runs.ingest_activity_runs(pages),
         "dataset_refreshes": runs.ingest_dataset_refreshes(pages, as_of=as_of, lookback_minutes=None),
-        "user_activity": audit.ingest_user_activity(pages, as_of=as_of, lookback_hours=h),
+        "user_activity": audit.ingest_user_activity(pages, as_of=as_of, lookback_hours=None),
         "workspace_config": workspace.workspace_config(pages),
         "permissions": workspace.permissions(pages),
         "lineage": inventory.lineage_degrees(pages, as_of=as_of),
@@ -79,16 +78,15 @@ def apply_retention(pages: DataFrame, *, as_of) -> DataFrame:
 
 def conform_schema(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
     """Conformance of the mapped tables to their declared destination tables."""
-    h = WIDE_LOOKBACK_HOURS
     mapped = {
-        "PipelineRun": runs.ingest_datapipe_runs(pages, as_of=as_of, lookback_hours=h),
-        "DataflowRun": runs.ingest_dataflow_runs(pages, as_of=as_of, lookback_hours=h),
+        "PipelineRun": runs.ingest_datapipe_runs(pages, as_of=as_of, lookback_hours=None),
+        "DataflowRun": runs.ingest_dataflow_runs(pages, as_of=as_of, lookback_hours=None),
         "PipelineActivityRun": runs.ingest_activity_runs(pages),
-        "UserActivity": audit.ingest_user_activity(pages, as_of=as_of, lookback_hours=h),
-        "DatasetRefresh": runs.ingest_dataset_refreshes(pages, as_of=as_of, lookback_minutes=h * 60),
+        "UserActivity": audit.ingest_user_activity(pages, as_of=as_of, lookback_hours=None),
+        "DatasetRefresh": runs.ingest_dataset_refreshes(pages, as_of=as_of, lookback_minutes=None),
         "DatasetMetadata": runs.ingest_dataset_metadata(pages),
         "Permissions": workspace.permissions(pages),
-        "SparkLivySession": sessions.ingest_livy_sessions(pages, as_of=as_of, lookback_hours=h),
+        "SparkLivySession": sessions.ingest_livy_sessions(pages, as_of=as_of, lookback_hours=None),
         "SparkLogs": sessions.structured_logs(logs),
         "SparkResourceUsage": sessions.ingest_resource_usage(pages, as_of=as_of),
     }

@@ -1,9 +1,8 @@
 """Typed log tables on storage: idempotent appends partitioned by event date,
 and per-table retention.
 
-``append_table`` writes only rows whose key is not yet in the table. The
-anti-join carries the event date, so dynamic partition pruning limits the
-read of the existing table to the partitions the new rows touch. A rerun of
+``append_table`` writes only rows whose key is not yet in the table. It
+reads only the date partitions of the existing table that the new rows touch. A rerun of
 the same input therefore appends nothing, and a task retried by Spark
 cannot duplicate rows: the job commit publishes each write once.
 """
@@ -15,15 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.timefmt import as_timestamp
+from opslens.functions.timefmt import as_timestamp, utc_date
 from opslens.schemas import RETENTION_DAYS
+from opslens.session import cut_lineage
 
 EVENT_DATE = "event_date"
 
 
-def with_event_date(df: DataFrame, time_col: str = "TimeGenerated") -> DataFrame:
-    """Add the UTC date of the event time as the partition column."""
-    return df.withColumn(EVENT_DATE, F.to_date(F.col(time_col)))
+def with_event_date(df: DataFrame, time_col: str = "TimeGenerated", *, undated_at=None) -> DataFrame:
+    """Add the UTC date of the event time as the partition column.
+
+    Records without a time of their own carry the time of collection,
+    ``undated_at``. Their date stays NULL, so that the next collection finds
+    them where this one put them.
+    """
+    date = utc_date(F.col(time_col))
+    if undated_at is not None:
+        date = F.when(F.col(time_col) == as_timestamp(undated_at), F.lit(None)).otherwise(date)
+    return df.withColumn(EVENT_DATE, date)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -33,22 +41,32 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str = "TimeGenerated") -> None:
+def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str = "TimeGenerated",
+                 undated_at=None) -> None:
     """Append rows not yet present (by ``key``, NULL-safe) to a Parquet table partitioned by event date.
 
     ``time_col`` must be determined by the key (for example a key column),
     so that a repeated key always maps to the same date partition and the
-    anti-join can find it there.
+    anti-join can find it there; records that have no time of their own are
+    told by ``undated_at`` (see ``with_event_date``). Only the partitions of
+    the new rows' dates, and the undated one, are read.
     """
     spark = df.sparkSession
-    new = with_event_date(df, time_col)
+    new = with_event_date(df, time_col, undated_at=undated_at)
     if _table_exists(spark, path):
-        existing = read_typed(spark, path, new.schema).select(*key, EVENT_DATE)
-        cond = [new[k].eqNullSafe(existing[k]) for k in [*key, EVENT_DATE]]
-        new = new.join(existing, on=cond, how="left_anti")
+        new = cut_lineage(new)
+        dates = [r[0] for r in new.select(EVENT_DATE).distinct().collect() if r[0] is not None]  # a row per day
+        existing = read_typed(spark, path, new.schema).filter(touched(dates)).select(*key)
+        new = new.join(existing, on=[new[k].eqNullSafe(existing[k]) for k in key], how="left_anti")
     new.write.mode("append").partitionBy(EVENT_DATE).parquet(path)
 
 
+def touched(dates: Sequence) -> F.Column:
+    """The partitions that rows of these dates may already stand in."""
+    undated = F.col(EVENT_DATE).isNull()
+    return F.col(EVENT_DATE).isin(list(dates)) | undated if dates else undated
+
+
 def read_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table with its known schema (an empty table has no files to infer one from)."""
     return spark.read.schema(schema).parquet(path)
@@ -62,11 +80,11 @@ def retention_report(tables: dict[str, DataFrame], *, as_of, retention_days: dic
     """
     days = dict(RETENTION_DAYS)
     days.update(retention_days or {})
-    as_date = F.to_date(as_timestamp(as_of))
+    as_date = utc_date(as_timestamp(as_of))
     parts = []
     for name, df in tables.items():
         keep_days = days.get(name, 30)
-        per_day = df.groupBy(F.to_date("TimeGenerated").alias("EventDate")).agg(F.count(F.lit(1)).alias("Rows"))
+        per_day = df.groupBy(utc_date("TimeGenerated").alias("EventDate")).agg(F.count(F.lit(1)).alias("Rows"))
         kept = F.col("EventDate").isNull() | (F.col("EventDate") >= F.date_sub(as_date, keep_days))
         parts.append(per_day.select(F.lit(name).alias("Table"), "EventDate", "Rows", kept.alias("Kept")))
     out = parts[0]
@@ -79,6 +97,6 @@ def retained(df: DataFrame, table: str, *, as_of, retention_days: dict[str, int]
     """Rows of a typed table inside its retention (a partition filter on event date)."""
     days = dict(RETENTION_DAYS)
     days.update(retention_days or {})
-    edge = F.date_sub(F.to_date(as_timestamp(as_of)), days.get(table, 30))
-    col = F.col(EVENT_DATE) if EVENT_DATE in df.columns else F.to_date("TimeGenerated")
+    edge = F.date_sub(utc_date(as_timestamp(as_of)), days.get(table, 30))
+    col = F.col(EVENT_DATE) if EVENT_DATE in df.columns else utc_date("TimeGenerated")
     return df.filter(col.isNull() | (col >= edge))

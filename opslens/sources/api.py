@@ -101,7 +101,7 @@ def _next_token(body: str | None) -> str | None:
     return doc.get("continuationToken") if isinstance(doc, dict) else None
 
 
-def _fetcher(transport: Transport, max_attempts: int, backoff_seconds: float, max_pages: int):
+def _fetcher(transport: Transport, max_attempts: int, backoff_seconds: float, max_pages: int | None):
     def run(batches):
         for pdf in batches:
             out = []
@@ -110,7 +110,7 @@ def _fetcher(transport: Transport, max_attempts: int, backoff_seconds: float, ma
                 request_id = "|".join(str(req[k] or "") for k in ("endpoint", "workspace_id", "item_id", "parent_id",
                                                                    "window_start"))
                 token, page_no = None, 0
-                while page_no < max_pages:
+                while max_pages is None or page_no < max_pages:
                     status, body = 0, None
                     for attempt in range(1, max_attempts + 1):
                         try:
@@ -134,11 +134,12 @@ def _fetcher(transport: Transport, max_attempts: int, backoff_seconds: float, ma
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, *, max_attempts: int = 3, backoff_seconds: float = 1.0,
-                max_parallel: int | None = None, max_pages: int = 10_000) -> DataFrame:
+                max_parallel: int | None = None, max_pages: int | None = None) -> DataFrame:
     """Call the API for every request row and return one bronze row per response page.
 
     ``transport`` runs on executors, so it must be importable there or be a
-    closure. Page ids are assigned by the landing table, not here.
+    closure. Continuation tokens are followed to their end unless the caller sets
+    ``max_pages``. Page ids are assigned by the landing table, not here.
     """
     r = requests.repartition(max_parallel) if max_parallel else requests
     return r.mapInPandas(_fetcher(transport, max_attempts, backoff_seconds, max_pages), PAGE_SCHEMA)

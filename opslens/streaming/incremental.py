@@ -79,7 +79,7 @@ def incremental_ingest(spark: SparkSession, pages_path: str, *, table_path: str
         run = f"{checkpoint_root(spark)}/incremental_ingest/{uuid.uuid4().hex}"
         table_path = table_path or f"{run}/runs"
         checkpoint_path = checkpoint_path or f"{run}/checkpoint"
-    folder, glob = _split(pages_path)
+    folder, glob = _split(spark, pages_path)
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     stream = page_stream(spark, folder, schema=schema, file_glob=glob, max_files_per_trigger=max_files_per_trigger)
     q = start_incremental_ingest(stream, table_path=table_path, checkpoint_path=checkpoint_path)
@@ -95,9 +95,11 @@ def read_run_table(spark: SparkSession, table_path: str) -> DataFrame:
         return spark.createDataFrame([], RUN_TABLE_SCHEMA)
 
 
-def _split(path: str) -> tuple[str, str]:
+def _split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and name pattern of page files; ``path`` may lie in any store that Spark reads."""
     p = path.rstrip("/")
-    if p.endswith(".parquet") and not os.path.isdir(p):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
         return os.path.dirname(p), os.path.basename(p)
     return p, "*.parquet"
 
