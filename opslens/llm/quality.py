@@ -266,7 +266,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[str, DataFrame, dict]:
         F.min(F.coalesce(F.col("quality") == 1, F.lit(False)) & F.coalesce(F.col("toxic") == 0, F.lit(False))).alias("good")
     ).where("good and doc_id is not null").withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"))
-    folder = train(texts.join(trusted.where("not held_out").select("doc_id"), "doc_id", "left_semi"))
+    # The labels grow with the corpus, so they are merged, never broadcast, at any size.
+    known = trusted.where("not held_out").select("doc_id").hint("merge")
+    folder = train(texts.join(known, "doc_id", "left_semi"))
     scored = written(score(texts, folder), "scores")
     return folder, scored, thresholds(scored, trusted.select("doc_id", "held_out"))
 
