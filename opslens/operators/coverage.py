@@ -156,31 +156,25 @@ def collection_decisions(status: DataFrame, *, strategy: str = "auto") -> DataFr
 def strategy_comparison(status: DataFrame) -> DataFrame:
     """Per workspace and strategy: sources collected out of the nine.
 
-    One pass: each workspace's nine sources meet the rule table once, every
-    strategy's decision is a column, and one aggregate counts them.
+    What a strategy collects depends on the status alone, so the rules are
+    counted once per status and strategy and those twelve rows are joined.
     """
-    rules = F.broadcast(rules_table(status.sparkSession))
-    grid = status.select(
-        "WorkspaceId", "Status", F.explode(F.array(*[F.lit(s) for s in DATA_SOURCES])).alias("DataSource")
-    ).join(rules, on=["Status", "DataSource"], how="left")
+    rules = {(status_name, source): (collect, conflict) for status_name, source, collect, _, _, _, conflict in RULES}
     decisions = {
-        "full": F.lit(True),
-        "auto": F.coalesce(F.col("Collect"), F.lit(True)),
-        "complement": F.coalesce(F.col("ConflictLevel"), F.lit("unknown")) == "none",
-        "minimal": F.col("DataSource").isin(*MINIMAL_SOURCES),
+        "full": lambda rule, source: True,
+        "auto": lambda rule, source: rule is None or rule[0],
+        "complement": lambda rule, source: rule is not None and rule[1] == "none",
+        "minimal": lambda rule, source: source in MINIMAL_SOURCES,
     }
-    counts = grid.groupBy("WorkspaceId", "Status").agg(
-        *[F.count_if(c).alias(name) for name, c in decisions.items()]
-    )
-    stacked = counts.select(
-        "WorkspaceId", "Status",
-        F.explode(F.array(*[F.struct(F.lit(n).alias("Strategy"), F.col(n).alias("Collected")) for n in STRATEGIES])).alias("_s"),
-    )
-    total = F.lit(len(DATA_SOURCES))
-    return stacked.select(
-        "WorkspaceId", "Status", F.col("_s.Strategy").alias("Strategy"), F.col("_s.Collected").cast("int").alias("Collected"),
-        total.cast("int").alias("Total"), (total - F.col("_s.Collected")).cast("int").alias("Skipped"),
-    )
+    total = len(DATA_SOURCES)
+    counts = []
+    for name in dict.fromkeys(rule[0] for rule in RULES):
+        for strategy in STRATEGIES:
+            n = sum(decisions[strategy](rules.get((name, source)), source) for source in DATA_SOURCES)
+            counts.append((name, strategy, n, total, total - n))
+    table = status.sparkSession.createDataFrame(counts, "Status string, Strategy string, Collected int, Total int, Skipped int")
+    return status.select("WorkspaceId", "Status").join(F.broadcast(table), "Status").select(
+        "WorkspaceId", "Status", "Strategy", "Collected", "Total", "Skipped")
 
 
 # ----------------------------------------------------------- reference SQL

@@ -32,19 +32,28 @@ PIVOT_COUNTERS = ["SystemCPUPercent", "SystemMEMUsedPercent"]
 
 # Event level to severity name.
 SEVERITY = {1: "Critical", 2: "Error", 3: "Warning", 4: "Information"}
+ALERT_SEVERITIES = ("Critical", "Error")
 
 _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
-def report_lines(lines: DataFrame, family: str, header_prefix: str) -> DataFrame:
-    """Data lines of one report family, one row per (computer, file, line number)."""
+def report_lines(lines: DataFrame, family: str, header_prefix: str, *, time_field: int, within=None) -> DataFrame:
+    """Data lines of one report family, one row per (computer, file, line number).
+
+    ``within``, a first and a last instant, drops lines whose own time (field
+    ``time_field``) lies outside before anything is shuffled, as copies of a
+    line are identical. Lines without a readable time stay: they count by when
+    they were first collected.
+    """
     name = F.substring_index(F.col("file_path"), "/", -1)
-    picked = lines.filter(name.startswith(family) & name.endswith(".csv"))
+    picked = lines.filter(name.startswith(family) & name.endswith(".csv") & ~F.col("line").startswith(header_prefix))
+    if within is not None:
+        own_time = parse_iso(_fields(time_field + 1)[time_field], require_zone=True)
+        picked = picked.filter(own_time.isNull() | own_time.between(*within))
     first = picked.groupBy("computer", "file_path", "line_no").agg(
         F.min_by(F.struct("line", "collected_at"), F.struct("collected_at", "line")).alias("_l")
     )
-    first = first.select("computer", "file_path", "line_no", "_l.line", "_l.collected_at")
-    return first.filter(~F.col("line").startswith(header_prefix))
+    return first.select("computer", "file_path", "line_no", "_l.line", "_l.collected_at")
 
 
 def _fields(n: int):
@@ -52,13 +61,17 @@ def _fields(n: int):
     return [F.coalesce(F.get(parts, k), F.lit("")) for k in range(n)]
 
 
+def _inside(rows: DataFrame, within) -> DataFrame:
+    return rows if within is None else rows.filter(F.col("TimeGenerated").between(*within))
+
+
 def _row_keys():
     return [F.col("computer").alias("Computer"), F.col("file_path").alias("FilePath"), F.col("line_no").alias("LineNo")]
 
 
-def gateway_query_executions(lines: DataFrame) -> DataFrame:
+def gateway_query_executions(lines: DataFrame, *, within=None) -> DataFrame:
     """Typed query-execution rows; a comma inside a message shifts later fields, as sent."""
-    return parse_executions(report_lines(lines, EXECUTION, "QueryTrackingId,"))
+    return _inside(parse_executions(report_lines(lines, EXECUTION, "QueryTrackingId,", time_field=8, within=within)), within)
 
 
 def parse_executions(r: DataFrame) -> DataFrame:
@@ -83,13 +96,13 @@ def parse_executions(r: DataFrame) -> DataFrame:
     )
 
 
-def gateway_query_starts(lines: DataFrame) -> DataFrame:
+def gateway_query_starts(lines: DataFrame, *, within=None) -> DataFrame:
     """Typed query-start rows with the base64 query text decoded (NULL when not valid base64 or UTF-8)."""
-    r = report_lines(lines, START, "QueryTrackingId,")
+    r = report_lines(lines, START, "QueryTrackingId,", time_field=5, within=within)
     f = _fields(6)
     decoded = F.when(f[4].rlike(_BASE64), F.try_validate_utf8(F.try_to_binary(f[4], F.lit("base64")).cast("string")))
     start = parse_iso(f[5], require_zone=True)
-    return r.select(
+    rows = r.select(
         F.coalesce(start, F.col("collected_at")).alias("TimeGenerated"),
         *_row_keys(),
         f[0].alias("QueryTrackingId"),
@@ -102,11 +115,12 @@ def gateway_query_starts(lines: DataFrame) -> DataFrame:
         F.lit("query_start").alias("LogType"),
         F.lit(FILE_LOG).alias("CollectionSource"),
     )
+    return _inside(rows, within)
 
 
-def gateway_counters(lines: DataFrame) -> DataFrame:
+def gateway_counters(lines: DataFrame, *, within=None) -> DataFrame:
     """Typed five-minute system-counter rows."""
-    return parse_counters(report_lines(lines, COUNTERS, "GatewayObjectId,"))
+    return _inside(parse_counters(report_lines(lines, COUNTERS, "GatewayObjectId,", time_field=6, within=within)), within)
 
 
 def parse_counters(r: DataFrame) -> DataFrame:
@@ -161,38 +175,38 @@ def gateway_event_rows(events: DataFrame) -> DataFrame:
 
 
 def gateway_events(events: DataFrame) -> DataFrame:
-    """Gateway service events with a severity name; copies exported twice count once."""
-    first = events.groupBy("computer", "channel", "record_id").agg(
+    """Gateway service events with a severity name; copies exported twice are identical and count once."""
+    first = select_gateway_events(events).groupBy("computer", "channel", "record_id").agg(
         F.min_by(F.struct(*[c for c in events.columns if c not in ("computer", "channel", "record_id")]),
                  F.col("collected_at")).alias("_e")
     ).select("computer", "channel", "record_id", "_e.*")
     return gateway_event_rows(first)
 
 
-def _window(df: DataFrame, as_of, minutes: float) -> DataFrame:
+def _last_minutes(as_of, minutes: float):
+    """First and last instant of the ``minutes`` before ``as_of``."""
     hi = as_timestamp(as_of)
-    lo = hi - F.make_dt_interval(secs=F.lit(float(minutes) * 60.0))
-    return df.filter((F.col("TimeGenerated") >= lo) & (F.col("TimeGenerated") <= hi))
+    return hi - F.make_dt_interval(secs=F.lit(float(minutes) * 60.0)), hi
 
 
 def gateway_log_counts(lines: DataFrame, *, as_of, window_minutes: float = 60) -> DataFrame:
     """Recent file-log rows per log type, to confirm collection."""
-    cols = ["TimeGenerated", "LogType"]
-    allrows = gateway_query_executions(lines).select(*cols).unionByName(
-        gateway_query_starts(lines).select(*cols)
-    ).unionByName(gateway_counters(lines).select(*cols))
-    return _window(allrows, as_of, window_minutes).groupBy("LogType").agg(F.count(F.lit(1)).alias("RecordCount"))
+    recent = _last_minutes(as_of, window_minutes)
+    allrows = gateway_query_executions(lines, within=recent).select("LogType").unionByName(
+        gateway_query_starts(lines, within=recent).select("LogType")
+    ).unionByName(gateway_counters(lines, within=recent).select("LogType"))
+    return allrows.groupBy("LogType").agg(F.count(F.lit(1)).alias("RecordCount"))
 
 
 def gateway_severity_counts(events: DataFrame, *, as_of, window_minutes: float = 60) -> DataFrame:
     """Recent gateway events per severity."""
-    e = _window(gateway_events(events), as_of, window_minutes)
-    return e.groupBy("Severity").agg(F.count(F.lit(1)).alias("EventCount"))
+    recent = events.filter(F.col("time_created").between(*_last_minutes(as_of, window_minutes)))
+    return gateway_events(recent).groupBy("Severity").agg(F.count(F.lit(1)).alias("EventCount"))
 
 
 def gateway_query_performance(lines: DataFrame, *, as_of, window_minutes: float = 24 * 60) -> DataFrame:
     """Per data source: query count, success percentage (NULL success left out) and mean duration."""
-    e = _window(gateway_query_executions(lines), as_of, window_minutes)
+    e = gateway_query_executions(lines, within=_last_minutes(as_of, window_minutes))
     g = e.groupBy("DataSource").agg(
         F.count(F.lit(1)).alias("TotalQueries"),
         F.count_if(F.col("Success") == F.lit(True)).alias("_ok"),
@@ -208,13 +222,13 @@ def gateway_query_performance(lines: DataFrame, *, as_of, window_minutes: float
 
 def gateway_counter_pivot(lines: DataFrame, *, as_of, window_minutes: float = 24 * 60) -> DataFrame:
     """Mean CPU and memory percentage per gateway, one column per counter."""
-    c = _window(gateway_counters(lines), as_of, window_minutes).filter(F.col("CounterName").isin(*PIVOT_COUNTERS))
+    c = gateway_counters(lines, within=_last_minutes(as_of, window_minutes)).filter(F.col("CounterName").isin(*PIVOT_COUNTERS))
     return c.groupBy("GatewayObjectId").pivot("CounterName", PIVOT_COUNTERS).agg(F.avg("Average"))
 
 
 def gateway_top_errors(lines: DataFrame, *, as_of, window_minutes: float = 24 * 60, k: int = 10) -> DataFrame:
     """The ``k`` most frequent (error message, data source) pairs among failed queries."""
-    e = _window(gateway_query_executions(lines), as_of, window_minutes).filter(F.col("Success") == F.lit(False))
+    e = gateway_query_executions(lines, within=_last_minutes(as_of, window_minutes)).filter(F.col("Success") == F.lit(False))
     g = e.groupBy("ErrorMessage", "DataSource").agg(F.count(F.lit(1)).alias("ErrorCount"))
     return g.orderBy(F.col("ErrorCount").desc(), F.col("ErrorMessage").asc(), F.col("DataSource").asc()).limit(k)
 
@@ -256,7 +270,7 @@ def alert_slow_queries(lines: DataFrame, *, limit_ms: float = 30000.0) -> DataFr
 
 
 def flag_service_errors(events: DataFrame) -> DataFrame:
-    e = events.filter(F.col("Severity").isin("Critical", "Error"))
+    e = events.filter(F.col("Severity").isin(*ALERT_SEVERITIES))
     return e.select(
         "TimeGenerated", "Computer", "Channel", "Provider", "RecordId", "Severity", "Message",
         F.when(F.col("Severity") == "Critical", F.lit("High")).otherwise(F.lit("Medium")).alias("AlertSeverity"),
@@ -265,7 +279,8 @@ def flag_service_errors(events: DataFrame) -> DataFrame:
 
 def alert_service_errors(events: DataFrame) -> DataFrame:
     """Alert rows for gateway service events of Critical or Error severity."""
-    return flag_service_errors(gateway_events(events))
+    levels = [level for level, name in SEVERITY.items() if name in ALERT_SEVERITIES]
+    return flag_service_errors(gateway_events(events.filter(F.col("level").isin(levels))))
 
 
 def sustained_load_windows(counters: DataFrame, *, cpu_limit: float = 80.0, memory_limit: float = 90.0) -> DataFrame:

@@ -3,11 +3,12 @@ workspace with the OneLake access point on, and within four hours that
 workspace's Spark logs show an external call.
 
 The time condition ``0 < call - creation < 4 h`` is an interval join. It is
-planned as an equi-join on (workspace, 4-hour bucket): a call falls in one
-bucket, and a creation is offered to its own bucket and the next, which
-together hold every call less than 4 hours after it. The exact bounds are
-then applied. Only log lines that mention an external endpoint enter the
-join, and admins and access-point workspaces are small ``left_semi`` sides.
+planned as an equi-join on (workspace, 10-minute bucket): a call falls in one
+bucket, and a creation, of which there are few, is offered to every bucket that
+holds calls less than 4 hours after it, so a noisy workspace spreads over many
+keys. The exact bounds are then applied. Only logs that mention an external
+endpoint are split into lines, and admins and access-point workspaces are small
+``left_semi`` sides.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from opslens.functions.reference_sql import AS_OF
 from opslens.operators.audit import INGEST_USER_ACTIVITY_WIDE_SQL, ingest_user_activity_wide
 from opslens.operators.runs import in_window
 from opslens.operators.sessions import STRUCTURED_LOGS_SQL, structured_logs
-from opslens.operators.workspace import PERMISSIONS_SQL, WORKSPACE_CONFIG_SQL, permissions, workspace_config
+from opslens.operators.workspace import PERMISSIONS_SQL, WORKSPACE_CONFIG_SQL, permissions, recent_config
 
 EGRESS_MARKERS = ("googleapis.com", "outbound")
 GAP_HOURS = 4
+BUCKET_SECONDS = 600
 ALERT_DESCRIPTION = "Admin created notebook in OAP-enabled workspace with external API call"
 
 
@@ -40,22 +42,26 @@ def admin_names(perms: DataFrame, *, as_of, days: float = 7) -> DataFrame:
     return p.select(F.lower("PrincipalName").alias("_user")).distinct()
 
 
-def egress_calls(log_lines: DataFrame) -> DataFrame:
-    msg = F.lower(F.col("LogMessage"))
-    cond = None
+def mentions_egress(column: str) -> F.Column:
+    text = F.lower(F.col(column))
+    cond = F.lit(False)
     for m in EGRESS_MARKERS:
-        cond = msg.contains(m) if cond is None else cond | msg.contains(m)
-    return log_lines.filter(cond)
+        cond = cond | text.contains(m)
+    return cond
+
+
+def egress_calls(log_lines: DataFrame) -> DataFrame:
+    return log_lines.filter(mentions_egress("LogMessage"))
 
 
 def correlate_egress(creations: DataFrame, calls: DataFrame, oap: DataFrame) -> DataFrame:
     """Pairs of creation and call in the same workspace with 0 < gap < 4 h, one row per workspace name."""
     width = GAP_HOURS * 3600
-    cb = F.floor(F.unix_seconds("NotebookCreated") / width)
+    cb = F.floor(F.unix_seconds("NotebookCreated") / BUCKET_SECONDS)
     c = creations.select("WorkspaceId", "UserId", "ItemName", "NotebookCreated",
-                         F.explode(F.array(cb, cb + 1)).alias("_bucket"))
+                         F.explode(F.sequence(cb, cb + width // BUCKET_SECONDS)).alias("_bucket"))
     k = calls.select("WorkspaceId", "NetworkCall", "LogMessage",
-                     F.floor(F.unix_seconds("NetworkCall") / width).alias("_bucket"))
+                     F.floor(F.unix_seconds("NetworkCall") / BUCKET_SECONDS).alias("_bucket"))
     pairs = c.join(k, on=["WorkspaceId", "_bucket"], how="inner")
     gap = F.unix_micros("NetworkCall") - F.unix_micros("NotebookCreated")
     pairs = pairs.filter((gap > 0) & (gap < F.lit(width * 1_000_000)))
@@ -68,14 +74,14 @@ def correlate_egress(creations: DataFrame, calls: DataFrame, oap: DataFrame) ->
 
 def alert_admin_notebook_egress(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
     """High alert: an admin's notebook creation followed within 4 h by an external call in that workspace."""
-    oap = access_point_workspaces_seen(workspace_config(pages), as_of=as_of)
+    oap = access_point_workspaces_seen(recent_config(pages, as_of, 7 * 24 * 60), as_of=as_of)
     admins = admin_names(permissions(pages), as_of=as_of)
     acts = _within(ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=24), as_of, 1)
     creations = acts.filter(F.col("ActivityType") == "CreateNotebook").withColumn("_user", F.lower("UserId"))
     creations = creations.join(admins, on="_user", how="left_semi").join(
         oap.select("WorkspaceId").distinct(), on="WorkspaceId", how="left_semi"
     ).select("WorkspaceId", "UserId", "ItemName", F.col("TimeGenerated").alias("NotebookCreated"))
-    calls = egress_calls(_within(structured_logs(logs, n=1000), as_of, 1)).select(
+    calls = egress_calls(_within(structured_logs(logs.filter(mentions_egress("content")), n=1000), as_of, 1)).select(
         "WorkspaceId", F.col("TimeGenerated").alias("NetworkCall"), "LogMessage"
     )
     return correlate_egress(creations, calls, oap)

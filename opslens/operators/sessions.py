@@ -300,22 +300,29 @@ def _cores(d: DataFrame) -> Column:
     return (F.coalesce("DriverCores", F.lit(0)) + F.coalesce("ExecutorCores", F.lit(0)) * F.coalesce("ExecutorCount", F.lit(0))).cast("long")
 
 
-def _doc_totals(pages: DataFrame) -> DataFrame:
-    """Per document: total memory and disk of its driver and executor entries, executor CPU mean."""
-    e = resource_entries(pages).filter(F.col("ResourceType").isin("driver", "executor"))
-    return e.groupBy("workspace_id", "item_id", "page_id", "fetched_at", "Timestamp").agg(
-        F.sum(F.coalesce("MemoryTotalMB", F.lit(0))).alias("_mem"),
-        F.sum(F.coalesce("DiskTotalMB", F.lit(0))).alias("_disk"),
-        F.avg(F.when(F.col("ResourceType") == "executor", F.col("CpuUsagePercent"))).alias("_eff"),
-    )
-
-
 def _documents(pages: DataFrame) -> DataFrame:
-    """Every 200 resource document, including ones with no driver or executor entry."""
+    """Every 200 resource document: total memory and disk of its driver and executors, and the executors' mean CPU.
+
+    The sums run inside each document's own array, so nothing is shuffled.
+    """
     d = object_records(pages, "resource_usage").filter(F.col("v").isNotNull())
-    docs = d.select("workspace_id", "item_id", "page_id", "fetched_at", parse_iso(vget("v", "timestamp")).alias("Timestamp"))
-    totals = _doc_totals(pages).drop("fetched_at", "Timestamp")
-    return docs.join(totals, on=["workspace_id", "item_id", "page_id"], how="left")
+    executors = F.coalesce(F.try_variant_get("v", "$.executors", "array<variant>"), F.array().cast("array<variant>"))
+
+    def total(numbers, zero):
+        return F.aggregate(numbers, zero, lambda n, x: n + x)
+
+    none = F.lit(0).cast("bigint")
+
+    def summed(key):
+        of_executors = F.transform(executors, lambda e: F.coalesce(F.try_variant_get(e, f"$.{key}", "bigint"), none))
+        return F.coalesce(vget("v", f"driver.{key}", "bigint"), none) + total(of_executors, none)
+
+    cpu = F.filter(F.transform(executors, lambda e: F.try_variant_get(e, "$.cpuUsagePercent", "double")), F.isnotnull)
+    return d.select(
+        "workspace_id", "item_id", "page_id", "fetched_at", parse_iso(vget("v", "timestamp")).alias("Timestamp"),
+        summed("memoryTotalMB").alias("_mem"), summed("diskTotalMB").alias("_disk"),
+        F.when(F.size(cpu) > 0, total(cpu, F.lit(0.0)) / F.size(cpu)).alias("_eff"),
+    )
 
 
 def resource_totals(pages: DataFrame) -> DataFrame:
@@ -578,7 +585,8 @@ def recent_app_drilldown(pages: DataFrame, logs: DataFrame, *, as_of, per_worksp
     r = r.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_workspace)
     apps = r.select(F.col("workspace_id").alias("WorkspaceId"), sid.alias("SessionId"),
                     vget("v", "appId").alias("ApplicationId"))
-    tail = ingest_spark_log_tail(logs, n=log_lines)
+    chosen = apps.select(F.col("SessionId").alias("session_id"))
+    tail = ingest_spark_log_tail(logs.join(chosen, "session_id", "left_semi"), n=log_lines)
     counts = tail.groupBy("SessionId").agg(
         F.count_if(F.col("LogType") == "driver").alias("DriverLines"),
         F.count_if(F.col("LogType") == "executor").alias("ExecutorLines"),

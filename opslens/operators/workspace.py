@@ -22,6 +22,7 @@ from opslens.sources.pages import listing_records
 
 LIMITED_NOTE = "Limited data - requires admin permissions for full workspace config"
 FALLBACK_WINDOW_SECONDS = 60
+BASELINE_DAYS = 7  # how far back a workspace's earlier settings count
 
 _CONFIG_COLUMNS = [
     "TimeGenerated", "WorkspaceId", "WorkspaceName", "WorkspaceType", "State", "CapacityId",
@@ -129,13 +130,19 @@ def permissions(pages: DataFrame) -> DataFrame:
     )
 
 
-def _recent(df: DataFrame, as_of, minutes: float) -> DataFrame:
-    return df.filter(in_window(F.col("TimeGenerated"), as_of, minutes=minutes, lower_inclusive=False))
+def recent_config(pages: DataFrame, as_of, minutes: float) -> DataFrame:
+    """Configuration rows of the last ``minutes``.
+
+    Only pages of that time are read, and those of the minute before it, in
+    which a denied poll may have its fallback inside.
+    """
+    near = pages.filter(in_window(F.col("fetched_at"), as_of, minutes=minutes + FALLBACK_WINDOW_SECONDS / 60))
+    return workspace_config(near).filter(in_window(F.col("TimeGenerated"), as_of, minutes=minutes, lower_inclusive=False))
 
 
 def access_point_status(pages: DataFrame, *, as_of) -> DataFrame:
     """Last day's access settings, one row per poll."""
-    c = _recent(workspace_config(pages), as_of, 24 * 60)
+    c = recent_config(pages, as_of, 24 * 60)
     return c.select(
         "TimeGenerated", "WorkspaceName", "WorkspaceId", "OneLakeAccessEnabled", "OneLakeAccessPointEnabled",
         "PublicInternetAccess", "IsOnDedicatedCapacity",
@@ -173,7 +180,7 @@ def config_history(pages: DataFrame, *, workspace_id: str | None = None) -> Data
 
 def access_point_workspaces(pages: DataFrame, *, as_of) -> DataFrame:
     """Workspaces with the access point on in the last 7 days: last seen, distinct capacities."""
-    c = _recent(workspace_config(pages), as_of, 7 * 24 * 60).filter(F.col("OneLakeAccessPointEnabled") == F.lit(True))
+    c = recent_config(pages, as_of, 7 * 24 * 60).filter(F.col("OneLakeAccessPointEnabled") == F.lit(True))
     return c.groupBy("WorkspaceName", "WorkspaceId", "PublicInternetAccess").agg(
         F.max("TimeGenerated").alias("LastSeen"), F.count_distinct("CapacityId").alias("CapacityCount")
     )
@@ -181,7 +188,7 @@ def access_point_workspaces(pages: DataFrame, *, as_of) -> DataFrame:
 
 def exposure_counts(pages: DataFrame, *, as_of) -> DataFrame:
     """Last day's rows with public or lake access on, per workspace name and public-access value."""
-    c = _recent(workspace_config(pages), as_of, 24 * 60)
+    c = recent_config(pages, as_of, 24 * 60)
     c = c.filter(is_public("PublicInternetAccess") | F.coalesce(F.col("OneLakeAccessEnabled"), F.lit(False)))
     return c.groupBy("WorkspaceName", "PublicInternetAccess").agg(F.count(F.lit(1)).alias("Rows"))
 
@@ -190,7 +197,7 @@ def access_point_baseline(config: DataFrame, *, as_of) -> DataFrame:
     """Workspaces seen with the access point off between 7 days and 1 day before ``as_of``."""
     hi = as_timestamp(as_of)
     b = config.filter(
-        (F.col("TimeGenerated") > hi - F.make_dt_interval(days=F.lit(7)))
+        (F.col("TimeGenerated") > hi - F.make_dt_interval(days=F.lit(BASELINE_DAYS)))
         & (F.col("TimeGenerated") < hi - F.make_dt_interval(days=F.lit(1)))
         & (F.col("OneLakeAccessPointEnabled") == F.lit(False))
     )
@@ -210,8 +217,8 @@ def flag_access_point_enabled(recent: DataFrame, baseline: DataFrame) -> DataFra
 
 def alert_access_point_enabled(pages: DataFrame, *, as_of, recent_minutes: float = 60) -> DataFrame:
     """High alert: the access point is on now where it was off between 7 days and 1 day ago."""
-    config = workspace_config(pages)
-    return flag_access_point_enabled(_recent(config, as_of, recent_minutes), access_point_baseline(config, as_of=as_of))
+    baseline = access_point_baseline(recent_config(pages, as_of, BASELINE_DAYS * 24 * 60), as_of=as_of)
+    return flag_access_point_enabled(recent_config(pages, as_of, recent_minutes), baseline)
 
 
 def flag_public_access(recent: DataFrame) -> DataFrame:
@@ -226,7 +233,7 @@ def flag_public_access(recent: DataFrame) -> DataFrame:
 
 def alert_public_access(pages: DataFrame, *, as_of, recent_minutes: float = 60) -> DataFrame:
     """Medium alert: recent rows with both public internet access and lake access on."""
-    return flag_public_access(_recent(workspace_config(pages), as_of, recent_minutes))
+    return flag_public_access(recent_config(pages, as_of, recent_minutes))
 
 
 def flag_missing_label(recent: DataFrame) -> DataFrame:
@@ -242,7 +249,7 @@ def flag_missing_label(recent: DataFrame) -> DataFrame:
 
 def alert_missing_label(pages: DataFrame, *, as_of, recent_minutes: float = 24 * 60) -> DataFrame:
     """Low alert: data access features on but no sensitivity label."""
-    return flag_missing_label(_recent(workspace_config(pages), as_of, recent_minutes))
+    return flag_missing_label(recent_config(pages, as_of, recent_minutes))
 
 
 # ----------------------------------------------------------- reference SQL
