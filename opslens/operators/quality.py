@@ -134,6 +134,25 @@ def conform(df: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
     return df.select(*cols), extra
 
 
+def conformed_records(mapped: dict[str, DataFrame]) -> DataFrame:
+    """Every record of every table in its declared form: ``Table``, ``TimeGenerated``, ``Record`` and ``ExtraColumns``.
+
+    ``Record`` is the JSON that the destination takes, with the declared
+    columns in order and NULLs kept. ``ExtraColumns`` names the columns that
+    the declaration does not have, which are left out.
+    """
+    out = None
+    for table, df in mapped.items():
+        records, extra = conform(df, table)
+        part = records.select(
+            F.lit(table).alias("Table"), "TimeGenerated",
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("Record"),
+            F.array(*[F.lit(c) for c in extra]).cast("array<string>").alias("ExtraColumns"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def conform_report(mapped: dict[str, DataFrame]) -> DataFrame:
     """Per declared table and column: present, missing or extra, with row and failed-cast counts.
 

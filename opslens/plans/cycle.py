@@ -9,16 +9,17 @@ nothing beyond planning.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.timefmt import utc_date
 from opslens.operators import audit, capacity, coverage, inventory, runs, workspace
 from opslens.sinks.delivery import Sender, deliver_many, serialise
-from opslens.session import cut_lineage
+from opslens.session import checkpoint_root, cut_lineage
 from opslens.sources.scopes import resolve_scopes
 
 
@@ -153,21 +154,31 @@ def bundle_table_counts(tables: dict[str, tuple[Part, DataFrame]], bundle: str)
     return out
 
 
-def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None,
-                   spread: int = 8) -> DataFrame:
+def store_bundle(tables: dict[str, tuple[Part, DataFrame]], folder: str) -> dict[str, tuple[Part, DataFrame]]:
+    """Write each table of a bundle to its own subfolder of ``folder`` and return the stored tables."""
+    stored = {}
+    for name, (part, df) in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+        stored[name] = part, df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+    return stored
+
+
+def new_bundle_folder(spark: SparkSession) -> str:
+    """A folder in shared storage that no other cycle uses."""
+    return f"{checkpoint_root(spark)}/cycle-{uuid.uuid4().hex}"
+
+
+def cycle_receipts(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender | None = None) -> DataFrame:
     """Deliver every table of a bundle in one pass; one receipt per batch, tagged with phase and source.
 
-    Batches are packed per table, workspace (or capacity) and event day,
-    each spread over ``spread`` hash buckets, so a busy workspace is packed
-    by many tasks.
+    Batches are packed per table, workspace (or capacity) and event day.
     """
     rows = []
     tags = []
     for name, (part, df) in tables.items():
         scope = "WorkspaceId" if "WorkspaceId" in df.columns else "CapacityId"
         order = [c for c in df.columns if c != scope][:3]
-        rows.append(serialise(df, table=name, shard_cols=[scope, utc_date("TimeGenerated")], order_cols=order,
-                              spread=spread))
+        rows.append(serialise(df, table=name, shard_cols=[scope, utc_date("TimeGenerated")], order_cols=order))
         tags.append((name, part.phase, part.source or name))
     receipts = deliver_many(rows, sender=sender, backoff_seconds=0)
     tag_df = receipts.sparkSession.createDataFrame(tags, "Table string, Phase string, DataSource string")

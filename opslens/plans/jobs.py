@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.timefmt import utc_date
 from opslens.operators import (
     audit, batching, capacity, coverage, gateway, inventory, quality, runs, security, sessions, workspace,
 )
@@ -483,32 +482,34 @@ def conform_schema(spark, root, as_of=DEFAULT_AS_OF):
     return reports.conform_schema(pages(spark, root), logs(spark, root), as_of=as_of)
 
 
-def run_cycle(spark, root, as_of=DEFAULT_AS_OF, bundle="full", strategy="auto", workspaces=()):
+def schema_conformance(spark, root, as_of=DEFAULT_AS_OF):
+    return reports.schema_conformance(pages(spark, root), logs(spark, root), as_of=as_of)
+
+
+def run_cycle(spark, root, as_of=DEFAULT_AS_OF, bundle="full", strategy="auto", workspaces=(), target=None):
+    """Write the bundle's tables under ``target`` (a new folder in shared storage by default) and count their rows."""
     tables = cycle.run_cycle(pages(spark, root), as_of=as_of, bundle=bundle, strategy=strategy, workspaces=workspaces)
-    return cycle.bundle_table_counts(tables, bundle)
+    folder = target or cycle.new_bundle_folder(spark)
+    return cycle.bundle_table_counts(cycle.store_bundle(tables, folder), bundle).withColumn(
+        "Path", F.concat_ws("/", F.lit(folder), "TableName"))
 
 
 def cycle_summary(spark, root, as_of=DEFAULT_AS_OF, bundle="comprehensive", strategy="auto", sender=None):
     tables = cycle.run_cycle(pages(spark, root), as_of=as_of, bundle=bundle, strategy=strategy)
-    return cycle.cycle_summary(tables, sender=sender)
-
+    return cycle.cycle_summary(cycle.store_bundle(tables, cycle.new_bundle_folder(spark)), sender=sender)
 
-def _gateway_deliveries(spark, root, sender):
-    day = utc_date("TimeGenerated")
-    ex = serialise(gateway.gateway_query_executions(lines(spark, root)), table="gateway_query_executions",
-                   shard_cols=["Computer", day], order_cols=["FilePath", "LineNo"], spread=8)
-    ev = serialise(gateway.gateway_events(events(spark, root)), table="gateway_events",
-                   shard_cols=["Computer", day], order_cols=["Channel", "RecordId"], spread=8)
-    return deliver_many([ex, ev], sender=sender, backoff_seconds=0)
 
-
-def deliver(spark, root, sender=None):
-    """Deliver the gateway performance and event tables; one receipt per batch."""
-    return _gateway_deliveries(spark, root, sender)
+def deliver(spark, root, as_of=DEFAULT_AS_OF, sender=None):
+    """Deliver every typed table, packed per workspace, capacity or gateway machine; one receipt per batch."""
+    tables = reports.typed_tables(pages(spark, root), logs(spark, root), lines(spark, root), events(spark, root),
+                                  as_of=as_of, lookback_hours=None)
+    scope = {name: next(c for c in ("WorkspaceId", "CapacityId", "Computer") if c in df.columns) for name, df in tables.items()}
+    return deliver_many([serialise(df, table=name, shard_cols=[scope[name]]) for name, df in tables.items()],
+                        sender=sender, backoff_seconds=0)
 
 
-def delivery_summary(spark, root, sender=None):
-    return delivery.delivery_summary(_gateway_deliveries(spark, root, sender))
+def delivery_summary(spark, root, as_of=DEFAULT_AS_OF, sender=None):
+    return delivery.delivery_summary(deliver(spark, root, as_of=as_of, sender=sender))
 
 
 # ------------------------------------------------------------ streaming

@@ -15,14 +15,14 @@ WIDE_LOOKBACK_HOURS = 720
 
 
 def typed_tables(pages: DataFrame, logs: DataFrame, lines: DataFrame, events: DataFrame, *, as_of,
-                 lookback_hours: float = WIDE_LOOKBACK_HOURS) -> dict[str, DataFrame]:
-    """The ingestion jobs' outputs, by job name, with every lookback set to ``lookback_hours``."""
+                 lookback_hours: float | None = WIDE_LOOKBACK_HOURS) -> dict[str, DataFrame]:
+    """The ingestion jobs' outputs, by job name, with every lookback set to ``lookback_hours`` (None: open)."""
     h = lookback_hours
     return {
         "ingest_datapipe_runs": runs.ingest_datapipe_runs(pages, as_of=as_of, lookback_hours=h),
         "ingest_dataflow_runs": runs.ingest_dataflow_runs(pages, as_of=as_of, lookback_hours=h),
         "ingest_activity_runs": runs.ingest_activity_runs(pages),
-        "ingest_dataset_refreshes": runs.ingest_dataset_refreshes(pages, as_of=as_of, lookback_minutes=h * 60),
+        "ingest_dataset_refreshes": runs.ingest_dataset_refreshes(pages, as_of=as_of, lookback_minutes=h and h * 60),
         "ingest_user_activity": audit.ingest_user_activity(pages, as_of=as_of, lookback_hours=h),
         "ingest_capacity_workloads": capacity.ingest_capacity_workloads(pages),
         "workspace_config": workspace.workspace_config(pages),
@@ -76,9 +76,9 @@ def apply_retention(pages: DataFrame, *, as_of) -> DataFrame:
     return retention_report(retention_tables(pages, as_of=as_of), as_of=as_of)
 
 
-def conform_schema(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
-    """Conformance of the mapped tables to their declared destination tables."""
-    mapped = {
+def _mapped_tables(pages: DataFrame, logs: DataFrame, as_of) -> dict[str, DataFrame]:
+    """What the jobs produce for each declared destination table."""
+    return {
         "PipelineRun": runs.ingest_datapipe_runs(pages, as_of=as_of, lookback_hours=None),
         "DataflowRun": runs.ingest_dataflow_runs(pages, as_of=as_of, lookback_hours=None),
         "PipelineActivityRun": runs.ingest_activity_runs(pages),
@@ -90,7 +90,16 @@ def conform_schema(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
         "SparkLogs": sessions.structured_logs(logs),
         "SparkResourceUsage": sessions.ingest_resource_usage(pages, as_of=as_of),
     }
-    return quality.conform_report(mapped)
+
+
+def conform_schema(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
+    """Every mapped record, cast to its declared destination table (see ``quality.conformed_records``)."""
+    return quality.conformed_records(_mapped_tables(pages, logs, as_of))
+
+
+def schema_conformance(pages: DataFrame, logs: DataFrame, *, as_of) -> DataFrame:
+    """Per declared table and column: present, missing or extra, and the casts that failed."""
+    return quality.conform_report(_mapped_tables(pages, logs, as_of))
 
 
 # ----------------------------------------------------------- reference SQL

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.timefmt import utc_date
 from opslens.functions.values import array_len
 from opslens.operators.runs import job_instance_records
 from opslens.sources.catalog import item_catalog
@@ -41,6 +42,7 @@ PAGE_SCHEMA = (
 )
 
 RUNNABLE_TYPES = ("DataPipeline", "Dataflow", "Notebook", "SparkJobDefinition", "SemanticModel")
+LISTED_ENDPOINTS = ("items", "job_instances", "capacity_workloads", "activity_events")
 RETRIED = (429, 500, 502, 503, 504)
 SKIPPED = (403, 404)
 
@@ -145,20 +147,34 @@ def fetch_pages(requests: DataFrame, transport: Transport, *, max_attempts: int
     return r.mapInPandas(_fetcher(transport, max_attempts, backoff_seconds, max_pages), PAGE_SCHEMA)
 
 
-def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """What the landed pages say about each planned request.
+REQUEST_KEYS = ["endpoint", "workspace_id", "item_id", "parent_id"]
+
+
+def response_pages(requests: DataFrame, pages: DataFrame, endpoints) -> DataFrame:
+    """The landed pages that answer planned requests of ``endpoints``, one row per response page as landed.
+
+    An audit page answers the request for the UTC day of its events; one
+    without events names no day and counts for any request of its workspace.
+    """
+    p = pages.filter(F.col("endpoint").isin(*endpoints))
+    first_event = F.get_json_object("body", "$.activityEventEntities[0].CreationTime")
+    day = F.when(F.col("endpoint") == "activity_events", F.substring(first_event, 1, 10).try_cast("date"))
+    r = requests.select(*[F.col(k).alias(f"_{k}") for k in REQUEST_KEYS], utc_date("window_start").alias("_asked_day"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in REQUEST_KEYS]
+    same.append(F.col("_day").isNull() | F.col("_asked_day").isNull() | (F.col("_day") == F.col("_asked_day")))
+    return p.withColumn("_day", day).join(r, same, "left_semi").drop("_day")
+
+
+def request_outcomes(requests: DataFrame, pages: DataFrame, endpoints) -> DataFrame:
+    """What the landed pages say about each planned request of ``endpoints``.
 
     One row per request: calls and pages landed, the status of its latest
     page, records returned, and whether the request was skipped (403/404)
-    or never answered. Audit requests match pages of their workspace only,
-    as the landed page keys carry no time window.
+    or never answered.
     """
-    keys = ["endpoint", "workspace_id", "item_id", "parent_id"]
-    p = pages.select(*PAGE_KEYS, "body")
-    arr = F.coalesce(
-        F.try_variant_get(F.try_parse_json("body"), "$.value", "array<variant>"),
-        F.try_variant_get(F.try_parse_json("body"), "$.activityEventEntities", "array<variant>"),
-    )
+    keys = REQUEST_KEYS
+    p = pages.filter(F.col("endpoint").isin(*endpoints)).select(*PAGE_KEYS, "body")
+    arr = F.try_variant_get(F.try_parse_json("body"), "$.value", "array<variant>")
     per = p.groupBy(*keys).agg(
         F.count_distinct("request_id").alias("Calls"),
         F.count(F.lit(1)).alias("Pages"),
@@ -184,10 +200,11 @@ def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def scan_api(pages: DataFrame, *, as_of, lookback_hours: float = 24) -> DataFrame:
-    """The listing requests of a cycle with what the landed pages answered."""
-    return request_outcomes(plan_listing_requests(pages, as_of=as_of, lookback_hours=lookback_hours), pages)
+    """The response pages of a cycle's listing requests, one row per page as landed."""
+    requests = plan_listing_requests(pages, as_of=as_of, lookback_hours=lookback_hours)
+    return response_pages(requests, pages, LISTED_ENDPOINTS)
 
 
 def fetch_children(pages: DataFrame) -> DataFrame:
     """One activity-run request per finished pipeline run, with its landed outcome (403/404 skip that run only)."""
-    return request_outcomes(plan_child_requests(pages), pages)
+    return request_outcomes(plan_child_requests(pages), pages, ["activity_runs"])

@@ -17,6 +17,7 @@ access-point workspaces as a static lookup.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -72,15 +73,25 @@ def write_append(stream: DataFrame, *, path: str, checkpoint_path: str, availabl
     return w.start(path)
 
 
+def _newest(batch: DataFrame, column: str) -> dt.datetime | None:
+    """The latest instant in a column of a micro-batch."""
+    micros = batch.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def access_point_alerts_per_batch(stored_config: Callable[[], DataFrame], sink: Callable[[DataFrame, int], None], *,
-                                  as_of, recent_minutes: float = 60) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: new configuration rows checked against the stored table's baseline."""
+                                  as_of=None, recent_minutes: float = 60) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: new configuration rows checked against the stored table's baseline.
+
+    Each batch is judged at the time of its newest row; ``as_of`` fixes that time for a replay.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        baseline = workspace.access_point_baseline(stored_config(), as_of=as_of)
-        recent = batch.filter(
-            in_window(F.col("TimeGenerated"), as_of, minutes=recent_minutes, lower_inclusive=False)
-        )
+        now = as_of if as_of is not None else _newest(batch, "TimeGenerated")
+        if now is None:
+            return
+        baseline = workspace.access_point_baseline(stored_config(), as_of=now)
+        recent = batch.filter(in_window(F.col("TimeGenerated"), now, minutes=recent_minutes, lower_inclusive=False))
         sink(workspace.flag_access_point_enabled(recent, baseline), batch_id)
 
     return run
@@ -96,18 +107,19 @@ def silent_gateway_per_batch(stored_executions: Callable[[], DataFrame], sink: C
     """A ``foreachBatch`` function for new execution rows: gaps of the gateways in the batch are
     recomputed from the stored table, closing a gap when the row after it has arrived.
 
-    The open gap of each gateway is measured to the newest row seen in the
-    batch, so an alert is only raised for silence the data itself shows.
+    Only gaps that end at a row of the batch are passed on, so each is raised
+    once, and only for silence the data itself shows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("GatewayObjectId").distinct()
         history = stored_executions().join(touched, "GatewayObjectId", "left_semi")
-        newest = batch.agg(F.max(as_of_column).alias("m")).first()["m"]
+        newest = _newest(batch, as_of_column)
         if newest is None:
             return
-        gaps = gateway.silent_periods(history, as_of=newest, gap_minutes=gap_minutes).filter(F.col("SilentTo").isNotNull())
-        sink(gaps, batch_id)
+        gaps = gateway.silent_periods(history, as_of=newest, gap_minutes=gap_minutes)
+        ends = batch.select("GatewayObjectId", F.col(as_of_column).alias("SilentTo")).distinct()
+        sink(gaps.join(ends, ["GatewayObjectId", "SilentTo"], "left_semi").select(gaps.columns), batch_id)
 
     return run
 
