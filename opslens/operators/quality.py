@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.values import clean_column_name, is_guid, truncate_text, vget
-from opslens.schemas import DECLARED
+from opslens.schemas import declared_columns
 from opslens.sources.catalog import latest_by
 from opslens.sources.pages import listing_records, pages_of
 
@@ -125,7 +125,7 @@ def conform(df: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
     Returns the conformed DataFrame and the names of extra columns that the
     declaration does not have.
     """
-    declared = DECLARED[table]
+    declared = declared_columns(table)
     have = set(df.columns)
     cols = [
         (F.col(name).try_cast(t) if name in have else F.lit(None).cast(t)).alias(name) for name, t in declared
@@ -161,7 +161,7 @@ def conform_report(mapped: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table, df in mapped.items():
-        declared = DECLARED[table]
+        declared = declared_columns(table)
         have = set(df.columns)
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for name, t in declared:

@@ -68,10 +68,10 @@ def _allow(df: DataFrame, col: str, ids: Sequence[str] | None) -> DataFrame:
     return df.filter(F.col(col).isin(ids)) if ids else df
 
 
-def _runs_of_type(pages: DataFrame, item_type: str, *, workspaces) -> DataFrame:
+def _runs_of_type(pages: DataFrame, item_type: str, *, workspaces, item_ids=()) -> DataFrame:
     """Job-instance records of items of one type, joined to the item directory on (workspace, item)."""
     items = item_catalog(pages).filter(F.col("item_type") == item_type)
-    recs = _allow(job_instance_records(pages), "workspace_id", workspaces)
+    recs = _allow(_allow(job_instance_records(pages), "workspace_id", workspaces), "item_id", item_ids)
     return recs.join(items.select("workspace_id", "item_id", "item_name"), on=["workspace_id", "item_id"], how="inner")
 
 
@@ -80,8 +80,8 @@ def _one_per_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest_by(df, key, order=("fetched_at", "page_id", "Position"))
 
 
-def _run_rows(pages, item_type, id_col, name_col, *, as_of, hours, workspaces) -> DataFrame:
-    j = _runs_of_type(pages, item_type, workspaces=workspaces)
+def _run_rows(pages, item_type, id_col, name_col, *, as_of, hours, workspaces, item_ids=()) -> DataFrame:
+    j = _runs_of_type(pages, item_type, workspaces=workspaces, item_ids=item_ids)
     j = j.filter(in_window(F.col("StartTime"), as_of, minutes=(hours or 0) * 60))
     j = _one_per_version(
         j.select(
@@ -110,23 +110,25 @@ def _run_rows(pages, item_type, id_col, name_col, *, as_of, hours, workspaces) -
 
 
 def ingest_datapipe_runs(pages: DataFrame, *, as_of, lookback_hours: float | None = DEFAULT_LOOKBACK_HOURS,
-                         workspaces: Sequence[str] = ()) -> DataFrame:
+                         workspaces: Sequence[str] = (), pipelines: Sequence[str] = ()) -> DataFrame:
     """Typed pipeline-run table: one row per run version of a DataPipeline item.
 
+    ``workspaces`` and ``pipelines`` limit the table to those ids; empty means all.
+
     Runs come from job-instance pages of items listed as DataPipeline in the
     same workspace; the start must lie in ``[as_of - h, as_of]`` (a missing
     or junk start drops the run; ``h`` of 0 or None removes the lower edge).
     ``TimeGenerated`` is the end, else the start.
     """
     return _run_rows(pages, "DataPipeline", "PipelineId", "PipelineName",
-                     as_of=as_of, hours=lookback_hours, workspaces=workspaces)
+                     as_of=as_of, hours=lookback_hours, workspaces=workspaces, item_ids=pipelines)
 
 
 def ingest_dataflow_runs(pages: DataFrame, *, as_of, lookback_hours: float | None = DEFAULT_LOOKBACK_HOURS,
-                         workspaces: Sequence[str] = ()) -> DataFrame:
+                         workspaces: Sequence[str] = (), dataflows: Sequence[str] = ()) -> DataFrame:
     """Typed dataflow-run table, as :func:`ingest_datapipe_runs` for Dataflow items."""
     return _run_rows(pages, "Dataflow", "DataflowId", "DataflowName",
-                     as_of=as_of, hours=lookback_hours, workspaces=workspaces)
+                     as_of=as_of, hours=lookback_hours, workspaces=workspaces, item_ids=dataflows)
 
 
 def recent_runs(pages: DataFrame, *, as_of, kind: str = "pipeline", n: int = 20) -> DataFrame:
@@ -167,12 +169,13 @@ def latest_run_status(pages: DataFrame) -> DataFrame:
     item type comes from the latest items listing of the workspace.
     """
     recs = job_instance_records(pages).filter(F.col("RunId").isNotNull())
-    # One pass: the newest version and the set of calls that saw the run (a
-    # handful per run, bounded by the polling schedule) in the same aggregate.
+    # First one row per run and call, then the newest of them and their number,
+    # so a run that was polled for long is never gathered in one place.
     payload = F.struct("workspace_id", "item_id", "Status", "StartTime", "EndTime", "fetched_at")
-    latest = recs.groupBy("RunId").agg(
-        F.max_by(payload, F.struct("fetched_at", "page_id", "Position")).alias("_v"),
-        F.size(F.collect_set("request_id")).alias("Polls"),
+    order = F.struct("fetched_at", "page_id", "Position")
+    per_call = recs.groupBy("RunId", "request_id").agg(F.max_by(payload, order).alias("_v"), F.max(order).alias("_o"))
+    latest = per_call.groupBy("RunId").agg(
+        F.max_by("_v", "_o").alias("_v"), F.count("request_id").alias("Polls"),
     ).select("RunId", "_v.*", "Polls")
     listing = item_listing(pages).select(
         F.col("workspace_id"), F.col("id").alias("item_id"), F.col("type").alias("ItemType"),

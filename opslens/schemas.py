@@ -1,89 +1,103 @@
 """Declared destination tables of the log store: column names and Spark types.
 
-These are the column contracts of the typed tables the jobs write. Every
-table starts with ``TimeGenerated timestamp``; unmarked columns are strings.
+These are the column contracts of the typed tables the jobs write.
 """
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
 
-def _cols(spec: str) -> list[tuple[str, str]]:
-    out = [("TimeGenerated", "timestamp")]
-    for part in spec.split(","):
-        bits = part.split()
-        out.append((bits[0], bits[1] if len(bits) > 1 else "string"))
-    return out
-
-
-# Declared table name: columns after TimeGenerated ("Name type", type defaults to string).
+# Declared table name: its schema.
 DECLARED = {
-    "PipelineRun": _cols(
-        "WorkspaceId, PipelineId, PipelineName, ItemId, RunId, JobType, InvokeType, Status, StartTime timestamp, "
-        "EndTime timestamp, DurationMs long, RootActivityId, FailureReason"
+    "PipelineRun": (
+        "TimeGenerated timestamp, WorkspaceId string, PipelineId string, PipelineName string, ItemId string, RunId "
+        "string, JobType string, InvokeType string, Status string, StartTime timestamp, EndTime timestamp, "
+        "DurationMs long, RootActivityId string, FailureReason string"
     ),
-    "PipelineActivityRun": _cols(
-        "WorkspaceId, PipelineId, PipelineName, ActivityName, ActivityType, RunId, Status, StartTimeUtc timestamp, "
-        "EndTimeUtc timestamp, DurationMs long, DataRead long, DataWritten long, RecordsProcessed long, "
-        "ExecutionStatistics, ErrorCode, ErrorMessage"
+    "PipelineActivityRun": (
+        "TimeGenerated timestamp, WorkspaceId string, PipelineId string, PipelineName string, ActivityName string, "
+        "ActivityType string, RunId string, Status string, StartTimeUtc timestamp, EndTimeUtc timestamp, "
+        "DurationMs long, DataRead long, DataWritten long, RecordsProcessed long, ExecutionStatistics string, "
+        "ErrorCode string, ErrorMessage string"
     ),
-    "DataflowRun": _cols(
-        "WorkspaceId, DataflowId, DataflowName, RunId, ItemId, Status, StartTime timestamp, EndTime timestamp, "
-        "DurationMs long, InvokeType, JobType, RootActivityId, FailureReason"
+    "DataflowRun": (
+        "TimeGenerated timestamp, WorkspaceId string, DataflowId string, DataflowName string, RunId string, ItemId "
+        "string, Status string, StartTime timestamp, EndTime timestamp, DurationMs long, InvokeType string, "
+        "JobType string, RootActivityId string, FailureReason string"
     ),
-    "UserActivity": _cols(
-        "WorkspaceId, ActivityId, UserId, UserKey, Activity, Operation, IsSuccess boolean, RequestId, Workload, "
-        "ClientIP, OrganizationId, CreationTime timestamp, ItemName, WorkspaceName, ItemType, ObjectId, ArtifactId, "
-        "ArtifactName, CapacityId, CapacityName"
+    "UserActivity": (
+        "TimeGenerated timestamp, WorkspaceId string, ActivityId string, UserId string, UserKey string, Activity "
+        "string, Operation string, IsSuccess boolean, RequestId string, Workload string, ClientIP string, "
+        "OrganizationId string, CreationTime timestamp, ItemName string, WorkspaceName string, ItemType string, "
+        "ObjectId string, ArtifactId string, ArtifactName string, CapacityId string, CapacityName string"
     ),
-    "DatasetRefresh": _cols(
-        "WorkspaceId, DatasetId, DatasetName, RefreshId, Status, StartTime timestamp, EndTime timestamp, "
-        "DurationMs long, InvokeType, JobType, RootActivityId, FailureReason"
+    "DatasetRefresh": (
+        "TimeGenerated timestamp, WorkspaceId string, DatasetId string, DatasetName string, RefreshId string, "
+        "Status string, StartTime timestamp, EndTime timestamp, DurationMs long, InvokeType string, JobType "
+        "string, RootActivityId string, FailureReason string"
     ),
-    "DatasetMetadata": _cols(
-        "WorkspaceId, DatasetId, DatasetName, Description, Type, CreatedDate timestamp, ModifiedDate timestamp, "
-        "CreatedBy, ModifiedBy"
+    "DatasetMetadata": (
+        "TimeGenerated timestamp, WorkspaceId string, DatasetId string, DatasetName string, Description string, "
+        "Type string, CreatedDate timestamp, ModifiedDate timestamp, CreatedBy string, ModifiedBy string"
     ),
-    "Permissions": _cols(
-        "WorkspaceId, CapacityId, ItemId, ItemName, ItemType, PrincipalId, PrincipalType, PrincipalDisplayName, "
-        "Role, AccessRight, AssignmentType"
+    "Permissions": (
+        "TimeGenerated timestamp, WorkspaceId string, CapacityId string, ItemId string, ItemName string, ItemType "
+        "string, PrincipalId string, PrincipalType string, PrincipalDisplayName string, Role string, AccessRight "
+        "string, AssignmentType string"
     ),
-    "SparkLivySession": _cols(
-        "WorkspaceId, SessionId, ApplicationId, ItemType, ItemId, ItemName, Owner, ProxyUser, Kind, State, "
-        "DriverLogUrl, SparkUiUrl, SessionLogs, CreatedTime timestamp, LastUpdatedTime timestamp, WorkspaceName"
+    "SparkLivySession": (
+        "TimeGenerated timestamp, WorkspaceId string, SessionId string, ApplicationId string, ItemType string, "
+        "ItemId string, ItemName string, Owner string, ProxyUser string, Kind string, State string, DriverLogUrl "
+        "string, SparkUiUrl string, SessionLogs string, CreatedTime timestamp, LastUpdatedTime timestamp, "
+        "WorkspaceName string"
     ),
-    "SparkLogs": _cols(
-        "WorkspaceId, SessionId, ApplicationId, LogType, ExecutorId, LogLevel, LogMessage, LogTimestamp timestamp, "
-        "SequenceNumber int, ItemType, ItemId, ItemName"
+    "SparkLogs": (
+        "TimeGenerated timestamp, WorkspaceId string, SessionId string, ApplicationId string, LogType string, "
+        "ExecutorId string, LogLevel string, LogMessage string, LogTimestamp timestamp, SequenceNumber int, "
+        "ItemType string, ItemId string, ItemName string"
     ),
-    "SparkResourceUsage": _cols(
-        "WorkspaceId, SessionId, ApplicationId, ItemType, ItemId, ItemName, ResourceType, ExecutorId, "
-        "CpuUsagePercent double, MemoryUsedMB long, MemoryTotalMB long, MemoryUsagePercent double, DiskUsedMB long, "
-        "DiskTotalMB long, NetworkReadMB long, NetworkWriteMB long, GcTimeMs long, TasksActive int, "
-        "TasksCompleted int, TasksFailed int, ShuffleReadMB long, ShuffleWriteMB long, Timestamp timestamp"
+    "SparkResourceUsage": (
+        "TimeGenerated timestamp, WorkspaceId string, SessionId string, ApplicationId string, ItemType string, "
+        "ItemId string, ItemName string, ResourceType string, ExecutorId string, CpuUsagePercent double, "
+        "MemoryUsedMB long, MemoryTotalMB long, MemoryUsagePercent double, DiskUsedMB long, DiskTotalMB long, "
+        "NetworkReadMB long, NetworkWriteMB long, GcTimeMs long, TasksActive int, TasksCompleted int, TasksFailed "
+        "int, ShuffleReadMB long, ShuffleWriteMB long, Timestamp timestamp"
     ),
-    "SparkHistoryMetrics": _cols(
-        "WorkspaceId, ApplicationId, SessionId, MetricType, JobId int, StageId int, ExecutorId, Status, "
-        "StartTime timestamp, EndTime timestamp, DurationMs long, TaskCount int, SuccessfulTasks int, "
-        "FailedTasks int, ShuffleReadBytes long, ShuffleWriteBytes long, MemoryUsed long, DiskUsed long"
+    "SparkHistoryMetrics": (
+        "TimeGenerated timestamp, WorkspaceId string, ApplicationId string, SessionId string, MetricType string, "
+        "JobId int, StageId int, ExecutorId string, Status string, StartTime timestamp, EndTime timestamp, "
+        "DurationMs long, TaskCount int, SuccessfulTasks int, FailedTasks int, ShuffleReadBytes long, "
+        "ShuffleWriteBytes long, MemoryUsed long, DiskUsed long"
     ),
-    "GitIntegration": _cols(
-        "WorkspaceId, GitProviderType, OrganizationName, ProjectName, GitRepositoryName, BranchName, DirectoryName, "
-        "LastCommitSha, LastSyncTime timestamp, ItemId, ItemName, ItemType, ChangeType, ConflictType, StatusType"
+    "GitIntegration": (
+        "TimeGenerated timestamp, WorkspaceId string, GitProviderType string, OrganizationName string, ProjectName "
+        "string, GitRepositoryName string, BranchName string, DirectoryName string, LastCommitSha string, "
+        "LastSyncTime timestamp, ItemId string, ItemName string, ItemType string, ChangeType string, ConflictType "
+        "string, StatusType string"
     ),
-    "Mirroring": _cols(
-        "WorkspaceId, MirrorId, MirrorName, Status, LastSyncTime timestamp, SyncDurationSeconds double, "
-        "SourceConnectionStatus, Description, CreatedDate timestamp, LastUpdated timestamp, MetricType"
+    "Mirroring": (
+        "TimeGenerated timestamp, WorkspaceId string, MirrorId string, MirrorName string, Status string, "
+        "LastSyncTime timestamp, SyncDurationSeconds double, SourceConnectionStatus string, Description string, "
+        "CreatedDate timestamp, LastUpdated timestamp, MetricType string"
     ),
-    "MLAI": _cols(
-        "WorkspaceId, ModelId, ModelName, ExperimentId, ExperimentName, Description, CreatedDate timestamp, "
-        "LastUpdated timestamp, MetricType"
+    "MLAI": (
+        "TimeGenerated timestamp, WorkspaceId string, ModelId string, ModelName string, ExperimentId string, "
+        "ExperimentName string, Description string, CreatedDate timestamp, LastUpdated timestamp, MetricType "
+        "string"
     ),
-    "RealTimeIntelligence": _cols(
-        "WorkspaceId, EventstreamId, EventstreamName, KQLDatabaseId, KQLDatabaseName, Description, "
-        "CreatedDate timestamp, LastUpdated timestamp, MetricType"
+    "RealTimeIntelligence": (
+        "TimeGenerated timestamp, WorkspaceId string, EventstreamId string, EventstreamName string, KQLDatabaseId "
+        "string, KQLDatabaseName string, Description string, CreatedDate timestamp, LastUpdated timestamp, "
+        "MetricType string"
     ),
 }
 
+
+def declared_columns(table: str) -> list[tuple[str, str]]:
+    """Names and types of a declared table's columns, in order."""
+    return [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(DECLARED[table])]
+
+
 # Days each typed table is kept in the log store.
 RETENTION_DAYS = {
     "pipeline_runs": 30,

@@ -7,9 +7,9 @@ occur:
 * all records of the latest call per scope (``latest_call``), where a call
   is every page sharing one ``request_id``.
 
-Both are hash aggregations with ``max_by`` over ``(fetched_at, page_id)``,
-so ties resolve to the larger page id and partial aggregation runs before
-the shuffle; a busy workspace never lands whole in one sort.
+Both are aggregations with ``max_by`` over ``(fetched_at, page_id)``, so ties
+resolve to the larger page id. Each task first reduces its own rows to one per
+key, so a busy workspace never meets whole in one task.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import json
 import os
 
 from builders import listing, page, pages_df, ts
-from opslens.operators import coverage, gateway, quality
+from opslens.operators import coverage, gateway, quality, runs
 from opslens.plans import cycle, jobs, reports
 from opslens.sources import api
 from opslens.streaming import alerts
@@ -105,3 +105,9 @@ def test_access_point_alert_moves_with_the_stream(spark):
     run(on, 0)
     run(on.limit(0), 1)
     assert raised == ["w1"]
+
+
+def test_runs_can_be_limited_to_chosen_items(spark):
+    pages = _fleet(spark)
+    assert runs.ingest_datapipe_runs(pages, as_of=AS_OF, pipelines=["p1"]).count() == 1
+    assert runs.ingest_datapipe_runs(pages, as_of=AS_OF, pipelines=["other"]).count() == 0
