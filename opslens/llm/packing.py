@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
-from opslens.llm.tokens import TextEncoder
+from opslens.llm.tokens import text_encoder
 
 GROUP_WINDOWS = 128
 SLACK_TOKENS = 4  # room left in each window of a group for what differencing cannot even out
@@ -80,7 +80,7 @@ def pack(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: int = 2
     and other columns of ``docs`` are ignored.
     """
     def run(batches):
-        encoder = TextEncoder(tokenizer_file, word_by_word=word_by_word)
+        encoder = text_encoder(tokenizer_file, word_by_word)
         end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
         next_window = TaskContext.get().partitionId() << 33
         longest = capacity // PIECES_PER_WINDOW

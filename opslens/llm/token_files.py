@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
-from opslens.llm.tokens import TextEncoder
+from opslens.llm.tokens import text_encoder
 
 NULL_ID = -(1 << 63)
 MANIFEST = "shard int, stem string, id_bytes int, n_docs long, n_tokens long"
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     and reachable by all executors; other columns of ``docs`` are ignored.
     """
     def write(batches):
-        encoder = TextEncoder(tokenizer_file, word_by_word=word_by_word)
+        encoder = text_encoder(tokenizer_file, word_by_word)
         end = np.array([end_id], encoder.dtype).tobytes()
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
         task = TaskContext.get()

@@ -8,14 +8,16 @@ reuses its ids; the result equals encoding the text in one piece.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import string
 import unicodedata
 from array import array
 
 import numpy as np
 
-CACHED_WORDS = 400_000  # a task's word cache restarts beyond this size; ids stay the same
+CACHED_WORDS = 400_000  # the word cache restarts beyond this size; ids stay the same
 
 
 # Punctuation that ends a word is a piece of its own, so "word" and "word." can share the word's ids.
@@ -50,6 +52,10 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
+        stem = text.rstrip(string.punctuation)
+        if len(stem) < len(text) and stem.lower().isalpha():
+            ids = self[word] = self[stem.encode()] + self[text[len(stem):].encode()]
+            return ids
         simple = self._direct and text.isalpha() and (
             text.isascii() or text == text.lower() and unicodedata.is_normalized("NFC", text))
         ids = self[word] = self._plain(text) if simple else self._full(text)
@@ -91,6 +97,12 @@ class TextEncoder:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str, word_by_word: bool) -> TextEncoder:
+    """The encoder of this Python worker; the tasks it runs one after the other share the words met so far."""
+    return TextEncoder(tokenizer_file, word_by_word=word_by_word)
+
+
 def id_type(n_ids: int) -> np.dtype:
     """The narrowest little-endian unsigned type that holds ids below ``n_ids``."""
     return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")

@@ -15,6 +15,7 @@ from opslens.llm import (
     token_files,
 )
 from opslens.llm.storage import new_folder
+from opslens.llm.tokens import text_encoder
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, text_hash string, row string, set_id int"
@@ -254,3 +255,11 @@ def test_empty_tables(spark, docs):
                repeated_passages.repeated_passages(none), decontamination.find_items(docs, benchmark),
                licenses.license_report(none), pii.with_surrogates(none, "key")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_encode_like_whole_texts():
+    # Made-up words whose letters, marks and punctuation change under lower case or normal form.
+    texts = ["café, ß' naïve'.", "İ. ÉÉ!! x's élan's", "é, ö.", "'ä' ö-ü; 12, a1.", "Ǆ. 中文."]
+    encoder = text_encoder(tokenizer(), True)
+    whole = [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode([t.encode() for t in texts])] == whole
