@@ -9,6 +9,8 @@ places. The places are found without comparing all texts with each other:
 3. The texts of the segments with one name meet in one task, which sorts all their windows as a suffix array. In suffix
    order, equal windows are neighbours, and the previous smaller position of each gives its earlier occurrence: the
    window's longest previous factor reaches ``min_bytes`` exactly if there is one.
+4. A string that is frequent in the corpus names more text than a task should hold. Its windows are told apart by their
+   own hashes instead, which Spark counts, so equal windows still meet but the texts of the name do not.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from opslens.llm.hashing import prefix_sums, span_hashes
 from opslens.llm.storage import written
 
 SHARD_BYTES = 1 << 17  # a task sorts the windows of about so much text at once
+CROWDED_BYTES = 1 << 20  # segments of one name with more text are compared window by window
+WINDOW_BLOCK = 1 << 12  # windows of one segment that are gathered in one row
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -136,15 +140,19 @@ def repeated_passages(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool
                 ["name", "content", "doc_id", "row", "first", "n", "times"])
 
     cut_up = texts.mapInArrow(cut, "name long, content long, doc_id long, row long, first int, n int, times int")
-    again = cut_up.groupBy("name").agg(F.sum("times").alias("times")).where("times > 1").select("name")
-    repeated = written(cut_up.drop("times").join(again, "name", "left_semi"), "repeated-segments")
+    again = cut_up.groupBy("name").agg(
+        F.sum("times").alias("times"), (F.sum(F.col("n") + F.lit(min_bytes - 1)) > CROWDED_BYTES).alias("crowded"))
+    repeated = written(cut_up.drop("times").join(again.where("times > 1").drop("times"), "name"), "repeated-segments")
 
     # Each content is read once, where it first occurs.
     place = F.struct("doc_id", "row", "first", "n")
-    contents = repeated.groupBy("name", "content").agg(F.count("*").alias("times"), F.min(place).alias("at"))
-    wanted = contents.select(F.col("at.row").alias("row"), F.struct(
-        "name", "content", "times", "at.doc_id", "at.first", "at.n").alias("w")).groupBy("row").agg(
-        F.collect_list("w").alias("wanted"))
+
+    def sources(segments_):
+        contents = segments_.groupBy("name", "content").agg(F.count("*").alias("times"), F.min(place).alias("at"))
+        wanted = contents.select(F.col("at.row").alias("row"), F.struct(
+            "name", "content", "times", "at.doc_id", "at.first", "at.n").alias("w")).groupBy("row").agg(
+            F.collect_list("w").alias("wanted"))
+        return texts.join(wanted, "row").select("row", "text", "wanted")
 
     def read(batches):
         for part in slices(batches):
@@ -152,8 +160,7 @@ def repeated_passages(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool
                      in zip(utf8(part), part.column("row").to_pylist(), part.column("wanted").to_pylist()) for w in all_w]
             yield pa.RecordBatch.from_pylist(found, CONTENT)
 
-    pieces = texts.join(wanted, "row").select("row", "text", "wanted")
-    pieces = pieces.mapInArrow(read, "name long, content long, times long, doc_id long, row long, first int, bytes binary")
+    pieces = sources(repeated.where("not crowded")).mapInArrow(read, "name long, content long, times long, doc_id long, row long, first int, bytes binary")
 
     def compare(batches):
         held, size = [], 0
@@ -182,14 +189,19 @@ def repeated_passages(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool
 
     spans = "array<struct<start: int, end: int>>"
     factors = pieces.repartition("name").sortWithinPartitions("name", "doc_id", "row", "first", "content").mapInArrow(
-        compare, f"name long, content long, first_row long, first_at int, earlier {spans}, anywhere {spans}")
+        compare, f"name long, content long, first_row long, first_at int, earlier {spans}, anywhere {spans}").select(
+        "name", "content", "first_row", "first_at", F.col("earlier" if keep_first else "anywhere").alias("spans"))
+    crowded = repeated.where("crowded")
+    if not crowded.isEmpty():
+        factors = factors.unionByName(_crowded_factors(sources(crowded), min_bytes, keep_first))
     is_first = (F.col("row") == F.col("first_row")) & (F.col("first") == F.col("first_at"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
-    gone = F.when(is_first, F.col("earlier")).otherwise(whole) if keep_first else F.col("anywhere")
+    gone = F.when(is_first, F.col("spans")).otherwise(whole) if keep_first else F.col("spans")
     removed = (repeated.join(factors, ["name", "content"]).select("row", "first", F.explode(gone).alias("w"))
                .select("row", F.struct((F.col("first") + F.col("w.start")).alias("start"),
                                        (F.col("first") + F.col("w.end") - 1 + min_bytes).alias("end")).alias("span"))
-               .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans")).mapInArrow(_joined, f"row long, removed {spans}"))
+               .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans")).mapInArrow(
+                   _joined, f"row long, spans {spans}").withColumnRenamed("spans", "removed"))
 
     data = F.encode("text", "UTF-8")
     gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.col("removed.end")),
@@ -202,6 +214,53 @@ def repeated_passages(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool
         F.coalesce("removed", F.array().cast(spans)).alias("removed"), kept.alias("kept"))
 
 
+def _crowded_factors(sources: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Repeated windows of the segments that ``sources`` lists, found by counting the windows' hashes.
+
+    Gives ``name``, ``content``, ``first_row``, ``first_at`` and ``spans``; a
+    segment has a row for each block of windows with a repeated one, and one without spans.
+    """
+    def windows(batches):
+        held, size = [], 0
+        for part in slices(batches):
+            for text, row, wanted in zip(utf8(part), part.column("row").to_pylist(), part.column("wanted").to_pylist()):
+                sums = prefix_sums(text)
+                for w in wanted:
+                    for start in range(0, w["n"], WINDOW_BLOCK):
+                        i = np.arange(start, min(w["n"], start + WINDOW_BLOCK))
+                        hashes = span_hashes(sums, w["first"] + i, w["first"] + i + min_bytes).view(np.int64)
+                        same = [pa.repeat(pa.scalar(v, t), len(i)) for v, t in (
+                            (w["name"], pa.int64()), (w["content"], pa.int64()), (w["times"], pa.int64()),
+                            (w["doc_id"], pa.int64()), (row, pa.int64()), (w["first"], pa.int32()))]
+                        held.append(pa.RecordBatch.from_arrays([*same, pa.array(i.astype(np.int32)), pa.array(hashes)], WINDOW))
+                        size += len(i)
+                        if size > SHARD_BYTES:
+                            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                            held, size = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    found = sources.mapInArrow(
+        windows, "name long, content long, times long, doc_id long, row long, first int, i int, window long")
+    at = F.col("first") + F.col("i")
+    counted = found.groupBy("name", "window").agg(
+        F.sum("times").alias("total"), F.min(F.struct("doc_id", "row", at.alias("at"))).alias("earliest")).where("total > 1")
+    again = found.drop("times", "doc_id").join(counted, ["name", "window"])
+    if keep_first:
+        again = again.where((F.col("row") != F.col("earliest.row")) | (at != F.col("earliest.at")))
+    segment = ["name", "content", F.col("row").alias("first_row"), F.col("first").alias("first_at")]
+    spans = "array<struct<start: int, end: int>>"
+    blocks = again.select(*segment, F.floor(F.col("i") / WINDOW_BLOCK).alias("block"), F.struct(
+        F.col("i").alias("start"), (F.col("i") + 1).alias("end")).alias("span")).groupBy(
+        "name", "content", "first_row", "first_at", "block").agg(F.array_sort(F.collect_set("span")).alias("spans")).drop(
+        "block").mapInArrow(_joined, f"name long, content long, first_row long, first_at int, spans {spans}")
+    # Later copies of a segment go whole, also where no window of its first copy is repeated.
+    every = sources.select("row", F.explode("wanted").alias("w")).select(
+        "w.name", "w.content", F.col("row").alias("first_row"), F.col("w.first").alias("first_at"),
+        F.array().cast(spans).alias("spans"))
+    return blocks.unionByName(every)
+
+
 def _joined(batches):
     """Merge each row's sorted spans where they touch or overlap."""
     for batch in batches:
@@ -214,11 +273,12 @@ def _joined(batches):
                 else:
                     out.append(dict(s))
             merged.append(out)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(merged, SPANS)], ["row", "removed"])
+        yield batch.set_column(batch.schema.get_field_index("spans"), "spans", pa.array(merged, SPANS))
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 CONTENT = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("times", pa.int64()), ("doc_id", pa.int64()),
                      ("row", pa.int64()), ("first", pa.int32()), ("bytes", pa.binary())])
+WINDOW = ["name", "content", "times", "doc_id", "row", "first", "i", "window"]
 FACTORS = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("first_row", pa.int64()), ("first_at", pa.int32()),
                      ("earlier", SPANS), ("anywhere", SPANS)])

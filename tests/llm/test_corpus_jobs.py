@@ -158,6 +158,17 @@ def test_repeated_passages_equal_brute_force(docs, rows, keep_first):
         k: sorted(v) for k, v in expected.items() if k not in unclear}
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_texts_around_a_frequent_string_never_meet_in_one_task(spark, docs, rows, monkeypatch, keep_first):
+    def refuse(contents, min_bytes):
+        raise AssertionError(f"{len(contents)} segments in one task")
+
+    monkeypatch.setattr(repeated_passages, "CROWDED_BYTES", 0)
+    monkeypatch.setattr(repeated_passages, "WINDOW_BLOCK", 50)
+    monkeypatch.setattr(repeated_passages, "previous_factors", refuse)
+    test_repeated_passages_equal_brute_force(docs, rows, keep_first)
+
+
 def test_nearest_vectors_find_true_neighbours(spark):
     rng = np.random.default_rng(5)
     data = [(i, [float(x) for x in rng.normal(size=16)], 1) for i in range(400)]
