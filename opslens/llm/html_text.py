@@ -1,11 +1,11 @@
 """Main text of web pages, without the template that the pages of a site share.
 
-A page is read into text blocks. Elements whose tag, role or class marks them
-as page furniture are skipped, and where a page marks its article, only that
-counts. What markup does not reveal shows in repetition: the subtree of every
-remaining container is hashed, Spark counts on how many pages of a host each
-hash occurs, and subtrees that recur on many pages are deleted. Containers
-that hold most of a page's text are its content and stay.
+A page is read into text blocks. The subtree of every container, page furniture
+included, is hashed, Spark counts on how many pages of a host each hash occurs,
+and subtrees that recur on many pages are deleted. Containers that hold most of
+a page's text are its content and stay. Furniture that differs from page to page
+is known by its tag, role or class, and where a page marks its article, only
+that counts.
 """
 
 from __future__ import annotations
@@ -35,16 +35,20 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
                   "th": {"td", "th"}, "option": {"option"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Containers whose subtrees may belong to a site's template; paragraphs and headings are prose.
-CONTAINERS = frozenset("aside details div dl fieldset figure ol section table ul".split())
+CONTAINERS = frozenset("""aside details dialog div dl fieldset figure footer form header menu nav ol search section table
+ul""".split())
 
-# Elements, roles and words of class names or ids that mark page furniture.
+# Elements, roles, and class names or ids that mark page furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer form head menu nav search select".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                             "search".split())
-FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
+FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
 
+# Furniture that has no article of the page inside, whatever it holds.
+NEVER_CONTENT = frozenset("aside dialog footer head menu nav search".split())
+
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
@@ -52,15 +56,17 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body") or "=" not in attributes:
         return False
     for name, value in ATTRIBUTE.findall(attributes):
-        names = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())
-        marks = FURNITURE_ROLES if name.lower() == "role" else FURNITURE_WORDS
-        if not marks.isdisjoint(names):
+        marks = FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES
+        if not marks.isdisjoint(value.strip("\"'").lower().split()):
             return True
     return False
 
 
 def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Text blocks of a page's content, and its containers as (subtree hash, first block, end block)."""
+    """Text blocks of a page's content, and its containers as (subtree hash, first block, end block).
+
+    Containers outside the content have no blocks; they only count as occurrences of their subtree.
+    """
     blocks: list[str] = []
     in_main: list[bool] = []
     containers, trail, text = [], [], []
@@ -71,23 +77,23 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            blocks.append(words)
-            in_main.append(opened[-1][2])
             trail.append(words)
+            if not opened[-1][1]:
+                blocks.append(words)
+                in_main.append(opened[-1][2])
 
     def close(n):
         while len(opened) > n:
             end_block()
             tag, furniture, _, first, start = opened.pop()
             trail.append("/" + tag)
-            if tag in CONTAINERS and not furniture and len(blocks) > first:
+            if tag in CONTAINERS and (len(blocks) > first or furniture and len(trail) > start + 2):
                 digest = hashlib.blake2b("\0".join(trail[start:]).encode("utf-8", "replace"), digest_size=8).digest()
                 containers.append((int.from_bytes(digest, "little", signed=True), first, len(blocks)))
 
     at = 0
     for found in TOKEN.finditer(page):
-        if not opened[-1][1]:
-            text.append(page[at:found.start()])
+        text.append(page[at:found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
@@ -105,21 +111,26 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
                 end_block()
             _, furniture, article, _, _ = opened[-1]
             hidden = furniture or is_furniture(tag, found[4], article)
+            if hidden and tag in ("article", "main") and not article:
+                # What holds the article is no furniture, whatever its name; comments after it may be articles too.
+                outer = next((o[3] for o in opened if o[1]), len(blocks))
+                hidden = any(o[0] in NEVER_CONTENT for o in opened) or tag == "article" and any(in_main[:outer])
             if tag not in VOID and (tag in BLOCKS or hidden):
+                if hidden and not furniture:
+                    end_block()
                 opened.append((tag, hidden, article or tag in ("article", "main"), len(blocks), len(trail)))
                 trail.append(tag)
-    if not opened[-1][1]:
-        text.append(page[at:])
+    text.append(page[at:])
     close(1)
     end_block()
     if any(in_main):
         place = [0]
         for kept in in_main:
             place.append(place[-1] + kept)
-        containers = [(h, place[a], place[b]) for h, a, b in containers if place[b] > place[a]]
+        containers = [(h, place[a], place[b]) for h, a, b in containers]
         blocks = [b for b, kept in zip(blocks, in_main) if kept]
     total = sum(map(len, blocks))
-    return blocks, [c for c in containers if 2 * sum(map(len, blocks[c[1]:c[2]])) < total]
+    return blocks, [c for c in containers if c[1] == c[2] or 2 * sum(map(len, blocks[c[1]:c[2]])) < total]
 
 
 def host(url: str | None) -> str:
@@ -157,13 +168,15 @@ def extract_text(pages: DataFrame, *, min_pages: int = 10) -> DataFrame:
     read = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", key.alias("page_key")).mapInArrow(
         _read, "page_id long, url string, page_key struct<a: long, b: long>, host string, blocks array<string>, "
                "containers array<struct<hash: long, first: int, end: int>>")
-    # Pages without containers are final as read; only the others meet the counts, so most text is never shuffled.
-    final = read.where(F.size("containers") == 0).select("page_id", "url", "blocks")
-    open_pages = read.where(F.size("containers") > 0)
-    found = open_pages.select("page_key", "host", F.explode("containers").alias("c")).select("page_key", "host", "c.*")
+    # Pages without containers in their content are final as read; only the others meet the counts, so most text is
+    # never shuffled.
+    is_open = F.exists("containers", lambda c: c["first"] < c["end"])
+    final = read.where(~is_open).select("page_id", "url", "blocks")
+    open_pages = read.where(is_open)
+    found = read.select("page_key", "host", F.explode("containers").alias("c")).select("page_key", "host", "c.*")
     template = (found.select("host", "hash", "page_key").distinct().groupBy("host", "hash").count()
                 .where(F.col("count") >= min_pages).select("host", "hash"))
-    deleted = found.join(template, ["host", "hash"]).groupBy("page_key").agg(
+    deleted = found.where("first < end").join(template, ["host", "hash"]).groupBy("page_key").agg(
         F.collect_set(F.struct("first", "end")).alias("deleted"))
     kept = F.filter("blocks", lambda _, i: ~F.exists(
         F.coalesce("deleted", F.array()), lambda d: (d["first"] <= i) & (i < d["end"])))

@@ -209,6 +209,18 @@ def test_page_text_without_furniture_and_site_template(spark):
     assert "follow us" not in text[3] and text[3].startswith("Text number 3 of many")
 
 
+def test_page_text_deletes_by_recurrence_and_keeps_wrapped_articles(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>Text number {i} of many</p><div class={'ad' if i < 9 else 'x'}><p>buy this</div>")
+            for i in range(12)]
+    rows += [(20, "http://b.example/", "<div class='content has-sidebar'><article>Long read<div class=ad>buy</div></article></div>"),
+             (21, "http://b.example/", "<form id=page><nav>menu</nav><div class=sidebar><article>Story</article><article>More</article></div></form>"),
+             (22, "http://b.example/", "<article>Story</article><div class=comments><article>First!</article></div>")]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in got}
+    assert [text[i] for i in range(12)] == [f"Text number {i} of many" for i in range(12)]
+    assert (text[20], text[21], text[22]) == ("Long read", "Story\n\nMore", "Story")
+
+
 def test_license_templates(spark):
     texts = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0 (the \"License\")", "cc by nc CC-BY-NC",
              "under the terms of the GNU General Public License, version 3", "under the old mit license", None, "..."]
