@@ -147,20 +147,22 @@ def _read(batches):
             [part.column("page_id"), part.column("url"), part.column("page_key"),
              pa.array(map(host, part.column("url").to_pylist()), pa.string()),
              pa.array([p[0] for p in pages], pa.list_(pa.string())),
-             pa.array([[dict(zip(("hash", "first", "end"), c)) for c in p[1]] for p in pages], CONTAINER_LIST)],
+             pa.array([[dict(zip(("hash", "first", "end"), c)) for c in [(None, 0, 0), *p[1]]] for p in pages],
+                      CONTAINER_LIST)],  # the one without a hash stands for the page, so pages are counted as well
             ["page_id", "url", "page_key", "host", "blocks", "containers"])
 
 
 CONTAINER_LIST = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
-def extract_text(pages: DataFrame, *, min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, *, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """The main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Gives ``page_id``, ``url`` and ``text``: the blocks in page order, joined by
     a blank line, with character references decoded and white space inside a
     block turned into single spaces. A container subtree that occurs on at
-    least ``min_pages`` pages of a host is deleted. Null or empty pages, and
+    least ``min_pages`` pages of a host, and on at least ``min_share`` of all its
+    pages, is deleted. Null or empty pages, and
     pages without content, have an empty text; pages with a null or unreadable
     address count as one host; repeated rows stay; other columns are ignored.
     """
@@ -174,8 +176,11 @@ def extract_text(pages: DataFrame, *, min_pages: int = 10) -> DataFrame:
     final = read.where(~is_open).select("page_id", "url", "blocks")
     open_pages = read.where(is_open)
     found = read.select("page_key", "host", F.explode("containers").alias("c")).select("page_key", "host", "c.*")
-    template = (found.select("host", "hash", "page_key").distinct().groupBy("host", "hash").count()
-                .where(F.col("count") >= min_pages).select("host", "hash"))
+    counts = found.select("host", "hash", "page_key").distinct().groupBy("host", "hash").count().where(
+        F.col("count") >= min_pages)
+    host_pages = counts.where("hash is null").select("host", F.col("count").alias("pages"))
+    template = counts.where("hash is not null").join(host_pages, "host").where(
+        F.col("count") >= min_share * F.col("pages")).select("host", "hash")
     deleted = found.where("first < end").join(template, ["host", "hash"]).groupBy("page_key").agg(
         F.collect_set(F.struct("first", "end")).alias("deleted"))
     kept = F.filter("blocks", lambda _, i: ~F.exists(

@@ -221,6 +221,14 @@ def test_page_text_deletes_by_recurrence_and_keeps_wrapped_articles(spark):
     assert (text[20], text[21], text[22]) == ("Long read", "Story\n\nMore", "Story")
 
 
+def test_page_text_keeps_what_recurs_on_a_small_share_of_a_host(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>Text number {i} of many</p><div>{'rare table' if i < 12 else 'follow us'}</div>")
+            for i in range(200)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in got}
+    assert "rare table" in text[3] and "follow us" not in text[50]
+
+
 def test_license_templates(spark):
     texts = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0 (the \"License\")", "cc by nc CC-BY-NC",
              "under the terms of the GNU General Public License, version 3", "under the old mit license", None, "..."]
