@@ -7,8 +7,10 @@ of probabilities and back-off weights, stored in shards by key range. Scoring
 tasks look the n-grams of their documents up in one shard after the other, so
 neither side is ever held whole.
 
-A document is rejected where its perplexity, or that of its least likely words,
-lies outside what quantiles of the trusted documents in its language allow.
+A document is rejected where its perplexity, that of its least likely words, or
+the variety of its longer n-grams lies outside what quantiles of the trusted
+documents in its language allow. A word repeated over and over is as likely as
+the word itself, so only variety tells such texts from prose.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ HELD_SHARDS = 2  # a task keeps so many shards in memory; a larger model is read
 SLICE_BYTES = 1 << 20  # text scored at once; arrays of its n-grams take some fifty times as much
 PEAK_WORDS = 3  # the least likely words of a document that count by themselves
 # Shares of trusted documents below the bounds of a language.
-LOWEST, HIGHEST, HIGHEST_PEAK = 0.005, 0.995, 0.98
+LOWEST, HIGHEST, HIGHEST_PEAK, LOWEST_VARIETY = 0.005, 0.995, 0.98, 0.005
+VARIETY_BYTES = 16  # n-grams so long seldom stand twice in prose of any length
 PRIOR = 100
 LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
@@ -176,21 +179,32 @@ class Model:
         return bits
 
 
-def scores(texts: list[bytes | None], langs: list[str | None], model: Model) -> tuple[list[float | None], list[float | None]]:
-    """Perplexity per byte of each text and of its least likely words; None without words."""
+def variety(data: np.ndarray) -> float:
+    """The share of distinct ones among a text's n-grams of ``VARIETY_BYTES`` bytes; 1 for shorter texts."""
+    starts = np.arange(len(data) - VARIETY_BYTES + 1)
+    if not len(starts):
+        return 1.0
+    found = np.sort(span_hashes(prefix_sums(data), starts, starts + VARIETY_BYTES))
+    return (1 + np.count_nonzero(found[1:] != found[:-1])) / len(found)
+
+
+def scores(texts: list[bytes | None], langs: list[str | None], model: Model) -> tuple[list[float | None], ...]:
+    """Perplexity per byte of each text and of its least likely words, and its variety; None without words."""
     data = [normal(t) for t in texts]
     found = [grams(d) for d in data]
     sizes = [len(f) for f in found]
     keys = np.concatenate(found) | np.repeat([language_key(x) << 32 for x in langs], sizes)
     kinds, place = np.unique(keys, return_inverse=True)
     bits = model.surprise(kinds & 0xFFFFFFFF, kinds >> 32)[place]
-    whole, peak = [], []
+    whole, peak, varieties = [], [], []
     for d, b in zip(data, np.split(bits, np.cumsum(sizes)[:-1])):
         d = d[ORDER - 1:]
         if len(d) < 2:
             whole.append(None)
             peak.append(None)
+            varieties.append(None)
             continue
+        varieties.append(variety(d))
         whole.append(float(2 ** b.mean()))
         ends = np.flatnonzero(d == 0x20)
         starts = np.append(0, ends[:-1] + 1)
@@ -200,34 +214,35 @@ def scores(texts: list[bytes | None], langs: list[str | None], model: Model) ->
         mean = (np.add.reduceat(b, starts) / (length + 1))[letters & (length > 2)]
         top = np.partition(mean, len(mean) - PEAK_WORDS)[-PEAK_WORDS:] if len(mean) > PEAK_WORDS else mean
         peak.append(float(2 ** top.mean()) if len(top) else 1.0)
-    return whole, peak
+    return whole, peak, varieties
 
 
 def score(docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` and ``peak_perplexity`` of every row of ``docs``."""
+    """``doc_id``, ``lang``, ``perplexity``, ``peak_perplexity`` and ``variety`` of every row of ``docs``."""
     def run(batches):
         model = Model(folder)
         for part in slices(batches, slice_bytes=SLICE_BYTES):
-            whole, peak = scores(utf8(part), part.column("lang").to_pylist(), model)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(whole, pa.float64()),
-                                              pa.array(peak, pa.float64())], ["doc_id", "lang", "perplexity", "peak_perplexity"])
+            found = scores(utf8(part), part.column("lang").to_pylist(), model)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("lang"), *(pa.array(s, pa.float64()) for s in found)],
+                ["doc_id", "lang", "perplexity", "peak_perplexity", "variety"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(
-        run, "doc_id long, lang string, perplexity double, peak_perplexity double")
+        run, "doc_id long, lang string, perplexity double, peak_perplexity double, variety double")
 
 
 def thresholds(scored: DataFrame, trusted: DataFrame) -> dict[str | None, dict[str, float]]:
     """Bounds per language, from the scores of the ``trusted`` documents; None holds those of all languages.
 
     Upper bounds come from the documents marked ``held_out``, which the model
-    does not know; the lower one from all, as known texts score lowest. A
+    does not know; the lower ones from all, as known texts score lowest. A
     language's quantiles are averaged with those of all languages, taken
     relative to the language's median, which count as much as ``PRIOR`` documents.
     """
     new = F.when(F.col("held_out"), F.col("perplexity")), F.when(F.col("held_out"), F.col("peak_perplexity"))
     trusted = scored.join(trusted, "doc_id").where("perplexity is not null").select(
-        "lang", F.col("perplexity").alias("low"), new[0].alias("high"), new[1].alias("peak"))
-    shares = {"low": LOWEST, "high": HIGHEST, "peak": HIGHEST_PEAK}
+        "lang", F.col("perplexity").alias("low"), new[0].alias("high"), new[1].alias("peak"), "variety")
+    shares = {"low": LOWEST, "high": HIGHEST, "peak": HIGHEST_PEAK, "variety": LOWEST_VARIETY}
 
     def quantiles(of):
         return [F.percentile_approx(of(b), F.lit(share)).alias(b) for b, share in shares.items()]
@@ -248,11 +263,11 @@ def thresholds(scored: DataFrame, trusted: DataFrame) -> dict[str | None, dict[s
     return {r["lang"]: {b: blend(r, b) for b in shares} for r in own.collect()} | {None: of_all}  # a row per language
 
 
-def accepts(bounds: dict, lang: str | None, whole: float | None, peak: float | None) -> bool:
+def accepts(bounds: dict, lang: str | None, whole: float | None, peak: float | None, variety: float | None) -> bool:
     b = bounds.get(lang, bounds[None])
     if whole is None or b["low"] is None:
         return whole is not None
-    return b["low"] <= whole <= b["high"] and peak <= b["peak"]
+    return b["low"] <= whole <= b["high"] and peak <= b["peak"] and variety >= b["variety"]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[str, DataFrame, dict]:
@@ -283,11 +298,13 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are ignored.
     """
     _, scored, bounds = fit(docs, labels)
-    rows = [(lang, b["low"], b["high"], b["peak"]) for lang, b in bounds.items() if lang is not None]
-    by_language = F.broadcast(docs.sparkSession.createDataFrame(rows, "lang string, low double, high double, peak double"))
+    rows = [(lang, b["low"], b["high"], b["peak"], b["variety"]) for lang, b in bounds.items() if lang is not None]
+    by_language = F.broadcast(docs.sparkSession.createDataFrame(
+        rows, "lang string, low double, high double, peak double, least_variety double"))
     of_all = {k: F.lit(v).cast("double") for k, v in bounds[None].items()}
     low, high, peak = (F.coalesce(k, of_all[k]) for k in ("low", "high", "peak"))
-    fits = F.col("perplexity").between(low, high) & (F.col("peak_perplexity") <= peak)
+    fits = F.col("perplexity").between(low, high) & (F.col("peak_perplexity") <= peak) & (
+        F.col("variety") >= F.coalesce("least_variety", of_all["variety"]))
     return scored.join(by_language, "lang", "left").select(
         "doc_id", "lang", "perplexity", "peak_perplexity",
         (F.col("perplexity").isNotNull() & F.coalesce(fits, F.lit(True))).alias("accepted"))

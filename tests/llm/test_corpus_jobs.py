@@ -277,6 +277,18 @@ def test_quality_tells_noise_from_text(spark):
     assert quality.quality_report(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_quality_rejects_a_word_repeated_over_and_over(spark):
+    rng = random.Random(12)
+    good = [(i, sentence(rng, 80), "en", "", "", 0) for i in range(300)]
+    # Made-up texts that repeat common words of the trusted ones.
+    repeated = [(1000 + i, f"{good[i][1].split()[3]} " * 80, "en", "", "", 0) for i in range(40)]
+    docs = spark.createDataFrame(good + repeated, SCHEMA)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(250)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.accepted for r in quality.quality_report(docs, labels).collect()}
+    assert not any(got[1000 + i] for i in range(40)) and sum(got[i] for i in range(250, 300)) >= 45
+    assert quality.accepted(docs, labels).where("doc_id >= 1000").count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
