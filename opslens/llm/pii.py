@@ -36,18 +36,26 @@ ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûä
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "0123456789"]
 CLASS_OF = {c: a for low in ALPHABETS for a in (low, *([low.upper()] if len(low.upper()) == len(low) and low[0] != "0" else []))
             for c in a}
+HEX_PARTS = ["0123456789", "abcdef", "ABCDEF"]
 HEX = {c: a for a in ("0123456789abcdef", "0123456789ABCDEF") for c in a}
 
 NAME = r"[^\W\d_a-zß-ÿ][^\W\d_]+"
+KNOWN = "|".join(" ".join(FIRST_NAMES.values()).split())
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+"),
     "secret": re.compile(r"""(?ix)(?:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*["']?)
                              (?P<value>[^\s"']{8,}) | \b(?P<hex>(?=\w*\d)(?=\w*[a-f])[0-9a-f]{32,})\b"""),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
+    "ipv6": re.compile(r"(?i)(?<![\w:.])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}"
+                       r"|[1-9a-f][0-9a-f]{3}(?::[0-9a-f]{1,4}){0,6}::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5})?)(?![\w:])"),
+    "ssn": re.compile(r"(?<![\w-])(?!000|666|9)\d{3}([ -])(?!00)\d\d\1(?!0000)\d{4}(?![\w-])"),
     "card": re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "phone": re.compile(r"(?<![\w(+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|0\d{1,4}[ ./-])"
-                        r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"),
+                        r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
+                        r"|(?<![\w(+.-])(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}(?![\w-])"),
     "name": re.compile(rf"\b(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?\s(?P<names>{NAME}(?:[ -]{NAME}){{0,2}})"),
+    # Without a title, a known first name tells a person.
+    "person": re.compile(rf"\b(?P<first>{KNOWN})(?P<rest>(?:-{NAME})? (?:[A-Z]\. ?)?{NAME}(?:-{NAME})?)"),
 }
 
 
@@ -103,11 +111,13 @@ class Surrogates:
             return body + str((check_digit([int(c) for c in body if c.isdigit()]) + last) % 10)
         if kind == "secret" and len({id(HEX.get(c)) for c in text if not c.isdigit()}) == 1 and all(c in HEX for c in text):
             return self._permuted(kind, text, [HEX[next(c for c in text if not c.isdigit())]] * len(text))
+        if kind == "ipv6":
+            return self._permuted(kind, text, [next((a for a in HEX_PARTS if c in a), None) for c in text])
         classes = [CLASS_OF.get(c) for c in text]
         if kind == "email":  # the top-level domain stays
             classes[text.rindex("."):] = [None] * (len(text) - text.rindex("."))
-        if kind == "phone":  # so do the country code and leading zeros
-            fixed = re.match(r"\+\d{1,3}(?=\D)|\+\d|0*", text).end()
+        if kind == "phone":  # so do the country code and leading zeros, and a first digit that is none
+            fixed = re.match(r"\+\d{1,3}(?=\D)|\+\d|0+|[1-9]?", text).end()
             classes[:fixed] = [None] * fixed
         return self._permuted(kind, text, classes)
 
@@ -124,7 +134,8 @@ def find(text: str) -> list[tuple[int, int, str]]:
     rest = text  # with what is already found blanked out
     has_digit = re.search(r"\d", text) is not None
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text or kind in ("ip", "card", "phone") and not has_digit:
+        if kind == "email" and "@" not in text or kind in ("ip", "ssn", "card", "phone") and not has_digit or (
+                kind == "ipv6" and ":" not in text):
             continue
         new = []
         for m in pattern.finditer(rest):
@@ -138,12 +149,16 @@ def find(text: str) -> list[tuple[int, int, str]]:
                     known = next((g for g in FIRST_NAMES if n[0] in FIRST_NAMES[g].split()), "male")
                     new.append((m.start("names") + n.start(), m.start("names") + n.end(),
                                 f"first-{gender if gender != 'any' else known}" if first else "last"))
+            elif kind == "person":
+                gender = next(g for g in FIRST_NAMES if m["first"] in FIRST_NAMES[g].split())
+                new.append((*m.span("first"), f"first-{gender}"))
+                new += [(m.start("rest") + n.start(), m.start("rest") + n.end(), "last") for n in re.finditer(NAME, m["rest"])]
             else:
                 new.append((*m.span(), kind))
         for start, end, _ in new:
             rest = f"{rest[:start]}{BLANK * (end - start)}{rest[end:]}"
         found += new
-    # A person named once with a title is the same one where the bare name stands.
+    # A person named once in full or with a title is the same one where the bare name stands.
     names = {text[a:b]: kind for a, b, kind in found if kind == "last" or kind.startswith("first-")}
     if names:
         for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", rest):

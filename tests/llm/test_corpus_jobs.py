@@ -256,6 +256,16 @@ def test_surrogates_keep_format_and_identity(spark):
     assert int(card[-1]) == pii.check_digit([int(c) for c in card[:-1]])
 
 
+def test_private_data_in_common_formats_is_found():
+    # All persons, numbers and addresses here are made up for the test.
+    cases = {"Contact John Smith today": ["John", "Smith"], "call 212-555-0123.": ["212-555-0123"], "SSN 123-45-6789": ["123-45-6789"],
+             "from 2001:db8::8a2e:370:7334 on": ["2001:db8::8a2e:370:7334"], "at FE80:0:0:0:1:2:3:4": ["FE80:0:0:0:1:2:3:4"],
+             "std::dec at 12:30:45, version 2.10": []}
+    for text, private in cases.items():
+        assert [text[a:b] for a, b, _ in pii.find(text)] == private
+        assert not any(p in pii.replaced(text, pii.Surrogates("key"))[0] for p in private)
+
+
 def test_surrogates_are_one_to_one():
     made = pii.Surrogates("key")
     values = [f"{a}{b}.{c}" for a in "aeiou" for b in "bcd" for c in range(10)]
