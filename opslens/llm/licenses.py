@@ -32,21 +32,51 @@ STATEMENTS = {
     "cc-by-nc-statement": Template("cc-by-nc", "cc by nc"),
 }
 
+# Whole licenses: others open with the same words and then set different conditions.
+MIT = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+documentation files [the software] to deal in the software without restriction including without limitation the
+rights to use copy modify merge publish distribute sublicense and [or] sell copies of the software and to permit
+persons to whom the software is furnished to do so subject to the following conditions {1} the above copyright
+notice and this permission notice [including the next paragraph] shall be included in all copies or substantial
+portions of the software {1} the software is provided as is without warranty of any kind express or implied
+including but not limited to the warranties of merchantability fitness for a particular purpose and
+[noninfringement] [non infringement] in no event shall {20} be liable for any claim damages or other liability
+whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use
+or other dealings in the software"""
+BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+following conditions are met {1} redistributions of source code must retain the above copyright notice this list of
+conditions and the following disclaimer {1} redistributions in binary form must reproduce the above copyright notice
+this list of conditions and the following disclaimer in the documentation and or other materials provided with the
+distribution [{1} all advertising materials mentioning features or use of this software must display the following
+acknowledgement this product includes software developed by {20}] [{1} neither the name of {20} nor the names of
+[its] [other] contributors may be used to endorse or promote products derived from this software without specific
+prior written permission] [{1} the name of {20} may not be used to endorse or promote products derived from this
+software without specific prior written permission] this software is provided by {20} as is and any express or
+implied warranties including but not limited to the implied warranties of merchantability and fitness for a
+particular purpose are disclaimed in no event shall {20} be liable for any direct indirect incidental special
+exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of
+use data or profits or business interruption however caused and on any theory of liability whether in contract
+strict liability or tort including negligence or otherwise arising in any way out of the use of this software even
+if advised of the possibility of such damage"""
+ISC = """permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby
+granted provided that the above copyright notice and this permission notice appear in all copies the software is
+provided as is and {20} [disclaims] [disclaim] all warranties with regard to this software including all implied
+warranties of merchantability and fitness in no event shall {20} be liable for any special direct indirect or
+consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of
+contract negligence or other tortious action arising out of or in connection with the use or performance of this
+software"""
+
 # Notices of public licenses, with their optional and replaceable regions.
 NOTICES = {
     "mit-notice": Template("mit", "[released] [licensed] under the [terms of the] mit license"),
-    "mit-permission": Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
-                                      "this software and associated documentation files [the software] to deal in the "
-                                      "software without restriction"),
+    "mit-permission": Template("mit", MIT),
     "apache-2-notice": Template("apache-2", "licensed under the apache license version 2 [0] [the license]"),
     "gpl-notice": Template("gpl", "[licensed] under the [terms of the] gnu general public license [version {2}]"),
     "lgpl-notice": Template("lgpl", "under the [terms of the] gnu lesser general public license [version {2}]"),
     "agpl-notice": Template("agpl", "under the [terms of the] gnu affero general public license [version {2}]"),
     "mpl-2-notice": Template("mpl-2", "subject to the terms of the mozilla public license v [2 0]"),
-    "bsd-redistribution": Template("bsd", "redistribution and use in source and binary forms with or without "
-                                          "modification are permitted provided that the following conditions are met"),
-    "isc-permission": Template("isc", "permission to use copy modify and [or] distribute this software for any purpose "
-                                      "with or without fee is hereby granted"),
+    "bsd-redistribution": Template("bsd", BSD),
+    "isc-permission": Template("isc", ISC),
     "cc-by-nc-notice": Template("cc-by-nc", "licensed under [a] [creative commons] [cc] by nc [{2}] [license]"),
     "cc-by-sa-notice": Template("cc-by-sa", "licensed under [a] [creative commons] [cc] by sa [{2}] [license]"),
 }

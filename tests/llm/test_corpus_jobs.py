@@ -239,6 +239,20 @@ def test_license_templates(spark):
     assert (got[2].first_word, got[2].last_word, got[2].score, got[5].first_word) == (0, 3, 1.0, None)
 
 
+def test_whole_licenses_are_told_from_those_that_open_alike(spark):
+    def filled(wording):
+        return re.sub(r"\{1\}|\[non infringement\]|\[disclaim\]", "", wording).replace("{20}", "the authors").replace("[", "").replace("]", "")
+
+    mit, bsd, isc = map(filled, (licenses.MIT, licenses.BSD, licenses.ISC))
+    mit = " ".join(mit.split())
+    no_conditions = re.sub("subject to the following conditions.*?portions of the software ", "", mit)
+    more_conditions = mit.replace("the software is provided", "the software shall be used for good not evil the software is provided")
+    texts = [mit.upper(), bsd, isc, no_conditions, more_conditions]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.license_report(table).collect()}
+    assert [got[i].labels for i in range(5)] == ["mit", "bsd", "isc", "", ""] and got[0].score == 1.0
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All persons, numbers and secrets here are made up for the test.
     text = ("Dr. Anna Berg (anna.berg@mail.example.com, +1 (555) 123-4567 10.0.0.7) met Herr Peter Schmidt. Berg paid with "
