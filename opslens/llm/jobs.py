@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm import (
-    decontamination, html_text, licenses, near_duplicates, neighbours, packing, pii, quality, repeated_passages,
-    token_files,
+    clusters, decontamination, html_text, licenses, near_duplicates, neighbours, packing, pii, quality, repeated_passages,
+    token_files, word_model,
 )
 from opslens.llm.storage import new_folder
 
@@ -86,3 +86,14 @@ def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
     return quality.quality_report(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def word_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a word model of six sevenths of them."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    return word_model.word_model_scores(table(spark, root, "documents"), held_out=part == 2, tuning=part == 3)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with 64 components in one of 40 clusters."""
+    return clusters.cluster(table(spark, root, "embeddings"), k=40, rounds=5, dims=64, seed="2")
