@@ -19,6 +19,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,13 @@ END = np.uint64(xxhash.xxh3_64_intdigest(b" ") & ~1)  # ends every document, and
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as bytes of equal rank side by side, which compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Integers compressed with bytes of equal rank side by side."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def word_keys(text: bytes | None):
@@ -125,7 +126,7 @@ def requests(shards: int):
 
 
 def shard_totals(table: pa.Table) -> pa.Table:
-    """Answer every slice with the corpus-wide counts of its keys: of all training documents, and of the tuning ones.
+    """Answer every slice with the counts of its keys in all training documents, and tuning slices with those in tuning ones.
 
     A row without a slice holds the shard's numbers of distinct words, of tokens, and of tokens for tuning.
     """
@@ -135,12 +136,9 @@ def shard_totals(table: pa.Table) -> pa.Table:
     keys, places = np.unique(np.concatenate(parts), return_inverse=True)
     count = np.concatenate([unpack(n, np.int64) for n in table["counts"].to_pylist()])
     of_kind = np.repeat(kinds, sizes)
-    totals = []
-    for wanted in (of_kind != UNSEEN, of_kind == TUNING):
-        total = np.zeros(len(keys), np.int64)
-        np.add.at(total, places[wanted], count[wanted])
-        totals.append(total)
-    counted, tuned = totals
+    counted, tuned = (np.zeros(len(keys), np.int64) for _ in range(2))
+    np.add.at(counted, places, count * (of_kind != UNSEEN))
+    np.add.at(tuned, places, count * (of_kind == TUNING))
     is_word = keys & np.uint64(1) == 0
     cuts = np.cumsum(sizes)[:-1]
     return pa.table({
@@ -148,18 +146,19 @@ def shard_totals(table: pa.Table) -> pa.Table:
         "shard": pa.array([*table["shard"].to_pylist(), None], pa.int32()),
         "kind": pa.array([*kinds.tolist(), None], pa.int32()),
         "counted": pa.array([*map(pack, np.split(counted[places], cuts)), None], pa.binary()),
-        "tuned": pa.array([*map(pack, np.split(tuned[places], cuts)), None], pa.binary()),
+        "tuned": pa.array([*(pack(n) if kind == TUNING else None for kind, n in zip(kinds, np.split(tuned[places], cuts))), None],
+                          pa.binary()),
         "numbers": pa.array([None] * len(parts) + [[int(np.count_nonzero(counted[is_word])), int(counted[is_word].sum()),
                                                     int(tuned[is_word].sum())]], pa.list_(pa.int64())),
     })
 
 
-def counts_of(left: pa.Table, right: pa.Table):
-    """Of every token of a slice: counts of its pair, of the word before and of itself, in training and in tuning documents."""
+def counts_of(left: pa.Table, right: pa.Table, *columns: str):
+    """Totals for every token of a slice: of its pair, of the word before and of itself."""
     r = left.to_pylist()[0]
     _, word, pair, previous = slice_keys(r["before"], np.array(r["lengths"]), r["words"], r["tokens"])
     right = right.sort_by("shard")
-    for name in ("counted", "tuned"):
+    for name in columns:
         total = np.concatenate([unpack(x, np.int64) for x in right[name].to_pylist()])
         yield total[pair], total[previous], total[word]
 
@@ -224,7 +223,7 @@ def word_model_scores(documents: DataFrame, held_out: Column, tuning: Column) ->
     even = 1 / (vocabulary + 1)
 
     def cells(left, right):
-        (pair, previous, word), (pair_out, previous_out, word_out) = counts_of(left, right)
+        (pair, previous, word), (pair_out, previous_out, word_out) = counts_of(left, right, "counted", "tuned")
         bucket, pair, word = estimates(pair - pair_out, previous - previous_out, word - word_out, trained - tuned)
         kinds, places = np.unique(np.stack([bucket, octave(pair), octave(word)], axis=1), axis=0, return_inverse=True)
         return pa.table({"bucket": kinds[:, 0], "pair_octave": kinds[:, 1], "word_octave": kinds[:, 2],
@@ -240,7 +239,7 @@ def word_model_scores(documents: DataFrame, held_out: Column, tuning: Column) ->
     weights = mixture([(r["bucket"], r["n"], r["pair"] / r["n"], r["word"] / r["n"]) for r in found.collect()], even)
 
     def scored(left, right):
-        (pair, previous, word), _ = counts_of(left, right)
+        pair, previous, word = next(counts_of(left, right, "counted"))
         base = np.log10((word + 1) / (trained + vocabulary + 1))
         known = word > 0
         bucket, pair, word = estimates(pair, previous, word, trained)
