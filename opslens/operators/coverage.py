@@ -35,30 +35,21 @@ STRATEGIES = ["full", "auto", "complement", "minimal"]
 # Sources the minimal strategy keeps.
 MINIMAL_SOURCES = ["pipeline_execution", "dataflow_execution", "capacity_utilization"]
 
-# Collection rules by monitoring status: (status, source, collect, reason, strategy, alternative, conflict level).
-RULES = [
-    ("on", "user_activity", False, "covered_by_workspace_monitoring", None, "query_workspace_monitoring_eventhouse", "high"),
-    ("on", "dataset_refresh", False, "covered_by_semantic_model_operations", None, "query_workspace_monitoring_eventhouse", "high"),
-    ("on", "dataset_metadata", False, "covered_by_semantic_model_operations", None, "query_workspace_monitoring_eventhouse", "high"),
-    ("on", "pipeline_execution", True, "unique_value_not_covered_by_microsoft", "continue_collection", None, "none"),
-    ("on", "dataflow_execution", True, "unique_value_not_covered_by_microsoft", "continue_collection", None, "none"),
-    ("on", "capacity_utilization", True, "unique_value_not_covered_by_microsoft", "continue_collection", None, "none"),
-    ("on", "eventhouse_operations", True, "complementary_to_workspace_monitoring", "enhanced_collection", None, "none"),
-    ("on", "lakehouse_operations", True, "unique_operational_insights", "enhanced_collection", None, "none"),
-    ("on", "gateway_health", True, "critical_infrastructure_not_covered", "enhanced_collection", None, "none"),
-    ("off", "user_activity", True, "workspace_monitoring_disabled", "full_collection", None, "none"),
-    ("off", "dataset_refresh", True, "workspace_monitoring_disabled", "full_collection", None, "none"),
-    ("off", "dataset_metadata", True, "workspace_monitoring_disabled", "full_collection", None, "none"),
-    ("off", "pipeline_execution", True, "comprehensive_monitoring", "full_collection", None, "none"),
-    ("off", "dataflow_execution", True, "comprehensive_monitoring", "full_collection", None, "none"),
-    ("off", "capacity_utilization", True, "comprehensive_monitoring", "full_collection", None, "none"),
-    ("unknown", "user_activity", False, "unknown_monitoring_status_conservative_approach", "skip_potentially_conflicting", None, "unknown"),
-    ("unknown", "dataset_refresh", False, "unknown_monitoring_status_conservative_approach", "skip_potentially_conflicting", None, "unknown"),
-    ("unknown", "dataset_metadata", False, "unknown_monitoring_status_conservative_approach", "skip_potentially_conflicting", None, "unknown"),
-    ("unknown", "pipeline_execution", True, "unique_value_always_safe", "safe_collection", None, "none"),
-    ("unknown", "dataflow_execution", True, "unique_value_always_safe", "safe_collection", None, "none"),
-    ("unknown", "capacity_utilization", True, "unique_value_always_safe", "safe_collection", None, "none"),
+# Sources that the platform's own monitoring records too, those that only runs tell about, and those worth adding to it.
+SHARED_SOURCES = ["user_activity", "dataset_refresh", "dataset_metadata"]
+OWN_SOURCES = ["pipeline_execution", "dataflow_execution", "capacity_utilization"]
+ADDED_SOURCES = ["eventhouse_operations", "lakehouse_operations", "gateway_health"]
+
+# Monitoring status and sources: collect or not, the reason, how, where to find the data otherwise, conflict level.
+_RULE_GROUPS = [
+    ("on", SHARED_SOURCES, False, "already in workspace monitoring", None, "read the monitoring eventhouse", "high"),
+    ("on", OWN_SOURCES, True, "missing in workspace monitoring", "as before", None, "none"),
+    ("on", ADDED_SOURCES, True, "adds detail to workspace monitoring", "with more detail", None, "none"),
+    ("off", SHARED_SOURCES + OWN_SOURCES, True, "nothing else records it", "everything", None, "none"),
+    ("unknown", SHARED_SOURCES, False, "may be recorded twice", "wait for a known status", None, "unknown"),
+    ("unknown", OWN_SOURCES, True, "never recorded twice", "as before", None, "none"),
 ]
+RULES = [(status, source, *rule) for status, sources, *rule in _RULE_GROUPS for source in sources]
 
 _RULE_SCHEMA = (
     "Status string, DataSource string, Collect boolean, Reason string, Strategy string, "
@@ -73,9 +64,10 @@ def rules_table(spark) -> DataFrame:
 def detect_native_monitoring(pages: DataFrame, *, as_of, default_retention_days: int = 30) -> DataFrame:
     """Per workspace: native monitoring on, off or unknown, by probe, else by scanning items.
 
-    A 200 probe means on and a 404 off. Otherwise the latest 200 items
-    listing is scanned for an eventhouse whose name mentions "monitor" (any
-    case); with no such listing the status is unknown.
+    A 200 probe means on and a 404 off. Otherwise the latest items listing is
+    scanned for an eventhouse whose name mentions "monitor" (any case). If that
+    call failed or there is none, the status is unknown: an older listing may
+    name an eventhouse that is gone.
     """
     ws = listing_records(pages, "workspaces").select(vget("v", "id").alias("workspace_id")).filter(
         F.col("workspace_id").isNotNull()
@@ -86,9 +78,10 @@ def detect_native_monitoring(pages: DataFrame, *, as_of, default_retention_days:
         vget("v", "eventhouseId").alias("_probe_eh"),
         vget("v", "retentionDays", "int").alias("_probe_days"),
     )
-    items = item_listing(pages, as_of=as_of)
+    items = item_listing(pages, as_of=as_of, or_failure=True)
     # A listing may be empty; that it was answered shows in the call, not in its items.
-    listed = latest_call(pages, "items", as_of=as_of).select("workspace_id").distinct().withColumn("_listed", F.lit(True))
+    listed = latest_call(pages, "items", as_of=as_of, or_failure=True).select("workspace_id").distinct().withColumn(
+        "_listed", F.lit(True))
     is_monitor = (F.lower(F.col("type")) == "eventhouse") & F.lower(F.col("displayName")).contains("monitor")
     # The first monitoring eventhouse of each listing in response order (min_by skips non-matches).
     scan = items.groupBy("workspace_id").agg(
@@ -139,14 +132,14 @@ def collection_decisions(status: DataFrame, *, strategy: str = "auto") -> DataFr
     )
     d = grid.join(rules, on=["Status", "DataSource"], how="left")
     if strategy == "full":
-        collect, reason = F.lit(True), F.lit("full_strategy_override")
+        collect, reason = F.lit(True), F.lit("full collects every source")
     elif strategy == "complement":
-        collect, reason = F.coalesce(F.col("ConflictLevel"), F.lit("unknown")) == "none", F.lit("complement_strategy_avoid_conflicts")
+        collect, reason = F.coalesce(F.col("ConflictLevel"), F.lit("unknown")) == "none", F.lit("complement collects what nothing else may record")
     elif strategy == "minimal":
-        collect, reason = F.col("DataSource").isin(*MINIMAL_SOURCES), F.lit("minimal_strategy_core_only")
+        collect, reason = F.col("DataSource").isin(*MINIMAL_SOURCES), F.lit("minimal collects runs and capacities")
     else:
         collect = F.coalesce(F.col("Collect"), F.lit(True))
-        reason = F.coalesce(F.col("Reason"), F.lit("auto_strategy_intelligent"))
+        reason = F.coalesce(F.col("Reason"), F.lit("no rule speaks against it"))
     return d.select(
         "WorkspaceId", "Status", F.lit(strategy).alias("Strategy"), "DataSource", collect.alias("Collect"),
         reason.alias("Reason"), F.coalesce(F.col("ConflictLevel"), F.lit("unknown")).alias("ConflictLevel"),
@@ -192,10 +185,12 @@ probe AS (
     QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY fetched_at DESC, page_id DESC) = 1
 ),
 calls AS (
-    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p FROM api_pages
-    WHERE endpoint = 'items' AND http_status = 200 AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+    SELECT workspace_id, request_id, max(fetched_at) AS f, max(page_id) AS p, bool_and(http_status = 200) AS ok FROM api_pages
+    WHERE endpoint = 'items' AND {utc('fetched_at')} <= {AS_OF} GROUP BY ALL
+),
+latest AS (
+    SELECT * FROM (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1) WHERE ok
 ),
-latest AS (SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY f DESC, p DESC) = 1),
 scan AS (
     SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS id FROM api_pages p
     JOIN latest l ON l.workspace_id = p.workspace_id AND l.request_id = p.request_id,

@@ -33,18 +33,21 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER)
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest])
 
 
-def latest_call(pages: DataFrame, endpoint: str, *, scope: Sequence[str] = ("workspace_id",), as_of=None) -> DataFrame:
+def latest_call(pages: DataFrame, endpoint: str, *, scope: Sequence[str] = ("workspace_id",), as_of=None,
+                or_failure: bool = False) -> DataFrame:
     """Pages of the latest 200 call of an endpoint per scope, fetched by ``as_of``.
 
     A call's time is the latest ``fetched_at`` of its pages; ties go to the
-    call holding the larger page id.
+    call holding the larger page id. With ``or_failure`` the latest call counts
+    whatever its status, and a scope where a page of it failed has no pages.
     """
     scope = list(scope)
-    p = pages_of(pages, endpoint, as_of=as_of)
+    p = pages_of(pages, endpoint, as_of=as_of, ok_only=not or_failure)
     calls = p.groupBy(*scope, "request_id").agg(
-        F.max("fetched_at").alias("_f"), F.max("page_id").alias("_p")
+        F.max("fetched_at").alias("_f"), F.max("page_id").alias("_p"), F.bool_and(F.col("http_status") == 200).alias("_ok")
     )
-    best = calls.groupBy(*scope).agg(F.max_by("request_id", F.struct("_f", "_p")).alias("request_id"))
+    best = calls.groupBy(*scope).agg(F.max_by(F.struct("request_id", "_ok"), F.struct("_f", "_p")).alias("_c"))
+    best = best.filter("_c._ok").select(*scope, F.col("_c.request_id").alias("request_id"))
     return p.join(best, on=[*scope, "request_id"], how="left_semi")
 
 
@@ -63,9 +66,9 @@ def _item_columns(recs: DataFrame) -> DataFrame:
     )
 
 
-def item_listing(pages: DataFrame, *, as_of=None) -> DataFrame:
-    """Records of each workspace's latest 200 ``items`` call at or before ``as_of``."""
-    latest = latest_call(pages, "items", as_of=as_of)
+def item_listing(pages: DataFrame, *, as_of=None, or_failure: bool = False) -> DataFrame:
+    """Records of each workspace's latest 200 ``items`` call at or before ``as_of`` (see ``latest_call``)."""
+    latest = latest_call(pages, "items", as_of=as_of, or_failure=or_failure)
     return _item_columns(listing_records(latest, "items"))
 
 
