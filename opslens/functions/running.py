@@ -17,13 +17,14 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     """Replace each of ``values`` by its total over the key's rows up to this one in ``order``.
 
     ``block`` cuts the order into stretches: it must never fall along ``order``.
-    Rows that are equal in ``order`` get totals in any order. NULL keys match nothing
-    and are left out.
+    Rows that are equal in ``order`` get totals in any order. Rows with a NULL key
+    belong together.
     """
-    cut = rows.withColumn("_block", block)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = cut.groupBy(*keys, "_block").agg(*[F.sum(v).alias(v) for v in values]).select(
-        *keys, "_block", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
-    summed = cut.withColumns({v: F.sum(v).over(inside) for v in values}).join(blocks, [*keys, "_block"])
+    # As a struct, keys with NULLs are equal too, also in the join.
+    cut = rows.withColumns({"_key": F.struct(*keys), "_block": block})
+    inside = Window.partitionBy("_key", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = cut.groupBy("_key", "_block").agg(*[F.sum(v).alias(v) for v in values]).select(
+        "_key", "_block", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    summed = cut.withColumns({v: F.sum(v).over(inside) for v in values}).join(blocks, ["_key", "_block"])
     return summed.select(*[(F.col(c) + F.col(f"_before_{c}")).alias(c) if c in values else c for c in rows.columns])

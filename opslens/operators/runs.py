@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
+from opslens.functions.running import running_totals
 from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso, utc_date
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
 from opslens.sources.catalog import item_catalog, item_listing, latest_by
@@ -213,6 +214,30 @@ def run_health_by_workspace(pages: DataFrame) -> DataFrame:
     )
 
 
+def slow_runs(pages: DataFrame, *, factor: float = 3.0) -> DataFrame:
+    """Completed runs that took more than ``factor`` times the median duration of their item.
+
+    The median is exact: the durations of an item are counted, and running totals
+    over those counts show which durations stand in the middle.
+    """
+    duration = duration_ms("StartTime", "EndTime")
+    done = latest_run_status(pages).filter(
+        F.col("ItemId").isNotNull() & (F.lower("Status") == "completed") & (F.col("EndTime") >= F.col("StartTime"))
+    ).select("WorkspaceId", "ItemId", "ItemType", "RunId", "StartTime", duration.alias("DurationMs"))
+    item = ["WorkspaceId", "ItemId"]
+    counts = done.groupBy(*item, "DurationMs").agg(F.count(F.lit(1)).alias("Upto"))
+    # Blocks of neighbouring square roots: few of them, and few durations in each.
+    ranked = running_totals(counts, item, ["DurationMs"], ["Upto"], block=F.floor(F.sqrt("DurationMs")))
+    ranked = ranked.select(F.struct(*item).alias("_item"), "DurationMs", "Upto")
+    total = ranked.groupBy("_item").agg(F.max("Upto").alias("Runs"))
+    lower, upper = F.floor((F.col("Runs") + 1) / 2), F.floor(F.col("Runs") / 2) + 1
+    usual = ranked.join(total, "_item").groupBy("_item", "Runs").agg(
+        ((F.min(F.when(F.col("Upto") >= lower, F.col("DurationMs"))) + F.min(F.when(F.col("Upto") >= upper, F.col("DurationMs")))) / 2
+         ).alias("UsualMs"))
+    return done.withColumn("_item", F.struct(*item)).join(usual, "_item").filter(F.col("DurationMs") > factor * F.col("UsualMs")).select(
+        "WorkspaceId", "ItemId", "ItemType", "RunId", "StartTime", "DurationMs", "UsualMs", "Runs")
+
+
 def _refresh_rows(pages: DataFrame, *, as_of, lookback_minutes: float | None, workspaces=()):
     listing = item_listing(pages).filter(F.col("type") == "SemanticModel")
     items = latest_by(
@@ -578,6 +603,17 @@ st AS (
 
 LATEST_RUN_STATUS_SQL = _LATEST_STATUS_SQL + "SELECT * FROM st"
 
+SLOW_RUNS_SQL = _LATEST_STATUS_SQL + """,
+done AS (
+    SELECT *, CAST(trunc((epoch_us(EndTime) - epoch_us(StartTime)) / 1000) AS BIGINT) AS DurationMs FROM st
+    WHERE lower(Status) = 'completed' AND EndTime >= StartTime AND ItemId IS NOT NULL
+),
+usual AS (SELECT WorkspaceId, ItemId, median(DurationMs) AS UsualMs, count(*) AS Runs FROM done GROUP BY ALL)
+SELECT d.WorkspaceId, d.ItemId, d.ItemType, d.RunId, d.StartTime, d.DurationMs, u.UsualMs, u.Runs
+FROM done d JOIN usual u ON u.WorkspaceId IS NOT DISTINCT FROM d.WorkspaceId AND u.ItemId = d.ItemId
+WHERE d.DurationMs > 3 * u.UsualMs
+"""
+
 RUN_HEALTH_BY_WORKSPACE_SQL = _LATEST_STATUS_SQL + """
 SELECT WorkspaceId, ItemType, CAST(StartTime AS DATE) AS Day, count(*) AS Runs,
        count(*) FILTER (WHERE lower(Status) = 'completed') AS Completed,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import (
-    audit, batching, capacity, coverage, gateway, inventory, quality, runs, security, sessions, workspace,
+    audit, batching, capacity, coverage, dependencies, gateway, inventory, load, quality, runs, security, sessions, workspace,
 )
 from opslens.plans import cycle, reports
 from opslens.sinks import delivery
@@ -545,3 +545,25 @@ def session_log_errors(spark, root, as_of=DEFAULT_AS_OF, lookback_hours=24):
 
 def stale_collections(spark, root, as_of=DEFAULT_AS_OF):
     return reports.stale_collections(pages(spark, root), as_of=as_of)
+
+
+# ---------------------------------------------------------------- dependencies and load
+
+def failure_impact(spark, root):
+    return dependencies.failure_impact(pages(spark, root))
+
+
+def stale_models(spark, root):
+    return dependencies.stale_models(pages(spark, root))
+
+
+def capacity_concurrency(spark, root):
+    return load.capacity_concurrency(pages(spark, root))
+
+
+def workload_change_impact(spark, root, hours=24):
+    return load.workload_change_impact(pages(spark, root), hours=hours)
+
+
+def slow_runs(spark, root, factor=3):
+    return runs.slow_runs(pages(spark, root), factor=factor)
