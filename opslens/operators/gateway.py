@@ -342,6 +342,30 @@ def alert_silent_gateway(lines: DataFrame, *, as_of, gap_minutes: int = 60) -> D
     return silent_periods(gateway_query_executions(lines), as_of=as_of, gap_minutes=gap_minutes)
 
 
+def query_shape(text) -> F.Column:
+    """A query text without what differs between its runs: quoted parts and digits become ``?``, white space one space."""
+    for pattern, sign in (("'[^']*'", "?"), ("[0-9]+", "?"), ("[ \\t\\r\\n]+", " ")):
+        text = F.regexp_replace(text, pattern, sign)
+    return F.btrim(text)
+
+
+def gateway_costly_queries(lines: DataFrame) -> DataFrame:
+    """Per data source and query shape: runs, unfinished and failed ones, and their durations.
+
+    Starts and executions are matched by tracking id. A start without an execution
+    counts as one unfinished run; one with several counts once for each.
+    """
+    starts = gateway_query_starts(lines).select(
+        "DataSource", query_shape(F.col("QueryTextDecoded")).alias("Shape"), F.col("QueryExecutionStartTimeUTC").alias("Start"),
+        F.when(F.col("QueryTrackingId") != "", F.col("QueryTrackingId")).alias("_id"))
+    runs = gateway_query_executions(lines).filter("QueryTrackingId <> ''").select(
+        F.col("QueryTrackingId").alias("_id"), "Success", F.col("QueryExecutionDuration").alias("Duration"), F.lit(True).alias("_run"))
+    return starts.join(runs, "_id", "left").groupBy("DataSource", "Shape").agg(
+        F.count(F.lit(1)).alias("Queries"), F.count_if(F.col("_run").isNull()).alias("Unfinished"),
+        F.count_if(~F.col("Success")).alias("Failed"), F.sum("Duration").alias("TotalDuration"), F.max("Duration").alias("MaxDuration"),
+        F.max("Start").alias("LastStart"))
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the landed tables (views named
 # after the tables); the tests compare each query with its statement.
@@ -550,3 +574,16 @@ WITH allrows AS (
 SELECT LogType, count(*) AS RecordCount FROM allrows
 WHERE TimeGenerated >= {AS_OF} - INTERVAL 1 HOUR AND TimeGenerated <= {AS_OF} GROUP BY LogType
 """
+
+GATEWAY_COSTLY_QUERIES_SQL = f"""
+WITH s AS (
+    SELECT *, trim(regexp_replace(regexp_replace(regexp_replace(QueryTextDecoded, '\'[^\']*\'', '?', 'g'), '[0-9]+', '?', 'g'),
+                                  '[ \\t\\r\\n]+', ' ', 'g')) AS Shape
+    FROM ({GATEWAY_QUERY_STARTS_SQL})
+),
+x AS (SELECT *, true AS run FROM ({GATEWAY_QUERY_EXECUTIONS_SQL}))
+SELECT s.DataSource, s.Shape, count(*) AS Queries, count(*) FILTER (WHERE x.run IS NULL) AS Unfinished,
+       count(*) FILTER (WHERE NOT x.Success) AS Failed, sum(x.QueryExecutionDuration) AS TotalDuration,
+       max(x.QueryExecutionDuration) AS MaxDuration, max(s.QueryExecutionStartTimeUTC) AS LastStart
+FROM s LEFT JOIN x ON x.QueryTrackingId = s.QueryTrackingId AND s.QueryTrackingId <> '' GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ joined to it on (workspace, item).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
 from opslens.functions.running import running_totals
-from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_iso, utc_date
+from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, to_datetime, to_iso, utc_date
 from opslens.functions.values import nonblank, nonzero, vget, vkind, vpresent
 from opslens.sources.catalog import item_catalog, item_listing, latest_by
 from opslens.sources.pages import listing_records
@@ -64,15 +65,24 @@ def in_window(col, as_of, *, minutes: float | None, lower_inclusive: bool = True
     return cond
 
 
+def fetched_since(pages: DataFrame, as_of, minutes: float | None) -> DataFrame:
+    """Pages that may tell of a run inside a lookback: none is fetched before the run starts or ends."""
+    if not minutes:
+        return pages
+    return pages.filter(F.col("fetched_at") >= as_timestamp(to_datetime(as_of) - dt.timedelta(minutes=minutes)))
+
+
 def _allow(df: DataFrame, col: str, ids: Sequence[str] | None) -> DataFrame:
     ids = list(ids or [])
     return df.filter(F.col(col).isin(ids)) if ids else df
 
 
-def _runs_of_type(pages: DataFrame, item_type: str, *, workspaces, item_ids=()) -> DataFrame:
-    """Job-instance records of items of one type, joined to the item directory on (workspace, item)."""
+def _runs_of_type(pages: DataFrame, item_type: str, *, as_of, hours, workspaces, item_ids=()) -> DataFrame:
+    """Runs of items of one type that started within ``hours`` before ``as_of``, joined to the item directory."""
     items = item_catalog(pages).filter(F.col("item_type") == item_type)
-    recs = _allow(_allow(job_instance_records(pages), "workspace_id", workspaces), "item_id", item_ids)
+    minutes = (hours or 0) * 60
+    recs = job_instance_records(fetched_since(pages, as_of, minutes)).filter(in_window(F.col("StartTime"), as_of, minutes=minutes))
+    recs = _allow(_allow(recs, "workspace_id", workspaces), "item_id", item_ids)
     return recs.join(items.select("workspace_id", "item_id", "item_name"), on=["workspace_id", "item_id"], how="inner")
 
 
@@ -82,8 +92,7 @@ def _one_per_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _run_rows(pages, item_type, id_col, name_col, *, as_of, hours, workspaces, item_ids=()) -> DataFrame:
-    j = _runs_of_type(pages, item_type, workspaces=workspaces, item_ids=item_ids)
-    j = j.filter(in_window(F.col("StartTime"), as_of, minutes=(hours or 0) * 60))
+    j = _runs_of_type(pages, item_type, as_of=as_of, hours=hours, workspaces=workspaces, item_ids=item_ids)
     j = _one_per_version(
         j.select(
             "RunId", "Status", "_end_raw", "fetched_at", "page_id", "Position",
@@ -245,7 +254,7 @@ def _refresh_rows(pages: DataFrame, *, as_of, lookback_minutes: float | None, wo
                        "page_no", "Position"),
         ["workspace_id", "item_id"], order=("page_no", "Position"),
     ).drop("page_no", "Position")
-    recs = _allow(job_instance_records(pages), "workspace_id", workspaces)
+    recs = _allow(job_instance_records(fetched_since(pages, as_of, lookback_minutes)), "workspace_id", workspaces)
     j = recs.join(items, on=["workspace_id", "item_id"], how="inner")
     default_job = (~F.col("_job_type_present")) | (F.col("JobType") == "DefaultDatasetRefresh")
     j = j.filter(default_job)
@@ -303,8 +312,7 @@ def ingest_dataset_refresh_errors(pages: DataFrame, *, as_of, lookback_minutes:
 
 
 def _blank_run_rows(pages, item_type, id_col, name_col, *, as_of, lookback_hours) -> DataFrame:
-    j = _runs_of_type(pages, item_type, workspaces=())
-    j = j.filter(in_window(F.col("StartTime"), as_of, minutes=(lookback_hours or 0) * 60))
+    j = _runs_of_type(pages, item_type, as_of=as_of, hours=lookback_hours, workspaces=())
     j = _one_per_version(
         j.select("RunId", "Status", "_end_raw", "fetched_at", "page_id", "Position", "workspace_id", "item_id",
                  "item_name", "JobType", "StartTime", "EndTime", "FailureReason"),
@@ -410,12 +418,13 @@ def ingest_dataset_metadata(pages: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("_f"), F.max("page_id").alias("_p"), F.min("http_status").alias("_lo"),
         F.max("http_status").alias("_hi"),
     )
-    latest = calls.groupBy("workspace_id").agg(F.max_by(F.struct("request_id", "_lo", "_hi"), F.struct("_f", "_p")).alias("_c"))
+    latest = calls.groupBy("workspace_id").agg(
+        F.max_by(F.struct("request_id", "_lo", "_hi", "_f"), F.struct("_f", "_p")).alias("_c"))
     ok = latest.filter((F.col("_c._lo") == 200) & (F.col("_c._hi") == 200)).select(
-        "workspace_id", F.col("_c.request_id").alias("request_id")
+        "workspace_id", F.col("_c.request_id").alias("request_id"), F.col("_c._f").alias("_call_time")
     )
     recs = listing_records(pages.join(ok, ["workspace_id", "request_id"], "left_semi"), "datasets")
-    call_time = recs.groupBy("workspace_id").agg(F.max("fetched_at").alias("_call_time"))
+    call_time = ok.drop("request_id")
     rows = recs.select(
         "workspace_id", "page_id", "Position", "fetched_at",
         vget("v", "id").alias("DatasetId"),

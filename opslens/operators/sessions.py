@@ -575,7 +575,7 @@ def recent_app_drilldown(pages: DataFrame, logs: DataFrame, *, as_of, per_worksp
     log line counts per log type and the number of jobs and executors."""
     latest = latest_call(pages, "spark_applications", as_of=as_of)
     r = listing_records(latest, "spark_applications")
-    call_time = r.groupBy("workspace_id").agg(F.max("fetched_at").alias("_F"))
+    call_time = latest.groupBy("workspace_id").agg(F.max("fetched_at").alias("_F"))
     r = r.join(call_time, on="workspace_id")
     submitted = parse_iso(vget("v", "submissionTime"))
     sid = vget("v", "id")
@@ -606,6 +606,35 @@ def recent_app_drilldown(pages: DataFrame, logs: DataFrame, *, as_of, per_worksp
     )
 
 
+def spark_core_hours(pages: DataFrame) -> DataFrame:
+    """Core hours of Spark applications per workspace, cost centre and day, and how many of them stood idle.
+
+    An application without a sizing page costs nothing here and counts as unsized.
+    Idle hours are known only where its executors were measured.
+    """
+    keys = ["workspace_id", "page_id", "fetched_at"]
+    apps = listing_records(pages, "spark_applications", keys=keys).select(
+        "workspace_id", vget("v", "id").alias("id"), vget("v", "$.tags['cost-center']").alias("CostCenter"),
+        utc_date(parse_iso(vget("v", "submissionTime"))).alias("Day"), "fetched_at", "page_id", "Position")
+    apps = latest_by(apps.filter("id IS NOT NULL"), ["id"], order=("fetched_at", "page_id", "Position"))
+
+    sizing = latest_by(pages_of(pages, "spark_application_detail").select("parent_id", "body", "fetched_at", "page_id"), ["parent_id"])
+
+    def size(field):
+        return F.coalesce(vget(F.try_parse_json("body"), field, "double"), F.lit(0.0))
+
+    sizing = sizing.select(F.col("parent_id").alias("id"), (
+        (size("driverCores") + size("executorCores") * size("numExecutors")) * size("duration") / 3_600_000).alias("_hours"))
+    samples = object_records(pages, "resource_usage", keys=["item_id"]).select(
+        F.col("item_id").alias("id"), F.explode(F.try_variant_get("v", "$.executors", "array<variant>")).alias("e"))
+    load = samples.groupBy("id").agg(F.avg(vget("e", "cpuUsagePercent", "double")).alias("_load"))
+    measured = F.when(F.col("_load").isNotNull(), F.coalesce("_hours", F.lit(0.0))).otherwise(0.0)
+    return apps.join(sizing, "id", "left").join(load, "id", "left").groupBy(F.col("workspace_id").alias("WorkspaceId"), "CostCenter", "Day").agg(
+        F.count(F.lit(1)).alias("Applications"), F.count_if(F.col("_hours").isNull()).alias("Unsized"),
+        F.sum(F.coalesce("_hours", F.lit(0.0))).alias("CoreHours"), F.sum(measured).alias("MeasuredCoreHours"),
+        F.sum(F.coalesce(measured * (1 - F.col("_load") / 100), F.lit(0.0))).alias("IdleCoreHours"))
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statement of the same result over the landed tables. Blank means
 # empty after removing white space, Unicode spaces included.
@@ -1080,3 +1109,29 @@ SELECT WorkspaceId, SessionId, LogType, LogLevel,
 FROM s WHERE LogLevel IN ('ERROR', 'FATAL') AND TimeGenerated > {AS_OF} - INTERVAL 24 HOURS AND TimeGenerated <= {AS_OF}
 GROUP BY ALL
 """
+
+SPARK_CORE_HOURS_SQL = f"""
+WITH apps AS (
+    SELECT p.workspace_id, json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.tags."cost-center"') AS CostCenter,
+           CAST({iso_sql("json_extract_string(e.rec, '$.submissionTime')")} AS DATE) AS Day
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
+    WHERE p.endpoint = 'spark_applications' AND p.http_status = 200 AND json_extract_string(e.rec, '$.id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
+),
+sizing AS (
+    SELECT parent_id, (coalesce(CAST(body->>'$.driverCores' AS DOUBLE), 0)
+                       + coalesce(CAST(body->>'$.executorCores' AS DOUBLE), 0) * coalesce(CAST(body->>'$.numExecutors' AS DOUBLE), 0))
+                      * coalesce(CAST(body->>'$.duration' AS DOUBLE), 0) / 3600000 AS hours
+    FROM api_pages WHERE endpoint = 'spark_application_detail' AND http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+load AS (
+    SELECT item_id, avg(CAST(e.rec->>'$.cpuUsagePercent' AS DOUBLE)) AS u
+    FROM api_pages p, unnest(CAST(json_extract(p.body, '$.executors') AS JSON[])) AS e(rec)
+    WHERE p.endpoint = 'resource_usage' AND p.http_status = 200 GROUP BY ALL
+)
+SELECT workspace_id AS WorkspaceId, CostCenter, Day, count(*) AS Applications, count(*) FILTER (WHERE s.parent_id IS NULL) AS Unsized,
+       coalesce(sum(hours), 0) AS CoreHours, coalesce(sum(hours) FILTER (WHERE u IS NOT NULL), 0) AS MeasuredCoreHours,
+       coalesce(sum(hours * (1 - u / 100)), 0) AS IdleCoreHours
+FROM apps a LEFT JOIN sizing s ON s.parent_id = a.id LEFT JOIN load l ON l.item_id = a.id GROUP BY ALL
+"""

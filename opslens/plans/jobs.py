@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import (
-    audit, batching, capacity, coverage, dependencies, gateway, inventory, load, quality, runs, security, sessions, workspace,
+    access, audit, batching, capacity, coverage, dependencies, gateway, inventory, load, quality, runs, security, sessions, workspace,
 )
 from opslens.plans import cycle, reports
 from opslens.sinks import delivery
@@ -567,3 +567,21 @@ def workload_change_impact(spark, root, hours=24):
 
 def slow_runs(spark, root, factor=3):
     return runs.slow_runs(pages(spark, root), factor=factor)
+
+
+# ---------------------------------------------------------------- access and cost
+
+def access_review(spark, root, as_of=DEFAULT_AS_OF, days=28):
+    return access.access_review(pages(spark, root), as_of=as_of, days=days)
+
+
+def access_changes(spark, root, as_of=DEFAULT_AS_OF):
+    return access.access_changes(pages(spark, root), as_of=as_of)
+
+
+def gateway_costly_queries(spark, root):
+    return gateway.gateway_costly_queries(lines(spark, root))
+
+
+def spark_core_hours(spark, root):
+    return sessions.spark_core_hours(pages(spark, root))

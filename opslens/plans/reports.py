@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opslens.operators import audit, capacity, gateway, inventory, quality, runs, sessions, workspace
 from opslens.functions.reference_sql import AS_OF
 from opslens.functions.timefmt import as_timestamp
-from opslens.sinks.tables import retention_report
+from opslens.sinks import tables as storage
 
 WIDE_LOOKBACK_HOURS = 720
 
@@ -72,8 +72,8 @@ def retention_tables(pages: DataFrame, *, as_of) -> dict[str, DataFrame]:
 
 
 def apply_retention(pages: DataFrame, *, as_of) -> DataFrame:
-    """Per typed table and event date: rows and whether the date is inside the table's retention."""
-    return retention_report(retention_tables(pages, as_of=as_of), as_of=as_of)
+    """Write the typed tables and delete their expired dates; per table and date, its rows and whether it was kept."""
+    return storage.apply_retention(storage.store_tables(retention_tables(pages, as_of=as_of)), as_of=as_of)
 
 
 def _mapped_tables(pages: DataFrame, logs: DataFrame, as_of) -> dict[str, DataFrame]:

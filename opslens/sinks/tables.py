@@ -1,22 +1,29 @@
-"""Typed log tables on storage: idempotent appends partitioned by event date,
-and per-table retention.
+"""Typed log tables on storage: idempotent appends and merges, partitioned by
+event date, and per-table retention.
 
 ``append_table`` writes only rows whose key is not yet in the table. It
 reads only the date partitions of the existing table that the new rows touch. A rerun of
 the same input therefore appends nothing, and a task retried by Spark
 cannot duplicate rows: the job commit publishes each write once.
+
+``merge_table`` also changes stored rows. It writes the new content of the
+touched date partitions apart before it replaces them, so a run that dies in
+between can be repeated without losing what the partitions held.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.timefmt import as_timestamp, utc_date
+from opslens.functions.timefmt import as_timestamp, to_datetime, utc_date
 from opslens.schemas import RETENTION_DAYS
-from opslens.session import cut_lineage
+from opslens.session import checkpoint_root, cut_lineage
 
 EVENT_DATE = "event_date"
 
@@ -34,11 +41,46 @@ def with_event_date(df: DataFrame, time_col: str = "TimeGenerated", *, undated_a
     return df.withColumn(EVENT_DATE, date)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file(spark: SparkSession, path: str):
+    """The store of a path, in whatever system it lies, and the path in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, hpath = _file(spark, path)
+    return store.exists(hpath)
+
+
+def merge_table(new: DataFrame, path: str, *, pick: Callable[[DataFrame], DataFrame], time_col: str, change_path: str) -> bool:
+    """Merge rows into a Parquet table partitioned by event date; ``pick`` leaves one row per key.
+
+    Only the date partitions of ``new`` are read and replaced, so the key must
+    determine ``time_col``. Their new content is first written to
+    ``change_path``, which must be new for every set of rows: where it is complete
+    already, an earlier attempt died while it replaced the partitions, and
+    they are replaced again from there. Gives whether this call wrote that folder.
+    """
+    spark = new.sparkSession
+    dated = with_event_date(new, time_col)
+    repeated = path_exists(spark, f"{change_path}/_SUCCESS")
+    if not repeated:
+        dated = cut_lineage(dated)
+        if path_exists(spark, path):
+            dates = [r[0] for r in dated.select(EVENT_DATE).distinct().collect()]  # a row per day
+            same_date = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
+            same_date = same_date | F.col(EVENT_DATE).isNull() if None in dates else same_date
+            dated = dated.unionByName(read_typed(spark, path, dated.schema).filter(same_date))
+        pick(dated).write.mode("overwrite").parquet(change_path)
+    changed = read_typed(spark, change_path, dated.schema)
+    changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE).parquet(path)
+    return not repeated
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    store, hpath = _file(spark, path)
+    store.delete(hpath, True)
 
 
 def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str = "TimeGenerated",
@@ -53,7 +95,7 @@ def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str
     """
     spark = df.sparkSession
     new = with_event_date(df, time_col, undated_at=undated_at)
-    if _table_exists(spark, path):
+    if path_exists(spark, path):
         new = cut_lineage(new)
         dates = [r[0] for r in new.select(EVENT_DATE).distinct().collect() if r[0] is not None]  # a row per day
         existing = read_typed(spark, path, new.schema).filter(touched(dates)).select(*key)
@@ -100,3 +142,48 @@ def retained(df: DataFrame, table: str, *, as_of, retention_days: dict[str, int]
     edge = F.date_sub(utc_date(as_timestamp(as_of)), days.get(table, 30))
     col = F.col(EVENT_DATE) if EVENT_DATE in df.columns else utc_date("TimeGenerated")
     return df.filter(col.isNull() | (col >= edge))
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table that this run wrote, partitioned by event date. Only such a table is ever cut back."""
+
+    name: str
+    path: str
+    rows: DataFrame
+
+    def expire(self, before: dt.date) -> list[dt.date]:
+        """Delete the partitions of dates before ``before`` and name them; undated rows stay."""
+        store, folder = _file(self.rows.sparkSession, self.path)
+        expired = []
+        for status in store.listStatus(folder):  # a folder per day
+            name, _, value = status.getPath().getName().partition("=")
+            if name == EVENT_DATE and value[:1].isdigit() and dt.date.fromisoformat(value) < before:
+                store.delete(status.getPath(), True)
+                expired.append(dt.date.fromisoformat(value))
+        return sorted(expired)
+
+    def current(self) -> DataFrame:
+        """The rows that are left."""
+        return read_typed(self.rows.sparkSession, self.path, self.rows.schema)
+
+
+def store_tables(tables: dict[str, DataFrame]) -> list[StoredTable]:
+    """Write tables to a new folder of the shared storage, partitioned by event date."""
+    stored = []
+    for name, df in tables.items():
+        spark = df.sparkSession
+        path = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}/{name}"
+        dated = with_event_date(df)
+        dated.write.partitionBy(EVENT_DATE).parquet(path)
+        stored.append(StoredTable(name, path, read_typed(spark, path, dated.schema)))
+    return stored
+
+
+def apply_retention(tables: list[StoredTable], *, as_of, retention_days: dict[str, int] | None = None) -> DataFrame:
+    """Delete every expired date partition and return what ``retention_report`` says of the tables before."""
+    report = cut_lineage(retention_report({t.name: t.current() for t in tables}, as_of=as_of, retention_days=retention_days))
+    days = RETENTION_DAYS | (retention_days or {})
+    for table in tables:
+        table.expire(to_datetime(as_of).date() - dt.timedelta(days=days.get(table.name, 30)))
+    return report

@@ -2,11 +2,12 @@
 
 The landed page table is read as a stream. Each micro-batch reduces its
 job-instance records to run versions (run id, status, end time) with the
-earliest sighting, and appends only versions the run table does not hold
-yet. The run table itself is the dedup state: it survives restarts, grows
-with the data instead of with a state store, and a micro-batch replayed
-after a failure finds its rows already written and appends nothing. The
-checkpoint records which input files were consumed.
+earliest sighting, and merges them into the run table: where a file arrives
+late, an earlier sighting replaces the stored one. The run table itself is the
+state: it survives restarts and grows with the data instead of with a state
+store. Only the dates that a micro-batch touches are rewritten, and one that is
+replayed after a failure leaves the same rows. The checkpoint records which
+input files were consumed.
 """
 
 from __future__ import annotations
@@ -22,29 +23,34 @@ from pyspark.sql.streaming import StreamingQuery
 from opslens.functions.reference_sql import iso_sql, utc
 from opslens.operators.runs import job_instance_records
 from opslens.session import checkpoint_root
-from opslens.sinks.tables import append_table
-from opslens.sources.catalog import latest_by
+from opslens.sinks.tables import merge_table, remove_own_folder
 
 RUN_VERSION_KEY = ["RunId", "Status", "EndTime"]
 RUN_TABLE_SCHEMA = (
     "RunId string, Status string, EndTime timestamp, StartTime timestamp, WorkspaceId string, ItemId string, "
     "FirstSeen timestamp"
 )
-_NEG = ("_neg_f", "_neg_p", "_neg_pos")
+SIGHTING = ["FirstSeen", "_page", "_position"]  # tells which of two sightings came first
+_STORED_SCHEMA = RUN_TABLE_SCHEMA + ", _page long, _position int"
+
+
+def first_sightings(versions: DataFrame) -> DataFrame:
+    """One row per run version: its earliest sighting."""
+    rest = [c for c in versions.columns if c not in RUN_VERSION_KEY]
+    first = versions.groupBy(*RUN_VERSION_KEY).agg(F.min_by(F.struct(*rest), F.struct(*SIGHTING)).alias("_first"))
+    return first.select(*RUN_VERSION_KEY, "_first.*").select(*versions.columns)
+
+
+def _sightings(pages: DataFrame) -> DataFrame:
+    r = job_instance_records(pages).filter(F.col("RunId").isNotNull())
+    return first_sightings(r.select(
+        "RunId", "Status", "EndTime", "StartTime", F.col("workspace_id").alias("WorkspaceId"), F.col("item_id").alias("ItemId"),
+        F.col("fetched_at").alias("FirstSeen"), F.col("page_id").alias("_page"), F.col("Position").alias("_position")))
 
 
 def run_versions(pages: DataFrame) -> DataFrame:
     """One row per (RunId, Status, EndTime) with its first sighting and that page's scope."""
-    r = job_instance_records(pages).filter(F.col("RunId").isNotNull())
-    r = r.select(
-        "RunId", "Status", "EndTime", "StartTime",
-        F.col("workspace_id").alias("WorkspaceId"), F.col("item_id").alias("ItemId"),
-        F.col("fetched_at").alias("FirstSeen"),
-        (-F.unix_micros("fetched_at")).alias("_neg_f"), (-F.col("page_id")).alias("_neg_p"),
-        (-F.col("Position")).alias("_neg_pos"),
-    )
-    first = latest_by(r, RUN_VERSION_KEY, order=_NEG)
-    return first.select("RunId", "Status", "EndTime", "StartTime", "WorkspaceId", "ItemId", "FirstSeen")
+    return _sightings(pages).drop("_page", "_position")
 
 
 def page_stream(spark: SparkSession, folder: str, *, schema, file_glob: str = "*.parquet",
@@ -58,10 +64,16 @@ def page_stream(spark: SparkSession, folder: str, *, schema, file_glob: str = "*
 
 def start_incremental_ingest(pages_stream: DataFrame, *, table_path: str, checkpoint_path: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Start the stream that appends new run versions to ``table_path``."""
+    """Start the stream that merges new run versions into ``table_path``."""
+    own_changes: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_table(run_versions(batch), table_path, key=RUN_VERSION_KEY, time_col="EndTime")
+        change = f"{checkpoint_path}/changes/{batch_id}"
+        own = merge_table(_sightings(batch), table_path, pick=first_sightings, time_col="EndTime", change_path=change)
+        while own_changes:  # earlier micro-batches are committed, so nothing repeats them
+            remove_own_folder(batch.sparkSession, own_changes.pop())
+        if own:
+            own_changes.append(change)
 
     writer = pages_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -90,7 +102,7 @@ def incremental_ingest(spark: SparkSession, pages_path: str, *, table_path: str
 def read_run_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The run table written by the stream (empty when no version has arrived yet)."""
     try:
-        return spark.read.schema(RUN_TABLE_SCHEMA + ", event_date date").parquet(table_path).drop("event_date")
+        return spark.read.schema(_STORED_SCHEMA + ", event_date date").parquet(table_path).drop("_page", "_position", "event_date")
     except AnalysisException:
         return spark.createDataFrame([], RUN_TABLE_SCHEMA)
 

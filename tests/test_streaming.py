@@ -56,6 +56,17 @@ def test_incremental_ingest_survives_restart_and_equals_batch(spark, root_small,
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_pages_that_arrive_in_any_order_give_the_batch_result(spark, root_small, scratch_dir):
+    pages = read_table(spark, root_small, "api_pages").filter(F.col("endpoint") == "job_instances")
+    parts = _write_in_parts(pages, os.path.join(scratch_dir, "staged"), "fetched_at", 4)
+    table, checkpoint, inbox = (os.path.join(scratch_dir, n) for n in ("runs", "checkpoint", "inbox"))
+    for part in (parts[3], parts[1], parts[0], parts[2]):  # the latest pages first
+        _flatten_into([part], inbox)
+        stream = incremental.page_stream(spark, inbox, schema=pages.schema)
+        incremental.start_incremental_ingest(stream, table_path=table, checkpoint_path=checkpoint).awaitTermination()
+    assert rows_of_spark(incremental.read_run_table(spark, table)) == rows_of_spark(incremental.run_versions(pages))
+
+
 def _line_stream(spark, root_small, scratch_dir):
     lines = read_table(spark, root_small, "gateway_report_lines")
     # A made-up line far in the future closes every real window in the stream.
