@@ -577,7 +577,7 @@ WHERE TimeGenerated >= {AS_OF} - INTERVAL 1 HOUR AND TimeGenerated <= {AS_OF} GR
 
 GATEWAY_COSTLY_QUERIES_SQL = f"""
 WITH s AS (
-    SELECT *, trim(regexp_replace(regexp_replace(regexp_replace(QueryTextDecoded, '\'[^\']*\'', '?', 'g'), '[0-9]+', '?', 'g'),
+    SELECT *, trim(regexp_replace(regexp_replace(regexp_replace(QueryTextDecoded, '''[^'']*''', '?', 'g'), '[0-9]+', '?', 'g'),
                                   '[ \\t\\r\\n]+', ' ', 'g')) AS Shape
     FROM ({GATEWAY_QUERY_STARTS_SQL})
 ),

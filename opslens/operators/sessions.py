@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.reference_sql import AS_OF, iso_sql, utc
-from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws
+from opslens.functions.timefmt import as_timestamp, duration_ms, parse_iso, strip_ws, utc_date
 from opslens.functions.values import array_len, nonblank, vget, vkind, vraw, vsize
 from opslens.operators.runs import in_window
 from opslens.sources.catalog import latest_by, latest_call, workspace_directory
-from opslens.sources.pages import array_records, listing_records, object_records
+from opslens.sources.pages import array_records, listing_records, object_records, pages_of
 
 ACTIVE_STATES = ("idle", "busy", "starting")
 FAILED_STATES = ("error", "dead", "killed")

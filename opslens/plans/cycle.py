@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,3 +214,25 @@ def cycle_summary(tables: dict[str, tuple[Part, DataFrame]], *, sender: Sender |
     status = F.when(F.col("Errors") > 0, F.lit("partial")).otherwise(F.lit("completed"))
     return g.select(level.alias("Level"), "Phase", "DataSource", "Collected", "Ingested", "FailedRows", "Errors",
                     status.alias("Status"))
+
+
+def collect_and_deliver(tables: dict[str, DataFrame], *, sender: Sender | None = None, backoff_seconds: float = 1.0) -> DataFrame:
+    """Write every table, upload all their rows in batches, and return one row per table with what became of it.
+
+    A rejected batch is tried again before it counts as failed, and the others go on.
+    The result comes from stored receipts: reading it again uploads nothing.
+    """
+    folder = new_bundle_folder(next(iter(tables.values())).sparkSession)
+    stored = {name: df for name, (_, df) in store_bundle({name: (None, df) for name, df in tables.items()}, folder).items()}
+    receipts = deliver_many([serialise(df, table=name, shard_cols=[]) for name, df in stored.items()], sender=sender,
+                            backoff_seconds=backoff_seconds, retry_rejected=True)
+    ingested = F.col("Status") == "ingested"
+    sent = receipts.groupBy(F.col("Table").alias("TableName")).agg(
+        F.count(F.lit(1)).alias("Batches"), F.sum(F.when(ingested, F.col("Rows")).otherwise(0)).alias("Ingested"),
+        F.sum(F.when(ingested, 0).otherwise(F.col("Rows"))).alias("Failed"))
+    counts = [df.agg(F.count(F.lit(1)).alias("Collected")).select(F.lit(name).alias("TableName"), "Collected")
+              for name, df in stored.items()]
+    share = F.when(F.col("Collected") > 0, F.round(100 * F.col("Ingested") / F.col("Collected"), 2)).otherwise(0.0)
+    status = F.when(F.col("Collected") == 0, "skipped").when(F.col("Failed") > 0, "partial").otherwise("completed")
+    return reduce(DataFrame.unionAll, counts).join(sent, "TableName", "left").fillna(0, ["Batches", "Ingested", "Failed"]).select(
+        "TableName", "Collected", "Batches", "Ingested", "Failed", share.alias("SuccessPct"), status.alias("Status"))

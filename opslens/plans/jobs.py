@@ -512,6 +512,21 @@ def delivery_summary(spark, root, as_of=DEFAULT_AS_OF, sender=None):
     return delivery.delivery_summary(deliver(spark, root, as_of=as_of, sender=sender))
 
 
+def collect_and_deliver(spark, root, as_of=DEFAULT_AS_OF, sender=None):
+    """One monitoring cycle: build the tables of runs, refreshes, audit events, workloads and sessions, and upload them."""
+    tables = {
+        "ingest_datapipe_runs": ingest_datapipe_runs(spark, root, as_of),
+        "ingest_dataflow_runs": ingest_dataflow_runs(spark, root, as_of),
+        "ingest_activity_runs": ingest_activity_runs(spark, root),
+        "ingest_dataset_refreshes": ingest_dataset_refreshes(spark, root, as_of),
+        "ingest_dataset_metadata": ingest_dataset_metadata(spark, root),
+        "ingest_user_activity": ingest_user_activity(spark, root, as_of),
+        "ingest_capacity_workloads": ingest_capacity_workloads(spark, root),
+        "ingest_livy_sessions": ingest_livy_sessions(spark, root, as_of),
+    }
+    return cycle.collect_and_deliver(tables, sender=sender)
+
+
 # ------------------------------------------------------------ streaming
 
 def incremental_ingest(spark, root):

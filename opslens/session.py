@@ -8,6 +8,7 @@ partition coalescing and skew-join splitting), and no web UI.
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -49,6 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, for small files that tasks read and write themselves, and the path in it.
+
+    Folders come as plain paths, as ``file:/...`` and as URIs of other stores.
+    """
+    if "://" in folder or folder.startswith("file:"):
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
 

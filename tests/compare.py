@@ -50,9 +50,16 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _same(a, b) -> bool:
+    """Equal, where numbers that rounding put on two sides of a digit are equal too."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
     got = rows_of_spark(spark_df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
+        assert _same(g, w), f"first differing row:\n spark {g}\n sql   {w}"
