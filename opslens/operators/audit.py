@@ -96,8 +96,13 @@ _WIDE_ORDER = [
 ]
 
 
-def ingest_user_activity_wide(pages: DataFrame, *, as_of, lookback_hours: float = 24) -> DataFrame:
-    """Wide audit table (user agent, report, app, consumption), fields taken as named."""
+def ingest_user_activity_wide(pages: DataFrame, *, as_of, lookback_hours: float = 24, columns: Sequence[str] = _WIDE_ORDER,
+                              where: str | None = None) -> DataFrame:
+    """Wide audit table (user agent, report, app, consumption), fields taken as named.
+
+    Copies of an event are equal, so ``where`` is applied before they are merged, and
+    only ``columns`` are shuffled for it.
+    """
     e = audit_events(pages)
     cols = {c: vget("v", c) for c in _WIDE_STRINGS}
     cols.update(
@@ -110,8 +115,8 @@ def ingest_user_activity_wide(pages: DataFrame, *, as_of, lookback_hours: float
     )
     rows = e.select(*[cols[c].alias(c) for c in _WIDE_ORDER], *[F.col(c) for c in _EVENT_ORDER])
     rows = rows.filter(in_window(F.col("TimeGenerated"), as_of, minutes=lookback_hours and lookback_hours * 60))
-    rows = latest_by(rows.filter(F.col("ActivityId").isNotNull()), ["ActivityId"], order=_EVENT_ORDER)
-    return rows.select(*_WIDE_ORDER)
+    rows = rows.filter(F.col("ActivityId").isNotNull()).filter(where or "true")
+    return latest_by(rows.select(*{"ActivityId", *columns, *_EVENT_ORDER}), ["ActivityId"], order=_EVENT_ORDER).select(*columns)
 
 
 def workspace_access_fallback(pages: DataFrame, *, as_of, workspaces: Sequence[str] = (), first_n: int = 10) -> DataFrame:
@@ -160,7 +165,7 @@ def workspace_access_fallback(pages: DataFrame, *, as_of, workspaces: Sequence[s
 
 def activity_type_counts(pages: DataFrame, *, as_of, lookback_hours: float = 720) -> DataFrame:
     """Audit events per activity type (``ActivityType``, else ``Activity``)."""
-    wide = ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=lookback_hours)
+    wide = ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=lookback_hours, columns=["ActivityType", "Activity"])
     typed = wide.select(F.coalesce("ActivityType", "Activity").alias("ActivityType"))
     return typed.groupBy("ActivityType").agg(F.count(F.lit(1)).alias("Events"))
 

@@ -76,8 +76,9 @@ def alert_admin_notebook_egress(pages: DataFrame, logs: DataFrame, *, as_of) ->
     """High alert: an admin's notebook creation followed within 4 h by an external call in that workspace."""
     oap = access_point_workspaces_seen(recent_config(pages, as_of, 7 * 24 * 60), as_of=as_of)
     admins = admin_names(permissions(pages), as_of=as_of)
-    acts = _within(ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=24), as_of, 1)
-    creations = acts.filter(F.col("ActivityType") == "CreateNotebook").withColumn("_user", F.lower("UserId"))
+    acts = ingest_user_activity_wide(pages, as_of=as_of, lookback_hours=24, where="ActivityType = 'CreateNotebook'",
+                                     columns=["TimeGenerated", "WorkspaceId", "UserId", "ItemName"])
+    creations = _within(acts, as_of, 1).withColumn("_user", F.lower("UserId"))
     creations = creations.join(admins, on="_user", how="left_semi").join(
         oap.select("WorkspaceId").distinct(), on="WorkspaceId", how="left_semi"
     ).select("WorkspaceId", "UserId", "ItemName", F.col("TimeGenerated").alias("NotebookCreated"))

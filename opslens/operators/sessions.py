@@ -92,7 +92,7 @@ def ingest_livy_sessions(pages: DataFrame, *, as_of, lookback_hours: float | Non
         ),
     )
     rows = latest_by(rows, ["SessionId", "State", "LastUpdatedTime"], order=("fetched_at", "page_id", "Position"))
-    names = workspace_directory(pages).select(F.col("WorkspaceId").alias("workspace_id"), "WorkspaceName")
+    names = workspace_directory(pages, latest_call_only=True).select(F.col("WorkspaceId").alias("workspace_id"), "WorkspaceName")
     rows = rows.join(names, on="workspace_id", how="left")
     return rows.select(
         F.coalesce("LastUpdatedTime", as_timestamp(as_of)).alias("TimeGenerated"),
@@ -391,7 +391,7 @@ def bottleneck_summary(pages: DataFrame, *, as_of, limit: float = 0.8) -> DataFr
         .otherwise(F.lit("disk"))
     )
     r = r.withColumn("BottleneckType", kind).filter(F.col("BottleneckType") != "none")
-    names = workspace_directory(pages).select("WorkspaceId", "WorkspaceName")
+    names = workspace_directory(pages, latest_call_only=True).select("WorkspaceId", "WorkspaceName")
     r = r.join(names, on="WorkspaceId", how="left")
     return r.groupBy("BottleneckType", "WorkspaceName").agg(
         F.count(F.lit(1)).alias("Count"), F.avg("Severity").alias("AvgSeverity")
@@ -682,6 +682,8 @@ names AS (
     SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name
     FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
     WHERE p.endpoint = 'workspaces' AND p.http_status = 200 AND json_valid(p.body)
+      AND p.request_id = (SELECT request_id FROM api_pages WHERE endpoint = 'workspaces' AND http_status = 200
+                          ORDER BY fetched_at DESC, page_id DESC LIMIT 1)
     QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id')
                                ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
 ),
@@ -892,6 +894,8 @@ names AS (
     SELECT json_extract_string(e.rec, '$.id') AS id, json_extract_string(e.rec, '$.displayName') AS name
     FROM api_pages p, unnest(CAST(json_extract(p.body, '$.value') AS JSON[])) WITH ORDINALITY AS e(rec, pos)
     WHERE p.endpoint = 'workspaces' AND p.http_status = 200
+      AND p.request_id = (SELECT request_id FROM api_pages WHERE endpoint = 'workspaces' AND http_status = 200
+                          ORDER BY fetched_at DESC, page_id DESC LIMIT 1)
     QUALIFY row_number() OVER (PARTITION BY json_extract_string(e.rec, '$.id') ORDER BY p.fetched_at DESC, p.page_id DESC, e.pos DESC) = 1
 ),
 f AS (

@@ -28,3 +28,11 @@ def test_a_lookback_reads_only_pages_fetched_within_it(spark, root_small):
     plan = runs.ingest_datapipe_runs(pages, as_of=AS_OF, lookback_hours=24)._jdf.queryExecution().optimizedPlan().toString()
     reads = [line for line in plan.splitlines() if "= job_instances" in line]
     assert reads and all(re.search(r"fetched_at#\d+ >= 2026-10-30 00:00:00", line) for line in reads)
+
+
+def test_a_workspace_that_left_the_latest_listing_has_no_name(spark):
+    rows = [page("workspaces", listing([{"id": "gone", "displayName": "Gone"}, {"id": "here", "displayName": "Old"}]), at="2026-10-29T12:00:00Z"),
+            page("workspaces", listing([{"id": "here", "displayName": "Here"}]))]
+    rows += [page("livy_sessions", listing([{"id": f"s-{w}", "state": "dead", "createdAt": "2026-10-30T11:00:00Z"}]), ws=w) for w in ("gone", "here")]
+    got = sessions.ingest_livy_sessions(pages_df(spark, rows), as_of=AS_OF).collect()
+    assert {r["WorkspaceId"]: r["WorkspaceName"] for r in got} == {"gone": None, "here": "Here"}
