@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from opslens.llm.batches import slices, utf8
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)
-                       |<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+                       |<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
                    re.I | re.S | re.X)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -62,21 +62,27 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+def read_page(page: str, wrappers: int = 0) -> tuple[list[str], list[tuple[int, int, int]]]:
     """Text blocks of a page's content, and its containers as (subtree hash, first block, end block).
 
     Containers outside the content have no blocks; they only count as occurrences of their subtree.
+    An element that looks like furniture but holds all text of the page is a wrapper: the page is
+    then read again with one more of its outermost such elements taken as content.
     """
     blocks: list[str] = []
     in_main: list[bool] = []
     containers, trail, text = [], [], []
+    size, passed = 0, 0  # of all text so far, and wrappers taken as content
+    suspects, spans = {}, []  # where elements that may be wrappers began, by depth; where they began and ended
     # Open elements: tag, whether furniture, whether in an article, first block, start in the trail.
     opened = [("", False, False, 0, 0)]
 
     def end_block():
+        nonlocal size
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
+            size += len(words) * (opened[-1][0] != "head")
             trail.append(words)
             if not opened[-1][1]:
                 blocks.append(words)
@@ -86,6 +92,8 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         while len(opened) > n:
             end_block()
             tag, furniture, _, first, start = opened.pop()
+            if len(opened) in suspects:
+                spans.append((suspects.pop(len(opened)), size))
             trail.append("/" + tag)
             if tag in CONTAINERS and (len(blocks) > first or furniture and len(trail) > start + 2):
                 digest = hashlib.blake2b("\0".join(trail[start:]).encode("utf-8", "replace"), digest_size=8).digest()
@@ -115,14 +123,20 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
                 # What holds the article is no furniture, whatever its name; comments after it may be articles too.
                 outer = next((o[3] for o in opened if o[1]), len(blocks))
                 hidden = any(o[0] in NEVER_CONTENT for o in opened) or tag == "article" and any(in_main[:outer])
+            if hidden and not furniture and tag not in NEVER_CONTENT and passed < wrappers:
+                hidden, passed = False, passed + 1
             if tag not in VOID and (tag in BLOCKS or hidden):
                 if hidden and not furniture:
                     end_block()
+                    if tag not in NEVER_CONTENT:
+                        suspects[len(opened)] = size
                 opened.append((tag, hidden, article or tag in ("article", "main"), len(blocks), len(trail)))
                 trail.append(tag)
     text.append(page[at:])
     close(1)
     end_block()
+    if size and not blocks and (0, size) in spans:
+        return read_page(page, wrappers + 1)
     if any(in_main):
         place = [0]
         for kept in in_main:
@@ -155,15 +169,15 @@ def _read(batches):
 CONTAINER_LIST = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
-def extract_text(pages: DataFrame, *, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
+def extract_text(pages: DataFrame, *, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
     """The main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Gives ``page_id``, ``url`` and ``text``: the blocks in page order, joined by
     a blank line, with character references decoded and white space inside a
-    block turned into single spaces. A container subtree that occurs on at
-    least ``min_pages`` pages of a host, and on at least ``min_share`` of all its
-    pages, is deleted. Null or empty pages, and
-    pages without content, have an empty text; pages with a null or unreadable
+    block turned into single spaces. A container subtree is deleted if it occurs
+    on ``min_share`` of the pages of a host; of a host with few pages, on ten or on
+    half of them, and on ``min_pages`` at least. Null or empty pages, and pages
+    without content, have an empty text; pages with a null or unreadable
     address count as one host; repeated rows stay; other columns are ignored.
     """
     key = F.struct(F.xxhash64("page_id", "url", "html").alias("a"), F.xxhash64("html", "url", F.lit(1)).alias("b"))
@@ -180,7 +194,7 @@ def extract_text(pages: DataFrame, *, min_pages: int = 10, min_share: float = 0.
         F.col("count") >= min_pages)
     host_pages = counts.where("hash is null").select("host", F.col("count").alias("pages"))
     template = counts.where("hash is not null").join(host_pages, "host").where(
-        F.col("count") >= min_share * F.col("pages")).select("host", "hash")
+        F.col("count") >= F.greatest(F.least(F.lit(10.0), F.col("pages") / 2), min_share * F.col("pages"))).select("host", "hash")
     deleted = found.where("first < end").join(template, ["host", "hash"]).groupBy("page_key").agg(
         F.collect_set(F.struct("first", "end")).alias("deleted"))
     kept = F.filter("blocks", lambda _, i: ~F.exists(

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
 from opslens.llm.tokens import text_encoder
+from opslens.session import open_store
 
 NULL_ID = -(1 << 63)
 MANIFEST = "shard int, stem string, id_bytes int, n_docs long, n_tokens long"
@@ -45,7 +46,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     def write(batches):
         encoder = text_encoder(tokenizer_file, word_by_word)
         end = np.array([end_id], encoder.dtype).tobytes()
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        store, root = open_store(folder)
         task = TaskContext.get()
         stem = f"{task.partitionId():06d}-{task.taskAttemptId()}-{uuid.uuid4().hex[:8]}"
         sizes, ids = [0], []
@@ -65,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                                                     ("id_bytes", pa.int32()), ("n_docs", pa.int64()),
                                                     ("n_tokens", pa.int64())]))
 
-    store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+    store, root = open_store(folder)
     store.create_dir(f"{root}/shards", recursive=True)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
@@ -80,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = False
     32-bit integers) and, if asked for, the ``token_ids`` themselves.
     """
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        store, root = open_store(folder)
 
         def load(name, dtype):
             if isinstance(store, fs.LocalFileSystem):

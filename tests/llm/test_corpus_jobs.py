@@ -63,8 +63,9 @@ def ordered(values):
     return sorted(values, key=repr)
 
 
-def test_token_files_give_back_every_document(spark, docs, rows):
-    folder = new_folder(spark, "test-tokens")
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_token_files_give_back_every_document(spark, docs, rows, scheme):
+    folder = scheme + new_folder(spark, "test-tokens")
     token_files.write_token_files(docs, folder, tokenizer(), end_id=2, word_by_word=True)
     got = token_files.read_token_files(spark, folder, with_ids=True).orderBy("start").collect()
     by_id = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode()))
@@ -221,6 +222,25 @@ def test_page_text_deletes_by_recurrence_and_keeps_wrapped_articles(spark):
     assert (text[20], text[21], text[22]) == ("Long read", "Story\n\nMore", "Story")
 
 
+def test_page_text_loses_nothing_to_odd_quotes_and_wrappers(spark):
+    pages = ["<p title='it's'>Hello there</p><p>Don't go away</p><p a=\"x>y\" b = 'p>q'>End</p>",
+             "<body><div class='page widget'><nav>menu</nav><p>First</p><div class=ad>buy</div><p>Last</p></div>",
+             "<head><title>t</title></head><form class=widget><div class=widget><header>Site</header><p>Inside</p></div></form>",
+             "<nav>menu</nav><div class=ad>buy</div>", "<p open=\"never closed>Still <b>here</b></p>"]
+    rows = [(i, f"http://{i}.example/", p) for i, p in enumerate(pages)] + [(9, "http://9.example/", "<p>word " * 100_000)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in got}
+    assert text.pop(9) == "\n\n".join(["word"] * 100_000)
+    assert text == {0: "Hello there\n\nDon't go away\n\nEnd", 1: "First\n\nLast", 2: "Inside", 3: "", 4: "Still here"}
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_page_text_deletes_the_template_of_a_small_host(spark):
+    rows = [(i, "http://a.example/", f"<p>Text number {i} of many</p><div>follow us</div>") for i in range(4)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == [f"Text number {i} of many" for i in range(4)]
+
+
 def test_page_text_keeps_what_recurs_on_a_small_share_of_a_host(spark):
     rows = [(i, f"http://a.example/{i}", f"<p>Text number {i} of many</p><div>{'rare table' if i < 12 else 'follow us'}</div>")
             for i in range(200)]
