@@ -159,7 +159,11 @@ def select_gateway_events(events: DataFrame) -> DataFrame:
 
 def gateway_event_rows(events: DataFrame) -> DataFrame:
     """Project kept events to the gateway event table (no de-duplication)."""
-    return select_gateway_events(events).select(
+    return _event_columns(select_gateway_events(events))
+
+
+def _event_columns(events: DataFrame) -> DataFrame:
+    return events.select(
         F.col("time_created").alias("TimeGenerated"),
         F.col("computer").alias("Computer"),
         F.col("channel").alias("Channel"),
@@ -180,7 +184,7 @@ def gateway_events(events: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in events.columns if c not in ("computer", "channel", "record_id")]),
                  F.col("collected_at")).alias("_e")
     ).select("computer", "channel", "record_id", "_e.*")
-    return gateway_event_rows(first)
+    return _event_columns(first)
 
 
 def _last_minutes(as_of, minutes: float):

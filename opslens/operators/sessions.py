@@ -447,6 +447,21 @@ def structured_logs(logs: DataFrame, *, n: int = 1000) -> DataFrame:
     )
 
 
+def whole_logs(logs: DataFrame) -> DataFrame:
+    """All lines of each log as last downloaded, in the form of ``structured_logs``.
+
+    A log only grows, so a line keeps its number from one download to the
+    next, however long the log becomes. ``TimeGenerated`` doesn't change either: it is the
+    line's own time or that of the last line before it that has one, and NULL
+    before the first.
+    """
+    log = ["SessionId", "ApplicationId", "LogType"]
+    ok = logs.filter((F.col("http_status") == 200) & F.col("content").isNotNull())
+    latest = latest_by(ok, ["session_id", "application_id", "log_type"], order=("fetched_at", "log_id"))
+    so_far = Window.partitionBy(*log).orderBy("SequenceNumber").rowsBetween(Window.unboundedPreceding, 0)
+    return structured_logs(latest, n=WHOLE_LOG).withColumn("TimeGenerated", F.last("LogTimestamp", ignorenulls=True).over(so_far))
+
+
 # ------------------------------------------------------- history metrics
 
 def ingest_spark_app_metrics(pages: DataFrame, *, as_of) -> DataFrame:

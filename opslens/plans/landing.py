@@ -37,8 +37,8 @@ TABLES: dict[str, tuple[Callable, list[str]]] = {
                       ["SessionId", "State", "LastUpdatedTime"]),
     "resource_usage": (lambda t, a: sessions.ingest_resource_usage(t["api_pages"], as_of=a),
                        ["SessionId", "ApplicationId", "ResourceType", "ExecutorId", "TimeGenerated"]),
-    "spark_logs": (lambda t, a: sessions.structured_logs(t["session_logs"]), ["SessionId", "LogType", "SequenceNumber",
-                                                                             "TimeGenerated"]),
+    "spark_logs": (lambda t, a: sessions.whole_logs(t["session_logs"]),
+                   ["SessionId", "ApplicationId", "LogType", "SequenceNumber"]),
     "gateway_query_executions": (lambda t, a: gateway.gateway_query_executions(t["gateway_report_lines"]),
                                  ["Computer", "FilePath", "LineNo"]),
     "gateway_counters": (lambda t, a: gateway.gateway_counters(t["gateway_report_lines"]),

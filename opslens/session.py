@@ -3,7 +3,8 @@
 Jobs are plain DataFrame plans, so they run on any session. The settings
 below are what the jobs are tuned for: UTC session time (so rendered dates
 are UTC), adaptive execution (runtime broadcast of small directory tables,
-partition coalescing and skew-join splitting), and no web UI.
+partition coalescing and skew-join splitting), Parquet timestamps with
+statistics, so that filters on time skip blocks of rows, and no web UI.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
 

@@ -91,14 +91,19 @@ def append_table(df: DataFrame, path: str, *, key: Sequence[str], time_col: str
     so that a repeated key always maps to the same date partition and the
     anti-join can find it there; records that have no time of their own are
     told by ``undated_at`` (see ``with_event_date``). Only the partitions of
-    the new rows' dates, and the undated one, are read.
+    the new rows' dates, and the undated one, are read; of the undated one only
+    rows that carry a time of those dates, unless a new row is undated too.
     """
     spark = df.sparkSession
     new = with_event_date(df, time_col, undated_at=undated_at)
     if path_exists(spark, path):
         new = cut_lineage(new)
-        dates = [r[0] for r in new.select(EVENT_DATE).distinct().collect() if r[0] is not None]  # a row per day
-        existing = read_typed(spark, path, new.schema).filter(touched(dates)).select(*key)
+        days = new.select(utc_date(F.col(time_col)), F.col(EVENT_DATE).isNull()).distinct().collect()  # two rows per day at most
+        dates = sorted({day for day, _ in days if day is not None})
+        existing = read_typed(spark, path, new.schema).filter(touched(dates))
+        if dates and not any(undated for _, undated in days):
+            existing = existing.filter(on_dates(time_col, dates[0], dates[-1]))
+        existing = existing.select(*key)
         new = new.join(existing, on=[new[k].eqNullSafe(existing[k]) for k in key], how="left_anti")
     new.write.mode("append").partitionBy(EVENT_DATE).parquet(path)
 
@@ -109,6 +114,12 @@ def touched(dates: Sequence) -> F.Column:
     return F.col(EVENT_DATE).isin(list(dates)) | undated if dates else undated
 
 
+def on_dates(time_col: str, first: dt.date, last: dt.date) -> F.Column:
+    """Times from the start of one UTC date to the end of another, in a form that lets Parquet skip blocks of rows."""
+    start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (first, last + dt.timedelta(days=1)))
+    return (F.col(time_col) >= as_timestamp(start)) & (F.col(time_col) < as_timestamp(end))
+
+
 def read_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table with its known schema (an empty table has no files to infer one from)."""
     return spark.read.schema(schema).parquet(path)

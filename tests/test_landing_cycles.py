@@ -36,6 +36,30 @@ def test_append_reads_only_the_dates_it_touches(spark, scratch_dir, monkeypatch)
     assert "PartitionFilters: [(" in plan
 
 
+def test_a_growing_log_lands_every_line_once(spark, scratch_dir):
+    def download(log_id, hour, n_lines):
+        # One line in three is made up to look like part of a stack trace, without a time of its own.
+        lines = ["starting", *(f"  at step {i}" if i % 3 else f"26/10/30 {i // 600:02}:00:00 INFO Task: {i}" for i in range(1, n_lines))]
+        return log_id, "w", "s", "a", "driver", dt.datetime(2026, 10, 30, hour), 200, "\n".join(lines)
+
+    key, path = TABLES["spark_logs"][1], os.path.join(scratch_dir, "logs")
+    for downloads in ([download(1, 10, 900)], [download(2, 11, 2500), download(1, 10, 900)], [download(2, 11, 2500)] * 2):
+        append_table(sessions.whole_logs(spark.createDataFrame(downloads, LOG_SCHEMA)), path, key=key)
+    landed = spark.read.parquet(path)
+    assert sorted(r.SequenceNumber for r in landed.collect()) == list(range(1, 2501))
+    assert [r.SequenceNumber for r in landed.filter("TimeGenerated IS NULL").orderBy("SequenceNumber").collect()] == [1, 2, 3]
+
+
+def test_rows_are_found_whether_dated_or_not(spark, scratch_dir):
+    times = [dt.datetime(2026, 10, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    path = os.path.join(scratch_dir, "undated")
+    # Each call takes another of the times for the time of collection.
+    for collected in times:
+        append_table(spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id int, TimeGenerated timestamp"), path, key=["id"],
+                     undated_at=collected)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
 def test_errors_before_the_last_thousand_lines_count(spark):
     lines = ["26/10/30 10:00:00 ERROR Executor: lost"] + ["26/10/30 10:00:01 INFO Executor: fine"] * 1500
     logs = spark.createDataFrame(
