@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from opslens.llm import (
 from opslens.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
-SURROGATE_KEY = "set SURROGATE_KEY to a secret of your own"
 
 
 def tokenizer_file() -> str:
@@ -22,9 +23,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret that surrogates for private data depend on."""
-    return os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+    """The secret that surrogates for private data depend on: ``SURROGATE_KEY``, else one drawn for this process alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex()
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,8 +81,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data and secrets replaced, and what was replaced."""
-    return pii.surrogate_report(table(spark, root, "documents"), surrogate_key())
+    """Every document with its personal data and secrets replaced, what was replaced, and a check that no values were merged."""
+    return pii.checked_report(table(spark, root, "documents"), surrogate_key())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

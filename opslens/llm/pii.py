@@ -3,10 +3,11 @@
 A surrogate is the original with its letters and digits permuted under a secret
 key: vowels become vowels and consonants consonants of the same script and case,
 digits stay digits, and everything that gives a value its format stays in
-place. First names become first names of the same gender. Because each
-replacement is a permutation of all values of one format, equal values have
-equal surrogates everywhere and different values have different ones, without
-any exchange between tasks; ``collisions`` checks that on real results.
+place. Known first names become others of the same gender, in an order that the
+key decides. Because each replacement is a permutation of all values of one
+format, equal values have equal surrogates everywhere and different values have
+different ones, without any exchange between tasks; ``collisions`` checks that
+on real results.
 """
 
 from __future__ import annotations
@@ -20,17 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
+from opslens.llm.storage import written
 
 TITLES = {"male": "Mr Herr Monsieur Señor Sr Don", "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Doña",
           "any": "Dr Prof"}
 FIRST_NAMES = {
-    "male": """Adam Alejandro Antoine Carlos Daniel David Diego Felix Hans Henri Jack James Jean John Jorge Juan Jürgen
-        Karl Klaus Louis Lukas Luis Marc Martin Michael Michel Miguel Pablo Paul Pedro Peter Philippe Pierre Robert Stefan
-        Thomas Walter William Wolfgang""",
-    "female": """Alice Ana Angela Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily Emma Eva
-        Greta Heike Isabel Jane Jeanne Julia Laura Linda Lucía Luisa Maria Marie Marta Mary Monika Nathalie Petra Rosa
-        Sabine Sarah Sofía Sophie Susan Ursula""",
+    "male": """Adam Ahmed Alejandro Antoine Arjun Carlos Chidi Daniel David Diego Emre Felix Hans Hassan Henri Hiroshi Ibrahim
+        Ivan Jack James Jean John Jorge Juan Jürgen Karl Kenji Klaus Kwame Louis Luis Lukas Marc Martin Michael Michel Miguel
+        Mohammed Mustafa Omar Pablo Paul Pavel Pedro Peter Philippe Pierre Rahul Raj Robert Sergei Stefan Takeshi Thomas Tomasz
+        Vijay Vladimir Walter Wei William Wolfgang Yusuf""",
+    "female": """Aisha Alice Amina Ana Angela Anjali Anna Ayşe Barbara Camille Carmen Charlotte Chiara Claire Claudia Elena
+        Elizabeth Emily Emma Eva Fatima Giulia Greta Heike Isabel Jane Jeanne Julia Katarzyna Keiko Laila Laura Linda Lucía Luisa
+        Maria Marie Marta Mary Mei Monika Nathalie Natasha Ngozi Olga Petra Priya Rosa Sabine Sarah Sofía Sophie Sunita Susan
+        Svetlana Ursula Yasmin Yuki Zeynep""",
 }
+GENDER = {name: gender for gender, names in FIRST_NAMES.items() for name in names.split()}
+# Words that make a name before them one of a place or an institution.
+PLACES = """Airport Avenue Bay Beach Boulevard Bridge Castle Cathedral Church City College County Creek Falls Foundation Hall
+    Harbor Harbour Hill Hospital Hotel Institute Island Lake Library Museum Park Place Prize River Road School Square Stadium
+    Station Street Theater Theatre Tower University Valley Allee Brücke Flughafen Gymnasium Kirche Platz Schule Stiftung Straße
+    Universität"""
 # Letters that may stand for each other, and the digits.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αεηιουω", "βγδζθκλμνξπρσςτφχψ",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "0123456789"]
@@ -40,7 +50,7 @@ HEX_PARTS = ["0123456789", "abcdef", "ABCDEF"]
 HEX = {c: a for a in ("0123456789abcdef", "0123456789ABCDEF") for c in a}
 
 NAME = r"[^\W\d_a-zß-ÿ][^\W\d_]+"
-KNOWN = "|".join(" ".join(FIRST_NAMES.values()).split())
+PLACE = "|".join(PLACES.split())
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+"),
     "secret": re.compile(r"""(?ix)(?:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*["']?)
@@ -54,11 +64,13 @@ PATTERNS = {
                         r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
                         r"|(?<![\w(+.-])(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}(?![\w-])"),
     "name": re.compile(rf"\b(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?\s(?P<names>{NAME}(?:[ -]{NAME}){{0,2}})"),
-    # Without a title, a known first name tells a person.
-    "person": re.compile(rf"\b(?P<first>{KNOWN})(?P<rest>(?:-{NAME})? (?:[A-Z]\. ?)?{NAME}(?:-{NAME})?)"),
+    # Without a title, a known first name tells a person, unless the whole names a place.
+    "person": re.compile(rf"\b(?=[^\W\d_a-zß-ÿ])(?P<first>{'|'.join(GENDER)})"
+                         rf"(?P<rest>(?:-{NAME})? (?:[A-Z]\. ?)?(?!(?:{PLACE})\b){NAME}(?:-{NAME})?)\b(?![ -](?:{PLACE})\b)"),
 }
 
 
+BARE_NAME = re.compile(rf"\b{NAME}\b")
 BLANK = "\0"
 
 
@@ -68,6 +80,14 @@ class Surrogates:
     def __init__(self, key: str) -> None:
         self._key = hashlib.blake2b(key.encode()).digest()
         self.of = lru_cache(100_000)(self._of)
+        self._next_name = {}
+        for gender, names in FIRST_NAMES.items():
+            circle = sorted(names.split(), key=lambda name: self._number(gender, name))
+            self._next_name |= zip(circle, circle[1:] + circle[:1])
+
+    def digest(self, text: str) -> str:
+        """Tells originals apart without giving them away."""
+        return f"{self._number('original', text):032x}"
 
     def _number(self, *parts: object) -> int:
         return int.from_bytes(hashlib.blake2b(repr(parts).encode(), key=self._key, digest_size=16).digest())
@@ -98,12 +118,14 @@ class Surrogates:
             octets = [chr(int(o)) for o in text.split(".")]
             every = "".join(map(chr, range(256)))
             return ".".join(str(ord(o)) for o in self._permuted(kind, "".join(octets), [every] * 4))
-        if kind.startswith("first-"):
-            names = FIRST_NAMES[kind[6:]].split()
-            if text in names:
-                return names[(names.index(text) + 1 + self._number(kind) % (len(names) - 1)) % len(names)]
-            # The last letter often tells the gender, so it stays.
-            return self._permuted("name", text, [*map(CLASS_OF.get, text[:-1]), None])
+        if kind == "last" or kind.startswith("first-"):  # one way for both, as many names are either
+            if text in GENDER:
+                return self._next_name[text]
+            # The last letter often tells the gender, so it stays. Known names are taken, so the walk goes on past them.
+            new = self._permuted("name", text, [*map(CLASS_OF.get, text[:-1]), None])
+            while new in GENDER:
+                new = self._permuted("name", new, [*map(CLASS_OF.get, new[:-1]), None])
+            return new
         if kind == "card":
             digits = [int(c) for c in text if c.isdigit()]
             body, last = text[:-1], (digits[-1] - check_digit(digits[:-1])) % 10
@@ -146,26 +168,33 @@ def find(text: str) -> list[tuple[int, int, str]]:
                 names = list(re.finditer(NAME, m["names"]))
                 for i, n in enumerate(names):
                     first = len(names) > 1 and i == 0
-                    known = next((g for g in FIRST_NAMES if n[0] in FIRST_NAMES[g].split()), "male")
+                    known = GENDER.get(n[0], "male")
                     new.append((m.start("names") + n.start(), m.start("names") + n.end(),
                                 f"first-{gender if gender != 'any' else known}" if first else "last"))
             elif kind == "person":
-                gender = next(g for g in FIRST_NAMES if m["first"] in FIRST_NAMES[g].split())
-                new.append((*m.span("first"), f"first-{gender}"))
+                new.append((*m.span("first"), f"first-{GENDER[m['first']]}"))
                 new += [(m.start("rest") + n.start(), m.start("rest") + n.end(), "last") for n in re.finditer(NAME, m["rest"])]
             else:
                 new.append((*m.span(), kind))
-        for start, end, _ in new:
-            rest = f"{rest[:start]}{BLANK * (end - start)}{rest[end:]}"
+        if new:
+            rest = blanked(rest, new)
         found += new
     # A person named once in full or with a title is the same one where the bare name stands.
     names = {text[a:b]: kind for a, b, kind in found if kind == "last" or kind.startswith("first-")}
     if names:
-        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", rest):
-            found.append((*m.span(), names[m[0]]))
+        found += [(*m.span(), names[m[0]]) for m in BARE_NAME.finditer(rest) if m[0] in names]
     return sorted(found)
 
 
+def blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with ``spans``, which are in order, blanked out."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        parts += [text[at:start], BLANK * (end - start)]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
 def replaced(text: str, surrogates: Surrogates) -> tuple[str, list[dict]]:
     """The text with surrogates, and what was replaced where."""
     parts, entities, at = [], [], 0
@@ -173,7 +202,7 @@ def replaced(text: str, surrogates: Surrogates) -> tuple[str, list[dict]]:
         new = surrogates.of(kind, text[start:end])
         parts += [text[at:start], new]
         entities.append({"kind": kind, "start": start, "end": end, "surrogate": new,
-                         "original": hashlib.blake2b(text[start:end].encode(), digest_size=16).hexdigest()})
+                         "original": surrogates.digest(text[start:end])})
         at = end
     return "".join([*parts, text[at:]]), entities
 
@@ -199,7 +228,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_report(docs: DataFrame, key: str) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, the new ``text`` and its ``entities``, originals named by a digest only."""
+    """Per row of ``docs``: ``doc_id``, the new ``text`` and its ``entities``, originals named by a keyed digest only.
+
+    Null and empty texts stay so and have no entities. Repeated rows are treated alike; other columns are left out.
+    """
     def run(batches):
         surrogates = Surrogates(key)
         for part in slices(batches):
@@ -212,6 +244,12 @@ def surrogate_report(docs: DataFrame, key: str) -> DataFrame:
         run, f"doc_id long, text string, entities {ENTITIES_COLUMN}")
 
 
+def checked_report(docs: DataFrame, key: str) -> DataFrame:
+    """``surrogate_report``, stored, with the number of ``collisions`` in all of it beside every row."""
+    report = written(surrogate_report(docs, key), "surrogates")
+    return report.withColumn("n_collisions", collisions(report).agg(F.count(F.lit(1))).scalar())
+
+
 def collisions(report: DataFrame) -> DataFrame:
     """Surrogates of ``surrogate_report`` that stand for more than one original; none should."""
     found = report.select(F.explode("entities").alias("e")).select("e.*").select("surrogate", "original").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -300,6 +301,52 @@ def test_private_data_in_common_formats_is_found():
         assert not any(p in pii.replaced(text, pii.Surrogates("key"))[0] for p in private)
 
 
+def test_persons_are_told_from_places():
+    # All persons here are made up for the test.
+    made = pii.Surrogates("key")
+    for text in ("Charlotte Airport is busy. The Airport closed", "at Paul Klee Museum", "Karl Platz, Maria Theresa Hospital"):
+        assert pii.replaced(text, made) == (text, [])
+    for text in ("Priya Sharma wrote", "then Wei Zhang left", "Jean-Pierre Dubois", "Yesterday John Q. Miller-Jones came. Miller too"):
+        new = pii.replaced(text, made)[0]
+        assert not any(part in new for part in ("Priya", "Sharma", "Wei", "Zhang", "Pierre", "Dubois", "John", "Miller", "Jones"))
+
+
+def test_names_keep_distinct_and_their_order_depends_on_the_key():
+    names = [*pii.GENDER, *(a + b + c for a in "BKLMT" for b in "aeiou" for c in ("n", "na", "ri", "rl", "ul", "ary"))]
+    by_key = []
+    for key in ("one", "two"):
+        made = pii.Surrogates(key)
+        new = {n: made.of("last", n) for n in names}
+        assert len(set(new.values())) == len(new) and new == {n: made.of("first-male", n) for n in names}
+        assert all(pii.GENDER[new[n]] == g and new[n] != n for n, g in pii.GENDER.items())
+        by_key.append(new)
+    # A shared step through one list would give away all names with the first.
+    males = pii.FIRST_NAMES["male"].split()
+    steps = {(males.index(by_key[0][n]) - i) % len(males) for i, n in enumerate(males)}
+    assert len(steps) > 10 and by_key[0] != by_key[1]
+
+
+def test_replacing_in_a_long_text_takes_time_in_proportion():
+    # All persons and addresses here are made up for the test.
+    line = "Dr. Anna Berg (anna.berg@mail.example.com) met John Smith at 10.0.0.7. "
+    made, seconds = pii.Surrogates("key"), []
+    for n in (4_000, 32_000):
+        start = time.process_time()
+        new, entities = pii.replaced(line * n, made)
+        seconds.append(time.process_time() - start)
+        assert len(entities) == 6 * n and new == pii.replaced(line, made)[0] * n
+    assert seconds[1] < 24 * seconds[0]
+
+
+def test_the_report_counts_values_that_share_a_surrogate(spark):
+    docs = spark.createDataFrame([(1, "from 10.0.0.7 to 10.0.0.8", "x"), (1, "from 10.0.0.7 to 10.0.0.8", "x"), (2, None, "y")],
+                                 "doc_id long, text string, entities string")
+    assert [r.n_collisions for r in pii.checked_report(docs, "key").collect()] == [0, 0, 0]
+    report = spark.createDataFrame([(1, [("a", "x"), ("a", "y"), ("b", "z"), ("b", "z")])],
+                                   "doc_id long, entities array<struct<surrogate: string, original: string>>")
+    assert [r.surrogate for r in pii.collisions(report).collect()] == ["a"]
+
+
 def test_surrogates_are_one_to_one():
     made = pii.Surrogates("key")
     values = [f"{a}{b}.{c}" for a in "aeiou" for b in "bcd" for c in range(10)]
