@@ -9,6 +9,9 @@ weighted sets of their word groups.
 
 Windows come in lengths on a geometric scale; an item is represented by its
 first and its last words of the next smaller length, and compared in full.
+
+The benchmark is stored in blocks of bounded size, which tasks read from shared
+storage; neither the plan nor Spark's driver ever holds its texts.
 """
 
 from __future__ import annotations
@@ -17,15 +20,19 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.batches import slices, utf8
+from opslens.llm.storage import new_folder
 from opslens.llm.words import word_hashes
+from opslens.session import open_store
 
 RADIUS = 7
 GROUP_WORDS = 5
-BLOCK_ITEMS = 20_000  # items in one task's index; larger benchmarks take one pass over the documents per block
+BLOCK_BYTES = 4 << 20  # items in one task's index; larger benchmarks take one pass over the documents per block
+ITEM_BYTES = 64  # what an item takes besides its text
 CHUNK_WORDS = 1 << 15
 
 # Spreads the bits of a byte over the bytes of a 64-bit number, so that sums count each bit apart (up to 255).
@@ -129,13 +136,22 @@ def _matches(texts: list[bytes | None], index: ItemIndex, percent: int) -> dict[
     return found
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, read one after the other."""
+def _blocks(benchmark: DataFrame) -> list[str]:
+    """Store the items in blocks of about ``BLOCK_BYTES`` and name their folders."""
+    spark, folder = benchmark.sparkSession, new_folder(benchmark.sparkSession, "benchmark")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(
         "item_id is not null and text is not null").distinct()
-    n_blocks = -(-items.count() // BLOCK_ITEMS)
-    return ([(r.item_id, r.text) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).collect()]
-            for i in range(n_blocks))
+    size = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-size // BLOCK_BYTES) or 1))
+    items.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(folder)
+    stored = spark.read.schema("item_id long, text string, block long").parquet(folder)
+    return [f"{folder}/block={r.block}" for r in stored.select("block").distinct().orderBy("block").collect()]
+
+
+def _stored_index(folder: str) -> ItemIndex:
+    store, path = open_store(folder)
+    items = dataset(path, filesystem=store, format="parquet").to_table(["item_id", "text"])
+    return ItemIndex(list(zip(*(c.to_pylist() for c in items.columns))))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> DataFrame:
@@ -143,16 +159,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> D
 
     Gives one row per row of ``docs`` and item found in it: ``doc_id``,
     ``item_id``, ``similarity`` of the best place, its ``first_word`` (from 0)
-    and ``n_words``. Null and empty texts and items match nothing, nor do items
+    and ``n_words``; any of several equally good places may be given. Null and empty texts and items match nothing, nor do items
     without an id; rows of ``docs`` without an id are reported without one.
     Other columns are ignored.
     """
     texts, schema = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), (
         "doc_id long, item_id long, similarity double, first_word long, n_words long")
 
-    def searching(items):
+    def searching(folder):
         def search(batches):
-            index = ItemIndex(items)
+            index = _stored_index(folder)
             for part in slices(batches):
                 ids = part.column("doc_id").to_pylist()
                 rows = [(ids[doc], item, *m) for (doc, item), m in _matches(utf8(part), index, percent).items()]
@@ -162,21 +178,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> D
         return search
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark):
-        found = found.unionByName(texts.mapInArrow(searching(items), schema))
+    for folder in _blocks(benchmark):
+        found = found.unionByName(texts.mapInArrow(searching(folder), schema))
     return found
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_items`` finds nothing."""
-    def clean(items):
+    def clean(folder):
         def keep(batches):
-            index = ItemIndex(items)
+            index = _stored_index(folder)
             for part in slices(batches):
                 found = {doc for doc, _ in _matches(utf8(part), index, percent)}
                 yield part.filter(pa.array([n not in found for n in range(part.num_rows)], pa.bool_()))
         return keep
 
-    for items in _blocks(benchmark):
-        docs = docs.mapInArrow(clean(items), docs.schema)
+    for folder in _blocks(benchmark):
+        docs = docs.mapInArrow(clean(folder), docs.schema)
     return docs

@@ -194,11 +194,44 @@ def test_benchmark_items_are_found(spark, docs, rows):
     items = [(1, rows[0][1][40:400]), (2, None), (None, "x y z"), (3, ""), (4, sentence(random.Random(99), 30)), (5, rows[10][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()}
-    assert found == {(0, 1), (1, 1), (3, 1), (10, 5)} | ({(2, 1)} if (2, 1) in found else set())
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (10, 5)}
     clean = decontamination.without_items(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == len(rows) - sum(r[0] in {d for d, _ in found} for r in rows)
 
 
+def test_leaks_equal_a_comparison_with_every_window(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_000)  # several blocks
+    rng, rows = random.Random(21), []
+    items = [(i, sentence(rng, rng.choice((3, 12, 40, 90)))) for i in range(20)]
+    for n in range(60):
+        words = items[n % 20][1].split()
+        if n >= 20 and len(words) >= 40:
+            words[rng.randrange(len(words))] = "changed"
+        rows.append((n, " ".join([sentence(rng, 50), *words, sentence(rng, 30)]) if n % 7 else sentence(rng, 80)))
+
+    def groups(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+    true = {}
+    for doc, text in rows:
+        words = text.lower().split()
+        for item, wanted in items:
+            size, b = len(wanted.split()), groups(wanted.lower().split())
+            scores = []
+            for i in range(len(words) - size + 1):
+                a = groups(words[i:i + size])
+                scores.append((a & b).total() / (a | b).total())
+            if max(scores, default=0) >= 0.8:
+                best = {i for i, score in enumerate(scores) if score == max(scores)}  # places may be equally good
+                true[doc, item] = max(scores), best, size
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == set(true) and len(found) == len(true) > 40
+    for r in found:
+        score, best, size = true[r.doc_id, r.item_id]
+        assert r.similarity == score and r.first_word in best and r.n_words == size
+
+
 def test_page_text_without_furniture_and_site_template(spark):
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav>menu</nav>{0}<div class='x'><p>A &amp; b<br>c"
             "<p class=ad>buy</p><p>second\n <b>blo</b>ck</div><div>follow us</div><script>if (a<b) x</script><footer>f</footer>")
